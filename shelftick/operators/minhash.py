@@ -1,0 +1,72 @@
+"""An approximate self-join of texts on trigram similarity, by MinHash banding (Broder 1997).
+
+The exact join needs more buckets per text as the data grows. Here every text goes to a small fixed
+number of buckets, at the price of missing a pair now and then. Every pair found is verified.
+"""
+
+from __future__ import annotations
+
+import math
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelftick.functions.text import trigrams
+from shelftick.operators.similarity import (
+    SETS_PER_BUCKET,
+    SKETCH,
+    THRESHOLD,
+    sketch_aggregates,
+    sketches_allow,
+    verified_pairs,
+)
+from shelftick.operators.tiling import crowded_keys, suffixed, tiled_join
+from shelftick.session import shuffle_width
+from shelftick.storage.scratch import materialize
+
+
+def bands_needed(threshold: Fraction, hashes_per_band: int, recall: float) -> int:
+    """The fewest bands with which a pair right at `threshold` is found with chance `recall`."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**hashes_per_band))
+
+
+def probably_similar_pairs(
+    texts: DataFrame,
+    *,
+    threshold: Fraction = THRESHOLD,
+    recall: float = 0.99,
+    hashes_per_band: int = 5,
+) -> DataFrame:
+    """Pairs of `texts` (`key`, `wording`) more similar than `threshold`, as in `similar_pairs`.
+
+    Each true pair is found with a chance of at least `recall`. More `hashes_per_band` make the
+    buckets purer and more numerous, which pays off on larger collections.
+    """
+    bands = bands_needed(threshold, hashes_per_band, recall)
+    signature = ", ".join(
+        "xxhash64({}, {})".format(
+            band, ", ".join(f"min(xxhash64({band}, {n}, token))" for n in range(hashes_per_band))
+        )
+        for band in range(bands)
+    )
+    sets = materialize(
+        texts.repartition(shuffle_width(texts.sparkSession), "key")
+        .select("key", "wording", F.explode(trigrams("wording")).alias("trigram"))
+        .withColumn("token", F.xxhash64("trigram"))
+        .groupBy("key", "wording")
+        .agg(
+            F.count("token").alias("size"),
+            F.expr(f"array({signature})").alias("buckets"),
+            *sketch_aggregates("token"),
+        )
+    )
+    entries = sets.select(F.explode("buckets").alias("bucket"), "key", "size", *SKETCH)
+    crowded = materialize(crowded_keys(entries, "bucket", SETS_PER_BUCKET))
+    left, right = suffixed(entries, "1", "bucket"), suffixed(entries, "2", "bucket")
+    candidates = (
+        tiled_join(left, right, "bucket", crowded)
+        .where(sketches_allow(threshold) & F.expr("key1 < key2"))
+        .select("key1", "key2")
+    )
+    return verified_pairs(candidates, sets.withColumn("tokens", trigrams("wording")), threshold)
