@@ -57,14 +57,10 @@ def wording(title: str) -> Column:
     return F.array_join(words(title), " ")
 
 
-def trigrams(wording_column: str) -> Column:
-    """The distinct three-character pieces of a wording's words, each padded as `"  word "`."""
-    padded = F.concat(F.lit("  "), F.replace(wording_column, F.lit(" "), F.lit("  ")), F.lit(" "))
-    # The look-ahead yields overlapping pieces; one that ends in two spaces spans two words.
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.(?!  )..))"), 1))
+def digest(*columns: str) -> Column:
+    """A 128-bit identifier of the columns' values that needs no lookup and no coordination.
 
-
-def digest(*parts: str | Column) -> Column:
-    """A 128-bit identifier of the given values that needs no lookup and no coordination."""
-    fields = [(F.col(p) if isinstance(p, str) else p).alias(f"p{i}") for i, p in enumerate(parts)]
-    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*fields)), 256), 1, 32))
+    It is null if any of them is. Each value follows its length, so no two lists read the same.
+    """
+    parts = ", ".join(f"binary(length({name}) || ':'), binary({name})" for name in columns)
+    return F.expr(f"unhex(left(sha2(concat({parts}), 256), 32))")

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.operators.tiling import both_ways, suffixed
 from shelftick.storage.scratch import materialize
 
+# A contracted graph this small takes one task less time than one more pass takes to start.
+EDGES_FINISHED_AT_ONCE = 200_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, finish_below: int = EDGES_FINISHED_AT_ONCE) -> DataFrame:
     """For each `key` in the edges (`key1`, `key2`), a `component` that all connected keys share.
 
     In every pass each node merges into the neighbour, itself included, that draws the lowest lot.
     The graph shrinks by a steady share, so even a long chain takes a logarithmic number of passes.
     Neighbours are only ever aggregated, never gathered, and each pass is stored before the next.
+    What is left once it counts no more than `finish_below` edges is resolved in one step.
     """
     merges = []
-    while True:
+    while not merges or edges.count() > finish_below:
         merged_into = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merged_into)
         edges = materialize(
@@ -30,11 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
             .distinct()
         )
-        if edges.isEmpty():
-            break
 
     # Follow the merges from the last, and smallest, back to the original keys.
-    labels = merges.pop()
+    labels = _resolve_remainder(edges, merges[-1].schema.toDDL())
     for merged_into in reversed(merges):
         labels = merged_into.join(labels.toDF("component", "final"), "component", "left").select(
             "key", F.coalesce("final", "component").alias("component")
@@ -49,3 +53,17 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy(F.col("key1").alias("key"))
         .agg(F.expr(f"min(least({', '.join(lots)})).node").alias("component"))
     )
+
+
+def _resolve_remainder(edges: DataFrame, schema: str) -> DataFrame:
+    def resolve(remainder: pa.Table) -> pa.Table:
+        keys = pa.concat_arrays([*remainder["key1"].chunks, *remainder["key2"].chunks])
+        nodes = keys.dictionary_encode()
+        ends, root = nodes.indices.to_numpy().reshape(2, -1), np.arange(len(nodes.dictionary))
+        while np.any(root[ends[0]] != root[ends[1]]):
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while np.any(root != root[root]):
+                root = root[root]
+        return pa.table({"key": nodes.dictionary, "component": nodes.dictionary.take(root)})
+
+    return edges.groupBy().applyInArrow(resolve, schema)

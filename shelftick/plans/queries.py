@@ -280,11 +280,11 @@ def quality_history_trim(
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the core tables and register the views; returns each name's row count."""
     feeds, warehouse = _workspace(spark, data_dir)
-    kinds = analysis.set_up(warehouse, feeds)
-    counts = run_together(spark, *(spark.table(name).count for name in kinds))
+    analysis.set_up(warehouse, feeds)
+    counts = run_together(spark, *(spark.table(name).count for name in analysis.KINDS))
     inventory = [
-        {"object_name": name, "kind": kinds[name], "row_count": count}
-        for name, count in zip(kinds, counts, strict=True)
+        {"object_name": name, "kind": kind, "row_count": count}
+        for (name, kind), count in zip(analysis.KINDS.items(), counts, strict=True)
     ]
     return report_frame(spark, inventory, "object_name string, kind string, row_count bigint")
 

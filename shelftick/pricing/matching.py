@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.operators.components import connected_components
+from shelftick.operators.frames import union_all
 from shelftick.operators.ranking import first_per_key
 from shelftick.operators.similarity import similar_pairs
 from shelftick.operators.tiling import both_ways
@@ -45,39 +46,35 @@ def group_into_products(listings: DataFrame) -> DataFrame:
 
 def match_shop_offers(offers: DataFrame, listings: DataFrame) -> DataFrame:
     """Every shop offer with the most similar listing of its category; the cheaper wins a tie."""
-    keyed_offers = _keyed(offers.select("id", "source", "price", "category", "title"), True)
-    keyed_listings = _keyed(listings.select("item_id", "price", "category", "title"), False)
-    cheapest = materialize(first_per_key(keyed_listings, ["key"], ["price", "item_id"]))
-
-    # Each side looks for partners only on the other, so listings are never compared together.
-    text = ("key", "wording", "category", "from_shop")
-    texts = (
-        keyed_offers.select(*text)
-        .distinct()
-        .union(cheapest.select(*text))
-        .where("key IS NOT NULL AND category IS NOT NULL")
-        .selectExpr(
-            "key",
-            "wording",
-            "concat(int(from_shop), category) AS block",
-            "concat(int(NOT from_shop), category) AS partner_block",
-        )
+    both = union_all(
+        [
+            offers.selectExpr("'shop' AS side", "id", "source", "price", "category", "title"),
+            listings.selectExpr("'market' AS side", "item_id", "price", "category", "title"),
+        ]
     )
-    candidates = both_ways(similar_pairs(texts)).join(
+    keyed = materialize(with_title_key(both, "side", "category").drop("title"))
+    texts = keyed.where("key IS NOT NULL").selectExpr(
+        "key", "wording", "category", "side = 'shop' AS from_shop"
+    )
+    pairs = similar_pairs(texts.distinct(), within="category", across="from_shop")
+
+    cheapest = first_per_key(keyed.where("side = 'market'"), ["key"], ["price", "item_id"])
+    candidates = both_ways(pairs).join(
         cheapest.selectExpr("key AS key2", "item_id", "price AS listing_price"), "key2"
     )
     closest_first = [F.desc("similarity"), "listing_price", "item_id"]
     matches = materialize(first_per_key(candidates, ["key1"], closest_first))
-    return keyed_offers.join(matches, F.col("key") == F.col("key1"), "left").selectExpr(
-        "id",
-        "source",
-        "price",
-        "item_id",
-        "listing_price",
-        "similarity",
-        "price - listing_price AS price_gap",
+    return (
+        keyed.where("side = 'shop'")
+        .selectExpr("key AS key1", "id", "source", "price")
+        .join(matches, "key1", "left")
+        .selectExpr(
+            "id",
+            "source",
+            "price",
+            "item_id",
+            "listing_price",
+            "similarity",
+            "price - listing_price AS price_gap",
+        )
     )
-
-
-def _keyed(rows: DataFrame, from_shop: bool) -> DataFrame:
-    return with_title_key(rows.withColumn("from_shop", F.lit(from_shop)), "category", "from_shop")

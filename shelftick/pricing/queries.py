@@ -42,9 +42,9 @@ def title_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.similar_titles(_listings(spark, data_dir))
 
 
-def approx_title_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_title_similarity(spark: SparkSession, data_dir: str, recall: float = 0.99) -> DataFrame:
     """Nearly all pairs of `title_similarity`, for collections too large for the full search."""
-    return titles.similar_titles(_listings(spark, data_dir), exact=False)
+    return titles.similar_titles(_listings(spark, data_dir), recall)
 
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftick.storage.folders import Location
 
-# How an operator keeps a result that it reads more than once: `materialize` or `recompute`.
-Keep = Callable[[DataFrame], DataFrame]
-
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = Lock()
 
@@ -52,11 +49,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def recompute(rows: DataFrame) -> DataFrame:
-    """Keep nothing, so that the plan stays lazy, as a view's must."""
-    return rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions in the block; lost blocks are rebuilt from the lineage."""
