@@ -28,7 +28,7 @@ def one_per_day(sightings: DataFrame) -> DataFrame:
     last = latest_of(["record_id", *LISTING], SIGHTING_ORDER)
     return (
         sightings.where(has_text("item_id"))
-        .groupBy("partition_date", "item_id")
+        .groupBy("item_id", "partition_date")
         .agg(last.alias("last"), F.count("*").alias("copies"))
         .select("last.*", "copies")
     )

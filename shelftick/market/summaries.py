@@ -24,7 +24,7 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
 def closing_quotes(quotes: DataFrame) -> DataFrame:
     """Each symbol's last quote of each load day; quotes without a symbol are left out."""
     named = quotes.where(has_text("symbol"))
-    return latest_per_key(named, ["partition_date", "symbol"], QUOTE_ORDER)
+    return latest_per_key(named, ["symbol", "partition_date"], QUOTE_ORDER)
 
 
 def market_figures(quotes: DataFrame, tracked: DataFrame, *by: str) -> DataFrame:

@@ -47,12 +47,13 @@ def with_peer_group(companies: DataFrame, groups: int = PEER_GROUPS) -> DataFram
 
 def _standard_scores(companies: DataFrame) -> Column:
     """Each measure at mean 0 and deviation 1; a constant one becomes 0."""
-    spreads = companies.agg(
-        *(F.struct(F.avg(n), F.stddev_pop(n), F.min(n) < F.max(n)).alias(n) for n in MEASURES)
-    ).first()
+    # Shrinking a measure to at most 1 first keeps the square of an outsized value finite.
+    largest = companies.agg(*(F.max(F.abs(name)) for name in MEASURES)).first()
+    shrunk = [F.col(name) / (size or 1.0) for name, size in zip(MEASURES, largest, strict=True)]
+    spreads = companies.agg(*(F.array(F.avg(m), F.stddev_pop(m)) for m in shrunk)).first()
     scores = [
-        (F.col(name) - centre) / deviation if varies and deviation else F.lit(0.0)
-        for name, (centre, deviation, varies) in spreads.asDict().items()
+        (measure - centre) / deviation if deviation else F.lit(0.0)
+        for measure, (centre, deviation) in zip(shrunk, spreads, strict=True)
     ]
     return F.array(*scores)
 

@@ -32,11 +32,11 @@ def collect_days(
     responses = days.select(feeds.read("search_responses"))
     fetches = days.select(feeds.read("company_info"))
     bars, tracked = feeds.read("price_bars"), feeds.read("tracked_symbols")
-    run_days, *_ = run_together(
+    run_days = days_of(union_all([responses, fetches]))
+    run_together(
         warehouse.spark,
-        partial(days_of, union_all([responses, fetches])),
-        partial(ingest_replies, warehouse, responses),
-        partial(ingest_fetches, warehouse, fetches, bars, tracked),
+        partial(ingest_replies, warehouse, responses, run_days),
+        partial(ingest_fetches, warehouse, fetches, bars, tracked, run_days),
     )
 
     raw_products = on_days(warehouse.read(products.raw), run_days)

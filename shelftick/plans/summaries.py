@@ -19,12 +19,11 @@ def store_daily_summaries(warehouse: Warehouse, figures: DataFrame) -> None:
 
 
 def store_market_summary(
-    warehouse: Warehouse, quotes: DataFrame, tracked: DataFrame, made_from: DataFrame | None = None
+    warehouse: Warehouse, quotes: DataFrame, tracked: DataFrame, run_days: Days | None = None
 ) -> None:
-    """Store one market summary for each day of `quotes`, which stem from `made_from` if given."""
+    """Store one market summary for each day of `quotes`, and none for the other `run_days`."""
     figures = daily_market_figures(quotes, tracked)
-    origin = quotes if made_from is None else made_from
-    warehouse.replace_days(MARKET_SUMMARY, figures, made_from=origin)
+    warehouse.replace_days(MARKET_SUMMARY, figures, quotes if run_days is None else run_days)
 
 
 def store_price_history(
@@ -33,7 +32,7 @@ def store_price_history(
     """Store the price of every valid product and quote."""
     prices = price_observations(PRODUCT_RULES.valid(raw_products), STOCK_RULES.valid(raw_quotes))
     days = raw_products.select("partition_date").union(raw_quotes.select("partition_date"))
-    warehouse.replace_days(PRICE_HISTORY, prices.drop("row_id"), made_from=days)
+    warehouse.replace_days(PRICE_HISTORY, prices.drop("row_id"), days)
 
 
 def store_competitors(warehouse: Warehouse, tracked: DataFrame, raw_quotes: DataFrame) -> None:

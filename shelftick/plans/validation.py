@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.config import Settings
 from shelftick.functions.times import moment
-from shelftick.operators.frames import day_frame, report_frame
+from shelftick.operators.frames import report_frame
 from shelftick.plans.datasets import Dataset
 from shelftick.quality.reports import BATCH, batch_reports, with_batch_score
 from shelftick.quality.rules import RuleSet
 from shelftick.session import run_together
 from shelftick.storage.tables import DATA_QUALITY_METRICS, QUARANTINE
-from shelftick.storage.warehouse import Warehouse
+from shelftick.storage.warehouse import Days, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -27,20 +25,20 @@ def validate(
     dataset: Dataset,
     raw: DataFrame,
     threshold: float = Settings.quality_threshold,
-    run_days: Collection[date] = (),
+    run_days: Days | None = None,
 ) -> None:
     """Store the valid rows with their day's score, and each day's quality report.
 
     A day that scores below `threshold` is logged as a warning and goes through all the same.
-    Those of `run_days` that have no raw rows lose whatever an earlier run stored for them.
+    This replaces `run_days`, by default the days of `raw`.
     """
     reports = reviewed(batch_reports(raw, dataset.rules, threshold))
     valid = stamped(warehouse, dataset.rules.valid(raw), reports)
-    days = reports.select("partition_date").union(day_frame(warehouse.spark, run_days))
+    days = reports if run_days is None else run_days
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_days(dataset.validated, valid, made_from=days),
-        lambda: file_reports(warehouse, dataset.rules, reports, made_from=days),
+        lambda: warehouse.replace_days(dataset.validated, valid, days),
+        lambda: file_reports(warehouse, dataset.rules, reports, days),
     )
 
 
@@ -52,7 +50,7 @@ def report_quality(
 ) -> DataFrame:
     """Score each day of `raw`, file the reports and return them; no rows are stored."""
     reports = reviewed(batch_reports(raw, rules, threshold))
-    file_reports(warehouse, rules, reports, made_from=reports)
+    file_reports(warehouse, rules, reports, days=reports)
     return reports
 
 
@@ -76,13 +74,9 @@ def stamped(warehouse: Warehouse, valid: DataFrame, reports: DataFrame) -> DataF
     return scored.withColumn("validation_timestamp", moment(warehouse.now()))
 
 
-def file_reports(
-    warehouse: Warehouse, rules: RuleSet, reports: DataFrame, made_from: DataFrame
-) -> None:
-    """Store `reports` as the quality metrics of the rules' source for the days of `made_from`."""
+def file_reports(warehouse: Warehouse, rules: RuleSet, reports: DataFrame, days: Days) -> None:
+    """Store `reports` as the quality metrics of the rules' source for `days`."""
     metrics = reports.drop("below_threshold").withColumns(
         {"report_id": F.xxhash64(*BATCH), "generated_at": moment(warehouse.now())}
     )
-    warehouse.replace_days(
-        DATA_QUALITY_METRICS, metrics, made_from=made_from, filed_by=rules.source
-    )
+    warehouse.replace_days(DATA_QUALITY_METRICS, metrics, days, filed_by=rules.source)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,10 +100,12 @@ class Feeds:
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The feed as a stream of arriving files, with its declared schema."""
-        # Spark streams from a single file only if the path to it is a pattern.
-        pattern = re.sub(r"(.)$", r"[\1]", self.path(name))
+        path = self.path(name)
+        if Location(self.spark, path).is_file():
+            # Spark streams from a single file only if the path to it is a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(ddl(FEEDS[name]))
-        rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
         return _in_declared_order(rows, name)
 
 

@@ -24,6 +24,10 @@ class Location:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether this is a file, as opposed to a folder or nothing."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def has_content(self) -> bool:
         """Whether this is a file, or a folder with anything in it."""
         return self.exists() and self._files.listStatusIterator(self._path).hasNext()

@@ -18,7 +18,7 @@ class Table:
 
     `sort_by` orders the rows inside each file, so that Parquet's statistics serve as an index.
     `key` and `required` are the constraints that the integrity checks look at. `defaults` holds
-    SQL for the columns a load may leave out. `few_rows_a_day` marks tables of daily figures.
+    SQL for the columns a load may leave out.
     """
 
     name: str
@@ -28,7 +28,6 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
-    few_rows_a_day: bool = False
 
     def conform(self, rows: DataFrame, loaded_at: datetime) -> DataFrame:
         """Match `rows` to the table by column name, filling absent columns with defaults."""
@@ -129,7 +128,6 @@ MARKET_SUMMARY = Table(
     {"partition_date": "date", **MARKET_FIGURES, "collected_at": "timestamp_ntz", **CREATED},
     key=("partition_date",),
     required=("partition_date",),
-    few_rows_a_day=True,
 )
 
 DAILY_SUMMARIES = Table(
@@ -153,7 +151,6 @@ DAILY_SUMMARIES = Table(
     },
     key=("partition_date",),
     required=("partition_date",),
-    few_rows_a_day=True,
 )
 
 PRICE_HISTORY = Table(

@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 from shelftick.config import REPORT_TIME, utc_now
 from shelftick.functions.text import sql_text
 from shelftick.schemas import ddl
-from shelftick.session import shuffle_width
+from shelftick.session import input_bytes, shuffle_width
 from shelftick.storage.folders import Location
 from shelftick.storage.scratch import scratch_path
 from shelftick.storage.tables import Table
 
 MARKER_FILE = "_shelftick_warehouse"
+SMALL_LOAD_BYTES = 128 << 20
 
 # One partition of a table: the text of each partition column's value.
 Partition = Mapping[str, str]
+# Days given as such, or as the rows that have them; those are only looked at if need be.
+Days = Collection[date] | DataFrame
 
 
-def days_of(rows: DataFrame, column: str = "partition_date") -> set[date]:
-    """The different days in `rows`; the calendar bounds their number."""
-    return {day for (day,) in rows.select(column).dropna().distinct().collect()}
+def days_of(days: Days, column: str = "partition_date") -> set[date]:
+    """The different days among `days`; the calendar bounds their number."""
+    if isinstance(days, DataFrame):
+        return {day for (day,) in days.select(column).dropna().distinct().collect()}
+    return set(days)
 
 
 def on_days(rows: DataFrame, days: Collection[date], column: str = "partition_date") -> DataFrame:
@@ -106,20 +111,32 @@ class Warehouse:
         self._insert(table, rows, overwrite=False)
 
     def unseen(
-        self, table: Table, rows: DataFrame, days: Collection[date], key: Sequence[str] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        days: Collection[date] | None = None,
+        key: Sequence[str] = (),
     ) -> DataFrame:
         """The `rows` whose `key`, by default the table's, is not stored yet.
 
-        Rows with equal keys must belong to the same day, and `days` must hold all days of `rows`;
-        then only the key columns of those days are read.
+        In a table partitioned by day, rows with equal keys must belong to the same day: only the
+        days of `rows` are read. A caller that knows those `days` saves a pass by giving them.
         """
-        key, day_column = list(key or table.key), table.partition_by[-1]
-        stored_days = {date.fromisoformat(p[day_column]) for p in self.partitions(table)}
-        stored = on_days(self.read(table), stored_days.intersection(days), day_column)
-        return rows.join(stored.select(key), key, "left_anti")
+        key, stored = list(key or table.key), self.read(table)
+        if table.partition_by:
+            day_column = table.partition_by[-1]
+            stored_days = {date.fromisoformat(p[day_column]) for p in self.partitions(table)}
+            if stored_days:
+                stored_days &= days_of(rows if days is None else days, day_column)
+            stored = on_days(stored, stored_days, day_column)
+        return rows.join(stored.select(key), key, "left_anti") if key else rows
 
     def append_unseen(
-        self, table: Table, rows: DataFrame, days: Collection[date], key: Sequence[str] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        days: Collection[date] | None = None,
+        key: Sequence[str] = (),
     ) -> None:
         """Add the `unseen` rows, so that a repeated or resumed call doubles nothing."""
         self.append(table, self.unseen(table, rows, days, key))
@@ -128,17 +145,15 @@ class Warehouse:
         """Replace the partitions in which `rows` fall, or all of a table without partitions."""
         self._insert(table, rows, overwrite=True)
 
-    def replace_days(
-        self, table: Table, rows: DataFrame, *, made_from: DataFrame, **fixed: str
-    ) -> None:
-        """Store `rows` as the whole result of the days in `made_from`; other days stay.
+    def replace_days(self, table: Table, rows: DataFrame, days: Days, **fixed: str) -> None:
+        """Store `rows` as the whole result of running `days`; other days stay.
 
         A day that was run but now gives no rows loses those of its earlier run. `fixed` sets the
         table's other partition columns, and confines the replacement to those values.
         """
         earlier = [p for p in self.partitions(table) if fixed.items() <= p.items()]
         if earlier:
-            run_days = set(map(str, days_of(made_from)))
+            run_days = set(map(str, days_of(days)))
             earlier = [p for p in earlier if p["partition_date"] in run_days]
         if earlier:
             filled_days = set(map(str, days_of(rows)))
@@ -206,11 +221,8 @@ class Warehouse:
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         name = self.create(table)
         rows = table.conform(rows, self.now())
-        if table.few_rows_a_day:
-            rows = rows.repartition(shuffle_width(self.spark), *table.partition_by)
-        elif table.partition_by:
-            # Unlike a plain repartition, a rebalance splits a large day over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
+        if table.partition_by:
+            rows = _clustered(rows, table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows.select(self.spark.table(name).columns).write.insertInto(name, overwrite=overwrite)
@@ -230,6 +242,17 @@ class Warehouse:
                 self.spark.catalog.refreshTable(name)
 
 
+def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, so that it is written as few files.
+
+    Unlike a repartition, a rebalance splits a large day over many tasks. But it would also hand
+    all the days of a small load to one task, which then creates their files one by one.
+    """
+    if input_bytes(rows) > SMALL_LOAD_BYTES:
+        return rows.hint("rebalance", *partition_by)
+    return rows.repartition(shuffle_width(rows.sparkSession), F.hash(*partition_by))
+
+
 def _spec(partition: Partition) -> str:
     values = ", ".join(f"{name} = {sql_text(text)}" for name, text in partition.items())
     return f"PARTITION ({values})"

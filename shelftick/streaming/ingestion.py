@@ -79,7 +79,7 @@ def start_reply_ingestion(
             _store_replies(warehouse, parsed, days)
         counts = daily_intake(on_days(warehouse.read(INGESTED_REPLIES), days))
         so_far = reviewed(reports.scored(counts, threshold))
-        file_reports(warehouse, PRODUCT_RULES, so_far, made_from=so_far)
+        file_reports(warehouse, PRODUCT_RULES, so_far, days)
 
     return start_stream(warehouse, "reply_ingestion", responses, store, every)
 

@@ -1,0 +1,68 @@
+"""The settings that the named queries leave at their defaults."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+import pytest
+
+from shelftick.listings.search import collection_quota
+from shelftick.market import bars
+from shelftick.plans.datasets import PRODUCTS, STOCKS
+from shelftick.sources.samples import sample_products, sample_quotes
+from tests.compare import assert_same_rows
+from tests.rows import NOON, bar, frame, product
+
+MIDNIGHT = datetime(2025, 10, 30)
+
+
+@pytest.mark.parametrize(
+    ("period", "count"), [("5d", 2), ("1mo", 3), ("ytd", 4), ("1y", 5), ("max", 6)]
+)
+def test_bar_periods(spark, period, count):
+    rows = [bar(age, 1.0) for age in (0, 1, 5, 6, 200, 330, 900)]
+    rows += [bar(1, 1.0, symbol="OTHER"), bar(1, 1.0, bar_interval="5m")]
+    symbols = spark.createDataFrame([("AAA",), ("AAA",)], "symbol string")
+    assert bars.history(frame(spark, "price_bars", rows), symbols, MIDNIGHT, period).count() == count
+
+
+def test_bars_roll_up_to_any_interval(spark):
+    rows = [
+        bar(0, float(minute), bar_interval="1m", bar_time=MIDNIGHT + timedelta(minutes=minute))
+        for minute in (0, 1, 89, 90)
+    ]
+    rolled = bars.resample(frame(spark, "price_bars", rows), {"90m": "1m", "1d": "1m"})
+    assert_same_rows(
+        rolled.select("target_interval", "period_start", "open_price", "close_price"),
+        [
+            ("90m", MIDNIGHT, 0.0, 89.0),
+            ("90m", MIDNIGHT + timedelta(minutes=90), 90.0, 90.0),
+            ("1d", MIDNIGHT, 0.0, 90.0),
+        ],
+    )
+
+
+def test_unknown_periods_and_intervals_are_refused(spark):
+    rows = frame(spark, "price_bars", [])
+    with pytest.raises(ValueError, match="Unknown period"):
+        bars.history(rows, rows, MIDNIGHT, "0d")
+    with pytest.raises(ValueError, match="Unknown interval"):
+        bars.resample(rows, {"fortnight": "1d"})
+
+
+@pytest.mark.parametrize(
+    ("quota", "condition", "count"), [(1, "New", 0), (7, "New", 3), (900, "New", 200), (9, "Used", 1)]
+)
+def test_quota_and_condition(spark, quota, condition, count):
+    rows = [product(title="Brass LAMP") for _ in range(230)] + [product(title="lamp", condition="Used")]
+    terms = [{"category": "Electronics", "term": term} for term in ("Lamp", "kettle", "kettle")]
+    sightings, terms = frame(spark, "raw_products", rows), frame(spark, "search_terms", terms)
+    assert collection_quota(sightings, terms, quota, condition).count() == count
+
+
+@pytest.mark.parametrize(("make", "dataset"), [(sample_products, PRODUCTS), (sample_quotes, STOCKS)])
+def test_samples_are_clean_and_repeatable(spark, make, dataset):
+    rows = dataset.raw.conform(make(spark, NOON, 300, seed=3), NOON)
+    assert rows.select(dataset.rules.entity).distinct().count() == 300
+    assert dataset.rules.issues(rows).isEmpty()
+    assert_same_rows(make(spark, NOON, 300, seed=3), make(spark, NOON, 300, seed=3))
