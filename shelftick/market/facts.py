@@ -21,6 +21,7 @@ from shelftick.market.watchlists import with_company_name, with_tracked_name
 from shelftick.operators.ranking import latest_per_key
 from shelftick.operators.series import as_of_join
 from shelftick.schemas import QUOTE
+from shelftick.session import on_all_cores
 
 FETCH_ORDER = ("collected_at", "fetch_id")
 
@@ -133,7 +134,8 @@ def skipped_of(parsed: DataFrame) -> DataFrame:
 def metric_groups(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
     """Each company's last readable fetch as the typed structs of `METRIC_GROUPS`."""
     # Picking the fetch needs only a syntax check; the values are read from the winners alone.
-    readable = with_facts(fetches, ["longName"]).where("facts IS NOT NULL").drop("facts")
+    checked = with_facts(on_all_cores(fetches), ["longName"])
+    readable = checked.where("facts IS NOT NULL").drop("facts")
     keys = [key for group in METRIC_GROUPS.values() for key in group.values()]
     newest = with_facts(latest_per_key(readable, ["symbol"], FETCH_ORDER), ["longName", *keys])
     groups = [
@@ -156,7 +158,9 @@ def _closes_by_day(fetches: DataFrame, bars: DataFrame, tracked: DataFrame) -> D
     closes = daily_closes(bars).withColumns(
         {name: F.col(name).try_cast(WIDE_PRICE) for name in ("close_price", "preceding_close")}
     )
-    return as_of_join(with_tracked_name(asked, tracked), closes, ["symbol"], "eve", "bar_time")
+    # Both sides have one row per symbol and day.
+    last_bars = as_of_join(asked, closes, ["symbol"], "eve", "bar_time", sliced=False)
+    return with_tracked_name(last_bars, tracked)
 
 
 def _fit(value: Column, column: str) -> Column:

@@ -26,7 +26,7 @@ def fit_category_model(examples: DataFrame) -> PipelineModel | None:
         (F.array_position(F.lit(labels), F.col("category")) - 1).alias("label"),
     )
     stages = [
-        term_vectorizer(labelled),
+        term_vectorizer(),
         NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
     ]

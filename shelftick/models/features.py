@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelftick.functions.text import words
 
-# The size of a model. Every title is read whole; words rarer than this many others carry no weight.
-VOCABULARY_SIZE = 1 << 17
-# Present in every row, so that the vocabulary is not empty even if no title has a word.
-CONSTANT_TERM = "*"
+# Terms are hashed into this many features, so a model's size does not grow with the data.
+FEATURE_COUNT = 1 << 16
 HELD_OUT_ONE_IN = 5
 
 
@@ -23,10 +21,9 @@ def is_held_out() -> Column:
 def terms(title: str, *attributes: str) -> Column:
     """The distinct words of the title, and a term `name=value` for each of the `attributes`."""
     named = [F.concat_ws("=", F.lit(f"#{name}"), name) for name in attributes]
-    return F.concat(words(title), F.array(F.lit(CONSTANT_TERM), *named))
+    return F.concat(words(title), F.array(*named))
 
 
-def term_vectorizer(examples: DataFrame) -> CountVectorizerModel:
-    """A fitted step from `terms` to `features`, over the most frequent terms of the `examples`."""
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    return vectorizer.fit(examples)
+def term_vectorizer() -> HashingTF:
+    """The step from `terms` to `features`; it needs no pass over the data."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT)

@@ -33,7 +33,7 @@ def fit_price_model(examples: DataFrame) -> PipelineModel | None:
         regParam=PRIOR_LISTINGS / count,
         standardization=False,
     )
-    return Pipeline(stages=[term_vectorizer(labelled), regression]).fit(labelled)
+    return Pipeline(stages=[term_vectorizer(), regression]).fit(labelled)
 
 
 def with_expected_price(listings: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftick.operators.arrays import unite
 from shelftick.operators.tiling import both_ways, suffixed
 from shelftick.storage.scratch import materialize
 
@@ -59,11 +60,8 @@ def _resolve_remainder(edges: DataFrame, schema: str) -> DataFrame:
     def resolve(remainder: pa.Table) -> pa.Table:
         keys = pa.concat_arrays([*remainder["key1"].chunks, *remainder["key2"].chunks])
         nodes = keys.dictionary_encode()
-        ends, root = nodes.indices.to_numpy().reshape(2, -1), np.arange(len(nodes.dictionary))
-        while np.any(root[ends[0]] != root[ends[1]]):
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while np.any(root != root[root]):
-                root = root[root]
+        root = np.arange(len(nodes.dictionary))
+        unite(root, *nodes.indices.to_numpy().reshape(2, -1))
         return pa.table({"key": nodes.dictionary, "component": nodes.dictionary.take(root)})
 
     return edges.groupBy().applyInArrow(resolve, schema)

@@ -16,7 +16,7 @@ from shelftick.config import REPORT_TIME, DayRange, Settings
 from shelftick.listings.current import current_listings
 from shelftick.market import facts
 from shelftick.market.summaries import latest_quotes
-from shelftick.operators.frames import report_frame, union_all
+from shelftick.operators.frames import union_all
 from shelftick.plans import (
     analysis,
     current_state,
@@ -31,6 +31,7 @@ from shelftick.plans import (
 from shelftick.plans.backfill import backfill
 from shelftick.plans.collection import collect_days
 from shelftick.plans.datasets import DATASETS, PRODUCTS, STOCKS, Dataset
+from shelftick.quality.reports import scored
 from shelftick.schemas import CREATED, LISTING, QUOTE, UPDATED
 from shelftick.session import run_together
 from shelftick.sources import replies, shop_offers
@@ -106,6 +107,11 @@ def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.LISTING_REJECTS).drop("raw_text", *CREATED)
 
 
+def search_call_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's calls to the search service, what they yielded and how many were left."""
+    return replies.call_usage(replies.parse_replies(Feeds(spark, data_dir).read("search_responses")))
+
+
 def ingest_stock_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build quotes from company facts and daily bars into the raw stock table; returns its rows."""
     feeds, warehouse = _workspace(spark, data_dir)
@@ -156,7 +162,8 @@ def quality_report(
     feeds, warehouse = _workspace(spark, data_dir)
     report = partial(validation.report_quality, warehouse, threshold=threshold)
     steps = [partial(report, dataset.rules, feeds.read(dataset.raw.name)) for dataset in DATASETS]
-    return union_all(run_together(spark, *steps))
+    run_together(spark, *steps)
+    return scored(warehouse.read(tables.DATA_QUALITY_METRICS), threshold)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,12 +288,14 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the core tables and register the views; returns each name's row count."""
     feeds, warehouse = _workspace(spark, data_dir)
     analysis.set_up(warehouse, feeds)
-    counts = run_together(spark, *(spark.table(name).count for name in analysis.KINDS))
-    inventory = [
-        {"object_name": name, "kind": kind, "row_count": count}
-        for (name, kind), count in zip(analysis.KINDS.items(), counts, strict=True)
-    ]
-    return report_frame(spark, inventory, "object_name string, kind string, row_count bigint")
+    return union_all(
+        spark.table(name).agg(
+            F.lit(name).alias("object_name"),
+            F.lit(kind).alias("kind"),
+            F.count("*").alias("row_count"),
+        )
+        for name, kind in analysis.KINDS.items()
+    )
 
 
 def parameterised_sql(

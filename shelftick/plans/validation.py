@@ -47,16 +47,15 @@ def report_quality(
     rules: RuleSet,
     raw: DataFrame,
     threshold: float = Settings.quality_threshold,
-) -> DataFrame:
-    """Score each day of `raw`, file the reports and return them; no rows are stored."""
+) -> None:
+    """Score each day of `raw` and file the reports, without storing any of its rows."""
     reports = reviewed(batch_reports(raw, rules, threshold))
     file_reports(warehouse, rules, reports, days=reports)
-    return reports
 
 
 def quarantine(warehouse: Warehouse, rules: RuleSet, raw: DataFrame) -> None:
     """Store the rows that validation drops, whole and with every reason."""
-    warehouse.replace_days(QUARANTINE, rules.rejected(raw), made_from=raw, source=rules.source)
+    warehouse.replace_days(QUARANTINE, rules.rejected(raw), days=raw, source=rules.source)
 
 
 def reviewed(reports: DataFrame) -> DataFrame:

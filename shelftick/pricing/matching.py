@@ -17,9 +17,10 @@ from shelftick.storage.scratch import materialize
 def group_into_products(listings: DataFrame) -> DataFrame:
     """Every listing's product: all listings of its category that chains of similar titles reach.
 
-    The chains are followed between titles, not listings, so copies of a title add no links.
+    The chains are followed between titles, not listings, so copies of a title add no links, and a
+    crowd of near-copies is connected without comparing all of them.
     """
-    graph = TitleGraph.of(listings)
+    graph = TitleGraph.of(listings, spanning=True)
     components = materialize(connected_components(graph.pairs))
     labelled = graph.listings.join(components, "key", "left").select(
         "item_id", "price", F.coalesce("component", "key").alias("component")

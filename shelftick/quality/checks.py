@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from shelftick.functions.text import has_text_sql, sql_list, sql_text
 from shelftick.quality.rules import Rule, RuleSet, Severity
 
@@ -73,14 +75,19 @@ def value_rule(field: str, name: str, severity: Severity, holds: str) -> Rule:
     return Rule(field, name, severity, holds, worded(name, field))
 
 
+def _essential(field: str, name: str, severity: Severity, holds: str) -> Rule:
+    """One of the rules that decide validity. They filter every scan, so they handle nulls."""
+    return replace(field_rule(field, name, severity, holds), never_null=True)
+
+
 def required(field: str) -> Rule:
     """A number or time must be present."""
-    return field_rule(field, "required", Severity.CRITICAL, f"{field} IS NOT NULL")
+    return _essential(field, "required", Severity.CRITICAL, f"{field} IS NOT NULL")
 
 
 def required_text(field: str) -> Rule:
     """A text must hold more than white space."""
-    return field_rule(field, "required", Severity.CRITICAL, has_text_sql(field))
+    return _essential(field, "required", Severity.CRITICAL, has_text_sql(field))
 
 
 def length_between(field: str, shortest: int, longest: int) -> Rule:
@@ -104,12 +111,12 @@ def no_html(field: str) -> Rule:
 
 def positive_number(field: str) -> Rule:
     """An amount must be above zero."""
-    return field_rule(field, "positive_number", Severity.ERROR, f"{field} > 0")
+    return _essential(field, "positive_number", Severity.ERROR, f"{field} IS NULL OR {field} > 0")
 
 
 def positive_integer(field: str) -> Rule:
     """A count must not be negative; zero passes, as on a day without trades."""
-    return field_rule(field, "positive_integer", Severity.ERROR, f"{field} >= 0")
+    return _essential(field, "positive_integer", Severity.ERROR, f"{field} IS NULL OR {field} >= 0")
 
 
 def reasonable_price(field: str) -> Rule:
@@ -228,3 +235,4 @@ WATCH_RATIO = Rule(
     message="format_string('%d watchers are many for %d views', watch_count, view_count)",
     failure="IF(view_count = 0 AND watch_count IS NOT NULL, 'division by zero', NULL)",
 )
+OPTIONAL_PRODUCT_RULES = (SHIPPING_ABOVE_PRICE, WATCH_RATIO)

@@ -21,6 +21,7 @@ from shelftick.operators.frames import union_all
 from shelftick.quality.checks import field_rule, rules_for
 from shelftick.quality.reports import unrounded_score
 from shelftick.quality.rules import Rule, RuleSet, Severity
+from shelftick.session import on_all_cores
 
 logger = logging.getLogger(__name__)
 
@@ -88,7 +89,7 @@ TYPE_RULE_NAMES = {MALFORMED.name, TEXT.rule, NUMBER.rule, COUNT.rule, TIME.rule
 def typed_records(landed: DataFrame, data_type: str) -> DataFrame:
     """The records of one data type with, for each key, its typed value and its `KEY_text`."""
     fields = FIELD_TYPES[data_type]
-    records = landed.where(F.col("data_type") == data_type)
+    records = on_all_cores(landed.where(F.col("data_type") == data_type))
     parsed = with_object(records, "payload", loose_schema(fields), "record")
     values = ["record IS NOT NULL AS readable"]
     for name, kind in fields.items():
@@ -125,7 +126,7 @@ def landed_issues(landed: DataFrame, *, types_only: bool = False) -> DataFrame:
     for data_type in FIELD_TYPES:
         rules = landed_rules(data_type)
         if types_only:
-            rules = replace(rules, rules=tuple(r for r in rules.rules if r.name in TYPE_RULE_NAMES))
+            rules = rules.only(TYPE_RULE_NAMES)
         found.append(rules.issues(typed_records(landed, data_type), "batch_id", "data_type"))
     return union_all(found).withColumnRenamed("row_id", "landing_id")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelftick.config import Settings
 from shelftick.functions.times import micros_since, moment
-from shelftick.operators.frames import report_frame, union_all
+from shelftick.operators.frames import union_all
 from shelftick.operators.ranking import top_per_group
 from shelftick.quality.history import newest_first
 
@@ -59,8 +59,7 @@ def check_quality(
         logger.warning("Quality alert: %(source)s scored %(quality_score)s", report)
     outcome = ISSUES_FOUND if alerts else WITHIN_RANGE if seen else NO_METRICS
     logger.info("Quality check at %s: %s", at, outcome)
-    checked = report_frame(reports.sparkSession, seen, newest.schema.toDDL())
-    return Check(outcome, checked.withColumn("outcome", F.lit(outcome)))
+    return Check(outcome, newest.withColumn("outcome", F.lit(outcome)))
 
 
 def replay_checks(

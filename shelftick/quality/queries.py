@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftick.config import COLLECTION_START, REPORT_TIME
 from shelftick.operators.frames import union_all
 from shelftick.quality import history, landed, monitor, reports
-from shelftick.quality.checks import PRODUCT_RULES, SHIPPING_ABOVE_PRICE, STOCK_RULES, WATCH_RATIO
+from shelftick.quality.checks import OPTIONAL_PRODUCT_RULES, PRODUCT_RULES, STOCK_RULES, rules_for
 from shelftick.quality.rules import RuleSet
 from shelftick.sources.feeds import Feeds
 
@@ -70,7 +69,8 @@ def rule_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_rule_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two optional product rules add, including rows they cannot be evaluated on."""
-    added_rules = replace(PRODUCT_RULES, rules=(SHIPPING_ABOVE_PRICE, WATCH_RATIO))
+    rules = rules_for("product", *OPTIONAL_PRODUCT_RULES)
+    added_rules = rules.only([rule.name for rule in OPTIONAL_PRODUCT_RULES])
     issues = added_rules.issues(Feeds(spark, data_dir).read("raw_products"))
     return issues.selectExpr("row_id AS record_id", "field", "rule", "severity", "rule_failed")
 

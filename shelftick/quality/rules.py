@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
+from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from shelftick.functions.text import sql_list, sql_text
 
+FINDINGS_PER_WORD = 63
+
 
 class Severity(StrEnum):
     """How bad an issue is, from least to most."""
@@ -34,6 +37,7 @@ class Rule:
     As in a CHECK constraint, the row has an issue if `holds` is false and passes if it is null.
     `message` words the issue. `failure`, if given, is null where the rule can be evaluated and
     otherwise says why not; such a row gets an error instead of stopping the job.
+    A `holds` that is `never_null` is used as it stands, which lets Spark push it down to Parquet.
     """
 
     field: str
@@ -42,6 +46,7 @@ class Rule:
     holds: str
     message: str
     failure: str | None = None
+    never_null: bool = False
 
 
 def python_rule(
@@ -85,8 +90,7 @@ class Finding:
 
 
 def _findings_of(rule: Rule) -> list[Finding]:
-    # Spelt out like this, a comparison is still pushed down to Parquet; `IS NOT FALSE` is not.
-    passes = f"(({rule.holds}) OR ({rule.holds}) IS NULL)"
+    passes = f"({rule.holds})" if rule.never_null else f"(({rule.holds}) IS NOT FALSE)"
     breach = Finding(rule.field, rule.name, Severity(rule.severity), passes, rule.message)
     if rule.failure is None:
         return [breach]
@@ -115,6 +119,10 @@ class RuleSet:
         """A rule set with further rules; this one is unchanged."""
         return replace(self, rules=self.rules + rules)
 
+    def only(self, names: Collection[str]) -> RuleSet:
+        """A rule set with just the rules of these names."""
+        return replace(self, rules=tuple(rule for rule in self.rules if rule.name in names))
+
     @property
     def findings(self) -> list[Finding]:
         """Every kind of issue that the rules can raise."""
@@ -150,13 +158,18 @@ class RuleSet:
         `severity`, `rule_failed`, `message` and the offending `value` as text.
         """
         findings = self.findings
-        raised = ", ".join(f"IF({f.absent}, NULL, {place})" for place, f in enumerate(findings))
-        # Clean rows are skipped inside the generator: from a filter over so many columns the
-        # optimizer can derive exponentially many constraints.
-        unless_clean = f"IF({_all_absent(findings)}, NULL, array({raised}))"
+        bit_sets = ", ".join(
+            " | ".join(f"IF({f.absent}, 0L, {1 << bit}L)" for bit, f in enumerate(some))
+            for some in batched(findings, FINDINGS_PER_WORD)
+        )
+        last_bit = min(len(findings), FINDINGS_PER_WORD) - 1
+        # Each rule is evaluated once, into a bit; only the rows with a bit set go any further.
         return (
-            rows.selectExpr("*", f"explode({unless_clean}) AS finding")
-            .where("finding IS NOT NULL")
+            rows.selectExpr("*", f"posexplode(array({bit_sets})) AS (_word, _raised)")
+            .where("_raised != 0")
+            .selectExpr("*", f"explode(sequence(0, {last_bit})) AS _bit")
+            .where("bit_get(_raised, _bit) = 1")
+            .selectExpr("*", f"_word * {FINDINGS_PER_WORD} + _bit AS finding")
             .selectExpr(
                 f"{sql_text(self.source)} AS source",
                 f"{self.row_id} AS row_id",

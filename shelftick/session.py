@@ -23,6 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SMALL_INPUT_BYTES = 128 << 20
+MOST_SMALL_JOB_TASKS = 64
+
 # What Spark raises when it cannot plan or run something.
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
@@ -39,15 +42,21 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def small_job_width(spark: SparkSession) -> int:
+    """The number of tasks over which it is worth spreading a small amount of work."""
+    return min(spark.sparkContext.defaultParallelism, MOST_SMALL_JOB_TASKS)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that `rows` reads, from metadata alone; an unknown size counts as huge."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that `rows` reads is known, from metadata alone, to fit one usual input split."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    sizes = [int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())]
+    return sum(sizes) <= SMALL_INPUT_BYTES
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input ahead of costly work on each row; a large one has many splits anyway."""
+    return rows.repartition(small_job_width(rows.sparkSession)) if is_small(rows) else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -29,6 +29,8 @@ ITEM_SCHEMA = """
 
 WHOLE_REPLY = -1
 POSITION_BITS = 20
+# The number of calls that the search service allows in a day.
+DAILY_CALL_LIMIT = 5000
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:
@@ -101,3 +103,16 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
         "partition_date",
         "raw_text",
     )
+
+
+def call_usage(parsed: DataFrame, daily_limit: int = DAILY_CALL_LIMIT) -> DataFrame:
+    """Per day of `parse_replies`: calls made, calls that failed, listings got and calls left."""
+    return (
+        parsed.groupBy("partition_date")
+        .agg(
+            F.expr("count_if(position <= 0) AS calls"),
+            F.expr(f"count_if(position = {WHOLE_REPLY} AND reason IS NOT NULL) AS failed_calls"),
+            F.expr(f"count_if(position != {WHOLE_REPLY} AND reason IS NULL) AS listings"),
+        )
+        .withColumn("calls_left", F.greatest(daily_limit - F.col("calls"), F.lit(0)))
+    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -38,7 +41,20 @@ class Location:
 
     def create_until_exit(self) -> None:
         """Create this as a new folder that is removed when the application ends."""
+        self._create_new_folder()
+        self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def created_for_block(self) -> Iterator[Location]:
+        """Create this as a new folder that is removed when the block ends."""
+        self._create_new_folder()
+        try:
+            yield self
+        finally:
+            self._files.delete(self._path, True)
+
+    def _create_new_folder(self) -> None:
+        """Only a folder made here is ever removed, so one that exists already is refused."""
         if self.exists():
             raise FileExistsError(str(self))
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)

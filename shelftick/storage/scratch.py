@@ -44,16 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and lets Spark pick later joins by the true size of the files.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the actions in the block; lost blocks are rebuilt from the lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the actions in the block only; its files are removed afterwards."""
+    spark = rows.sparkSession
+    with Location(spark, scratch_path(spark, "stage")).created_for_block() as folder:
+        yield _written(rows, str(folder / "rows"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

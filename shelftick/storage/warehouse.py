@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from shelftick.config import REPORT_TIME, utc_now
 from shelftick.functions.text import sql_text
 from shelftick.schemas import ddl
-from shelftick.session import input_bytes, shuffle_width
+from shelftick.session import is_small, small_job_width
 from shelftick.storage.folders import Location
 from shelftick.storage.scratch import scratch_path
 from shelftick.storage.tables import Table
 
 MARKER_FILE = "_shelftick_warehouse"
-SMALL_LOAD_BYTES = 128 << 20
 
 # One partition of a table: the text of each partition column's value.
 Partition = Mapping[str, str]
@@ -248,9 +247,9 @@ def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     Unlike a repartition, a rebalance splits a large day over many tasks. But it would also hand
     all the days of a small load to one task, which then creates their files one by one.
     """
-    if input_bytes(rows) > SMALL_LOAD_BYTES:
+    if not is_small(rows):
         return rows.hint("rebalance", *partition_by)
-    return rows.repartition(shuffle_width(rows.sparkSession), F.hash(*partition_by))
+    return rows.repartition(small_job_width(rows.sparkSession), F.hash(*partition_by))
 
 
 def _spec(partition: Partition) -> str:

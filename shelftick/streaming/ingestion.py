@@ -27,7 +27,7 @@ from shelftick.quality.checks import PRODUCT_RULES
 from shelftick.schemas import CREATED, LISTING
 from shelftick.session import run_together
 from shelftick.sources.replies import listings_of, parse_replies, rejects_of
-from shelftick.storage.scratch import cached
+from shelftick.storage.scratch import staged
 from shelftick.storage.tables import (
     ISSUE_COUNTS,
     LISTING_REJECTS,
@@ -75,7 +75,7 @@ def start_reply_ingestion(
     def store(batch: DataFrame) -> None:
         days = days_of(batch)
         unseen = warehouse.unseen(INGESTED_REPLIES, batch, days)
-        with cached(parse_replies(unseen)) as parsed:
+        with staged(parse_replies(unseen)) as parsed:
             _store_replies(warehouse, parsed, days)
         counts = daily_intake(on_days(warehouse.read(INGESTED_REPLIES), days))
         so_far = reviewed(reports.scored(counts, threshold))

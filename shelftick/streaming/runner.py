@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftick.storage.warehouse import Warehouse
 
+STATE_PARTITIONS = 2
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -32,3 +35,19 @@ def start_stream(
         .foreachBatch(lambda batch, _batch_id: store(batch))
         .start()
     )
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in few partitions, each a file per batch.
+
+    A stream takes that number from the session when it starts, and a session sized for large
+    shuffles would have it write thousands of files for a few rows a day.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, STATE_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -20,7 +20,7 @@ from shelftick.schemas import CREATED, LISTING
 from shelftick.storage.merged import MergedTable
 from shelftick.storage.tables import Table
 from shelftick.storage.warehouse import Warehouse
-from shelftick.streaming.runner import start_stream
+from shelftick.streaming.runner import small_state, start_stream
 
 # This many batches are stored as changes before a merged table is rewritten whole.
 BATCHES_BETWEEN_REWRITES = 16
@@ -73,7 +73,8 @@ def start_daily_summaries(
     """Rewrite the summary of each day that a batch touches; the state is one row a day."""
     store = partial(store_daily_summaries, warehouse)
     figures = day_figures(products, quotes)
-    return start_stream(warehouse, "daily_summaries", figures, store, every, "update")
+    with small_state(products.sparkSession):
+        return start_stream(warehouse, "daily_summaries", figures, store, every, "update")
 
 
 def start_quality_alerts(
@@ -99,7 +100,8 @@ def start_quality_alerts(
         .select([name for name in QUALITY_ALERTS.columns if name not in CREATED])
     )
     store = partial(warehouse.replace, QUALITY_ALERTS)
-    return start_stream(warehouse, "quality_alerts", alerts, store, every, "complete")
+    with small_state(products.sparkSession):
+        return start_stream(warehouse, "quality_alerts", alerts, store, every, "complete")
 
 
 def start_latest_stocks(

@@ -17,12 +17,8 @@ from tests.rows import fetch, on_day, product, write_feeds
 
 def test_classifier_is_right_on_held_out_listings(spark, generated_dir):
     result = queries.category_classifier(spark, str(generated_dir))
-    roles = f"""
-        SELECT item_id, category,
-               CASE WHEN category NOT IN {KNOWN_CATEGORIES} THEN 'unknown'
-                    WHEN record_id % 5 = 0 THEN 'test' ELSE 'train' END AS role
-        FROM ({sql_twin("current_listings")})"""
-    assert_matches_sql(result.drop("predicted_category"), roles, generated_dir)
+    roles = result.drop("predicted_category")
+    assert_matches_sql(roles, sql_twin("classifier_roles"), generated_dir)
     rows = result.collect()
     assert {row.predicted_category for row in rows} <= set(KNOWN_CATEGORIES)
     hits = [row.predicted_category == row.category for row in rows if row.role == "test"]
@@ -67,7 +63,9 @@ def test_awkward_listings_all_get_predictions(spark, awkward_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_companies_are_nearest_to_their_own_peer_group(spark, data_root, scale):
-    rows = queries.competitor_peer_groups(spark, str(data_root / scale)).collect()
+    result = queries.competitor_peer_groups(spark, str(data_root / scale))
+    assert_matches_sql(result.drop("peer_group"), sql_twin("peer_measures"), data_root / scale)
+    rows = result.collect()
     points, groups = np.array([row[1:4] for row in rows]), np.array([row.peer_group for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(groups) == set(range(5))

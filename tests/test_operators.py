@@ -62,7 +62,8 @@ def test_constant_runs(spark, size):
     assert_same_rows(found, expected)
 
 
-def test_as_of_join(spark):
+@pytest.mark.parametrize("sliced", [True, False])
+def test_as_of_join(spark, sliced):
     left, right = series(3), series(4, 400)
     joined = as_of_join(
         spark.createDataFrame(left * 2, SERIES),
@@ -70,6 +71,7 @@ def test_as_of_join(spark):
         ["key"],
         "time",
         "since",
+        sliced,
     )
     expected = [
         (*row, *max((r[1:] for r in right if r[0] == row[0] and r[1] <= row[1]), default=[None] * 2))

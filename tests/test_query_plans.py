@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -14,8 +15,9 @@ from tests.rows import DAY
 
 @pytest.fixture
 def plan_of(spark, generated_dir, capsys):
-    def explained(name: str) -> str:
-        named_queries()[name](spark, str(generated_dir)).explain("formatted")
+    def explained(name: str, small_input: bool = False) -> str:
+        with patch("shelftick.session.SMALL_INPUT_BYTES", 1 << 30 if small_input else 0):
+            named_queries()[name](spark, str(generated_dir)).explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -38,6 +40,11 @@ def test_rules_need_no_shuffle_and_no_python(plan_of, name):
     assert not [step for step in operators(plan_of(name)) if re.search("Exchange|Python", step)]
 
 
+def test_only_a_small_input_is_spread_before_it_is_parsed(plan_of):
+    assert "RoundRobinPartitioning" in plan_of("record_type_issues", small_input=True)
+    assert "RoundRobinPartitioning" not in plan_of("record_type_issues")
+
+
 def test_a_summary_reads_only_its_columns_and_pushes_the_rules_down(plan_of):
     plan = plan_of("product_category_summary")
     assert "GreaterThan(price,0.00)" in re.search(r"PushedFilters: .*", plan)[0]

@@ -13,9 +13,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelftick.operators import trigram_sets
+from shelftick.operators import arrays, buckets
 from shelftick.operators.similarity import THRESHOLD, band_layout, similar_pairs
-from shelftick.operators.trigram_sets import TRIGRAM_COUNT, Entries, Sets, candidate_pairs
+from shelftick.operators.trigram_sets import TRIGRAM_COUNT, Sets
 from shelftick.pricing import queries
 from shelftick.sql_twins import sql_twin
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
@@ -92,6 +92,18 @@ def test_approximate_join_finds_only_true_pairs_and_nearly_all(spark, wordings,
     assert len(set(found)) == len(found) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("sets_per_tile", [300, 100_000])
+def test_spanning_pairs_connect_the_same_texts_with_far_fewer_pairs(spark, wordings, sets_per_tile):
+    wordings = [*wordings, *(f"another crowd of nearly equal titles {n}" for n in range(700))]
+    pairs = similar_pairs(texts_frame(spark, wordings), spanning=True, sets_per_tile=sets_per_tile)
+    found, expected = [pair[:2] for pair in numbered(pairs)], list(true_pairs(wordings))
+    assert set(found) <= set(expected)
+    assert len(found) < len(expected) / 10
+    root = np.arange(len(wordings))
+    arrays.unite(root, *np.transpose(found))
+    assert all(root[one] == root[other] for one, other in expected)
+
+
 @pytest.mark.parametrize("text_count", [0, 10**4, 10**9, 10**12])
 def test_bands_reach_the_recall_at_any_size(text_count):
     bands, hashes = band_layout(text_count, THRESHOLD, 0.99)
@@ -106,15 +118,17 @@ def test_bands_reach_the_recall_at_any_size(text_count):
         max_size=60,
     ),
     threshold=st.sampled_from([Fraction(1, 10), Fraction(1, 2), THRESHOLD, Fraction(9, 10)]),
+    one_apart_in=st.integers(1, 60),
 )
-def test_splitting_a_bucket_loses_no_pair(wordings, threshold):
+def test_splitting_a_bucket_loses_no_pair(wordings, threshold, one_apart_in):
     sets = Sets.of_wordings(pa.array(wordings), np.arange(TRIGRAM_COUNT))
     assert list(sets.sizes) == [len(trigrams(wording)) for wording in wordings]
-    members = np.arange(len(wordings))
-    with patch.multiple(trigram_sets, SPLIT_COST=0, CHUNK=16):
-        chunks = list(candidate_pairs(sets, Entries(members, members * 0, members * 0), 0, threshold))
+    zeros, apart = np.zeros(len(wordings), int), np.arange(len(wordings)) % one_apart_in == 0
+    with patch.object(buckets, "SPLIT_COST", 0), patch.object(arrays, "CHUNK", 16):
+        chunks = list(buckets.candidate_pairs(sets, zeros, zeros, apart, 0, threshold))
     candidates = {tuple(sorted(pair)) for ends in chunks for pair in zip(*ends, strict=True)}
-    assert candidates >= set(true_pairs(wordings, threshold))
+    assert not any(apart[one] and apart[other] for one, other in candidates)
+    assert candidates >= {(a, b) for a, b in true_pairs(wordings, threshold) if not apart[[a, b]].all()}
 
 
 @pytest.mark.parametrize("feeds", ["awkward_dir", "empty_dir", "generated_dir"])

@@ -11,7 +11,7 @@ from shelftick.config import REPORT_TIME
 from shelftick.plans.current_state import current_products, current_stocks, merge_products
 from shelftick.plans.ingestion import insert_checked, load_days
 from shelftick.storage.folders import Location
-from shelftick.storage.scratch import materialize, shared_root
+from shelftick.storage.scratch import materialize, shared_root, staged
 from shelftick.storage.tables import QUARANTINE, RAW_PRODUCTS
 from tests.compare import assert_same_rows
 from tests.rows import DAY, NOON, frame, on_day, product, quote
@@ -53,7 +53,7 @@ def test_unknown_and_missing_columns_are_refused(spark, warehouse):
 def test_replacing_a_day_leaves_the_files_of_other_days(spark, warehouse, small_load_bytes):
     first = products(spark, product(title="old", **on_day(1)), product(title="broken"))
     second = products(spark, product(title="ignored", **on_day(1)), product(title="mended"))
-    with patch("shelftick.storage.warehouse.SMALL_LOAD_BYTES", small_load_bytes):
+    with patch("shelftick.session.SMALL_INPUT_BYTES", small_load_bytes):
         load_days(warehouse, RAW_PRODUCTS, first)
         before = set(warehouse.read(RAW_PRODUCTS).inputFiles())
         load_days(warehouse, RAW_PRODUCTS, second, DayRange.single(DAY))
@@ -94,6 +94,16 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert files and all(root in file for file in files)
 
 
+def test_only_folders_made_for_the_purpose_are_removed(spark, tmp_path):
+    with staged(spark.range(3)) as rows:
+        file = Location(spark, rows.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).created_for_block():
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_a_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
