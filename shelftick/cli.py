@@ -52,6 +52,7 @@ OPTIONS = {
     "--first": {"type": date.fromisoformat, "help": "first load day (default: the earliest)"},
     "--last": {"type": date.fromisoformat, "help": "last load day (default: the latest)"},
     "--threshold": {"type": float, "help": "quality score below which to warn or alert"},
+    "--categories": {"nargs": "+", "help": "categories to collect (default: all)"},
     "--days-to-keep": {"type": int, "help": "retention period (default: the environment's)"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show its start)"},
@@ -125,10 +126,11 @@ def _setup(run: Run) -> None:
     analysis.create_and_load(run.warehouse, run.feeds)
 
 
-@_command("collect", *LOAD, *DAYS, "--threshold")
+@_command("collect", *LOAD, *DAYS, "--threshold", "--categories")
 def _collect(run: Run) -> None:
     """Run the daily collection, from service replies to the summary tables."""
-    collect_days(run.feeds, run.warehouse, run.days, run.setting("threshold", "quality_threshold"))
+    threshold = run.setting("threshold", "quality_threshold")
+    collect_days(run.feeds, run.warehouse, run.days, threshold, run.options.categories)
 
 
 @_command("load", *LOAD, *DAYS)

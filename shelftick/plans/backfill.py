@@ -57,4 +57,4 @@ def _load(
     feeds: Feeds, warehouse: Warehouse, dataset: Dataset, days: Collection[date]
 ) -> DataFrame:
     warehouse.replace(dataset.raw, on_days(feeds.read(dataset.raw.name), days))
-    return dataset.load_figures(on_days(warehouse.read(dataset.raw), days))
+    return dataset.load_figures(warehouse.read_days(dataset.raw, days))

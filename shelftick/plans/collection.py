@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from shelftick.config import ALL_DAYS, DayRange, Settings
@@ -13,7 +14,7 @@ from shelftick.plans.summaries import store_daily_summaries
 from shelftick.plans.validation import validate
 from shelftick.session import run_together
 from shelftick.sources.feeds import Feeds
-from shelftick.storage.warehouse import Warehouse, days_of, on_days
+from shelftick.storage.warehouse import Warehouse, days_of
 
 
 def collect_days(
@@ -21,6 +22,7 @@ def collect_days(
     warehouse: Warehouse,
     days: DayRange = ALL_DAYS,
     quality_threshold: float = Settings.quality_threshold,
+    categories: Sequence[str] | None = None,
     products: Dataset = PRODUCTS,
     stocks: Dataset = STOCKS,
 ) -> None:
@@ -28,19 +30,22 @@ def collect_days(
 
     All days are processed together. Every step replaces just these days in its table and reads
     only what the step before has stored, so after a stop the job is simply run again.
+    Listings are taken from the replies for `categories`, by default for all.
     """
     responses = days.select(feeds.read("search_responses"))
     fetches = days.select(feeds.read("company_info"))
     bars, tracked = feeds.read("price_bars"), feeds.read("tracked_symbols")
     run_days = days_of(union_all([responses, fetches]))
+    if categories is not None:
+        responses = responses.where(responses.category.isin(*categories))
     run_together(
         warehouse.spark,
         partial(ingest_replies, warehouse, responses, run_days),
         partial(ingest_fetches, warehouse, fetches, bars, tracked, run_days),
     )
 
-    raw_products = on_days(warehouse.read(products.raw), run_days)
-    raw_quotes = on_days(warehouse.read(stocks.raw), run_days)
+    raw_products = warehouse.read_days(products.raw, run_days)
+    raw_quotes = warehouse.read_days(stocks.raw, run_days)
     figures = day_figures(raw_products, raw_quotes, products.rules, stocks.rules, run_days)
     run_together(
         warehouse.spark,

@@ -109,7 +109,8 @@ def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_call_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's calls to the search service, what they yielded and how many were left."""
-    return replies.call_usage(replies.parse_replies(Feeds(spark, data_dir).read("search_responses")))
+    responses = Feeds(spark, data_dir).read("search_responses")
+    return replies.call_usage(replies.parse_replies(responses))
 
 
 def ingest_stock_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelftick.config import REPORT_TIME, utc_now
 from shelftick.functions.text import sql_text
+from shelftick.operators.frames import report_frame
 from shelftick.schemas import ddl
 from shelftick.session import is_small, small_job_width
 from shelftick.storage.folders import Location
@@ -100,42 +101,44 @@ class Warehouse:
         """The table as it is stored now, in declared column order."""
         return self.spark.table(self.create(table)).select(*table.columns)
 
+    def read_days(self, table: Table, days: Days) -> DataFrame:
+        """The files that hold `days` now. They are listed once, and Spark knows their size."""
+        day_column, folders = table.partition_by[-1], self._partition_folders(table)
+        wanted = {f"{day_column}={day}" for day in days_of(days, day_column)} if folders else ()
+        root = self.location / table.name
+        paths = [f"{root}/{folder}" for folder in folders if folder.split("/")[-1] in wanted]
+        if not paths:
+            return report_frame(self.spark, [], ddl(table.columns))
+        reader = self.spark.read.schema(ddl(table.columns)).option("basePath", str(root))
+        return reader.parquet(*paths).select(*table.columns)
+
     def partitions(self, table: Table) -> list[Partition]:
         """The table's partitions, from the catalog alone."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()
-        return [dict(map(unquote, part.split("=")) for part in p.split("/")) for (p,) in listed]
+        return [
+            dict(map(unquote, level.split("=")) for level in folder.split("/"))
+            for folder in self._partition_folders(table)
+        ]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table."""
         self._insert(table, rows, overwrite=False)
 
     def unseen(
-        self,
-        table: Table,
-        rows: DataFrame,
-        days: Collection[date] | None = None,
-        key: Sequence[str] = (),
+        self, table: Table, rows: DataFrame, days: Days | None = None, key: Sequence[str] = ()
     ) -> DataFrame:
         """The `rows` whose `key`, by default the table's, is not stored yet.
 
         In a table partitioned by day, rows with equal keys must belong to the same day: only the
         days of `rows` are read. A caller that knows those `days` saves a pass by giving them.
         """
-        key, stored = list(key or table.key), self.read(table)
-        if table.partition_by:
-            day_column = table.partition_by[-1]
-            stored_days = {date.fromisoformat(p[day_column]) for p in self.partitions(table)}
-            if stored_days:
-                stored_days &= days_of(rows if days is None else days, day_column)
-            stored = on_days(stored, stored_days, day_column)
-        return rows.join(stored.select(key), key, "left_anti") if key else rows
+        key, days = list(key or table.key), rows if days is None else days
+        if not key:
+            return rows
+        stored = self.read_days(table, days) if table.partition_by else self.read(table)
+        return rows.join(stored.select(key), key, "left_anti")
 
     def append_unseen(
-        self,
-        table: Table,
-        rows: DataFrame,
-        days: Collection[date] | None = None,
-        key: Sequence[str] = (),
+        self, table: Table, rows: DataFrame, days: Days | None = None, key: Sequence[str] = ()
     ) -> None:
         """Add the `unseen` rows, so that a repeated or resumed call doubles nothing."""
         self.append(table, self.unseen(table, rows, days, key))
@@ -186,6 +189,9 @@ class Warehouse:
         rows.createOrReplaceTempView(name)
         self._views.add(name)
 
+    def _partition_folders(self, table: Table) -> list[str]:
+        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()]
+
     def _claim_folder(self) -> None:
         marker = self.location / MARKER_FILE
         if not marker.exists():

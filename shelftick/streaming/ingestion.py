@@ -36,7 +36,7 @@ from shelftick.storage.tables import (
     VALIDATED_PRODUCTS,
     Table,
 )
-from shelftick.storage.warehouse import Warehouse, days_of, on_days
+from shelftick.storage.warehouse import Warehouse, days_of
 from shelftick.streaming.runner import start_stream
 
 logger = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def start_reply_ingestion(
         unseen = warehouse.unseen(INGESTED_REPLIES, batch, days)
         with staged(parse_replies(unseen)) as parsed:
             _store_replies(warehouse, parsed, days)
-        counts = daily_intake(on_days(warehouse.read(INGESTED_REPLIES), days))
+        counts = daily_intake(warehouse.read_days(INGESTED_REPLIES, days))
         so_far = reviewed(reports.scored(counts, threshold))
         file_reports(warehouse, PRODUCT_RULES, so_far, days)
 

@@ -37,7 +37,8 @@ def _products() -> list[dict]:
     rows += [product(view_count=views, watch_count=watchers) for views, watchers in counts]
 
     # One listing that changes price and category, with ties, a late row and a newer invalid one.
-    history = [(95, 10), (60, 10), (45, 12), (44, 12), (30, 10), (29, 11), (2, 11), (2, 13), (1, -1)]
+    history = [(95, 10), (60, 10), (45, 12), (44, 12), (30, 10), (29, 11)]
+    history += [(2, 11), (2, 13), (1, -1)]
     rows += [product(item_id="moves", price=price, **on_day(age)) for age, price in history]
     rows += [
         product(item_id="moves", price=7, category="Sports", collected_at=SKIPPED_LOCAL_TIME),
@@ -89,7 +90,7 @@ def _quotes() -> list[dict]:
     caps = {"BBB": 200_000_000_000, "CCC": 10_000_000_000, "DDD": None, "EEE": 9_999_999_999}
     sectors = ["", None, "Media", "Media"]
     rows += [
-        quote(symbol=symbol, market_cap=cap, sector=sector, day_change_percent=change, **on_day(age))
+        quote(symbol=symbol, market_cap=cap, sector=sector, day_change_percent=change) | on_day(age)
         for (symbol, cap), sector in zip(caps.items(), sectors, strict=True)
         for age, change in [(110, 1), (99, 2), (60, 2), (45, -3), (44, 2), (30, 2), (3, None)]
     ]
@@ -102,7 +103,8 @@ def _responses() -> list[dict]:
     amounts += ["", "n/a", "NaN", "Infinity", "\t5", "5\n", True, [1], {"a": 1}]
     ends = ["2025-09-28T03:10:00.000Z", "2025-09-28T03:10:00", "2025-11-01T10:00:00+05:30"]
     ends += ["2025-02-30T10:00:00.000Z", "soon", ""]
-    shipping = [None, [], [{}], [None], [{"shippingCost": {}}], [{}, {"shippingCost": {"value": 1}}]]
+    shipping = [None, [], [{}], [None], [{"shippingCost": {}}]]
+    shipping += [[{}, {"shippingCost": {"value": 1}}]]
     shipping += [[{"shippingCost": {"value": amount, "currency": "USD"}}] for amount in amounts]
     items = _varied(
         item,
@@ -156,7 +158,8 @@ def _landed() -> list[dict]:
     time = {"collected_at": "2025-10-30T12:00:00", "currency": "USD"}
     listing = {"item_id": "L1", "title": "Lamp", "price": 5, "category": "Sports", **time}
     stock = {"symbol": "AAA", "current_price": 5, **time}
-    values = [None, "", " ", "12.7", " -3 ", "1e3", "1_0", "NaN", "Infinity", "9" * 30, "-" + "9" * 30]
+    values = [None, "", " ", "12.7", " -3 ", "1e3", "1_0", "NaN", "Infinity"]
+    values += ["9" * 30, "-" + "9" * 30]
     values += [0, 12.7, -0.5, -1, -1e30, True, [1], {"a": 1}]
     times = ["2025-10-30 12:00:00.123456789", "2025-09-28T03:10:00", "2025-02-30T12:00:00", 17]
     times += ["2025-10-30", "2025-10-30T24:00:00", "2025-10-30T12:00:60", "2025-10-30T12:00:00Z"]

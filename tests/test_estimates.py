@@ -69,7 +69,8 @@ def test_top_sellers(spark, folder):
 
 
 def test_a_category_too_even_for_the_sketch_is_counted_exactly(spark):
-    sightings = spark.range(3000).selectExpr("'Toys' AS category", "string(least(id, 2000)) AS seller")
+    sellers = "string(least(id, 2000)) AS seller"
+    sightings = spark.range(3000).selectExpr("'Toys' AS category", sellers)
     found = estimates.frequent_sellers(sightings, count=3, tracked=10)
     assert found.count() == 3
     assert_same_rows(found.where("rank = 1").select("seller"), [("2000",)])

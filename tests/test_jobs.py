@@ -80,13 +80,18 @@ def test_collection_completes_every_table_after_a_stop(warehouse, service_feeds,
     assert (summary.highest_gainer_symbol, summary.highest_gainer_change) == ("AAA", 25)
 
 
-def test_collecting_a_day_again_leaves_nothing_of_its_earlier_run(warehouse, service_feeds, tmp_path):
+def test_collecting_a_day_again_leaves_nothing_of_its_last_run(warehouse, service_feeds, tmp_path):
     collect_days(service_feeds, warehouse)
     corrected = write_feeds(tmp_path / "corrected", search_responses=[response()])
     collect_days(Feeds(warehouse.spark, corrected), warehouse, DayRange.single(DAY))
     assert sizes(warehouse) == [1, 1, 0, 0, 1, 1, 2, 1, 2]
 
 
+def test_only_the_chosen_categories_are_collected(warehouse, service_feeds):
+    collect_days(service_feeds, warehouse, categories=["Fashion"])
+    assert sizes(warehouse) == [0, 2, 0, 1, 0, 2, 2, 2, 2]
+
+
 def test_validated_and_quarantined_rows_add_up_to_the_input(spark, warehouse, awkward_dir):
     raw, dataset = Feeds(spark, awkward_dir).read("raw_products"), PRODUCTS.with_rules(WATCH_RATIO)
     validation.validate(warehouse, dataset, raw)
@@ -112,7 +117,8 @@ def test_each_writer_replaces_only_its_own_quality_reports(spark, warehouse):
 
 def test_backfill_skips_finished_days_and_redoes_half_written_ones(spark, warehouse, tmp_path):
     rows = [product(**on_day(age)) for age in (3, 2, 2, 1, 0)]
-    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", raw_products=rows, raw_stock_data=[quote()]))
+    folder = write_feeds(tmp_path / "feeds", raw_products=rows, raw_stock_data=[quote()])
+    feeds = Feeds(spark, folder)
     assert backfill(feeds, warehouse, DayRange(last=DAY - timedelta(days=3))) == 1
     finished_files = set(warehouse.read(tables.RAW_PRODUCTS).inputFiles())
     warehouse.append(tables.RAW_PRODUCTS, frame(spark, "raw_products", rows[1:2]))
@@ -121,7 +127,8 @@ def test_backfill_skips_finished_days_and_redoes_half_written_ones(spark, wareho
     assert backfill(feeds, warehouse) == 0
     stored = warehouse.read(tables.RAW_PRODUCTS)
     assert finished_files < set(stored.inputFiles())
-    assert_same_rows(*(health.control_totals(r, PRODUCTS) for r in (stored, feeds.read("raw_products"))))
+    expected = health.control_totals(feeds.read("raw_products"), PRODUCTS)
+    assert_same_rows(health.control_totals(stored, PRODUCTS), expected)
     log = warehouse.read(tables.LOAD_LOG).orderBy("table_name", "partition_date").collect()
     assert [(e.run_no, e.row_count) for e in log] == [(1, 1), (2, 2), (2, 1), (2, 1), (2, 1)]
 
@@ -129,7 +136,8 @@ def test_backfill_skips_finished_days_and_redoes_half_written_ones(spark, wareho
 def test_retention_reports_a_broken_table_and_cleans_the_others(spark, warehouse, tmp_path):
     rows = frame(spark, "raw_products", [product(**on_day(age)) for age in (31, 31, 30, 0)])
     load_days(warehouse, tables.RAW_PRODUCTS, rows)
-    load_days(warehouse, tables.RAW_STOCK_DATA, frame(spark, "raw_stock_data", [quote(**on_day(40))]))
+    quotes = frame(spark, "raw_stock_data", [quote(**on_day(40))])
+    load_days(warehouse, tables.RAW_STOCK_DATA, quotes)
     # The damage is made up for the test.
     next((tmp_path / "warehouse" / "raw_stock_data").glob("*/*.parquet")).write_text("damaged")
 
@@ -172,10 +180,12 @@ def test_views_follow_later_loads_and_setting_up_again_doubles_nothing(spark, wa
 def test_sql_values_are_never_read_as_sql(spark, warehouse):
     # The attack is made up for the test.
     attack = "x' OR '1' = '1"
-    load_days(warehouse, tables.RAW_PRODUCTS, frame(spark, "raw_products", [product(), product(title=attack)]))
+    rows = frame(spark, "raw_products", [product(), product(title=attack)])
+    load_days(warehouse, tables.RAW_PRODUCTS, rows)
     found = analysis.run_sql(
         warehouse,
-        "SELECT title, id FROM raw_products, mine WHERE title = ? AND collected_at = ? AND price = ?",
+        """SELECT title, id FROM raw_products, mine
+           WHERE title = ? AND collected_at = ? AND price = ?""",
         [attack, NOON, Decimal(25)],
         own_data={"mine": spark.range(1)},
     )
@@ -187,7 +197,8 @@ def test_market_data_summary_is_that_of_the_stored_quotes(spark, warehouse, awkw
     quotes = warehouse.read(tables.CURRENT_QUOTES).collect()
     (summary,) = warehouse.read(tables.CURRENT_MARKET_SUMMARY).collect()
     assert sorted(row.symbol for row in quotes) == ["AAA", "BBB"]
-    assert (summary.total_companies, summary.ecommerce_companies, summary.tech_companies) == (2, 2, 1)
+    assert summary.total_companies == 2
+    assert (summary.ecommerce_companies, summary.tech_companies) == (2, 1)
     assert summary.total_volume == sum(row.volume for row in quotes)
 
 
@@ -207,16 +218,20 @@ def test_statistics_name_types_and_errors(spark, tmp_path):
     feeds = Feeds(spark, write_feeds(tmp_path))
     # The damage is made up for the test.
     (tmp_path / "broken.parquet").write_text("damaged")
-    broken, terms = health.statistics(spark, ["broken", "search_terms"], feeds.read_as_delivered).collect()
+    described = health.statistics(spark, ["broken", "search_terms"], feeds.read_as_delivered)
+    broken, terms = described.collect()
     assert broken.failed and broken.error
     assert (terms.column_types, terms.error) == (["string", "string"], None)
 
 
 def test_a_table_is_stale_from_the_twenty_fourth_hour(spark):
     loads = {"fresh": NOON + timedelta(microseconds=1), "stale": NOON}
-    existing = {n: frame(spark, "raw_products", [product(created_at=at)]) for n, at in loads.items()}
+    existing = {
+        name: frame(spark, "raw_products", [product(created_at=at)]) for name, at in loads.items()
+    }
     found = health.freshness(spark, existing, datetime(2025, 10, 31, 12))
-    assert_same_rows(found.drop("last_update"), [("fresh", 24, True, "healthy"), ("stale", 24, False, "healthy")])
+    expected = [("fresh", 24, True, "healthy"), ("stale", 24, False, "healthy")]
+    assert_same_rows(found.drop("last_update"), expected)
     assert health.store_status({}) == "initializing"
 
 

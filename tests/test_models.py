@@ -66,7 +66,8 @@ def test_companies_are_nearest_to_their_own_peer_group(spark, data_root, scale):
     result = queries.competitor_peer_groups(spark, str(data_root / scale))
     assert_matches_sql(result.drop("peer_group"), sql_twin("peer_measures"), data_root / scale)
     rows = result.collect()
-    points, groups = np.array([row[1:4] for row in rows]), np.array([row.peer_group for row in rows])
+    points = np.array([row[1:4] for row in rows])
+    groups = np.array([row.peer_group for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(groups) == set(range(5))
     centres = np.array([points[groups == group].mean(axis=0) for group in range(5)])

@@ -21,7 +21,7 @@ SERIES = "key string, time timestamp_ntz, value int"
 
 
 def series(seed: int, size: int = 1500) -> list[tuple]:
-    """Sorted rows with unique times per key, dense enough to share minutes, on both sides of 1970."""
+    """Sorted rows with unique times per key, dense enough to share minutes, around 1970."""
     draw = random.Random(seed)
     start = datetime(1969, 12, 31, 23, 30)
     moments = {
@@ -73,10 +73,10 @@ def test_as_of_join(spark, sliced):
         "since",
         sliced,
     )
-    expected = [
-        (*row, *max((r[1:] for r in right if r[0] == row[0] and r[1] <= row[1]), default=[None] * 2))
-        for row in left * 2
-    ]
+    expected = []
+    for key, time, value in left * 2:
+        earlier = [row[1:] for row in right if row[0] == key and row[1] <= time]
+        expected.append((key, time, value, *max(earlier, default=(None, None))))
     assert_same_rows(joined, expected)
 
 
@@ -84,7 +84,9 @@ def test_as_of_join(spark, sliced):
 def test_exact_median(spark, band_width):
     draw = random.Random(5)
     groups = {size: [draw.randrange(-30, 30) for _ in range(size)] for size in [*range(1, 30), 900]}
-    tallies = [(size, *tally) for size, values in groups.items() for tally in Counter(values).items()]
+    tallies = [
+        (size, *tally) for size, values in groups.items() for tally in Counter(values).items()
+    ]
     rows = spark.createDataFrame(tallies, "size int, value int, tally bigint")
     expected = [(size, float(statistics.median(values))) for size, values in groups.items()]
     assert_same_rows(exact_median(rows, ["size"], "value", "tally", band_width), expected)
@@ -117,7 +119,8 @@ def test_distinct_neighbours(spark, hub_size):
     draw = random.Random(8)
     sizes = [150, 40, 25, *(draw.randrange(1, 5) for _ in range(120))]
     groups = [set(draw.sample(range(500), size)) for size in sizes] + [set()]
-    links = {tuple(sorted(draw.sample(range(len(groups)), 2))) for _ in range(70)} | {(0, 1), (0, 9)}
+    links = {tuple(sorted(draw.sample(range(len(groups)), 2))) for _ in range(70)}
+    links |= {(0, 1), (0, 9)}
 
     met = defaultdict(set)
     for one, other in [*links, *((b, a) for a, b in links), *((n, n) for n in range(len(groups)))]:

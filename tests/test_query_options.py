@@ -23,7 +23,8 @@ def test_bar_periods(spark, period, count):
     rows = [bar(age, 1.0) for age in (0, 1, 5, 6, 200, 330, 900)]
     rows += [bar(1, 1.0, symbol="OTHER"), bar(1, 1.0, bar_interval="5m")]
     symbols = spark.createDataFrame([("AAA",), ("AAA",)], "symbol string")
-    assert bars.history(frame(spark, "price_bars", rows), symbols, MIDNIGHT, period).count() == count
+    found = bars.history(frame(spark, "price_bars", rows), symbols, MIDNIGHT, period)
+    assert found.count() == count
 
 
 def test_bars_roll_up_to_any_interval(spark):
@@ -51,16 +52,20 @@ def test_unknown_periods_and_intervals_are_refused(spark):
 
 
 @pytest.mark.parametrize(
-    ("quota", "condition", "count"), [(1, "New", 0), (7, "New", 3), (900, "New", 200), (9, "Used", 1)]
+    ("quota", "condition", "count"),
+    [(1, "New", 0), (7, "New", 3), (900, "New", 200), (9, "Used", 1)],
 )
 def test_quota_and_condition(spark, quota, condition, count):
-    rows = [product(title="Brass LAMP") for _ in range(230)] + [product(title="lamp", condition="Used")]
+    rows = [product(title="Brass LAMP") for _ in range(230)]
+    rows.append(product(title="lamp", condition="Used"))
     terms = [{"category": "Electronics", "term": term} for term in ("Lamp", "kettle", "kettle")]
     sightings, terms = frame(spark, "raw_products", rows), frame(spark, "search_terms", terms)
     assert collection_quota(sightings, terms, quota, condition).count() == count
 
 
-@pytest.mark.parametrize(("make", "dataset"), [(sample_products, PRODUCTS), (sample_quotes, STOCKS)])
+@pytest.mark.parametrize(
+    ("make", "dataset"), [(sample_products, PRODUCTS), (sample_quotes, STOCKS)]
+)
 def test_samples_are_clean_and_repeatable(spark, make, dataset):
     rows = dataset.raw.conform(make(spark, NOON, 300, seed=3), NOON)
     assert rows.select(dataset.rules.entity).distinct().count() == 300

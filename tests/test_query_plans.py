@@ -29,7 +29,13 @@ def operators(plan: str) -> list[str]:
 
 @pytest.mark.parametrize(
     "name",
-    ["latest_products", "latest_stocks", "top_movers", "quality_summary", "issues_per_severity_head"],
+    [
+        "latest_products",
+        "latest_stocks",
+        "top_movers",
+        "quality_summary",
+        "issues_per_severity_head",
+    ],
 )
 def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
@@ -72,4 +78,5 @@ def test_no_cross_join_and_no_single_task(plan_of, name):
 
 def test_a_day_filter_prunes_partitions(warehouse, capsys):
     DayRange.single(DAY).select(warehouse.read(RAW_PRODUCTS)).explain("formatted")
-    assert re.search(r"PartitionFilters: .*partition_date#\d+ >= 2025-10-30", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*partition_date#\d+ >= 2025-10-30", plan)

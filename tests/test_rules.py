@@ -18,7 +18,7 @@ def test_a_clean_and_a_bad_product(spark):
     bad = product(item_id="", title="Phone<script>x</script>", price=-50, currency="XXX")
     rows = frame(spark, "raw_products", [product(), bad])
     issues = PRODUCT_RULES.issues(rows, "partition_date")
-    assert [(i.field, i.rule, i.severity, i.value) for i in issues.orderBy("finding").collect()] == [
+    assert issues.orderBy("finding").select("field", "rule", "severity", "value").collect() == [
         ("item_id", "required", "critical", ""),
         ("item_id", "string_length", "warning", ""),
         ("item_id", "alphanumeric", "warning", ""),
@@ -27,7 +27,8 @@ def test_a_clean_and_a_bad_product(spark):
         ("price", "reasonable_price", "warning", "-50.00"),
         ("currency", "currency_code", "warning", "XXX"),
     ]
-    (text,) = reports.report_texts(reports.batch_reports(rows, PRODUCT_RULES), issues, NOON, 2).collect()
+    scores = reports.batch_reports(rows, PRODUCT_RULES)
+    (text,) = reports.report_texts(scores, issues, NOON, shown=2).collect()
     assert text.report.splitlines() == [
         "Data Quality Report - product_data",
         "=" * 50,
@@ -108,7 +109,9 @@ def test_loose_records_get_type_rules_and_then_the_usual_ones(spark, caplog):
     listing = {"item_id": 7, "title": "<b>", "price": " -2 ", "currency": 978, "category": "Sports"}
     stock = {"symbol": 5, "current_price": "n/a", "currency": "USD", "volume": -0.5}
     stock |= {"day_change_percent": "61.5", "collected_at": "2025-10-01 00:00:00"}
-    records = [landed("product", listing), landed("stock", stock), landed("stock", "{"), landed("x", {})]
+    # The broken payload is made up for the test.
+    records = [landed("product", listing), landed("stock", stock), landed("stock", "{")]
+    records.append(landed("review", {}))
     rows = frame(spark, "landed_records", records)
     issues = loose.landed_issues(rows).orderBy("landing_id", "finding").collect()
     assert [issue.message for issue in issues] == [

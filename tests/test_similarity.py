@@ -128,7 +128,8 @@ def test_splitting_a_bucket_loses_no_pair(wordings, threshold, one_apart_in):
         chunks = list(buckets.candidate_pairs(sets, zeros, zeros, apart, 0, threshold))
     candidates = {tuple(sorted(pair)) for ends in chunks for pair in zip(*ends, strict=True)}
     assert not any(apart[one] and apart[other] for one, other in candidates)
-    assert candidates >= {(a, b) for a, b in true_pairs(wordings, threshold) if not apart[[a, b]].all()}
+    wanted = {pair for pair in true_pairs(wordings, threshold) if not apart[list(pair)].all()}
+    assert candidates >= wanted
 
 
 @pytest.mark.parametrize("feeds", ["awkward_dir", "empty_dir", "generated_dir"])
@@ -151,7 +152,8 @@ def crowded_dir(tmp_path_factory):
     rows += [product(title="relisted garden hoses", seller=f"s{n}") for n in (1, 510, 900)]
     offer = {"id": "S1", "source": "site", "title": title, "category": "Electronics", "price": 4}
     offers = [{**offer, "created_at": NOON}]
-    return write_feeds(tmp_path_factory.mktemp("crowded"), raw_products=rows, scraped_products=offers)
+    folder = tmp_path_factory.mktemp("crowded")
+    return write_feeds(folder, raw_products=rows, scraped_products=offers)
 
 
 @pytest.mark.parametrize(

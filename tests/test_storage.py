@@ -73,7 +73,8 @@ def test_a_rerun_without_rows_empties_only_its_own_day_and_scope(spark, warehous
 
 def test_a_later_session_finds_the_tables_and_dropped_days_stay_dropped(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "with space")
-    warehouse.append(RAW_PRODUCTS, products(spark, product(title="a", **on_day(1)), product(title="b")))
+    rows = products(spark, product(title="a", **on_day(1)), product(title="b"))
+    warehouse.append(RAW_PRODUCTS, rows)
     later = reopened(warehouse)
     assert titles(later) == ["a", "b"]
     later.drop_partitions(RAW_PRODUCTS, [{"partition_date": str(DAY)}])

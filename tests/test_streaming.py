@@ -1,4 +1,4 @@
-"""Streams end with the batch result, whatever the order of arrival and wherever they were stopped."""
+"""Streams end with the batch result, whatever the order of arrival and wherever they stopped."""
 
 from __future__ import annotations
 
@@ -75,7 +75,8 @@ def test_reply_stream_stores_everything_once(spark, warehouse, tmp_path):
 
     mixed = response(item(), item(title=""), item(price={"value": "n/a"}))
     deliver(folder, "search_responses", [mixed, response(body=None)])
-    with failing_after_writing("append", "validated_products"), pytest.raises(StreamingQueryException):
+    stop = failing_after_writing("append", "validated_products")
+    with stop, pytest.raises(StreamingQueryException):
         run()
     deliver(folder, "search_responses", [response(item(), item())])
     deliver(folder, "search_responses", [mixed])
@@ -84,7 +85,8 @@ def test_reply_stream_stores_everything_once(spark, warehouse, tmp_path):
     outputs = (tables.VALIDATED_PRODUCTS, tables.QUARANTINE, tables.LISTING_REJECTS)
     assert [warehouse.read(table).count() for table in outputs] == [3, 1, 2]
     metrics = warehouse.read(tables.DATA_QUALITY_METRICS)
-    assert_same_rows(metrics.select("total_records", "quality_score", "critical_issues"), [(4, 75, 1)])
+    figures = metrics.select("total_records", "quality_score", "critical_issues")
+    assert_same_rows(figures, [(4, 75, 1)])
 
 
 def test_later_rows_lift_an_alert(spark, warehouse, tmp_path):
