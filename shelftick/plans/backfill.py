@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.config import ALL_DAYS, DayRange
-from shelftick.operators.frames import union_all
+from shelftick.operators.frames import report_frame, union_all
 from shelftick.plans.datasets import DATASETS, Dataset
 from shelftick.session import run_together
 from shelftick.sources.feeds import Feeds
@@ -50,9 +50,17 @@ def backfill(
         figures = union_all(run_together(warehouse.spark, *loads))
         warehouse.append(LOAD_LOG, figures.withColumn("run_no", F.lit(run_no)))
         logger.info("Backfill run %d finished %s to %s", run_no, step[0], step[-1])
+    if not pending_days:
+        idle_run = report_frame(warehouse.spark, [{"run_no": run_no}], "run_no int")
+        warehouse.append(LOAD_LOG, idle_run)
     return len(pending_days)
 
 
+def loaded_days(warehouse: Warehouse) -> DataFrame:
+    """The load log's entry for each table and day; a run without work leaves one without a day."""
+    return warehouse.read(LOAD_LOG).where("partition_date IS NOT NULL")
+
+
 def _load(
     feeds: Feeds, warehouse: Warehouse, dataset: Dataset, days: Collection[date]
 ) -> DataFrame:

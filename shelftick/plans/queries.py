@@ -28,7 +28,7 @@ from shelftick.plans import (
     summaries,
     validation,
 )
-from shelftick.plans.backfill import backfill
+from shelftick.plans.backfill import backfill, loaded_days
 from shelftick.plans.collection import collect_days
 from shelftick.plans.datasets import DATASETS, PRODUCTS, STOCKS, Dataset
 from shelftick.quality.reports import scored
@@ -250,7 +250,7 @@ def backfill_resume(
     feeds, warehouse = _workspace(spark, data_dir)
     backfill(feeds, warehouse, DayRange(last=pause_after))
     backfill(feeds, warehouse)
-    return warehouse.read(tables.LOAD_LOG).drop(*CREATED)
+    return loaded_days(warehouse).drop(*CREATED)
 
 
 def retention_cleanup(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftick.storage.folders import Location
 
+# How an operator keeps a result that it reads more than once: `materialize` or `recompute`.
+Keep = Callable[[DataFrame], DataFrame]
+
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = Lock()
 
@@ -47,6 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def recompute(rows: DataFrame) -> DataFrame:
+    """Keep nothing, so that the result goes on following its inputs, as a view's must."""
+    return rows
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the actions in the block only; its files are removed afterwards."""

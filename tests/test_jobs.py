@@ -11,7 +11,7 @@ import pytest
 
 from shelftick import DayRange, Feeds, Settings
 from shelftick.plans import analysis, health, queries, retention, validation
-from shelftick.plans.backfill import backfill
+from shelftick.plans.backfill import backfill, loaded_days
 from shelftick.plans.collection import collect_days
 from shelftick.plans.datasets import PRODUCTS, STOCKS
 from shelftick.plans.ingestion import load_days, load_quality_log
@@ -129,10 +129,17 @@ def test_backfill_skips_finished_days_and_redoes_half_written_ones(spark, wareho
     assert finished_files < set(stored.inputFiles())
     expected = health.control_totals(feeds.read("raw_products"), PRODUCTS)
     assert_same_rows(health.control_totals(stored, PRODUCTS), expected)
-    log = warehouse.read(tables.LOAD_LOG).orderBy("table_name", "partition_date").collect()
+    log = loaded_days(warehouse).orderBy("table_name", "partition_date").collect()
     assert [(e.run_no, e.row_count) for e in log] == [(1, 1), (2, 2), (2, 1), (2, 1), (2, 1)]
 
 
+def test_a_run_that_loads_nothing_still_counts(spark, warehouse, tmp_path):
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", raw_products=[product()]))
+    backfill(feeds, warehouse, DayRange(last=DAY - timedelta(days=1)))
+    backfill(feeds, warehouse)
+    assert [entry.run_no for entry in loaded_days(warehouse).collect()] == [2]
+
+
 def test_retention_reports_a_broken_table_and_cleans_the_others(spark, warehouse, tmp_path):
     rows = frame(spark, "raw_products", [product(**on_day(age)) for age in (31, 31, 30, 0)])
     load_days(warehouse, tables.RAW_PRODUCTS, rows)
@@ -174,7 +181,7 @@ def test_views_follow_later_loads_and_setting_up_again_doubles_nothing(spark, wa
     rows += [product(title="DESK LAMP", seller="c"), product(**on_day(1))]
     validation.validate(warehouse, PRODUCTS, frame(spark, "raw_products", rows))
     assert spark.table("product_category_summary").first().product_count == 4
-    assert analysis.run_sql(warehouse, "SELECT * FROM Price_Comparison").count() == 6
+    assert spark.table("price_comparison").count() == 6
 
 
 def test_sql_values_are_never_read_as_sql(spark, warehouse):
@@ -184,7 +191,7 @@ def test_sql_values_are_never_read_as_sql(spark, warehouse):
     load_days(warehouse, tables.RAW_PRODUCTS, rows)
     found = analysis.run_sql(
         warehouse,
-        """SELECT title, id FROM raw_products, mine
+        """SELECT title, id FROM Raw_Products, mine
            WHERE title = ? AND collected_at = ? AND price = ?""",
         [attack, NOON, Decimal(25)],
         own_data={"mine": spark.range(1)},

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelftick.catalogue import named_queries
@@ -11,11 +13,30 @@ from tests.compare import assert_matches_sql
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time: each alone leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark.newSession(), str(folder)), sql_twin(name), folder)
+
+    selected = [
+        (test.callspec.params["feeds"], test.callspec.params["name"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (feeds, name): pool.submit(compare, name, request.getfixturevalue(feeds))
+        for feeds, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql_twin(name)])
 @pytest.mark.parametrize("feeds", ["awkward_dir", "empty_dir", "generated_dir"])
-def test_query_matches_its_sql(spark, request, feeds, name):
-    folder = request.getfixturevalue(feeds)
-    assert_matches_sql(QUERIES[name](spark, str(folder)), sql_twin(name), folder)
+def test_query_matches_its_sql(comparisons, feeds, name):
+    comparisons[feeds, name].result()
 
 
 @pytest.mark.parametrize(

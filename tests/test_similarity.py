@@ -104,6 +104,12 @@ def test_spanning_pairs_connect_the_same_texts_with_far_fewer_pairs(spark, wordi
     assert all(root[one] == root[other] for one, other in expected)
 
 
+def test_spanning_pairs_do_not_depend_on_the_order_of_arrival(spark, wordings):
+    texts = texts_frame(spark, wordings)
+    shuffled = texts.orderBy("wording")
+    assert_same_rows(similar_pairs(texts, spanning=True), similar_pairs(shuffled, spanning=True))
+
+
 @pytest.mark.parametrize("text_count", [0, 10**4, 10**9, 10**12])
 def test_bands_reach_the_recall_at_any_size(text_count):
     bands, hashes = band_layout(text_count, THRESHOLD, 0.99)
