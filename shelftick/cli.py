@@ -79,9 +79,16 @@ class Run:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """The stored tables."""
+        """The stored tables. Only a command that brings data may create them, so a typo shows."""
         options = self.options
-        return Warehouse(self.spark, options.warehouse, database=options.database, now=options.now)
+        brings_data = "feeds" in options or options.command == "samples"
+        return Warehouse(
+            self.spark,
+            options.warehouse,
+            database=options.database,
+            now=options.now,
+            must_exist=not brings_data,
+        )
 
     @property
     def days(self) -> DayRange:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftick.operators.buckets import Cell
 from shelftick.operators.components import connected_components
 from shelftick.operators.frames import union_all
 from shelftick.operators.ranking import first_per_key
@@ -20,7 +21,7 @@ def group_into_products(listings: DataFrame) -> DataFrame:
     The chains are followed between titles, not listings, so copies of a title add no links, and a
     crowd of near-copies is connected without comparing all of them.
     """
-    graph = TitleGraph.of(listings, spanning=True)
+    graph = TitleGraph.of(listings, Cell.spanning_pairs)
     components = materialize(connected_components(graph.pairs))
     labelled = graph.listings.join(components, "key", "left").select(
         "item_id", "price", F.coalesce("component", "key").alias("component")
@@ -57,7 +58,9 @@ def match_shop_offers(offers: DataFrame, listings: DataFrame) -> DataFrame:
     texts = keyed.where("key IS NOT NULL").selectExpr(
         "key", "wording", "category", "side = 'shop' AS from_shop"
     )
-    pairs = similar_pairs(texts.distinct(), within="category", across="from_shop")
+    pairs = similar_pairs(
+        texts.distinct(), within="category", across="from_shop", search=Cell.closest_pairs
+    )
 
     cheapest = first_per_key(keyed.where("side = 'market'"), ["key"], ["price", "item_id"])
     candidates = both_ways(pairs).join(

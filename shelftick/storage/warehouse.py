@@ -56,6 +56,7 @@ class Warehouse:
         *,
         database: str | None = None,
         now: datetime | None = None,
+        must_exist: bool = False,
     ) -> None:
         self.spark = spark
         self.location = Location(spark, str(location))
@@ -65,7 +66,7 @@ class Warehouse:
         self._created: set[str] = set()
         self._views: set[str] = set()
         self._catalog_lock = Lock()
-        self._claim_folder()
+        self._claim_folder(must_exist)
         self._claim_database()
 
     @classmethod
@@ -192,11 +193,13 @@ class Warehouse:
     def _partition_folders(self, table: Table) -> list[str]:
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()]
 
-    def _claim_folder(self) -> None:
+    def _claim_folder(self, must_exist: bool) -> None:
         marker = self.location / MARKER_FILE
         if not marker.exists():
             if self.location.has_content():
                 raise ValueError(f"{self.location} holds other data and is not a warehouse")
+            if must_exist:
+                raise FileNotFoundError(f"There is no warehouse at {self.location}")
             marker.touch()
 
     def _claim_database(self) -> None:

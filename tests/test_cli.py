@@ -33,6 +33,9 @@ def count(spark, store: list[str], table) -> int:
 
 def test_collect_one_day_and_look_at_it(spark, folders, capsys):
     feeds, store = folders
+    with pytest.raises(FileNotFoundError):
+        main(["monitor", *store], spark)
+    Warehouse(spark, store[1])
     assert main(["status", *store], spark) == 0
     assert capsys.readouterr().out.startswith("initializing")
     assert main(["collect", *feeds, *store, "--day", "2025-10-30"], spark) == 0

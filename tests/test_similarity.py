@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 from unittest.mock import patch
 
@@ -21,6 +23,8 @@ from shelftick.sql_twins import sql_twin
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.rows import NOON, product, write_feeds
 
+spanning_pairs = partial(similar_pairs, search=buckets.Cell.spanning_pairs)
+
 
 def trigrams(wording: str) -> set[str]:
     return {f"  {word} "[at : at + 3] for word in wording.split() for at in range(len(word) + 1)}
@@ -95,7 +99,7 @@ def test_approximate_join_finds_only_true_pairs_and_nearly_all(spark, wordings,
 @pytest.mark.parametrize("sets_per_tile", [300, 100_000])
 def test_spanning_pairs_connect_the_same_texts_with_far_fewer_pairs(spark, wordings, sets_per_tile):
     wordings = [*wordings, *(f"another crowd of nearly equal titles {n}" for n in range(700))]
-    pairs = similar_pairs(texts_frame(spark, wordings), spanning=True, sets_per_tile=sets_per_tile)
+    pairs = spanning_pairs(texts_frame(spark, wordings), sets_per_tile=sets_per_tile)
     found, expected = [pair[:2] for pair in numbered(pairs)], list(true_pairs(wordings))
     assert set(found) <= set(expected)
     assert len(found) < len(expected) / 10
@@ -106,8 +110,21 @@ def test_spanning_pairs_connect_the_same_texts_with_far_fewer_pairs(spark, wordi
 
 def test_spanning_pairs_do_not_depend_on_the_order_of_arrival(spark, wordings):
     texts = texts_frame(spark, wordings)
-    shuffled = texts.orderBy("wording")
-    assert_same_rows(similar_pairs(texts, spanning=True), similar_pairs(shuffled, spanning=True))
+    assert_same_rows(spanning_pairs(texts), spanning_pairs(texts.orderBy("wording")))
+
+
+def test_closest_pairs_hold_the_best_partners_of_a_crowd(spark):
+    wordings = [f"a large crowd of nearly equal product titles {n}" for n in range(900)]
+    texts, search = texts_frame(spark, wordings), buckets.Cell.closest_pairs
+    found = set(numbered(similar_pairs(texts, across="new", search=search, sets_per_tile=30_000)))
+    partners = defaultdict(list)
+    for (one, other), share in true_pairs(wordings).items():
+        if (one % 5 == 0) != (other % 5 == 0):
+            partners[other if one % 5 else one].append((one, other, share))
+    assert len(found) < sum(map(len, partners.values())) / 3
+    for pairs in partners.values():
+        best = max(share for *_, share in pairs)
+        assert found >= {pair for pair in pairs if pair[2] == best}
 
 
 @pytest.mark.parametrize("text_count", [0, 10**4, 10**9, 10**12])
