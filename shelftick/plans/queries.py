@@ -31,6 +31,7 @@ from shelftick.plans import (
 from shelftick.plans.backfill import backfill, loaded_days
 from shelftick.plans.collection import collect_days
 from shelftick.plans.datasets import DATASETS, PRODUCTS, STOCKS, Dataset
+from shelftick.plans.unstored import UnstoredTables
 from shelftick.quality.reports import scored
 from shelftick.schemas import CREATED, LISTING, QUOTE, UPDATED
 from shelftick.session import run_together
@@ -307,10 +308,10 @@ def parameterised_sql(
     last_day: date = date(2025, 10, 30),
 ) -> DataFrame:
     """An analyst's own SQL with bound values: sightings of the searched categories by type."""
-    feeds, warehouse = _workspace(spark, data_dir)
-    analysis.load_validated(warehouse, PRODUCTS, feeds.read("raw_products"))
+    feeds = Feeds(spark, data_dir)
+    store = UnstoredTables(feeds, REPORT_TIME)
     values, own_data = [least_price, first_day, last_day], {"searched": feeds.read("search_terms")}
-    return analysis.run_sql(warehouse, SEARCHED_CATEGORIES_SQL, values, own_data)
+    return analysis.run_sql(store, SEARCHED_CATEGORIES_SQL, values, own_data)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

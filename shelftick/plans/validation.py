@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def validate(
     This replaces `run_days`, by default the days of `raw`.
     """
     reports = reviewed(batch_reports(raw, dataset.rules, threshold))
-    valid = stamped(warehouse, dataset.rules.valid(raw), reports)
+    valid = stamped(dataset.rules.valid(raw), reports, warehouse.now())
     days = reports if run_days is None else run_days
     run_together(
         warehouse.spark,
@@ -67,10 +68,14 @@ def reviewed(reports: DataFrame) -> DataFrame:
     return report_frame(reports.sparkSession, days, reports.schema.toDDL())
 
 
-def stamped(warehouse: Warehouse, valid: DataFrame, reports: DataFrame) -> DataFrame:
+def stamped(valid: DataFrame, reports: DataFrame, at: datetime) -> DataFrame:
     """Valid rows as the validated tables hold them: with their batch's score and the time."""
-    scored = with_batch_score(valid, reports)
-    return scored.withColumn("validation_timestamp", moment(warehouse.now()))
+    return with_batch_score(valid, reports).withColumn("validation_timestamp", moment(at))
+
+
+def validated_rows(rules: RuleSet, raw: DataFrame, at: datetime) -> DataFrame:
+    """The `stamped` valid rows of `raw`, for callers that file no reports."""
+    return stamped(rules.valid(raw), batch_reports(raw, rules), at)
 
 
 def file_reports(warehouse: Warehouse, rules: RuleSet, reports: DataFrame, days: Days) -> None:

@@ -1,6 +1,9 @@
+-- A group's smallest id has no smaller neighbour, so only such ids are passed along the links.
 -- uses: current_listings, alike_listings
 WITH RECURSIVE reached (item_id, origin) AS (
-    SELECT item_id, item_id FROM current_listings
+    SELECT item_id, item_id
+    FROM current_listings
+    WHERE item_id NOT IN (SELECT item_id2 FROM alike_listings WHERE item_id1 < item_id2)
     UNION
     SELECT item_id2, origin
     FROM reached JOIN alike_listings ON item_id1 = item_id

@@ -66,9 +66,8 @@ def with_batch_score(rows: DataFrame, reports: DataFrame) -> DataFrame:
     """Stamp rows of one source with their day's score from `reports`, as `validation_score`."""
     scores = reports.select("partition_date", F.col("quality_score").alias("validation_score"))
     # There is one score per calendar day, however large the table.
-    return rows.join(F.broadcast(scores), "partition_date").select(
-        *rows.columns, "validation_score"
-    )
+    stamped = rows.join(F.broadcast(scores), "partition_date", "left")
+    return stamped.select(*rows.columns, "validation_score")
 
 
 def failure_rates(rows: DataFrame, rules: RuleSet) -> DataFrame:

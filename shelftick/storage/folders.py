@@ -35,6 +35,11 @@ class Location:
         """Whether this is a file, or a folder with anything in it."""
         return self.exists() and self._files.listStatusIterator(self._path).hasNext()
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match `pattern`."""
+        matches = self._files.globStatus((self / pattern)._path) or []
+        return [match.getPath().toString() for match in matches]
+
     def touch(self) -> None:
         """Create an empty file here, with its parent folders, unless there is one."""
         self._files.createNewFile(self._path)

@@ -103,11 +103,14 @@ class Warehouse:
         return self.spark.table(self.create(table)).select(*table.columns)
 
     def read_days(self, table: Table, days: Days) -> DataFrame:
-        """The files that hold `days` now. They are listed once, and Spark knows their size."""
-        day_column, folders = table.partition_by[-1], self._partition_folders(table)
-        wanted = {f"{day_column}={day}" for day in days_of(days, day_column)} if folders else ()
-        root = self.location / table.name
-        paths = [f"{root}/{folder}" for folder in folders if folder.split("/")[-1] in wanted]
+        """The files that hold `days` now. They are listed once, and Spark knows their size.
+
+        This includes the files of a write that stopped before it could tell the catalog.
+        """
+        root, day_column = self.location / table.name, table.partition_by[-1]
+        folders = self._folders(table)
+        wanted = set(map(str, days_of(days, day_column))) if folders else ()
+        paths = [folder for folder in folders if folder.rpartition("=")[2] in wanted]
         if not paths:
             return report_frame(self.spark, [], ddl(table.columns))
         reader = self.spark.read.schema(ddl(table.columns)).option("basePath", str(root))
@@ -115,10 +118,8 @@ class Warehouse:
 
     def partitions(self, table: Table) -> list[Partition]:
         """The table's partitions, from the catalog alone."""
-        return [
-            dict(map(unquote, level.split("=")) for level in folder.split("/"))
-            for folder in self._partition_folders(table)
-        ]
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()
+        return [dict(map(unquote, level.split("=")) for level in p.split("/")) for (p,) in listed]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table."""
@@ -143,6 +144,8 @@ class Warehouse:
     ) -> None:
         """Add the `unseen` rows, so that a repeated or resumed call doubles nothing."""
         self.append(table, self.unseen(table, rows, days, key))
+        if table.partition_by and len(self._folders(table)) > len(self.partitions(table)):
+            self.spark.catalog.recoverPartitions(self.name_of(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall, or all of a table without partitions."""
@@ -190,8 +193,10 @@ class Warehouse:
         rows.createOrReplaceTempView(name)
         self._views.add(name)
 
-    def _partition_folders(self, table: Table) -> list[str]:
-        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()]
+    def _folders(self, table: Table) -> list[str]:
+        """The folders of the table's partitions, whether or not the catalog knows of them."""
+        pattern = "/".join(f"{column}=*" for column in table.partition_by)
+        return (self.location / table.name).glob(pattern)
 
     def _claim_folder(self, must_exist: bool) -> None:
         marker = self.location / MARKER_FILE

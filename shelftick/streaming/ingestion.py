@@ -21,7 +21,7 @@ from shelftick.functions.text import has_text
 from shelftick.functions.times import moment
 from shelftick.operators.frames import union_all
 from shelftick.operators.ranking import latest_per_key
-from shelftick.plans.validation import file_reports, reviewed, stamped
+from shelftick.plans.validation import file_reports, reviewed, validated_rows
 from shelftick.quality import reports
 from shelftick.quality.checks import PRODUCT_RULES
 from shelftick.schemas import CREATED, LISTING
@@ -70,7 +70,10 @@ def start_reply_ingestion(
     every: str | None = None,
     threshold: float = Settings.quality_threshold,
 ) -> StreamingQuery:
-    """Parse and validate arriving search replies into valid rows, rejects and quality metrics."""
+    """Parse and validate arriving search replies into valid rows, rejects and quality metrics.
+
+    A day's metrics cover all its replies so far; a row keeps the score of the batch it came in.
+    """
 
     def store(batch: DataFrame) -> None:
         days = days_of(batch)
@@ -113,9 +116,8 @@ def start_sighting_dedup(
 def _store_replies(warehouse: Warehouse, parsed: DataFrame, days: Collection[date]) -> None:
     """Store all that the replies hold, and only then record them as taken in."""
     listings = listings_of(parsed).withColumn("created_at", moment(warehouse.now()))
-    scores = reports.batch_reports(listings, PRODUCT_RULES)
     outputs = {
-        VALIDATED_PRODUCTS: stamped(warehouse, PRODUCT_RULES.valid(listings), scores),
+        VALIDATED_PRODUCTS: validated_rows(PRODUCT_RULES, listings, warehouse.now()),
         QUARANTINE: PRODUCT_RULES.rejected(listings),
         LISTING_REJECTS: rejects_of(parsed),
     }

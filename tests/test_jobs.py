@@ -16,8 +16,10 @@ from shelftick.plans.collection import collect_days
 from shelftick.plans.datasets import PRODUCTS, STOCKS
 from shelftick.plans.ingestion import load_days, load_quality_log
 from shelftick.plans.market_data import collect_market_data
+from shelftick.plans.unstored import UnstoredTables
 from shelftick.quality.checks import WATCH_RATIO
 from shelftick.sources.feeds import FEEDS
+from shelftick.sql_twins import sql_twin
 from shelftick.storage import tables
 from tests.compare import assert_same_rows, duckdb_over
 from tests.rows import (
@@ -184,6 +186,24 @@ def test_views_follow_later_loads_and_setting_up_again_doubles_nothing(spark, wa
     assert spark.table("price_comparison").count() == 6
 
 
+def test_unstored_tables_hold_what_the_jobs_would_store(spark, awkward_dir):
+    store = UnstoredTables(Feeds(spark, awkward_dir), NOON)
+    twins = {
+        "validated_stock_data": "validated_stock_data",
+        "market_summary": "market_summary",
+        "daily_summaries": "daily_summary",
+        "price_history": "price_history",
+        "competitors": "competitor_dim",
+        "quality_trends": "quality_trends",
+        "price_comparison": "price_comparison",
+    }
+    with duckdb_over(awkward_dir) as connection:
+        for name, twin in twins.items():
+            expected = connection.sql(sql_twin(twin))
+            found = analysis.run_sql(store, "SELECT * FROM IDENTIFIER(?)", [name])
+            assert_same_rows(found.select(expected.columns), expected.fetchall())
+
+
 def test_sql_values_are_never_read_as_sql(spark, warehouse):
     # The attack is made up for the test.
     attack = "x' OR '1' = '1"

@@ -15,11 +15,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelftick import Feeds
+from shelftick.listings.current import current_listings
 from shelftick.operators import arrays, buckets
 from shelftick.operators.similarity import THRESHOLD, band_layout, similar_pairs
 from shelftick.operators.trigram_sets import TRIGRAM_COUNT, Sets
 from shelftick.pricing import queries
+from shelftick.pricing.rivals import price_comparisons
 from shelftick.sql_twins import sql_twin
+from shelftick.storage.scratch import materialize, recompute
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.rows import NOON, product, write_feeds
 
@@ -31,12 +35,14 @@ def trigrams(wording: str) -> set[str]:
 
 
 def true_pairs(wordings: list[str], threshold: Fraction = THRESHOLD) -> dict[tuple, float]:
-    sets = list(map(trigrams, wordings))
-    shares = {
-        (one, other): Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]))
-        for one, other in combinations(range(len(sets)), 2)
-    }
-    return {pair: float(share) for pair, share in shares.items() if share > threshold}
+    sets, pairs = list(map(trigrams, wordings)), {}
+    part, whole = threshold.as_integer_ratio()
+    for one, other in combinations(range(len(sets)), 2):
+        common = len(sets[one] & sets[other])
+        either = len(sets[one]) + len(sets[other]) - common
+        if common * whole > either * part:
+            pairs[one, other] = common / either
+    return pairs
 
 
 @pytest.fixture(scope="module")
@@ -186,8 +192,10 @@ def test_crowded_titles_give_the_same_answers(spark, crowded_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, str(crowded_dir)), sql_twin(name), crowded_dir)
 
 
-def test_crowded_titles_give_the_same_price_comparison(spark, crowded_dir):
-    found = queries.price_comparison(spark, str(crowded_dir)).toArrow()
+@pytest.mark.parametrize("keep", [materialize, recompute])
+def test_crowded_titles_give_the_same_price_comparison(spark, crowded_dir, keep):
+    listings = current_listings(Feeds(spark, crowded_dir).read("raw_products"))
+    found = price_comparisons(listings, keep).toArrow()
     with duckdb_over(crowded_dir) as connection:
         expected = connection.sql(sql_twin("price_comparison"))
         assert len(expected) == len(found) > 250_000

@@ -81,6 +81,14 @@ def test_a_later_session_finds_the_tables_and_dropped_days_stay_dropped(spark, t
     assert titles(later) == titles(reopened(later)) == ["a"]
 
 
+def test_rows_that_the_catalog_does_not_know_of_are_not_added_again(spark, warehouse):
+    warehouse.append(RAW_PRODUCTS, products(spark, product(title="a", **on_day(1))))
+    rows = products(spark, product(title="b"))
+    reopened(warehouse).append(RAW_PRODUCTS, rows)
+    warehouse.append_unseen(RAW_PRODUCTS, rows)
+    assert titles(warehouse) == ["a", "b"]
+
+
 def test_a_folder_with_other_data_is_never_taken_over(spark, tmp_path, warehouse):
     (tmp_path / "other" / "competitors").mkdir(parents=True)
     with pytest.raises(ValueError, match="not a warehouse"):
