@@ -109,6 +109,7 @@ def report_texts(
         .agg(F.sort_array(F.collect_list(F.struct("position", "severity", "line"))).alias("lines"))
     )
     score = F.bround(exact_percentage("valid_records", "total_records"), 1)
+    # The layout of the report, line by line.
     lines = [
         F.format_string("Data Quality Report - %s", "source"),
         F.lit("=" * 50),
