@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.operators.arrays import unite
-from shelftick.operators.tiling import both_ways, suffixed
+from shelftick.operators.tiling import suffixed
 from shelftick.storage.scratch import materialize
 
-# A contracted graph this small takes one task less time than one more pass takes to start.
-EDGES_FINISHED_AT_ONCE = 200_000
-
 
-def connected_components(edges: DataFrame, finish_below: int = EDGES_FINISHED_AT_ONCE) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each `key` in the edges (`key1`, `key2`), a `component` that all connected keys share.
 
-    In every pass each node merges into the neighbour, itself included, that draws the lowest lot.
-    The graph shrinks by a steady share, so even a long chain takes a logarithmic number of passes.
-    Neighbours are only ever aggregated, never gathered, and each pass is stored before the next.
-    What is left once it counts no more than `finish_below` edges is resolved in one step.
+    In every pass each node merges into the node with the lowest lot that it reaches within one
+    batch of edges. That is a neighbour at the least, so even a long chain takes a logarithmic
+    number of passes. No task sees more than a batch, and each pass is stored before the next.
     """
     merges = []
-    while not merges or edges.count() > finish_below:
-        merged_into = materialize(_lowest_neighbours(edges, seed=len(merges)))
+    while not merges or not edges.isEmpty():
+        merged_into = materialize(_lowest_in_reach(edges, seed=len(merges)))
         merges.append(merged_into)
         edges = materialize(
             edges.join(suffixed(merged_into, "1"), "key1")
@@ -39,7 +38,7 @@ def connected_components(edges: DataFrame, finish_below: int = EDGES_FINISHED_AT
         )
 
     # Follow the merges from the last, and smallest, back to the original keys.
-    labels = _resolve_remainder(edges, merges[-1].schema.toDDL())
+    labels = merges.pop()
     for merged_into in reversed(merges):
         labels = merged_into.join(labels.toDF("component", "final"), "component", "left").select(
             "key", F.coalesce("final", "component").alias("component")
@@ -47,21 +46,23 @@ def connected_components(edges: DataFrame, finish_below: int = EDGES_FINISHED_AT
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lots = [f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in ("key1", "key2")]
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns)
+            by_lot = ends.sort()
+            position = pc.index_in(ends.field("node"), by_lot.field("node")).to_numpy()
+            root = np.arange(len(by_lot))
+            unite(root, *position.reshape(2, -1))
+            nodes = np.unique(position)
+            yield pa.record_batch([by_lot.take(nodes), by_lot.take(root[nodes])], batch.schema)
+
+    drawn = edges.selectExpr(
+        f"struct(xxhash64({seed}, key1) AS lot, key1 AS node) AS one",
+        f"struct(xxhash64({seed}, key2) AS lot, key2 AS node) AS other",
+    )
     return (
-        both_ways(edges.select("key1", "key2"))
-        .groupBy(F.col("key1").alias("key"))
-        .agg(F.expr(f"min(least({', '.join(lots)})).node").alias("component"))
+        drawn.mapInArrow(contract, drawn.schema)
+        .groupBy(F.col("one.node").alias("key"))
+        .agg(F.min("other")["node"].alias("component"))
     )
-
-
-def _resolve_remainder(edges: DataFrame, schema: str) -> DataFrame:
-    def resolve(remainder: pa.Table) -> pa.Table:
-        keys = pa.concat_arrays([*remainder["key1"].chunks, *remainder["key2"].chunks])
-        nodes = keys.dictionary_encode()
-        root = np.arange(len(nodes.dictionary))
-        unite(root, *nodes.indices.to_numpy().reshape(2, -1))
-        return pa.table({"key": nodes.dictionary, "component": nodes.dictionary.take(root)})
-
-    return edges.groupBy().applyInArrow(resolve, schema)
