@@ -61,12 +61,10 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """`docs` with only the kept lines in `text`, plus `n_lines` (before) and `n_dropped`.
+    """Per row: `n_lines` before, `n_dropped`, and `kept`: the row with only the kept lines.
 
     A text without a bitmap stays as it is, even a null one.
     """
-    added = ["n_lines", "n_dropped"]
-    rows = docs.drop(*added).alias("doc")
     belongs = F.col("doc.doc_id").eqNullSafe(F.col("bitmap.doc_id")) & (
         F.xxhash64(body()) == F.col("bitmap.text_hash")
     )
@@ -77,16 +75,17 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     shortened = F.transform(F.array(F.split(body(), "\n")), kept_text)[0]
     text = F.when(F.col("bitmap.keep_runs").isNull(), F.col("text")).otherwise(shortened)
-    return rows.join(bitmaps.alias("bitmap"), belongs, "left").select(
-        F.inline(F.array(F.struct("doc.*").withField("text", text))),
+    joined = docs.alias("doc").join(bitmaps.alias("bitmap"), belongs, "left")
+    return joined.select(
         F.size(F.split(body(), "\n")).cast("long").alias("n_lines"),
         F.coalesce("bitmap.n_dropped", F.lit(0)).alias("n_dropped"),
+        F.struct("doc.*").withField("text", text).alias("kept"),
     )
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
-    """`keep_bitmaps` and `apply_bitmaps` in one step."""
-    return apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents))
+    """`docs` without the lines that `keep_bitmaps` drops; rows and other columns are unchanged."""
+    return apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents)).select("kept.*")
 
 
 def _hash_lines(batches: Batches, min_chars: int) -> Iterator[Columns]:

@@ -137,6 +137,14 @@ def judge_quality(
     return with_text_columns(docs, judge, VERDICT)
 
 
+def keep_good_documents(
+    docs: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """The rows that `judge_quality` keeps, with their own columns unchanged."""
+    judged = judge_quality(docs.select(F.struct("*").alias("row"), "text"), model, thresholds)
+    return judged.where("kept").select("row.*")
+
+
 def _measures(texts: Texts) -> dict[str, np.ndarray]:
     data, words = texts.utf8.values, texts.words
     spaces = utf8_of(texts.strings).sizes - Ragged(words.ends - words.starts, words.bounds).reduce()

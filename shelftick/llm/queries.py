@@ -7,13 +7,26 @@ from string import ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftick.llm import corpus, language, lines, packing, quality, warc
+from shelftick.llm import bpe, corpus, jaccard, language, lines, packing, pii, quality, toxicity, warc
 from shelftick.llm.batches import body
 from shelftick.llm.labelled import in_fold
-from shelftick.llm.tokenizer import tokenizer_file
-from shelftick.storage.scratch import scratch_path
-
-BYTE_TOKENIZER = "byte_bpe_50k.json"
+from shelftick.llm.pii_patterns import CERTAIN
+from shelftick.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
+from shelftick.storage.scratch import materialize, scratch_path
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode and decode every document, and give the number of ids and digests of both forms."""
+    docs, tokenizer = corpus.documents(spark, sf_dir), tokenizer_file(WORD_TOKENIZER)
+    words = materialize(bpe.word_table(docs, tokenizer))
+    encoded = bpe.encode_documents(docs, words, tokenizer).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+    )
+    decoded = bpe.decode_documents(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,6 +50,19 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.with_checksums(pieces).drop("id_bytes")
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id of its group of near duplicates."""
+    return jaccard.near_duplicate_classes(corpus.documents(spark, sf_dir))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of each document with its evidence; a fifth is held out of the training."""
+    docs, held_out = corpus.documents(spark, sf_dir), in_fold(0, 5)
+    model = toxicity.train_toxicity_model(docs, corpus.labels(spark, sf_dir).where(~held_out))
+    texts = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return toxicity.score_toxicity(texts, model).drop("text")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The measures of each document, its quality score and whether it is kept."""
     docs = corpus.documents(spark, sf_dir)
@@ -46,8 +72,10 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document has and loses, and a digest of what stays."""
-    kept = lines.drop_repeated_lines(corpus.documents(spark, sf_dir).select("doc_id", "text"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(body(), 256).alias("kept_sha256"))
+    docs = corpus.documents(spark, sf_dir).select("doc_id", body())
+    return lines.apply_bitmaps(docs, lines.keep_bitmaps(docs)).select(
+        "kept.doc_id", "n_lines", "n_dropped", F.sha2("kept.text", 256).alias("kept_sha256")
+    )
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,6 +87,27 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted and digested, and all its spans of personal data."""
+    docs = corpus.documents(spark, sf_dir)
+    found = pii.find_pii(docs, pii.train_pii_model(pii.label_by_patterns(docs)))
+
+    def matches(kind: str) -> Column:
+        of_kind = F.filter("pattern_spans", lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(matches(pattern.kind) for pattern in CERTAIN),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def _base32(sha1: Column) -> Column:
     """40 hexadecimal digits in the base 32 of RFC 4648, converted five bytes at a time."""
     groups = F.transform(

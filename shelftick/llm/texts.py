@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
@@ -39,6 +39,12 @@ class Ragged(NamedTuple):
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         return cls.of_sizes(lists.flatten().to_numpy(), sizes)
 
+    @classmethod
+    def concatenate(cls, parts: Sequence[Ragged]) -> Ragged:
+        """The lists of all parts, in order."""
+        values, sizes = zip(*((part.values, part.sizes) for part in parts))
+        return cls.of_sizes(np.concatenate(values), np.concatenate(sizes))
+
     def to_arrow(self) -> pa.ListArray:
         """The lists as an Arrow column."""
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
@@ -68,6 +74,13 @@ class Ragged(NamedTuple):
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.bounds))
 
+    def as_sets(self) -> Ragged:
+        """Each list sorted and without repeats."""
+        ordered = Ragged(self.values.copy(), self.bounds)
+        for own in ordered.lists():
+            own.sort()
+        return ordered.where(starts_run(ordered.values, self.owners))
+
     def reduce(self, how: np.ufunc = np.add, empty: float = 0, dtype: type | None = None):
         """Each list folded into one number; `empty` stands for a list without values."""
         filled = self.sizes > 0

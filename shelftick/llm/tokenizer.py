@@ -26,6 +26,9 @@ from shelftick.llm.texts import (
     utf8_of,
 )
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 # Marks that end a word when they follow a letter. The apostrophe and the bar are not among them,
 # as they occur inside contractions and special tokens.
 PUNCTUATION = '!"#$%&()*,.:;?'
@@ -103,10 +106,7 @@ class TextEncoder:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         new = encode_words(self._tokenizer, coded.dictionary[known:])
-        self._words, self._ids = coded.dictionary, Ragged.of_sizes(
-            np.concatenate([self._ids.values, new.values]),
-            np.concatenate([self._ids.sizes, new.sizes]),
-        )
+        self._words, self._ids = coded.dictionary, Ragged.concatenate([self._ids, new])
         return coded.indices.to_numpy()[known:]
 
     def _forget(self) -> None:
