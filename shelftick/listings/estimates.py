@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.operators.ranking import top_per_group
-from shelftick.storage.scratch import materialize
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -60,27 +59,30 @@ def price_quantiles(sightings: DataFrame) -> DataFrame:
 def frequent_sellers(
     sightings: DataFrame, count: int = 5, tracked: int = SELLERS_TRACKED
 ) -> DataFrame:
-    """Each category's most frequent sellers, from a frequent-items sketch.
+    """Each category's most frequent sellers, from a frequent-items sketch, in one pass.
 
-    The sketch names only sellers that stand out. A category so even that too few do is counted
-    exactly instead.
+    The sketch names only sellers that stand out. Open places go to any other sellers, with the one
+    sighting that they are sure to have: their true counts lie within the sketch's error of that.
     """
-    sold = sightings.where("seller IS NOT NULL").select("category", "seller")
-    sketched = materialize(
-        sold.groupBy("category").agg(
+    classes = 4 * count
+    one_of_each_class = [
+        F.expr(f"min(IF(pmod(xxhash64(seller), {classes}) = {n}, seller, NULL))")
+        for n in range(classes)
+    ]
+    spare = "array_except(array_compact(others), top.item)"
+    tallies = (
+        sightings.where("seller IS NOT NULL")
+        .groupBy("category")
+        .agg(
             F.expr(f"approx_top_k(seller, {count}, {tracked})").alias("top"),
-            F.count("*").alias("sightings"),
+            F.array(*one_of_each_class).alias("others"),
         )
+        .selectExpr(
+            "category",
+            f"inline(top || transform({spare}, item -> named_struct('item', item, 'count', 1L)))",
+        )
+        .toDF("category", "seller", "approx_count")
     )
-    complete = F.expr(
-        f"size(top) = {count} OR aggregate(top.count, 0L, (sum, n) -> sum + n) = sightings"
-    )
-    tallies = sketched.where(complete).select("category", F.inline("top"))
-    too_even = sketched.where(~complete)
-    if not too_even.isEmpty():
-        recounted = sold.join(too_even, "category", "left_semi").groupBy("category", "seller")
-        tallies = tallies.union(recounted.count())
-    tallies = tallies.toDF("category", "seller", "approx_count")
     return top_per_group(tallies, ["category"], [F.desc("approx_count"), "seller"], count).select(
         "category", "rank", "seller", "approx_count"
     )

@@ -21,7 +21,6 @@ from shelftick.market.watchlists import with_company_name, with_tracked_name
 from shelftick.operators.ranking import latest_per_key
 from shelftick.operators.series import as_of_join
 from shelftick.schemas import QUOTE
-from shelftick.session import on_all_cores
 
 FETCH_ORDER = ("collected_at", "fetch_id")
 
@@ -134,7 +133,7 @@ def skipped_of(parsed: DataFrame) -> DataFrame:
 def metric_groups(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
     """Each company's last readable fetch as the typed structs of `METRIC_GROUPS`."""
     # Picking the fetch needs only a syntax check; the values are read from the winners alone.
-    checked = with_facts(on_all_cores(fetches), ["longName"])
+    checked = with_facts(fetches, ["longName"])
     readable = checked.where("facts IS NOT NULL").drop("facts")
     keys = [key for group in METRIC_GROUPS.values() for key in group.values()]
     newest = with_facts(latest_per_key(readable, ["symbol"], FETCH_ORDER), ["longName", *keys])

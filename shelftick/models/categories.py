@@ -8,14 +8,14 @@ from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftick.models.features import term_vectorizer, terms
+from shelftick.models.features import FEATURE_COUNT, term_vectorizer, terms
 from shelftick.quality.checks import KNOWN_CATEGORIES
 
 # Little smoothing, so that the many words a small category never saw do not drown those it did.
 SMOOTHING = 0.1
 
 
-def fit_category_model(examples: DataFrame) -> PipelineModel | None:
+def fit_category_model(examples: DataFrame, features: int = FEATURE_COUNT) -> PipelineModel | None:
     """Learn from the `examples` filed under a known category; None if there are none."""
     known = examples.where(F.col("category").isin(*KNOWN_CATEGORIES))
     labels = sorted(row.category for row in known.select("category").distinct().collect())
@@ -26,7 +26,7 @@ def fit_category_model(examples: DataFrame) -> PipelineModel | None:
         (F.array_position(F.lit(labels), F.col("category")) - 1).alias("label"),
     )
     stages = [
-        term_vectorizer(),
+        term_vectorizer(features),
         NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
     ]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shelftick.functions.text import words
 
-# Terms are hashed into this many features, so a model's size does not grow with the data.
-FEATURE_COUNT = 1 << 16
+# Terms are hashed into this many features unless a model is given another number. Terms that
+# collide cost accuracy, so there should be more features than different words.
+FEATURE_COUNT = 1 << 19
 HELD_OUT_ONE_IN = 5
 
 
@@ -24,6 +25,6 @@ def terms(title: str, *attributes: str) -> Column:
     return F.concat(words(title), F.array(*named))
 
 
-def term_vectorizer() -> HashingTF:
+def term_vectorizer(features: int) -> HashingTF:
     """The step from `terms` to `features`; it needs no pass over the data."""
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT)
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=features)

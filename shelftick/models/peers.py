@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelftick.functions.documents import json_double
 from shelftick.market.facts import FETCH_ORDER, with_facts
 from shelftick.operators.ranking import latest_per_key
-from shelftick.session import on_all_cores
 from shelftick.storage.scratch import materialize
 
 # The measures by which companies are compared, and the keys of the quote service that hold them.
@@ -27,7 +26,7 @@ MOST_STARTS = 10
 def company_measures(fetches: DataFrame) -> DataFrame:
     """The `MEASURES` of each company's last fetch that has numbers for all of them."""
     measures = [json_double(f"facts.{key}").alias(name) for name, key in MEASURES.items()]
-    read = with_facts(on_all_cores(fetches), MEASURES.values())
+    read = with_facts(fetches, MEASURES.values())
     complete = read.select("symbol", *FETCH_ORDER, *measures).dropna(subset=list(MEASURES))
     return latest_per_key(complete, ["symbol"], FETCH_ORDER).drop(*FETCH_ORDER)
 

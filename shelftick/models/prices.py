@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftick.models.features import term_vectorizer, terms
+from shelftick.models.features import FEATURE_COUNT, term_vectorizer, terms
 
 # A term's factor is drawn towards 1 as if this many more listings had shown it to have no effect.
 PRIOR_LISTINGS = 3.0
@@ -21,7 +21,7 @@ TRAINING_PASSES = 20
 PRICE_RANGE = (0.01, 1e8)
 
 
-def fit_price_model(examples: DataFrame) -> PipelineModel | None:
+def fit_price_model(examples: DataFrame, features: int = FEATURE_COUNT) -> PipelineModel | None:
     """Learn from valid listings; None if there are none."""
     count = examples.count()
     if not count:
@@ -33,7 +33,7 @@ def fit_price_model(examples: DataFrame) -> PipelineModel | None:
         regParam=PRIOR_LISTINGS / count,
         standardization=False,
     )
-    return Pipeline(stages=[term_vectorizer(), regression]).fit(labelled)
+    return Pipeline(stages=[term_vectorizer(features), regression]).fit(labelled)
 
 
 def with_expected_price(listings: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftick.listings.current import current_listings
 from shelftick.models import categories, peers, prices
-from shelftick.models.features import is_held_out
+from shelftick.models.features import FEATURE_COUNT, is_held_out
 from shelftick.quality.checks import KNOWN_CATEGORIES
 from shelftick.sources.feeds import Feeds
 from shelftick.storage.scratch import materialize
@@ -19,21 +19,25 @@ def _listings_with_role(spark: SparkSession, data_dir: str, *columns: str) -> Da
     return materialize(listings.select("item_id", *columns, role.alias("role")))
 
 
-def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_classifier(
+    spark: SparkSession, data_dir: str, features: int = FEATURE_COUNT
+) -> DataFrame:
     """A known category for every current listing, learnt from the titles of the `train` rows."""
     known = F.col("category").isin(*KNOWN_CATEGORIES)
     listings = _listings_with_role(spark, data_dir, "title", "category").withColumn(
         "role", F.when(known, F.col("role")).otherwise("unknown")
     )
-    model = categories.fit_category_model(listings.where("role = 'train'"))
+    model = categories.fit_category_model(listings.where("role = 'train'"), features)
     return categories.with_predicted_category(listings, model).drop("title")
 
 
-def expected_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_price_model(
+    spark: SparkSession, data_dir: str, features: int = FEATURE_COUNT
+) -> DataFrame:
     """What every current listing should cost, learnt from the `train` rows."""
     described = ("title", "category", "condition", "currency")
     listings = _listings_with_role(spark, data_dir, *described, "price")
-    model = prices.fit_price_model(listings.where("role = 'train'"))
+    model = prices.fit_price_model(listings.where("role = 'train'"), features)
     return prices.with_expected_price(listings, model).drop(*described)
 
 

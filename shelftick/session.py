@@ -9,11 +9,12 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # These only affect speed: results are the same in any session, whatever its zone or ANSI mode.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -23,9 +24,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-SMALL_INPUT_BYTES = 128 << 20
-MOST_SMALL_JOB_TASKS = 64
-
 # What Spark raises when it cannot plan or run something.
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
@@ -42,23 +40,6 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def small_job_width(spark: SparkSession) -> int:
-    """The number of tasks over which it is worth spreading a small amount of work."""
-    return min(spark.sparkContext.defaultParallelism, MOST_SMALL_JOB_TASKS)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that `rows` reads is known, from metadata alone, to fit one usual input split."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())]
-    return sum(sizes) <= SMALL_INPUT_BYTES
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input ahead of costly work on each row; a large one has many splits anyway."""
-    return rows.repartition(small_job_width(rows.sparkSession)) if is_small(rows) else rows
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -15,7 +15,6 @@ from shelftick.config import REPORT_TIME, utc_now
 from shelftick.functions.text import sql_text
 from shelftick.operators.frames import report_frame
 from shelftick.schemas import ddl
-from shelftick.session import is_small, small_job_width
 from shelftick.storage.folders import Location
 from shelftick.storage.scratch import scratch_path
 from shelftick.storage.tables import Table
@@ -235,7 +234,8 @@ class Warehouse:
         name = self.create(table)
         rows = table.conform(rows, self.now())
         if table.partition_by:
-            rows = _clustered(rows, table.partition_by)
+            # This gives each partition few files, and still splits a large one over many tasks.
+            rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows.select(self.spark.table(name).columns).write.insertInto(name, overwrite=overwrite)
@@ -255,17 +255,6 @@ class Warehouse:
                 self.spark.catalog.refreshTable(name)
 
 
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together, so that it is written as few files.
-
-    Unlike a repartition, a rebalance splits a large day over many tasks. But it would also hand
-    all the days of a small load to one task, which then creates their files one by one.
-    """
-    if not is_small(rows):
-        return rows.hint("rebalance", *partition_by)
-    return rows.repartition(small_job_width(rows.sparkSession), F.hash(*partition_by))
-
-
 def _spec(partition: Partition) -> str:
     values = ", ".join(f"{name} = {sql_text(text)}" for name, text in partition.items())
     return f"PARTITION ({values})"

@@ -68,9 +68,11 @@ def test_top_sellers(spark, folder):
             assert max(unlisted, default=0) <= true[row.seller] + 2 * error
 
 
-def test_a_category_too_even_for_the_sketch_is_counted_exactly(spark):
+def test_a_category_too_even_for_the_sketch_is_filled_up_in_the_same_pass(spark, capsys):
     sellers = "string(least(id, 2000)) AS seller"
     sightings = spark.range(3000).selectExpr("'Toys' AS category", sellers)
     found = estimates.frequent_sellers(sightings, count=3, tracked=10)
-    assert found.count() == 3
+    assert found.select("seller").distinct().count() == found.count() == 3
+    found.explain()
+    assert capsys.readouterr().out.count("Range (") == 1
     assert_same_rows(found.where("rank = 1").select("seller"), [("2000",)])

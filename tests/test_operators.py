@@ -101,14 +101,14 @@ def test_tiles_change_nothing_about_a_join(spark):
     assert_same_rows(tiled_join(left, right, "key", crowded), left.join(right, "key"))
 
 
-@pytest.mark.parametrize("finish_below", [0, 40, 10_000])
-def test_connected_components(spark, finish_below):
+@pytest.mark.parametrize("partitions", [1, 7, 30])
+def test_connected_components(spark, partitions):
     chain = [(node, node + 1) for node in range(150)]
     star = [(1000, node) for node in range(1001, 1200)]
     clique = list(combinations(range(2000, 2010), 2))
     edges = spark.createDataFrame([*chain, *star, *clique, (9000, 9001)], "key1 int, key2 int")
     members = defaultdict(list)
-    for key, component in sorted(connected_components(edges, finish_below).collect()):
+    for key, component in sorted(connected_components(edges.repartition(partitions)).collect()):
         members[component].append(key)
     expected = [range(151), range(1000, 1200), range(2000, 2010), range(9000, 9002)]
     assert list(members.values()) == list(map(list, expected))
