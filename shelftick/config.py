@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -61,6 +62,11 @@ class DayRange:
         """The range that holds just `day`."""
         return cls(day, day)
 
+    @classmethod
+    def around(cls, days: Collection[date]) -> DayRange:
+        """The shortest range that holds all of `days`; without any, the open range."""
+        return cls(min(days, default=None), max(days, default=None))
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose `partition_date` is in the range; the filter reaches the scan."""
         if self.first:

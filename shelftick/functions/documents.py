@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,11 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "unread",
 }
 
+# A key that no input can know, and so cannot imitate.
+SEAL = f"seal_{uuid4().hex}"
 
-def with_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
+
+def with_object(rows: DataFrame, text: str | Column, schema: str, name: str) -> DataFrame:
     """Add the JSON object in column `text` as the struct `name` with the declared `schema`.
 
     The struct is null unless the text is exactly one well-formed object. A value that does not
@@ -25,20 +29,25 @@ def with_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame
     parsed = with_once(rows, "_envelope", _parse_in_envelope(text, schema))
     envelope = F.col("_envelope")
     # A misfit value is flagged like broken syntax; reading no fields at all tells them apart.
-    well_formed = _is_intact(envelope) | _is_intact(_parse_in_envelope(text, "`_` string"))
-    return parsed.withColumn(name, F.when(well_formed, F.get(envelope.found, 0))).drop("_envelope")
+    well_formed = _is_intact(envelope) | _is_intact(_parse_in_envelope(text))
+    found = F.get(envelope[SEAL], 0).dropFields(SEAL)
+    return parsed.withColumn(name, F.when(well_formed, found)).drop("_envelope")
+
 
+def _parse_in_envelope(text: str | Column, *fields: str) -> Column:
+    """Spark ignores whatever follows the first JSON value, so the text is read inside a list.
 
-def _parse_in_envelope(text: str, schema: str) -> Column:
-    """Spark ignores whatever follows the first JSON value, so the text is read inside a list."""
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    envelope = f"found array<struct<{schema}>>, closed boolean, unread string"
-    return F.from_json(wrapped, envelope, STRICT_JSON)
+    A sealed object follows it there, and is the list's second element only if the text is one value
+    that closes all that it opens and nothing else.
+    """
+    wrapped = F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f',{{"{SEAL}":true}}]}}'))
+    element = ", ".join([*fields, f"{SEAL} boolean"])
+    return F.from_json(wrapped, f"{SEAL} array<struct<{element}>>, unread string", STRICT_JSON)
 
 
 def _is_intact(envelope: Column) -> Column:
-    one_object = (F.size(envelope.found) == 1) & F.get(envelope.found, 0).isNotNull()
-    return envelope.unread.isNull() & envelope.closed.isNotNull() & one_object
+    found, sealed = F.get(envelope[SEAL], 0), F.get(envelope[SEAL], 1)[SEAL]
+    return envelope.unread.isNull() & found.isNotNull() & sealed.isNotNull()
 
 
 def loose_schema(keys: Iterable[str]) -> str:

@@ -9,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftick.config import ALL_DAYS, DayRange
 from shelftick.functions.numbers import finite
 from shelftick.functions.times import floor_time, moment
-from shelftick.operators.ranking import latest_per_key
+from shelftick.operators.ranking import latest_per_key, top_per_group
 
 PRICES = ("open_price", "high_price", "low_price", "close_price", "adj_close")
 DAILY = "1d"
@@ -42,9 +43,19 @@ def history(
     return corrected(bars.where(wanted).join(symbols, "symbol", "left_semi"))
 
 
-def daily_closes(bars: DataFrame) -> DataFrame:
-    """The daily bars that have a close, with the `preceding_close` (null for a symbol's first)."""
+def daily_closes(bars: DataFrame, last_before: DayRange = ALL_DAYS) -> DataFrame:
+    """The daily bars that have a close, with the `preceding_close` (null for a symbol's first).
+
+    For a caller that wants the last bar before each of some days, later bars are not read, and the
+    earlier ones shrink to each symbol's last two, however old those are.
+    """
+    time = F.col("bar_time")
+    if last_before.last:
+        bars = bars.where(time < F.lit(last_before.last).cast("timestamp_ntz"))
     daily = corrected(bars.where(F.col("bar_interval") == DAILY)).where("close_price IS NOT NULL")
+    if last_before.first:
+        unless_earlier = F.when(time >= F.lit(last_before.first).cast("timestamp_ntz"), time)
+        daily = top_per_group(daily, ["symbol", unless_earlier], [time.desc()], 2)
     # Once corrected, a symbol has one bar a day: the calendar bounds this window.
     preceding = F.lag("close_price").over(Window.partitionBy("symbol").orderBy("bar_time"))
     return daily.select(

@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftick.config import ALL_DAYS, DayRange
 from shelftick.functions.documents import (
+    is_number_sql,
     json_decimal,
     json_double,
     json_text,
@@ -76,6 +78,7 @@ METRIC_GROUPS = {
 WHOLE_NUMBER_KEYS = {"marketCap", "enterpriseValue", "totalCash", "totalDebt", "exDividendDate"}
 
 # Prices are worked on at four decimals with room to spare, and fitted to their columns last.
+# Beyond that room, doubles are precise enough for any change that still fits a column.
 WIDE_PRICE = "decimal(24,4)"
 
 
@@ -84,26 +87,44 @@ def with_facts(fetches: DataFrame, keys: Iterable[str]) -> DataFrame:
     return with_object(fetches, "info", loose_schema(keys), "facts")
 
 
-def parse_fetches(fetches: DataFrame, bars: DataFrame, tracked: DataFrame) -> DataFrame:
+def parse_fetches(
+    fetches: DataFrame, bars: DataFrame, tracked: DataFrame, days: DayRange = ALL_DAYS
+) -> DataFrame:
     """One row per distinct fetch: a quote, or the `reason` why it gives none.
 
-    A quote is priced by the symbol's last daily bar before the day of the fetch. Split the result
-    with `quotes_of` and `skipped_of`.
+    A quote is priced by the symbol's last daily bar before the day of the fetch. Knowing that all
+    fetches lie within `days` spares the bars that none can need. Split the result with `quotes_of`
+    and `skipped_of`.
     """
     keys = [*QUOTE_NUMBERS.values(), *QUOTE_TEXTS, "previousClose"]
     priced = with_facts(fetches.dropDuplicates(["fetch_id"]), keys).join(
-        _closes_by_day(fetches, bars, tracked), ["symbol", "partition_date"], "left"
+        _closes_by_day(fetches, bars, tracked, days), ["symbol", "partition_date"], "left"
     )
-    stated_close = json_decimal("facts.previousClose", WIDE_PRICE)
-    quotes = priced.withColumn(
-        "previous", F.coalesce(stated_close, "preceding_close", "close_price")
+
+    def previous_as(kind: str) -> Column:
+        stated, from_bars = "facts.previousClose", F.coalesce("preceding_close", "close_price")
+        is_stated = F.expr(is_number_sql(stated))
+        return F.when(is_stated, F.col(stated).try_cast(kind)).otherwise(from_bars.try_cast(kind))
+
+    exact = F.col("close").isNotNull() & F.col("previous").isNotNull()
+    rough_percent = F.zeroifnull(100 * (F.try_divide("close_price", "rough_previous") - 1))
+    quotes = priced.withColumns(
+        {
+            "close": F.col("close_price").try_cast(WIDE_PRICE),
+            "previous": previous_as(WIDE_PRICE),
+            "rough_previous": previous_as("double"),
+        }
     ).withColumns(
         {
             "company_name": F.coalesce("tracked_name", json_text("facts.longName"), "symbol"),
-            "current_price": _fit(F.col("close_price"), "current_price"),
+            "current_price": _fit(F.col("close"), "current_price"),
             "currency": F.coalesce(json_text("facts.currency"), F.lit("USD")),
-            "day_change": _fit(F.expr("close_price - previous"), "day_change"),
-            "day_change_percent": percent_change("close_price", "previous", precision=8, scale=4),
+            "day_change": F.when(exact, _fit(F.expr("close - previous"), "day_change")).otherwise(
+                _fit(F.expr("close_price - rough_previous"), "day_change")
+            ),
+            "day_change_percent": F.when(
+                exact, percent_change("close", "previous", precision=8, scale=4)
+            ).otherwise(_fit(rough_percent, "day_change_percent")),
             "sector": json_text("facts.sector"),
             "industry": json_text("facts.industry"),
             **{column: _quote_number(column, key) for column, key in QUOTE_NUMBERS.items()},
@@ -147,16 +168,16 @@ def metric_groups(fetches: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
-def _closes_by_day(fetches: DataFrame, bars: DataFrame, tracked: DataFrame) -> DataFrame:
+def _closes_by_day(
+    fetches: DataFrame, bars: DataFrame, tracked: DataFrame, days: DayRange
+) -> DataFrame:
     """The last bar and the tracked name, looked up once for all of a symbol's fetches of a day."""
     asked = (
         fetches.select("symbol", "partition_date")
         .distinct()
         .withColumn("eve", F.expr("CAST(partition_date AS timestamp_ntz) - INTERVAL 1 MICROSECOND"))
     )
-    closes = daily_closes(bars).withColumns(
-        {name: F.col(name).try_cast(WIDE_PRICE) for name in ("close_price", "preceding_close")}
-    )
+    closes = daily_closes(bars.join(fetches.select("symbol"), "symbol", "left_semi"), days)
     # Both sides have one row per symbol and day.
     last_bars = as_of_join(asked, closes, ["symbol"], "eve", "bar_time", sliced=False)
     return with_tracked_name(last_bars, tracked)

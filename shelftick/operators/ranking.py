@@ -15,7 +15,7 @@ Order = Sequence[str | Column]
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Order, limit: int, rank: str = "rank"
+    rows: DataFrame, group: Order, order: Order, limit: int, rank: str = "rank"
 ) -> DataFrame:
     """The first `limit` rows of each group in `order`, numbered from 1 in column `rank`."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

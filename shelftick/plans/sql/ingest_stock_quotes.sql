@@ -8,8 +8,8 @@ WITH closes AS (
 ),
 priced AS (
     SELECT f.*, volume, last_close,
-           coalesce(TRY_CAST(numbers['previousClose'] AS DECIMAL(24, 4)), close_before, last_close)
-               AS previous
+           CASE WHEN numbers['previousClose'] IS NULL THEN coalesce(close_before, last_close)
+                ELSE TRY_CAST(numbers['previousClose'] AS DECIMAL(24, 4)) END AS previous
     FROM readable_fetches f
     ASOF JOIN closes c ON f.symbol = c.symbol AND f.partition_date::TIMESTAMP > c.bar_time
 ),
@@ -24,7 +24,9 @@ SELECT fetch_id, symbol,
        TRY_CAST(TRY_CAST(numbers['marketCap'] AS DECIMAL(38, 0)) AS BIGINT) AS market_cap,
        TRY_CAST(TRY_CAST(numbers['trailingPE'] AS DECIMAL(38, 2)) AS DECIMAL(8, 2)) AS pe_ratio,
        TRY_CAST(last_close - previous AS DECIMAL(12, 4)) AS day_change,
-       TRY_CAST(CASE WHEN base = 0 THEN 0
+       -- Beside a previous close too large for a decimal, any price is a fall of 100%.
+       TRY_CAST(CASE WHEN base IS NULL THEN -1000000
+                     WHEN base = 0 THEN 0
                      ELSE sign(step) * sign(base)
                           * ((2000000 * abs(step) + abs(base)) // (2 * abs(base)))
                 END::DECIMAL(33, 0) * 0.0001 AS DECIMAL(8, 4)) AS day_change_percent,

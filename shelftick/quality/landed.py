@@ -7,6 +7,7 @@ breaks a type rule; the others go through the same rules as the typed tables.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -37,8 +38,12 @@ class FieldType:
 
 
 def _read_number(value: str, text: str, pattern: str = DECIMAL_TEXT) -> str:
+    """A number too close to zero for a double becomes the smallest double of its sign."""
     numeric = f"{text} RLIKE r'{pattern}' OR {is_number_sql(value)}"
-    return f"IF({numeric}, try_cast({text} AS double), NULL)"
+    number = f"try_cast({text} AS double)"
+    underflows = f"{number} = 0 AND {text} RLIKE '^[^eE]*[1-9]'"
+    smallest = f"IF(startswith(ltrim({text}), '-'), -1, 1) * {math.ulp(0)}D"
+    return f"IF({numeric}, IF({underflows}, {smallest}, {number}), NULL)"
 
 
 def _read_count(value: str, text: str) -> str:

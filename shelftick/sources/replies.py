@@ -27,6 +27,9 @@ ITEM_SCHEMA = """
     shortDescription string
 """
 
+# An amount that is a JSON number. It is put in quotes, as Spark would read it through a double.
+NUMERIC_AMOUNT = r'("value"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+
 WHOLE_REPLY = -1
 POSITION_BITS = 20
 # The number of calls that the search service allows in a day.
@@ -39,7 +42,8 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     A reply that is unreadable, an error or simply empty gives one row at position -1. Split the
     result with `listings_of` and `rejects_of`; the JSON is parsed once for both.
     """
-    replies = with_object(responses.dropDuplicates(["response_id"]), "body", REPLY_SCHEMA, "reply")
+    body = F.regexp_replace("body", NUMERIC_AMOUNT, '$1"$2"')
+    replies = with_object(responses.dropDuplicates(["response_id"]), body, REPLY_SCHEMA, "reply")
     elements = replies.selectExpr(
         "*", "posexplode_outer(reply.itemSummaries) AS (element_no, element)"
     )
