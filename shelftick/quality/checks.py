@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from shelftick.functions.text import has_text_sql, sql_list, sql_text
+from shelftick.quality.own_rules import quotient, sql_rule
 from shelftick.quality.rules import Rule, RuleSet, Severity
 
 # The currencies and categories that the business knows.
@@ -227,12 +228,12 @@ SHIPPING_ABOVE_PRICE = Rule(
     holds="shipping_cost <= price",
     message="format_string('Shipping of %s exceeds the price of %s', shipping_cost, price)",
 )
-WATCH_RATIO = Rule(
+WATCH_RATIO = sql_rule(
     field="watch_count",
     name="watch_ratio",
     severity=Severity.INFO,
-    holds="try_divide(watch_count, view_count) <= 0.25",
+    holds="{ratio} <= 0.25",
     message="format_string('%d watchers are many for %d views', watch_count, view_count)",
-    failure="IF(view_count = 0 AND watch_count IS NOT NULL, 'division by zero', NULL)",
+    ratio=quotient("watch_count", "view_count"),
 )
 OPTIONAL_PRODUCT_RULES = (SHIPPING_ABOVE_PRICE, WATCH_RATIO)

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+import re
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from enum import StrEnum
 from itertools import batched
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.functions.text import sql_list, sql_text
 
 FINDINGS_PER_WORD = 63
 
+# Quoted text and names in SQL, and the divisions and conversions that stop a job on a bad value.
+QUOTED = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""")
+CAN_FAIL = re.compile(
+    r"""[/%] | :: | \b div \b | \b (?: p?mod | cast | boolean | (?:tiny|small|big)?int | float
+        | double | decimal | date | timestamp | to_(?:number|date|timestamp\w*) ) \s* \(""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 
 class Severity(StrEnum):
     """How bad an issue is, from least to most."""
@@ -49,32 +57,14 @@ class Rule:
     never_null: bool = False
 
 
-def python_rule(
-    spark: SparkSession,
-    field: str,
-    name: str,
-    severity: Severity,
-    check: Callable[..., str | None],
-    reads: Sequence[str] = (),
-) -> Rule:
-    """A rule for logic that SQL cannot state. It is far slower than a SQL rule.
-
-    `check` gets the values of `field` and `reads` and returns a message, or None to pass.
-    An exception that it raises becomes that row's failure.
-    """
-
-    def guarded(*values):
-        try:
-            return check(*values), None
-        except Exception as error:
-            return None, str(error)
-
-    function = f"python_rule_{uuid4().hex}"
-    spark.udf.register(function, F.udf(guarded, "message string, failure string", useArrow=True))
-    call = f"{function}({', '.join([field, *reads])})"
-    return Rule(
-        field, name, severity, f"{call}.message IS NULL", f"{call}.message", f"{call}.failure"
-    )
+def refuse_unguarded(rule: Rule) -> None:
+    """Raise an error if the rule divides or converts without saying when that is a `failure`."""
+    risk = CAN_FAIL.search(QUOTED.sub("", f"{rule.holds} {rule.message}"))
+    if risk and rule.failure is None:
+        raise ValueError(
+            f"Rule {rule.name} could stop the job at {risk[0]!r}; "
+            "build it with sql_rule and quotient, converted or attempt"
+        )
 
 
 @dataclass(frozen=True)
@@ -116,7 +106,9 @@ class RuleSet:
     rules: tuple[Rule, ...]
 
     def with_rules(self, *rules: Rule) -> RuleSet:
-        """A rule set with further rules; this one is unchanged."""
+        """A rule set with further rules, which must not be able to stop a job; this one stays."""
+        for rule in rules:
+            refuse_unguarded(rule)
         return replace(self, rules=self.rules + rules)
 
     def only(self, names: Collection[str]) -> RuleSet:

@@ -9,7 +9,8 @@ import pytest
 from shelftick.quality import landed as loose
 from shelftick.quality import monitor, reports
 from shelftick.quality.checks import PRODUCT_RULES, STOCK_RULES, WATCH_RATIO, rules_for
-from shelftick.quality.rules import Rule, Severity, python_rule
+from shelftick.quality.own_rules import batch_rule, converted, python_rule, quotient, sql_rule
+from shelftick.quality.rules import Rule, Severity
 from tests.rows import NOON, frame, landed, product, quote, report
 
 
@@ -90,6 +91,38 @@ def test_a_rule_that_cannot_be_evaluated_invalidates_its_row(spark):
     assert [row.reasons for row in rules.rejected(rows).collect()] == [["watch_count:watch_ratio"]]
 
 
+def test_a_failed_division_or_cast_is_an_issue(spark):
+    steps = {"each": quotient("price", "view_count"), "zone": converted("location", "int")}
+    rule = sql_rule("price", "own", Severity.INFO, "{each} < {zone}", "'Zone ' || {zone}", **steps)
+    cases = [(0, "7"), (5, "US"), (5, "7"), (5, "3"), (None, None)]
+    rows = frame(spark, "raw_products", [product(view_count=n, location=at) for n, at in cases])
+    rules = rules_for("product", rule)
+    assert [issue.message for issue in rules.issues(rows).orderBy("row_id").collect()] == [
+        "Validation error: division by zero",
+        "Validation error: location is not a valid int",
+        "Zone 3",
+    ]
+    assert [(row.view_count, row.location) for row in rules.valid(rows).collect()] == cases[2:]
+
+
+@pytest.mark.parametrize("holds", ["a / b < 1", "a DIV b = 1", "CAST (a AS int) > 1", "a::date > b"])
+def test_a_rule_that_could_stop_the_job_is_refused(holds):
+    with pytest.raises(ValueError, match="could stop the job"):
+        rules_for("product", Rule("a", "risky", Severity.INFO, holds, "'No'"))
+    rules_for("product", Rule("a", "safe", Severity.INFO, f"try_cast(a AS int) != '{holds}'", "'%'"))
+
+
+def test_a_batch_rule_fails_only_the_rows_at_fault(spark):
+    def far_away(zones):
+        return (zones.astype(int) > 5).map({True: "Far away"})
+
+    rules = rules_for("product", batch_rule(spark, "location", "far", Severity.INFO, far_away))
+    rows = frame(spark, "raw_products", [product(location=at) for at in ("1", "US", "9", "2", "3")])
+    failed, far = rules.issues(rows.coalesce(1)).orderBy("row_id").collect()
+    assert (failed.value, failed.severity, far.value, far.message) == ("US", "error", "9", "Far away")
+    assert failed.message.startswith("Validation error: invalid literal")
+
+
 def test_an_exception_in_a_python_rule_becomes_an_issue(spark):
     def thinly_traded(volume, average):
         return "Thin trading" if volume / average < 0.1 else None
