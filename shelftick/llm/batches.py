@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelftick.llm.shipping import ship_package
 from shelftick.llm.texts import SLICE_BYTES, Texts, slices
 
 Batches = Iterator[pa.RecordBatch]
@@ -45,6 +46,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """`mapInArrow` for a function that yields columns by name, as arrays or lists."""
+    ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(struct)
     return rows.mapInArrow(lambda batches: (_batch(out, layout) for out in work(batches)), struct)
@@ -54,6 +56,7 @@ def with_text_columns(
     docs: DataFrame, judge: Callable[[Texts], Columns], schema: str, budget: int = SLICE_BYTES
 ) -> DataFrame:
     """`docs` with the columns that `judge` derives from each text; only texts go to Python."""
+    ship_package(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, decoders
 
 from shelftick.llm.batches import Batches, Columns, body, id_and_text, map_batches
+from shelftick.llm.shipping import ship_package
 from shelftick.llm.texts import Ragged, slices
 from shelftick.llm.tokenizer import (
     PUNCTUATION,
@@ -44,11 +45,13 @@ ELEMENTS_AT_ONCE = 1 << 18
 # The number that stands for any word that was not broadcast.
 RARE = 0
 
+DRAFT = "doc_id long, text_hash long, numbers binary, rare array<string>"
 ROW_KEY = ["owner", "text_hash"]
 
 
 def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each distinct `word` of the texts with its `occurrences` and its `ids`."""
+    ship_package(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     @F.arrow_udf("array<int>")
@@ -90,7 +93,7 @@ def encode_documents(
     )
     # Both sides of the last join read this one exchange, so the texts are split only once more.
     drafts = (
-        map_batches(numbered, _draft, "doc_id long, text_hash long, numbers binary, rare array<string>")
+        map_batches(numbered, _draft, DRAFT)
         .withColumn("owner", F.coalesce("doc_id", F.lit(0)))
         .repartition(*ROW_KEY)
     )
@@ -232,8 +235,8 @@ def _splice(batches: Batches, frequent_ids: Broadcast) -> Iterator[Columns]:
             sizes = _interleave(is_rare, rare.sizes, known.sizes)
             values = _interleave(np.repeat(is_rare, sizes), rare.values, known.values)
             per_document = Ragged.of_sizes(sizes, [own.shape[1] for own in planes]).reduce()
-            ids = Ragged.of_sizes(values, per_document)
-            yield {"doc_id": batch["doc_id"][part], "ids": ids.to_arrow(), "id_bytes": id_bytes(ids)}
+            ids, doc_ids = Ragged.of_sizes(values, per_document), batch["doc_id"][part]
+            yield {"doc_id": doc_ids, "ids": ids.to_arrow(), "id_bytes": id_bytes(ids)}
 
 
 def _interleave(marks: np.ndarray, marked: np.ndarray, others: np.ndarray) -> np.ndarray:

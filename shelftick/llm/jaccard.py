@@ -27,6 +27,7 @@ from shelftick.operators.arrays import unite
 from shelftick.operators.components import connected_components
 from shelftick.storage.scratch import materialize, staged
 
+EDGES = "key1 long, key2 long"
 PIVOTS = 16
 
 # A signature counts as crowded when this many more sets may have it than the sketch's noise says.
@@ -103,18 +104,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _candidate_cells(texts: DataFrame, similarity: Similarity, sketch_bits: int) -> DataFrame:
-    """(`cell`, `doc_id`, `probes`): two linked documents share a cell in which one of them probes."""
+    """(`cell`, `doc_id`, `probes`): two linked documents share a cell in which one probes."""
     entries = _signatures(texts, similarity, sketch_bits)
 
     # One shuffle settles the ordinary signatures. Crowded ones pass it spread out by document.
     holders = Window.partitionBy("signature", "salt")
     is_crowded = F.col("salt").isNotNull()
+    is_answered = F.max("probes").over(holders) & (F.count("*").over(holders) > 1)
     met = entries.select(
         F.when(is_crowded, F.col("signature")).alias("signature"),
         F.min("doc_id").over(holders).alias("cell"),
         "doc_id",
         "probes",
-        (is_crowded | (F.count("*").over(holders) > 1) & F.max("probes").over(holders)).alias("met"),
+        (is_crowded | is_answered).alias("met"),
     )
     with staged(met.where("met").drop("met")) as shared:
         crowded = shared.where("signature IS NOT NULL").drop("cell")
@@ -247,7 +249,7 @@ def _compare(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     def connect(rows: pa.Table) -> pa.Table:
         return _spanning_links(rows, similarity)
 
-    return materialize(placed.groupBy("cell", "i", "j").applyInArrow(connect, "key1 long, key2 long"))
+    return materialize(placed.groupBy("cell", "i", "j").applyInArrow(connect, EDGES))
 
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelftick.llm.batches import Batches, Columns, body, id_and_text, map_batches, text_slices
-from shelftick.llm.texts import Ragged, spread, starts_run
+from shelftick.llm.texts import spread, starts_run
 from shelftick.storage.scratch import materialize, staged
 
 WHITE_SPACE = " \t\n\v\f\r"

@@ -31,6 +31,7 @@ from shelftick.llm.texts import Texts, mix, running_total, spread, starts_run
 
 KINDS = tuple(pattern.kind for pattern in TEACHING)
 SPANS = "spans array<struct<kind: string, start: long, end: long>>"
+FINDINGS = f"pattern_{SPANS}, {SPANS}"
 
 # A window scores CORE characters, and reads MARGIN more on either side.
 CORE, MARGIN = 320, 32
@@ -46,7 +47,7 @@ NEAR_MISS, BACKGROUND = -1, 0
 
 @dataclass(frozen=True)
 class Training:
-    """The kinds to learn, the most examples of each, and the size of the network and its training."""
+    """The kinds to learn, the most examples of each, and the size of network and training."""
 
     kinds: tuple[str, ...] = KINDS
     examples_per_kind: int = 2_000
@@ -104,7 +105,7 @@ class _Tape:
         edges = np.flatnonzero(starts_run(tags))
         for start, end in np.column_stack([edges[:-1], edges[1:]])[tags[edges[:-1]] != OUTSIDE]:
             text = np.searchsorted(self.starts, start, "right") - 1
-            first, last = start - self.starts[text], min(end - self.starts[text], self.lengths[text])
+            first, last = np.minimum([start, end] - self.starts[text], self.lengths[text])
             if first < last:
                 spans[text].append(Span(kinds[tags[start] - 1], int(first), int(last)))
         return spans
@@ -148,7 +149,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     text has none. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_columns(docs, lambda texts: _find(texts, shared.value), f"pattern_{SPANS}, {SPANS}")
+    return with_text_columns(docs, lambda texts: _find(texts, shared.value), FINDINGS)
 
 
 def mask_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
@@ -160,7 +161,7 @@ def mask_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     def mask(texts: Texts) -> Columns:
         found = zip(texts.strings, _find(texts, shared.value)["spans"])
-        return {"masked": [_masked(text.as_py(), spans) if spans else None for text, spans in found]}
+        return {"masked": [_masked(text.as_py(), own) if own else None for text, own in found]}
 
     rows = with_text_columns(docs.select(F.struct("*").alias("row"), "text"), mask, "masked string")
     text = F.coalesce("masked", "text")

@@ -71,11 +71,14 @@ PHONE = Pattern(
 CERTAIN = (EMAIL, IP, CARD, PHONE)
 
 SECRET = Pattern(
-    "secret", "[=:]", r"""(?i:token|secret|password|api_?key) ?[=:] ?["']([A-Za-z0-9_/+-]{8,})["']"""
+    "secret",
+    "[=:]",
+    r"""(?i:token|secret|password|api_?key) ?[=:] ?["']([A-Za-z0-9_/+-]{8,})["']""",
 )
 
 # A tagger sees the look of a number and not its check digit, so it is taught cards by their look.
-TEACHING = (EMAIL, IP, CARD._replace(check=lambda text: 16 <= digit_count(text) <= 19), PHONE, SECRET)
+CARD_LOOK = CARD._replace(check=lambda text: 16 <= digit_count(text) <= 19)
+TEACHING = (EMAIL, IP, CARD_LOOK, PHONE, SECRET)
 
 # What a span that only the tagger found must be like.
 PLAUSIBLE: dict[str, Callable[[str], bool]] = {
@@ -83,7 +86,7 @@ PLAUSIBLE: dict[str, Callable[[str], bool]] = {
     "ip": is_address,
     "card": lambda text: 13 <= digit_count(text) <= 19 and passes_luhn(text),
     "phone": lambda text: 8 <= digit_count(text) <= 15,
-    "secret": lambda text: len(text) >= 16 and 0 < digit_count(text) < len(text) and " " not in text,
+    "secret": lambda text: bool(re.fullmatch(r"(?=.*[0-9])(?=.*[A-Za-z])[\w/+-]{16,}", text)),
 }
 
 

@@ -7,7 +7,18 @@ from string import ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftick.llm import bpe, corpus, jaccard, language, lines, packing, pii, quality, toxicity, warc
+from shelftick.llm import (
+    bpe,
+    corpus,
+    jaccard,
+    language,
+    lines,
+    packing,
+    pii,
+    quality,
+    toxicity,
+    warc,
+)
 from shelftick.llm.batches import body
 from shelftick.llm.labelled import in_fold
 from shelftick.llm.pii_patterns import CERTAIN

@@ -144,7 +144,7 @@ class Segmented:
 
     @cached_property
     def _units(self) -> np.ndarray:
-        """The units of each slot: a view takes the cheapest first and second units that it needs."""
+        """Each slot's units: a view takes the cheapest first and second units that it needs."""
         view_sets, bands = self._views
         sizes = self.sets.sizes[view_sets]
         needed = self.similarity.most_differences(sizes, np.minimum(sizes, 1 << bands)) + 1

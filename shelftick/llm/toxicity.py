@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftick.llm.batches import (
@@ -29,7 +29,7 @@ from shelftick.llm.batches import (
 )
 from shelftick.llm.block_max import BlockMaxIndex
 from shelftick.llm.labelled import Calibration, labelled_sample
-from shelftick.llm.texts import Ragged, Spans, Texts, mix, ngrams, starts_run
+from shelftick.llm.texts import Ragged, Spans, Texts, mix, ngrams
 from shelftick.storage.scratch import materialize
 
 VERDICT = (
@@ -140,7 +140,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`docs` with the chance `score` that the text is toxic, `predicted` (1 from 0.5), and evidence.
+    """`docs` with the chance `score` that a text is toxic, `predicted` (1 from 0.5), and evidence.
 
     The evidence is the text's vocabulary `terms` and its nearest examples, `neighbours`; equally
     near ones are taken in the order of the index. A text without such terms, as a null or empty one

@@ -16,7 +16,7 @@ def tokenizer_path():
 
 @pytest.fixture
 def tiny_batches(spark):
-    """Several partitions of several batches each, so that their edges fall inside groups of rows."""
+    """Several partitions of several batches each, so that their edges fall inside groups."""
     settings = {
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -54,7 +54,8 @@ def true_links(sets: list[set], percent: int = 75) -> set[tuple[int, int]]:
 def true_classes(rows: list[tuple]) -> list[tuple]:
     sets, smallest = [shingles(text) for _, text in rows], {doc_id: doc_id for doc_id, _ in rows}
     links = [(rows[one][0], rows[other][0]) for one, other in true_links(sets)]
-    while unequal := [(a, b) for a, b in links if None not in (a, b) and smallest[a] != smallest[b]]:
+    links = [link for link in links if None not in link]
+    while unequal := [(a, b) for a, b in links if smallest[a] != smallest[b]]:
         for a, b in unequal:
             smallest[a] = smallest[b] = min(smallest[a], smallest[b])
     return [(doc_id, len(own), smallest[doc_id]) for (doc_id, _), own in zip(rows, sets)]

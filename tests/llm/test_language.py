@@ -20,10 +20,8 @@ def rows() -> list[tuple]:
     """Eleven languages, more than one byte of mask holds; nine of them share an alphabet."""
     draw = random.Random(0)
     alphabets = ["abcdefghijklmnopé"] * 9 + ["абвгдежзик", "日本語の文字列"]
-    vocabularies = [vocabulary(draw, 80, letters) for letters in alphabets]
-    return [
-        (n, prose(draw, vocabularies[n % 11], draw.randint(8, 80)), f"l{n % 11}") for n in range(660)
-    ]
+    words = [vocabulary(draw, 80, letters) for letters in alphabets]
+    return [(n, prose(draw, words[n % 11], draw.randint(8, 80)), f"l{n % 11}") for n in range(660)]
 
 
 def test_held_out_and_odd_texts(spark, rows):
@@ -39,7 +37,8 @@ def test_held_out_and_odd_texts(spark, rows):
 
 def test_false_positives_of_a_crowded_filter_are_discounted(spark):
     draw = random.Random(0)
-    rich, poor, foreign = (vocabulary(draw, *how) for how in [(400,), (9, "äöüß"), (900, "абвгдежзик")])
+    rich, poor = vocabulary(draw, 400), vocabulary(draw, 9, "äöüß")
+    foreign = vocabulary(draw, 900, "абвгдежзик")
     rows = [(1, prose(draw, rich, 3000), "rich"), (2, prose(draw, poor, 3000), "poor")]
     filters = train_language_filters(frame(spark, rows, LANG), bits=12)
     assert filters.false_positive_rates.max() > 0.5
@@ -57,4 +56,5 @@ def test_ties_go_to_the_larger_language(spark):
 def test_everything_is_undetermined_without_training_texts(spark):
     filters = train_language_filters(frame(spark, [], LANG))
     assert identify_language(frame(spark, []), filters).collect() == []
-    assert_same_rows(identify_language(frame(spark, [(1, "abc")]), filters), [(1, "abc", "und", 0.0)])
+    found = identify_language(frame(spark, [(1, "abc")]), filters)
+    assert_same_rows(found, [(1, "abc", "und", 0.0)])

@@ -44,7 +44,7 @@ def test_the_same_lines_go_wherever_the_ranges_are_cut(spark, tiny_batches, min_
     texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 10))) for _ in range(120)]
     rows = [*enumerate([*ODD_TEXTS, *texts, f"{FOOTER}\n" * 200, FOOTER])]
     rows += [rows[20], (20, texts[0]), (None, texts[1]), (None, texts[2]), (-1, texts[1])]
-    docs = with_clashes(frame(spark, rows), "n_lines n_dropped keep_runs text_hash position kept doc")
+    docs = with_clashes(frame(spark, rows), "n_lines n_dropped keep_runs text_hash kept doc")
     found = apply_bitmaps(docs, keep_bitmaps(docs, min_documents=min_documents))
     assert_same_rows(
         found.select("kept.doc_id", "n_lines", "n_dropped", "kept.text"),

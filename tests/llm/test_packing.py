@@ -71,7 +71,8 @@ def test_pieces_give_back_the_documents_and_the_sequences(spark, tokenizer_path,
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert 4 * piece.offset == len(sequences[piece.sequence_id])
         assert 4 * piece.doc_tokens == len(documents[piece.doc_id])
-        assert (4 * piece.length, piece.ids_crc32) == (len(piece.id_bytes), zlib.crc32(piece.id_bytes))
+        assert 4 * piece.length == len(piece.id_bytes)
+        assert piece.ids_crc32 == zlib.crc32(piece.id_bytes)
         sequences[piece.sequence_id] += piece.id_bytes
     tokenizer = Tokenizer.from_file(path)
     for doc_id, text in rows:
@@ -83,7 +84,8 @@ def test_pieces_give_back_the_documents_and_the_sequences(spark, tokenizer_path,
     assert {row.tier for row in assembled} == set(packing.tiers)
     shards = {row.sequence_id >> 32 for row in assembled}
     assert sum(sum(row.piece_lengths) != row.tier for row in assembled) <= len(shards) == 3
-    assert_same_rows(with_checksums(pack_documents(frame(spark, rows[::-1]), path, packing)), pieces)
+    reordered = pack_documents(frame(spark, rows[::-1]), path, packing)
+    assert_same_rows(with_checksums(reordered), pieces)
 
 
 def test_repeated_rows_are_all_packed_and_an_empty_table_gives_nothing(spark, tokenizer_path):

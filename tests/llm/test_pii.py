@@ -33,7 +33,7 @@ def plain_spans(text: str) -> list[tuple]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(found)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda card: 16 <= len(digits(card)) <= 19 and luhn(card)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     }
     return [

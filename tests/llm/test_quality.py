@@ -21,7 +21,7 @@ def measures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)})
+    repeats = len({at + n for at, own in enumerate(windows) if seen[own] > 1 for n in range(8)})
     return (
         len(words),
         sum(map(len, words)),

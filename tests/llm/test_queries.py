@@ -71,7 +71,8 @@ def test_packed_pieces_leave_little_padding(spark, folder, texts, tokenizer_path
 
 
 def test_toxicity_scores_on_held_out_documents(spark, folder):
-    truth, scored = column(folder, "labels", "toxic"), queries.toxicity_scores(spark, folder).collect()
+    truth = column(folder, "labels", "toxic")
+    scored = queries.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     right = [r.predicted == truth[r.doc_id] for r in scored if r.held_out and r.doc_id in truth]
     assert sum(right) > 0.93 * len(right)
@@ -131,5 +132,5 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, tokenizer_path):
 
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path, tokenizer_path):
     frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    frame(spark, []).selectExpr("doc_id", "1 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    frame(spark, []).toDF("doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -23,7 +23,8 @@ def test_the_index_finds_exactly_the_nearest_vectors_also_among_ties(levels):
     dense = (rng.random((3000, 40)) < 0.06) * rng.integers(1, levels + 1, (3000, 40))
     dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
     rows, terms = np.nonzero(dense)
-    index = BlockMaxIndex.of(Ragged.of_sizes(terms, (dense > 0).sum(axis=1)), dense[rows, terms], 40)
+    vectors = Ragged.of_sizes(terms, (dense > 0).sum(axis=1))
+    index = BlockMaxIndex.of(vectors, dense[rows, terms], 40)
     for query in dense[:200]:
         products = (dense @ query).round(PLACES)
         expected = np.argsort(-products, kind="stable")[: min(9, np.count_nonzero(products))]
@@ -48,7 +49,8 @@ def rows() -> list[tuple]:
 @pytest.fixture(scope="module")
 def model(spark, rows):
     docs = frame(spark, [*rows, (None, None, 1), (1, None, None)], ("toxic", pa.int32()))
-    return train_toxicity_model(with_clashes(docs, "label lot"), docs.where("NOT doc_id <=> 0 AND doc_id < 600"))
+    labels = docs.where("doc_id IS NULL OR doc_id < 600")
+    return train_toxicity_model(with_clashes(docs, "label lot"), labels)
 
 
 def test_held_out_texts_are_told_apart_with_evidence(spark, rows, model):

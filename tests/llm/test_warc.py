@@ -56,7 +56,8 @@ def test_copies_revisit_the_largest_id_and_all_payloads_come_back(spark, tmp_pat
 def test_short_payloads_can_be_kept_from_revisits(spark, tmp_path):
     pages = pages_frame(spark, [(n, "abc" if n < 2 else "abcd", "u") for n in range(4)])
     files = write_archives(pages, str(tmp_path), options=ArchiveOptions(min_revisit_bytes=4))
-    assert_same_rows(read_archives(files).where("record_type = 'revisit'").select("page_id"), [(2,)])
+    revisits = read_archives(files).where("record_type = 'revisit'")
+    assert_same_rows(revisits.select("page_id"), [(2,)])
 
 
 def test_each_record_is_a_frame_that_needs_the_leading_dictionary(spark, tmp_path):
@@ -75,7 +76,8 @@ def test_each_record_is_a_frame_that_needs_the_leading_dictionary(spark, tmp_pat
     stored = path.read_bytes()
     magic, size = struct.unpack_from("<II", stored)
     assert magic == 0x184D2A5D
-    dictionary, rest = zstandard.ZstdCompressionDict(stored[8 : 8 + size]), stored[records[7].offset :]
+    dictionary = zstandard.ZstdCompressionDict(stored[8 : 8 + size])
+    rest = stored[records[7].offset :]
     assert zstandard.get_frame_parameters(rest).dict_id == dictionary.dict_id() != 0
     reader = zstandard.ZstdDecompressor(dictionary).decompressobj()
     record = reader.decompress(rest)
