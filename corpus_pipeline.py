@@ -31,7 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates; texts without words are in no group."""
+    """Keep the smallest id of each group of near duplicates; texts without words all stay."""
     return jaccard.drop_near_duplicates(docs)
 
 
