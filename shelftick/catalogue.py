@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 from importlib import import_module
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,13 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = ("plans", "quality", "listings", "market", "pricing", "streaming", "models")
 
+# How a setting is read from text, by the type of its default.
+READERS: dict[type, Callable[[str], Any]] = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple: lambda text: tuple(text.split(",")),
+}
+
 
 def named_queries() -> dict[str, Query]:
     """Every named query, package by package."""
@@ -22,3 +31,12 @@ def named_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def typed_settings(query: Query, given: Mapping[str, str]) -> dict[str, Any]:
+    """Settings given as text, as the query's further arguments. One that it lacks is an error."""
+    defaults = {p.name: p.default for p in list(inspect.signature(query).parameters.values())[2:]}
+    if unknown := sorted(given.keys() - defaults.keys()):
+        raise ValueError(f"{query.__name__} has no settings {unknown}, only {list(defaults)}")
+    kinds = {name: type(defaults[name]) for name in given}
+    return {name: READERS.get(kind, kind)(given[name]) for name, kind in kinds.items()}

@@ -10,8 +10,9 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelftick.catalogue import named_queries
+from shelftick.catalogue import named_queries, typed_settings
 from shelftick.config import ENVIRONMENTS, DayRange, Settings, utc_now
 from shelftick.plans import (
     analysis,
@@ -53,6 +54,10 @@ OPTIONS = {
     "--last": {"type": date.fromisoformat, "help": "last load day (default: the latest)"},
     "--threshold": {"type": float, "help": "quality score below which to warn or alert"},
     "--categories": {"nargs": "+", "help": "categories to collect (default: all)"},
+    "--symbols": {"nargs": "+", "default": (), "help": "symbols (default: all tracked ones)"},
+    "--period": {"default": "1mo", "help": "how far back to keep bars: 5d, 3mo, 1y, ytd or max"},
+    "--interval": {"default": "1d", "help": "the interval of the bars to keep, as fetched"},
+    "--set": {"nargs": "+", "default": (), "metavar": "NAME=VALUE", "help": "the query's settings"},
     "--days-to-keep": {"type": int, "help": "retention period (default: the environment's)"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show its start)"},
@@ -135,9 +140,15 @@ def _setup(run: Run) -> None:
 
 @_command("collect", *LOAD, *DAYS, "--threshold", "--categories")
 def _collect(run: Run) -> None:
-    """Run the daily collection, from service replies to the summary tables."""
+    """Run the daily collection, and print the last day's quality reports and digest."""
     threshold = run.setting("threshold", "quality_threshold")
     collect_days(run.feeds, run.warehouse, run.days, threshold, run.options.categories)
+    digests = run.days.select(run.warehouse.read(tables.DAILY_DIGESTS))
+    last = digests.select(F.max("partition_date")).first()[0]
+    if last:
+        texts = run.warehouse.read_days(tables.QUALITY_REPORT_TEXTS, [last]).select("report")
+        digest = DayRange.single(last).select(digests).select(F.to_json(F.struct("*")))
+        print(*(text for (text,) in texts.union(digest).collect()), sep="\n\n")
 
 
 @_command("load", *LOAD, *DAYS)
@@ -155,12 +166,10 @@ def _backfill(run: Run) -> None:
 
 @_command("validate", "--warehouse", *DAYS, "--threshold")
 def _validate(run: Run) -> None:
-    """Validate stored raw days into the validated tables, the quarantine and the metrics."""
-    for dataset in DATASETS:
-        raw = run.days.select(run.warehouse.read(dataset.raw))
-        threshold = run.setting("threshold", "quality_threshold")
-        validation.validate(run.warehouse, dataset, raw, threshold)
-        validation.quarantine(run.warehouse, dataset.rules, raw)
+    """Validate stored raw days into the validated tables, the quarantine and the reports."""
+    raw = {dataset: run.days.select(run.warehouse.read(dataset.raw)) for dataset in DATASETS}
+    threshold = run.setting("threshold", "quality_threshold")
+    validation.validate_and_explain(run.warehouse, raw, threshold)
 
 
 @_command("summarise", "--warehouse", *DAYS)
@@ -172,10 +181,11 @@ def _summarise(run: Run) -> None:
     current_state.merge_products(current_state.current_products(run.warehouse), products)
 
 
-@_command("market-data", *LOAD)
+@_command("market-data", *LOAD, "--symbols", "--period", "--interval")
 def _market_data(run: Run) -> None:
     """Refresh quotes, earnings, recommendations, bars and size classes of tracked companies."""
-    market_data.collect_market_data(run.feeds, run.warehouse)
+    chosen = (run.options.symbols, run.options.period, run.options.interval)
+    market_data.collect_market_data(run.feeds, run.warehouse, *chosen)
     tracked, quotes = run.feeds.read("tracked_symbols"), run.warehouse.read(tables.RAW_STOCK_DATA)
     summaries.store_competitors(run.warehouse, tracked, quotes)
 
@@ -221,14 +231,14 @@ def _trim_history(run: Run) -> None:
 
 @_command("status", "--warehouse")
 def _status(run: Run) -> None:
-    """Show the size and freshness of the core tables."""
+    """Show the size and freshness of all stored tables."""
     warehouse = run.warehouse
-    existing = {t.name: warehouse.read(t) for t in tables.CORE_TABLES if warehouse.exists(t)}
+    existing = {n: analysis.read_named(warehouse, n) for n in analysis.stored_names(warehouse)}
     print(health.store_status(existing))
     described = health.statistics(run.spark, existing, existing.__getitem__)
-    described.drop("column_names", "column_types").show(truncate=False)
+    described.drop("column_names", "column_types").show(len(existing), truncate=False)
     readable = {r.table_name: existing[r.table_name] for r in described.collect() if not r.failed}
-    health.freshness(run.spark, readable, run.now).show(truncate=False)
+    health.freshness(run.spark, readable, run.now).show(len(existing), truncate=False)
 
 
 @_command("stream", "stream", *LOAD, "--every")
@@ -241,14 +251,18 @@ def _stream(run: Run) -> None:
 
 @_command("sql", "statement", "values", "--warehouse", "--output")
 def _sql(run: Run) -> None:
-    """Run SQL over the core tables and the analysis views."""
+    """Run SQL over the stored tables and the analysis views."""
     run.deliver(analysis.run_sql(run.warehouse, run.options.statement, run.options.values))
 
 
-@_command("query", "name", "--feeds", "--output")
+@_command("query", "name", "--feeds", "--set", "--output")
 def _query(run: Run) -> None:
     """Run a named query straight over the feeds."""
-    run.deliver(named_queries()[run.options.name](run.spark, run.options.feeds))
+    query = named_queries()[run.options.name]
+    given = dict(setting.partition("=")[::2] for setting in run.options.set)
+    if run.options.now:
+        given["now"] = run.options.now.isoformat()
+    run.deliver(query(run.spark, run.options.feeds, **typed_settings(query, given)))
 
 
 def build_parser() -> argparse.ArgumentParser:

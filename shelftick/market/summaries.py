@@ -69,7 +69,7 @@ def sector_figures(latest: DataFrame) -> DataFrame:
             mean("day_change_percent").alias("avg_change_percent"),
             *_movers(),
             mean("current_price").alias("avg_price"),
-            F.sum("market_cap").alias("total_market_cap"),
+            F.try_sum("market_cap").alias("total_market_cap"),
             F.max("collected_at").alias("last_updated"),
         )
         .orderBy(F.desc_nulls_last("avg_change_percent"), "sector")
@@ -105,7 +105,7 @@ def watchlist_figures(quotes: DataFrame, tracked: DataFrame) -> DataFrame:
             F.count("*").alias("company_count"),
             mean("day_change_percent").alias("avg_change_percent"),
             *_movers(),
-            F.sum("market_cap").alias("total_market_cap"),
+            F.try_sum("market_cap").alias("total_market_cap"),
             F.sum("volume").alias("total_volume"),
         )
     )

@@ -7,13 +7,14 @@ from functools import partial
 
 from shelftick.config import ALL_DAYS, DayRange, Settings
 from shelftick.operators.frames import union_all
-from shelftick.plans.dashboard import day_figures
+from shelftick.plans.dashboard import day_digests, day_figures
 from shelftick.plans.datasets import PRODUCTS, STOCKS, Dataset
 from shelftick.plans.ingestion import ingest_fetches, ingest_replies
 from shelftick.plans.summaries import store_daily_summaries
-from shelftick.plans.validation import validate
+from shelftick.plans.validation import validate_and_explain
 from shelftick.session import run_together
 from shelftick.sources.feeds import Feeds
+from shelftick.storage.tables import DAILY_DIGESTS
 from shelftick.storage.warehouse import Warehouse, days_of
 
 
@@ -30,26 +31,27 @@ def collect_days(
 
     All days are processed together. Every step replaces just these days in its table and reads
     only what the step before has stored, so after a stop the job is simply run again.
-    Listings are taken from the replies for `categories`, by default for all.
+    Listings are taken from the replies for `categories`, by default for all; stored listings of
+    other categories or from other sources stay, and count in the day's figures.
+
+    Beside the raw and validated rows it stores the rows that were dropped and why, each day's
+    quality report as figures and as text, and each day's summary, flat and as a nested digest.
     """
     responses = days.select(feeds.read("search_responses"))
     fetches = days.select(feeds.read("company_info"))
     bars, tracked = feeds.read("price_bars"), feeds.read("tracked_symbols")
     run_days = days_of(union_all([responses, fetches]))
-    if categories is not None:
-        responses = responses.where(responses.category.isin(*categories))
     run_together(
         warehouse.spark,
-        partial(ingest_replies, warehouse, responses, run_days),
+        partial(ingest_replies, warehouse, responses, run_days, categories),
         partial(ingest_fetches, warehouse, fetches, bars, tracked, run_days),
     )
 
-    raw_products = warehouse.read_days(products.raw, run_days)
-    raw_quotes = warehouse.read_days(stocks.raw, run_days)
-    figures = day_figures(raw_products, raw_quotes, products.rules, stocks.rules, run_days)
+    raw = {dataset: warehouse.read_days(dataset.raw, run_days) for dataset in (products, stocks)}
+    summarised = (*raw.values(), products.rules, stocks.rules, run_days)
     run_together(
         warehouse.spark,
-        partial(validate, warehouse, products, raw_products, quality_threshold, run_days),
-        partial(validate, warehouse, stocks, raw_quotes, quality_threshold, run_days),
-        partial(store_daily_summaries, warehouse, figures),
+        partial(validate_and_explain, warehouse, raw, quality_threshold, run_days),
+        lambda: store_daily_summaries(warehouse, day_figures(*summarised)),
+        lambda: warehouse.replace(DAILY_DIGESTS, day_digests(*summarised)),
     )

@@ -58,10 +58,16 @@ def day_figures(
     )
 
 
-def day_digests(raw_products: DataFrame, raw_quotes: DataFrame) -> DataFrame:
+def day_digests(
+    raw_products: DataFrame,
+    raw_quotes: DataFrame,
+    product_rules: RuleSet = PRODUCT_RULES,
+    stock_rules: RuleSet = STOCK_RULES,
+    also_days: Collection[date] = (),
+) -> DataFrame:
     """One nested record a day: `day_figures` with the leading categories, sellers and movers."""
     names = (
-        most_frequent(PRODUCT_RULES.valid(raw_products))
+        most_frequent(product_rules.valid(raw_products))
         .groupBy("partition_date")
         .agg(
             _ranking("dimension = 'category'", "name", "row_count").alias("top_categories"),
@@ -69,7 +75,7 @@ def day_digests(raw_products: DataFrame, raw_quotes: DataFrame) -> DataFrame:
         )
     )
     moves = (
-        biggest_moves(STOCK_RULES.valid(raw_quotes))
+        biggest_moves(stock_rules.valid(raw_quotes))
         .groupBy("partition_date")
         .agg(
             _ranking("direction = 'gainer'", "symbol", "day_change_percent").alias("top_gainers"),
@@ -77,7 +83,7 @@ def day_digests(raw_products: DataFrame, raw_quotes: DataFrame) -> DataFrame:
         )
     )
     return (
-        day_figures(raw_products, raw_quotes)
+        day_figures(raw_products, raw_quotes, product_rules, stock_rules, also_days)
         .join(names, "partition_date", "left")
         .join(moves, "partition_date", "left")
         .selectExpr(

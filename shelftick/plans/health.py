@@ -48,6 +48,7 @@ def freshness(spark: SparkSession, existing: Mapping[str, DataFrame], now: datet
     last_loads = [
         rows.agg(F.lit(name).alias("table_name"), F.max("created_at").alias("last_update"))
         for name, rows in existing.items()
+        if "created_at" in rows.columns
     ]
     hours = -micros_since(now, "last_update").cast("decimal(19,0)") / MICROS_PER_HOUR
     return (

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.market import bars, facts, outlook
-from shelftick.market.summaries import market_figures
+from shelftick.market.summaries import market_figures, sector_figures
 from shelftick.market.watchlists import only_tracked, tracked_companies
+from shelftick.operators.frames import report_frame
 from shelftick.operators.ranking import latest_per_key
 from shelftick.session import run_together
 from shelftick.sources.feeds import Feeds
@@ -29,9 +31,24 @@ def store_bar_history(
     warehouse.replace(tables.HISTORICAL_BARS, history)
 
 
-def collect_market_data(feeds: Feeds, warehouse: Warehouse) -> None:
-    """Refresh all five market data tables; the summary is that of the very quotes stored."""
-    tracked, price_bars = feeds.read("tracked_symbols"), feeds.read("price_bars")
+def chosen_companies(feeds: Feeds, symbols: Sequence[str] = ()) -> DataFrame:
+    """The watchlist entries of `symbols`, by default all; a symbol on no list gets a bare entry."""
+    tracked = feeds.read("tracked_symbols")
+    if not symbols:
+        return tracked
+    named = report_frame(feeds.spark, [{"symbol": name} for name in set(symbols)], "symbol string")
+    return named.join(tracked.where(F.col("symbol").isin(*symbols)), "symbol", "left")
+
+
+def collect_market_data(
+    feeds: Feeds,
+    warehouse: Warehouse,
+    symbols: Sequence[str] = (),
+    period: str = "1mo",
+    interval: str = bars.DAILY,
+) -> None:
+    """Refresh the market data tables; summary and sectors are those of the very quotes stored."""
+    tracked, price_bars = chosen_companies(feeds, symbols), feeds.read("price_bars")
     fetches, earnings, ratings = (
         only_tracked(feeds.read(name), tracked)
         for name in ("company_info", "earnings_dates", "analyst_ratings")
@@ -41,8 +58,9 @@ def collect_market_data(feeds: Feeds, warehouse: Warehouse) -> None:
         quotes = facts.quotes_of(facts.parse_fetches(fetches, price_bars, tracked))
         latest = latest_per_key(quotes, ["symbol"], facts.FETCH_ORDER)
         warehouse.replace(tables.CURRENT_QUOTES, latest)
-        summary = market_figures(warehouse.read(tables.CURRENT_QUOTES), tracked)
-        warehouse.replace(tables.CURRENT_MARKET_SUMMARY, summary)
+        stored = warehouse.read(tables.CURRENT_QUOTES)
+        warehouse.replace(tables.CURRENT_MARKET_SUMMARY, market_figures(stored, tracked))
+        warehouse.replace(tables.CURRENT_SECTORS, sector_figures(stored))
 
     calendar = outlook.next_earnings(earnings, tracked)
     recommendations = outlook.newest_ratings(ratings, tracked)
@@ -51,7 +69,7 @@ def collect_market_data(feeds: Feeds, warehouse: Warehouse) -> None:
         store_quotes_and_summary,
         partial(warehouse.replace, tables.EARNINGS_CALENDAR, calendar),
         partial(warehouse.replace, tables.RECOMMENDATIONS, recommendations),
-        partial(store_bar_history, warehouse, price_bars, tracked),
+        partial(store_bar_history, warehouse, price_bars, tracked, period, interval),
     )
 
 

@@ -6,6 +6,7 @@ call the job with a warehouse of your own, or use the command line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from shelftick.config import REPORT_TIME, DayRange, Settings
 from shelftick.listings.current import current_listings
 from shelftick.market import facts
+from shelftick.market.bars import DAILY
 from shelftick.market.summaries import latest_quotes
 from shelftick.operators.frames import union_all
 from shelftick.plans import (
@@ -210,12 +212,17 @@ def competitor_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_bars(
-    spark: SparkSession, data_dir: str, period: str = "1mo", now: datetime = REPORT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    period: str = "1mo",
+    now: datetime = REPORT_TIME,
+    interval: str = DAILY,
+    symbols: Sequence[str] = (),
 ) -> DataFrame:
-    """Store the tracked symbols' corrected daily bars of the last `period`; returns them."""
+    """Store the last `period` of corrected bars of `symbols` or all tracked ones; returns them."""
     feeds, warehouse = _workspace(spark, data_dir, now)
-    bars, tracked = feeds.read("price_bars"), feeds.read("tracked_symbols")
-    market_data.store_bar_history(warehouse, bars, tracked, period)
+    chosen = market_data.chosen_companies(feeds, symbols)
+    market_data.store_bar_history(warehouse, feeds.read("price_bars"), chosen, period, interval)
     return warehouse.read(tables.HISTORICAL_BARS).drop("bar_interval", *CREATED)
 
 

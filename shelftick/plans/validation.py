@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.config import Settings
 from shelftick.functions.times import moment
-from shelftick.operators.frames import report_frame
+from shelftick.operators.frames import report_frame, union_all
 from shelftick.plans.datasets import Dataset
-from shelftick.quality.reports import BATCH, batch_reports, with_batch_score
+from shelftick.quality.reports import batch_reports, report_texts, with_batch_score
 from shelftick.quality.rules import RuleSet
 from shelftick.session import run_together
-from shelftick.storage.tables import DATA_QUALITY_METRICS, QUARANTINE
+from shelftick.storage.tables import DATA_QUALITY_METRICS, QUALITY_REPORT_TEXTS, QUARANTINE
 from shelftick.storage.warehouse import Days, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,8 +29,8 @@ def validate(
     raw: DataFrame,
     threshold: float = Settings.quality_threshold,
     run_days: Days | None = None,
-) -> None:
-    """Store the valid rows with their day's score, and each day's quality report.
+) -> DataFrame:
+    """Store the valid rows with their day's score, and file and return each day's quality report.
 
     A day that scores below `threshold` is logged as a warning and goes through all the same.
     This replaces `run_days`, by default the days of `raw`.
@@ -41,6 +43,28 @@ def validate(
         lambda: warehouse.replace_days(dataset.validated, valid, days),
         lambda: file_reports(warehouse, dataset.rules, reports, days),
     )
+    return reports
+
+
+def validate_and_explain(
+    warehouse: Warehouse,
+    raw: Mapping[Dataset, DataFrame],
+    threshold: float = Settings.quality_threshold,
+    run_days: Days | None = None,
+) -> None:
+    """`validate` and `quarantine` each kind of record, and store each report as readable text."""
+
+    def explained(dataset: Dataset) -> DataFrame:
+        rows, rules = raw[dataset], dataset.rules
+        reports, _ = run_together(
+            warehouse.spark,
+            partial(validate, warehouse, dataset, rows, threshold, run_days),
+            partial(quarantine, warehouse, rules, rows, run_days),
+        )
+        return report_texts(reports, rules.issues(rows, "partition_date"), warehouse.now())
+
+    texts = union_all(run_together(warehouse.spark, *(partial(explained, kind) for kind in raw)))
+    warehouse.replace_days(QUALITY_REPORT_TEXTS, texts, texts if run_days is None else run_days)
 
 
 def report_quality(
@@ -54,9 +78,12 @@ def report_quality(
     file_reports(warehouse, rules, reports, days=reports)
 
 
-def quarantine(warehouse: Warehouse, rules: RuleSet, raw: DataFrame) -> None:
+def quarantine(
+    warehouse: Warehouse, rules: RuleSet, raw: DataFrame, run_days: Days | None = None
+) -> None:
     """Store the rows that validation drops, whole and with every reason."""
-    warehouse.replace_days(QUARANTINE, rules.rejected(raw), days=raw, source=rules.source)
+    days = raw if run_days is None else run_days
+    warehouse.replace_days(QUARANTINE, rules.rejected(raw), days, source=rules.source)
 
 
 def reviewed(reports: DataFrame) -> DataFrame:
@@ -79,8 +106,12 @@ def validated_rows(rules: RuleSet, raw: DataFrame, at: datetime) -> DataFrame:
 
 
 def file_reports(warehouse: Warehouse, rules: RuleSet, reports: DataFrame, days: Days) -> None:
-    """Store `reports` as the quality metrics of the rules' source for `days`."""
+    """Store `reports` as the quality metrics of the rules' source for `days`.
+
+    The id rises with the day, so that of reports filed at once, the latest day's is the newest.
+    """
+    report_id = F.expr("shiftleft(bigint(unix_date(partition_date)), 32) + crc32(source)")
     metrics = reports.drop("below_threshold").withColumns(
-        {"report_id": F.xxhash64(*BATCH), "generated_at": moment(warehouse.now())}
+        {"report_id": report_id, "generated_at": moment(warehouse.now())}
     )
     warehouse.replace_days(DATA_QUALITY_METRICS, metrics, days, filed_by=rules.source)

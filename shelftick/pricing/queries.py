@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftick.listings.current import current_listings
+from shelftick.operators.similarity import HASHES_PER_BAND
 from shelftick.pricing import matching, rivals, titles, trends
 from shelftick.quality.checks import PRODUCT_RULES, STOCK_RULES
 from shelftick.sources.feeds import Feeds
@@ -42,9 +43,11 @@ def title_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.similar_titles(_listings(spark, data_dir))
 
 
-def approx_title_similarity(spark: SparkSession, data_dir: str, recall: float = 0.99) -> DataFrame:
+def approx_title_similarity(
+    spark: SparkSession, data_dir: str, recall: float = 0.99, hashes_per_band: int = HASHES_PER_BAND
+) -> DataFrame:
     """Nearly all pairs of `title_similarity`, for collections too large for the full search."""
-    return titles.similar_titles(_listings(spark, data_dir), recall)
+    return titles.similar_titles(_listings(spark, data_dir), recall, hashes_per_band)
 
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelftick.config import Settings
 from shelftick.functions.times import micros_since, moment
-from shelftick.operators.frames import union_all
+from shelftick.operators.frames import report_frame, union_all
 from shelftick.operators.ranking import top_per_group
 from shelftick.quality.history import newest_first
 
@@ -38,6 +38,9 @@ def check_quality(
 ) -> Check:
     """Look at the ten newest reports of the day before `at`; log each one below `threshold`."""
     generated_at = F.col("generated_at")
+    if "report_week" in reports.columns:
+        weeks = (F.trunc(moment(end).cast("date"), "week") for end in (at - LOOK_BACK, at))
+        reports = reports.where(F.col("report_week").between(*weeks))
     newest = (
         reports.where((generated_at > moment(at - LOOK_BACK)) & (generated_at <= moment(at)))
         .orderBy(newest_first())
@@ -59,7 +62,8 @@ def check_quality(
         logger.warning("Quality alert: %(source)s scored %(quality_score)s", report)
     outcome = ISSUES_FOUND if alerts else WITHIN_RANGE if seen else NO_METRICS
     logger.info("Quality check at %s: %s", at, outcome)
-    return Check(outcome, newest.withColumn("outcome", F.lit(outcome)))
+    fetched = report_frame(reports.sparkSession, seen, newest.schema.toDDL())
+    return Check(outcome, fetched.withColumn("outcome", F.lit(outcome)))
 
 
 def replay_checks(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +44,11 @@ class Location:
         """Create an empty file here, with its parent folders, unless there is one."""
         self._files.createNewFile(self._path)
 
+    def write(self, content: bytes) -> None:
+        """Create a file here; one that exists already is an error."""
+        with closing(self._files.create(self._path, False)) as file:
+            file.write(content)
+
     def create_until_exit(self) -> None:
         """Create this as a new folder that is removed when the application ends."""
         self._create_new_folder()

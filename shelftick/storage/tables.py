@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from shelftick.functions.text import sql_text
 from shelftick.functions.times import moment_sql
 from shelftick.schemas import BAR, CREATED, EARNINGS, LISTING, QUOTE, RATING, UPDATED, Columns
 
@@ -47,6 +48,7 @@ class Table:
 VALIDATION_STAMP = {"validation_score": "decimal(5,2)", "validation_timestamp": "timestamp_ntz"}
 PLACE_IN_REPLY = {"response_id": "bigint", "position": "int"}
 DEFAULT_CURRENCY = {"currency": "'USD'"}
+OTHER_FEEDS = "feeds"
 ISSUE_COUNTS = ("critical_issues", "error_issues", "warning_issues", "info_issues")
 
 RAW_PRODUCTS = Table(
@@ -78,6 +80,7 @@ VALIDATED_STOCK_DATA = replace(
 )
 
 # `filed_by` gives each writer its own partitions, so that one never replaces another's reports.
+# `report_week` lets the monitor find new reports, whichever days they are about.
 DATA_QUALITY_METRICS = Table(
     "data_quality_metrics",
     {
@@ -92,8 +95,9 @@ DATA_QUALITY_METRICS = Table(
         "generated_at": "timestamp_ntz",
         **CREATED,
         "filed_by": "string",
+        "report_week": "date",
     },
-    partition_by=("filed_by", "partition_date"),
+    partition_by=("filed_by", "report_week", "partition_date"),
     sort_by=("source",),
     key=("source", "partition_date", "generated_at"),
     required=(
@@ -105,7 +109,11 @@ DATA_QUALITY_METRICS = Table(
         "quality_score",
         "generated_at",
     ),
-    defaults={**dict.fromkeys(ISSUE_COUNTS, "0"), "filed_by": "'feeds'"},
+    defaults={
+        **dict.fromkeys(ISSUE_COUNTS, "0"),
+        "filed_by": sql_text(OTHER_FEEDS),
+        "report_week": "trunc(coalesce(date(generated_at), partition_date), 'week')",
+    },
 )
 
 MARKET_FIGURES = {
@@ -242,6 +250,35 @@ QUARANTINE = Table(
     partition_by=("source", "partition_date"),
 )
 
+QUALITY_REPORT_TEXTS = Table(
+    "quality_report_texts",
+    {"source": "string", "partition_date": "date", "report": "string", **CREATED},
+    key=("source", "partition_date"),
+)
+
+_LEADERS = "array<struct<name string, row_count bigint>>"
+_MOVERS = "array<struct<symbol string, day_change_percent decimal(8,4)>>"
+
+DAILY_DIGESTS = Table(
+    "daily_digests",
+    {
+        "partition_date": "date",
+        "products": f"""struct<
+            total_collected bigint, avg_price double,
+            price_range struct<min decimal(10,2), max decimal(10,2)>,
+            top_categories {_LEADERS}, top_sellers {_LEADERS}
+        >""",
+        "stocks": f"""struct<
+            total_collected bigint, avg_price double, avg_change_percent double,
+            positive_movers bigint, negative_movers bigint,
+            top_gainers {_MOVERS}, top_losers {_MOVERS}
+        >""",
+        "data_quality": "struct<product_quality_score double, stock_quality_score double>",
+        **CREATED,
+    },
+    key=("partition_date",),
+)
+
 LOAD_LOG = Table(
     "load_log",
     {
@@ -267,6 +304,23 @@ CURRENT_MARKET_SUMMARY = Table(
     partition_by=(),
 )
 
+CURRENT_SECTORS = Table(
+    "current_sectors",
+    {
+        "sector": "string",
+        "company_count": "bigint",
+        "avg_change_percent": "double",
+        "positive_movers": "bigint",
+        "negative_movers": "bigint",
+        "avg_price": "double",
+        "total_market_cap": "bigint",
+        "last_updated": "timestamp_ntz",
+        **CREATED,
+    },
+    partition_by=(),
+    key=("sector",),
+)
+
 EARNINGS_CALENDAR = Table(
     "earnings_calendar",
     {
@@ -290,3 +344,94 @@ RECOMMENDATIONS = Table(
 HISTORICAL_BARS = Table(
     "historical_bars", {**BAR, **CREATED}, partition_by=(), key=("symbol", "bar_time")
 )
+
+REPLY_COUNTS = ("total_records", "valid_records", *ISSUE_COUNTS)
+
+# One row for every reply that was taken in, with what it held.
+INGESTED_REPLIES = Table(
+    "ingested_replies",
+    {
+        "response_id": "bigint",
+        "partition_date": "date",
+        **dict.fromkeys(REPLY_COUNTS, "bigint"),
+        "valid_price_sum": "decimal(20,2)",
+        **CREATED,
+    },
+    key=("response_id",),
+)
+
+UNIQUE_SIGHTINGS = Table(
+    "unique_sightings",
+    {"record_id": "bigint", **LISTING, **CREATED, "collected_on": "date"},
+    partition_by=("collected_on",),
+    key=("item_id", "collected_at"),
+)
+
+QUALITY_ALERTS = Table(
+    "quality_alerts",
+    {
+        "source": "string",
+        "window_start": "timestamp_ntz",
+        "total_records": "bigint",
+        "quality_score": "double",
+        "critical_issues": "bigint",
+        "error_issues": "bigint",
+        **CREATED,
+    },
+    partition_by=(),
+    key=("source", "window_start"),
+)
+
+CATEGORY_SUMMARY = Table(
+    "category_summary",
+    {
+        "category": "string",
+        "product_count": "bigint",
+        "avg_price": "double",
+        "min_price": "decimal(10,2)",
+        "max_price": "decimal(10,2)",
+        "unique_sellers": "bigint",
+        "last_updated": "timestamp_ntz",
+        **CREATED,
+    },
+    partition_by=(),
+    key=("category",),
+)
+
+# What the current listings of one bucket, category and seller add to the category summary.
+CATEGORY_SHARES = Table(
+    "category_shares",
+    {
+        "bucket": "int",
+        "category": "string",
+        "seller": "string",
+        "listings": "bigint",
+        "price_sum": "decimal(20,2)",
+        "min_price": "decimal(10,2)",
+        "max_price": "decimal(10,2)",
+        "last_updated": "timestamp_ntz",
+        **CREATED,
+    },
+    partition_by=("bucket",),
+)
+
+# The tables that exist once a job has written to them.
+FURTHER_TABLES = (
+    LISTING_REJECTS,
+    SKIPPED_FETCHES,
+    QUARANTINE,
+    QUALITY_REPORT_TEXTS,
+    DAILY_DIGESTS,
+    LOAD_LOG,
+    CURRENT_QUOTES,
+    CURRENT_MARKET_SUMMARY,
+    CURRENT_SECTORS,
+    EARNINGS_CALENDAR,
+    RECOMMENDATIONS,
+    HISTORICAL_BARS,
+    INGESTED_REPLIES,
+    UNIQUE_SIGHTINGS,
+    QUALITY_ALERTS,
+    CATEGORY_SUMMARY,
+    CATEGORY_SHARES,
+)

@@ -143,6 +143,10 @@ class Warehouse:
     ) -> None:
         """Add the `unseen` rows, so that a repeated or resumed call doubles nothing."""
         self.append(table, self.unseen(table, rows, days, key))
+        self.find_partitions(table)
+
+    def find_partitions(self, table: Table) -> None:
+        """Register the partitions of writes that stopped before they could tell the catalog."""
         if table.partition_by and len(self._folders(table)) > len(self.partitions(table)):
             self.spark.catalog.recoverPartitions(self.name_of(table))
 
@@ -156,24 +160,18 @@ class Warehouse:
         A day that was run but now gives no rows loses those of its earlier run. `fixed` sets the
         table's other partition columns, and confines the replacement to those values.
         """
+        rows = rows.withColumns({name: F.lit(text) for name, text in fixed.items()})
         earlier = [p for p in self.partitions(table) if fixed.items() <= p.items()]
         if earlier:
             run_days = set(map(str, days_of(days)))
             earlier = [p for p in earlier if p["partition_date"] in run_days]
         if earlier:
-            filled_days = set(map(str, days_of(rows)))
-            earlier = [p for p in earlier if p["partition_date"] not in filled_days]
-        self.replace(table, rows.withColumns({name: F.lit(text) for name, text in fixed.items()}))
+            places = table.conform(rows, self.now()).select(*table.partition_by).distinct()
+            filled = {tuple(map(str, place)) for place in places.collect()}
+            earlier = [p for p in earlier if tuple(p.values()) not in filled]
+        self.replace(table, rows)
         self.drop_partitions(table, earlier)
 
-    def append_to_partition(self, table: Table, partition: Partition, rows: DataFrame) -> None:
-        """Add `rows` to one partition as they are distributed, creating it even without rows."""
-        self._insert_into_partition("INTO", table, partition, rows)
-
-    def empty_partition(self, table: Table, partition: Partition) -> None:
-        """Remove all rows of one partition."""
-        self._insert_into_partition("OVERWRITE", table, partition, self.spark.range(0).select())
-
     def drop_partitions(self, table: Table, partitions: Iterable[Partition]) -> None:
         """Remove whole partitions from the table without reading or rewriting the others."""
         partitions = list(partitions)
@@ -183,7 +181,7 @@ class Warehouse:
         if self.spark.catalog.getTable(name).tableType == "EXTERNAL":
             # The catalog would only forget these partitions, and their rows would come back.
             for partition in partitions:
-                self.empty_partition(table, partition)
+                self._empty(table, partition)
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_spec, partitions))}")
         self._refresh(table)
 
@@ -241,13 +239,10 @@ class Warehouse:
         rows.select(self.spark.table(name).columns).write.insertInto(name, overwrite=overwrite)
         self._refresh(table)
 
-    def _insert_into_partition(
-        self, mode: str, table: Table, partition: Partition, rows: DataFrame
-    ) -> None:
-        content = table.conform(rows, self.now()).drop(*table.partition_by)
-        target = f"{self.create(table)} {_spec(partition)}"
-        rows.sparkSession.sql(f"INSERT {mode} {target} SELECT * FROM {{content}}", content=content)
-        self._refresh(table)
+    def _empty(self, table: Table, partition: Partition) -> None:
+        nothing = report_frame(self.spark, [], ddl(table.columns)).drop(*table.partition_by)
+        target = f"{self.name_of(table)} {_spec(partition)}"
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{nothing}}", nothing=nothing)
 
     def _refresh(self, table: Table) -> None:
         for name in (self.name_of(table), *self._views):

@@ -24,45 +24,24 @@ from shelftick.operators.ranking import latest_per_key
 from shelftick.plans.validation import file_reports, reviewed, validated_rows
 from shelftick.quality import reports
 from shelftick.quality.checks import PRODUCT_RULES
-from shelftick.schemas import CREATED, LISTING
 from shelftick.session import run_together
 from shelftick.sources.replies import listings_of, parse_replies, rejects_of
 from shelftick.storage.scratch import staged
 from shelftick.storage.tables import (
+    INGESTED_REPLIES,
     ISSUE_COUNTS,
     LISTING_REJECTS,
     PLACE_IN_REPLY,
     QUARANTINE,
+    REPLY_COUNTS,
+    UNIQUE_SIGHTINGS,
     VALIDATED_PRODUCTS,
-    Table,
 )
 from shelftick.storage.warehouse import Warehouse, days_of
 from shelftick.streaming.runner import start_stream
 
 logger = logging.getLogger(__name__)
 
-REPLY_COUNTS = ("total_records", "valid_records", *ISSUE_COUNTS)
-
-# One row for every reply that was taken in, with what it held.
-INGESTED_REPLIES = Table(
-    "ingested_replies",
-    {
-        "response_id": "bigint",
-        "partition_date": "date",
-        **dict.fromkeys(REPLY_COUNTS, "bigint"),
-        "valid_price_sum": "decimal(20,2)",
-        **CREATED,
-    },
-    key=("response_id",),
-)
-
-UNIQUE_SIGHTINGS = Table(
-    "unique_sightings",
-    {"record_id": "bigint", **LISTING, **CREATED, "collected_on": "date"},
-    partition_by=("collected_on",),
-    key=("item_id", "collected_at"),
-)
-
 
 def start_reply_ingestion(
     warehouse: Warehouse,

@@ -15,7 +15,7 @@ from shelftick.plans.current_state import current_stocks
 from shelftick.quality.reports import unrounded_score
 from shelftick.schemas import CREATED
 from shelftick.sources.feeds import Feeds
-from shelftick.storage.tables import DAILY_SUMMARIES
+from shelftick.storage import tables
 from shelftick.storage.warehouse import Warehouse
 from shelftick.streaming import ingestion, summaries
 
@@ -31,7 +31,7 @@ def _caught_up(
 def stream_ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and validate search replies as they arrive; returns each day's intake and score."""
     warehouse = _caught_up(spark, data_dir, ingestion.start_reply_ingestion, "search_responses")
-    return ingestion.daily_intake(warehouse.read(ingestion.INGESTED_REPLIES)).select(
+    return ingestion.daily_intake(warehouse.read(tables.INGESTED_REPLIES)).select(
         "partition_date",
         "responses",
         "total_records",
@@ -45,7 +45,7 @@ def stream_ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each sighting of a listing on once; returns the sightings that were passed."""
     warehouse = _caught_up(spark, data_dir, ingestion.start_sighting_dedup, "raw_products")
-    passed = warehouse.read(ingestion.UNIQUE_SIGHTINGS)
+    passed = warehouse.read(tables.UNIQUE_SIGHTINGS)
     return passed.select("item_id", "collected_at", "record_id", "price", "category", "seller")
 
 
@@ -59,14 +59,14 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving rows per source and day of collection; returns the days below 90."""
     start = summaries.start_quality_alerts
     warehouse = _caught_up(spark, data_dir, start, "raw_products", "raw_stock_data")
-    return warehouse.read(summaries.QUALITY_ALERTS).drop(*CREATED)
+    return warehouse.read(tables.QUALITY_ALERTS).drop(*CREATED)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily summaries current from both streams; returns the stored rows."""
     start = summaries.start_daily_summaries
     warehouse = _caught_up(spark, data_dir, start, "raw_products", "raw_stock_data")
-    return warehouse.read(DAILY_SUMMARIES).select(
+    return warehouse.read(tables.DAILY_SUMMARIES).select(
         "partition_date",
         "products_collected",
         "stocks_collected",
@@ -81,4 +81,4 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the category summary current as listings change; returns the stored rows."""
     warehouse = _caught_up(spark, data_dir, summaries.start_category_summary, "raw_products")
-    return warehouse.read(summaries.CATEGORY_SUMMARY).drop(*CREATED)
+    return warehouse.read(tables.CATEGORY_SUMMARY).drop(*CREATED)

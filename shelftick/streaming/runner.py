@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftick.storage.warehouse import Warehouse
@@ -37,17 +37,20 @@ def start_stream(
     )
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block keep their state in few partitions, each a file per batch.
+def with_small_state(rows: DataFrame) -> DataFrame:
+    """The same stream in a session of its own, in which it keeps its state in few partitions.
 
-    A stream takes that number from the session when it starts, and a session sized for large
-    shuffles would have it write thousands of files for a few rows a day.
+    A stream takes that number from its session, and one sized for large shuffles would have it
+    write thousands of files per batch for a few rows a day. The caller's session is not changed.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_PARTITIONS)
+    spark, name = rows.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    own.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    rows.createGlobalTempView(name)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(name)

@@ -9,72 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftick.config import Settings
-from shelftick.listings.current import latest_sightings
-from shelftick.listings.summaries import category_figures
-from shelftick.plans.current_state import current_stocks
+from shelftick.listings.summaries import figures_from_shares, seller_shares
+from shelftick.plans.current_state import current_stocks, listing_states
 from shelftick.plans.dashboard import day_figures
 from shelftick.plans.summaries import store_daily_summaries
 from shelftick.quality.checks import PRODUCT_RULES, STOCK_RULES
 from shelftick.quality.reports import judged, record_counts, unrounded_score
-from shelftick.schemas import CREATED, LISTING
-from shelftick.storage.merged import MergedTable
-from shelftick.storage.tables import Table
+from shelftick.schemas import CREATED
+from shelftick.storage.tables import CATEGORY_SHARES, CATEGORY_SUMMARY, QUALITY_ALERTS
 from shelftick.storage.warehouse import Warehouse
-from shelftick.streaming.runner import small_state, start_stream
+from shelftick.streaming.runner import start_stream, with_small_state
 
-# This many batches are stored as changes before a merged table is rewritten whole.
+# This many batches are stored as changes before the buckets that they touch are rewritten.
 BATCHES_BETWEEN_REWRITES = 16
 
-QUALITY_ALERTS = Table(
-    "quality_alerts",
-    {
-        "source": "string",
-        "window_start": "timestamp_ntz",
-        "total_records": "bigint",
-        "quality_score": "double",
-        "critical_issues": "bigint",
-        "error_issues": "bigint",
-        **CREATED,
-    },
-    partition_by=(),
-    key=("source", "window_start"),
-)
-
-CATEGORY_SUMMARY = Table(
-    "category_summary",
-    {
-        "category": "string",
-        "product_count": "bigint",
-        "avg_price": "double",
-        "min_price": "decimal(10,2)",
-        "max_price": "decimal(10,2)",
-        "unique_sellers": "bigint",
-        "last_updated": "timestamp_ntz",
-        **CREATED,
-    },
-    partition_by=(),
-    key=("category",),
-)
-
-# Just what the category summary needs to know of each listing.
-LISTING_STATES = Table(
-    "listing_states",
-    {
-        "record_id": "bigint",
-        **{n: LISTING[n] for n in ("item_id", "category", "seller", "price", "collected_at")},
-    },
-    key=("item_id",),
-)
-
 
 def start_daily_summaries(
     warehouse: Warehouse, products: DataFrame, quotes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Rewrite the summary of each day that a batch touches; the state is one row a day."""
     store = partial(store_daily_summaries, warehouse)
-    figures = day_figures(products, quotes)
-    with small_state(products.sparkSession):
-        return start_stream(warehouse, "daily_summaries", figures, store, every, "update")
+    figures = with_small_state(day_figures(products, quotes))
+    return start_stream(warehouse, "daily_summaries", figures, store, every, "update")
 
 
 def start_quality_alerts(
@@ -90,7 +46,7 @@ def start_quality_alerts(
     the alerts; one that later rows lift above the threshold disappears.
     """
     day = F.expr("CAST(date(coalesce(collected_at, created_at)) AS timestamp_ntz) AS window_start")
-    alerts = (
+    alerts = with_small_state(
         judged(products, PRODUCT_RULES, day)
         .union(judged(quotes, STOCK_RULES, day))
         .groupBy("source", "window_start")
@@ -100,8 +56,7 @@ def start_quality_alerts(
         .select([name for name in QUALITY_ALERTS.columns if name not in CREATED])
     )
     store = partial(warehouse.replace, QUALITY_ALERTS)
-    with small_state(products.sparkSession):
-        return start_stream(warehouse, "quality_alerts", alerts, store, every, "complete")
+    return start_stream(warehouse, "quality_alerts", alerts, store, every, "complete")
 
 
 def start_latest_stocks(
@@ -118,12 +73,13 @@ def start_category_summary(
     """Keep the category summary of the current listings.
 
     A minimum or a distinct count cannot take back a replaced sighting, so each batch is merged into
-    a narrow table of listing states, and the summary is read off that instead of the history.
+    a narrow table of listing states. Only the buckets that it touches are summed up again.
     """
-    states = MergedTable(warehouse, LISTING_STATES, latest_sightings, BATCHES_BETWEEN_REWRITES)
+    states = listing_states(warehouse, BATCHES_BETWEEN_REWRITES)
 
     def store(batch: DataFrame) -> None:
-        states.merge(batch)
-        warehouse.replace(CATEGORY_SUMMARY, category_figures(states.read()))
+        touched = states.read(states.merge(batch))
+        warehouse.replace(CATEGORY_SHARES, seller_shares(touched, states.bucket()))
+        warehouse.replace(CATEGORY_SUMMARY, figures_from_shares(warehouse.read(CATEGORY_SHARES)))
 
     return start_stream(warehouse, "category_summary", PRODUCT_RULES.valid(sightings), store, every)

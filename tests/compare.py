@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+import tomllib
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from shelftick.sources.feeds import FEEDS
 
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
+
 
 def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which each feed found in `folder` is a view."""
@@ -24,12 +28,21 @@ def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> None:
-    """`result` has the columns and, in any order, the rows that `sql` gives over `folder`."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> list:
+    """`result` has the columns and, in any order, the rows that `sql` gives; returns those rows."""
+    rows = result.collect()
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
         assert result.columns == expected.columns
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert_same_rows(rows, expected.fetchall())
+    return rows
+
+
+def assert_has_shape(name: str, result: DataFrame, rows: list) -> None:
+    """The result of the query `name` has the promised column types, and no key twice."""
+    columns, key = SHAPES[name]["columns"], SHAPES[name]["key"]
+    assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    assert not key or len({tuple(row[part] for part in key) for row in rows}) == len(rows)
 
 
 def assert_same_rows(actual: Iterable | DataFrame, expected: Iterable | DataFrame) -> None:

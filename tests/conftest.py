@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the generated tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -41,6 +43,14 @@ def generated_dir(data_root) -> Path:
     return data_root / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> Path:
+    """Generated tables with more nulls, repeated rows and repeated keys."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("There are no generated tables with odd rows")
+    return data_root / "odd"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> Path:
     return write_feeds(tmp_path_factory.mktemp("awkward"), **awkward_feeds())

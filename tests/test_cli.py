@@ -45,6 +45,7 @@ def test_collect_one_day_and_look_at_it(spark, folders, capsys):
     main(["sql", "SELECT title FROM latest_products WHERE price > ?", "9.25", *store], spark)
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("within_range", "healthy", "Desk lamp"))
+    assert all(text in shown for text in ("Data Quality Report", "top_gainers", "listing_rejects"))
 
 
 def test_load_validate_summarise_and_expire(spark, folders):
@@ -81,3 +82,14 @@ def test_a_query_result_never_overwrites_a_folder(spark, folders, tmp_path):
     assert spark.read.parquet(command[-1]).count() == 2
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(command, spark)
+
+
+def test_a_query_takes_the_time_and_its_settings(spark, folders, capsys):
+    def bars_shown(*options: str) -> int:
+        main(["query", "historical_bars", *folders[0], *options], spark)
+        return capsys.readouterr().out.count("AAA")
+
+    assert bars_shown("--now", "2026-01-01") == 0
+    assert bars_shown("--now", "2026-01-01", "--set", "period=1y", "symbols=AAA,ZZZ") == 1
+    with pytest.raises(ValueError, match="no settings"):
+        main(["query", "market_overview", *folders[0], "--now", "2026-01-01"], spark)

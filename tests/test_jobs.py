@@ -9,15 +9,16 @@ from unittest.mock import patch
 
 import pytest
 
-from shelftick import DayRange, Feeds, Settings
+from shelftick import DayRange, Feeds, Settings, Warehouse
 from shelftick.plans import analysis, health, queries, retention, validation
 from shelftick.plans.backfill import backfill, loaded_days
 from shelftick.plans.collection import collect_days
 from shelftick.plans.datasets import PRODUCTS, STOCKS
-from shelftick.plans.ingestion import load_days, load_quality_log
+from shelftick.plans.ingestion import insert_checked, load_days, load_quality_log
 from shelftick.plans.market_data import collect_market_data
 from shelftick.plans.unstored import UnstoredTables
 from shelftick.quality.checks import WATCH_RATIO
+from shelftick.quality.monitor import check_quality
 from shelftick.sources.feeds import FEEDS
 from shelftick.sql_twins import sql_twin
 from shelftick.storage import tables
@@ -94,6 +95,76 @@ def test_only_the_chosen_categories_are_collected(warehouse, service_feeds):
     assert sizes(warehouse) == [0, 2, 0, 1, 0, 2, 2, 2, 2]
 
 
+def test_collecting_one_category_spares_the_others_and_the_shop_offers(spark, warehouse, tmp_path):
+    def feeds(fashion: str) -> Feeds:
+        electronics = response(item(title="Radio"), item(price={"value": "n/a"}))
+        replies = [electronics, response(item(title=fashion), category="Fashion")]
+        return Feeds(spark, write_feeds(tmp_path / fashion, search_responses=replies))
+
+    offer = frame(spark, "raw_products", [product(title="Offer", category="Fashion")])
+    insert_checked(warehouse, tables.RAW_PRODUCTS, offer)
+    collect_days(feeds("Hat"), warehouse)
+    collect_days(feeds("Scarf"), warehouse, categories=["Fashion"])
+    for table in tables.RAW_PRODUCTS, tables.VALIDATED_PRODUCTS:
+        assert_same_rows(warehouse.read(table).select("title"), [("Offer",), ("Radio",), ("Scarf",)])
+    assert warehouse.read(tables.LISTING_REJECTS).count() == 1
+    assert warehouse.read(tables.DAILY_SUMMARIES).first().products_collected == 3
+
+
+def test_a_rerun_under_a_later_clock_finds_the_same_issues(spark, service_feeds, tmp_path):
+    for days_later in 0, 9:
+        warehouse = Warehouse(spark, tmp_path / "tables", now=NOON + timedelta(days=days_later))
+        collect_days(service_feeds, warehouse, DayRange.single(DAY))
+        assert_same_rows(
+            warehouse.read(tables.DATA_QUALITY_METRICS).select("source", *tables.ISSUE_COUNTS),
+            [("product_data", 1, 0, 2, 0), ("stock_data", 0, 0, 0, 0)],
+        )
+
+    def stored(columns: str, table: str) -> list:
+        return analysis.run_sql(warehouse, f"SELECT {columns} FROM {table} ORDER BY 1").collect()
+
+    assert stored("reasons", "quarantine") == [(["title:required"],)]
+    assert "Required field 'title' is missing" in stored("report", "quality_report_texts")[0][0]
+    assert_same_rows(
+        stored("products.top_categories, stocks.top_gainers, data_quality", "daily_digests"),
+        [([("Electronics", 1)], [("AAA", 25)], (50.0, 100.0))],
+    )
+
+
+def test_of_days_filed_at_once_the_latest_are_monitored_and_kept(spark, warehouse):
+    rows = [product(price=age and 5, **on_day(age)) for age in range(120)]
+    validation.report_quality(warehouse, PRODUCTS.rules, frame(spark, "raw_products", rows))
+    check = check_quality(warehouse.read(tables.DATA_QUALITY_METRICS), warehouse.now())
+    assert check.outcome == "issues_found"
+    retention.trim_quality_history(warehouse)
+    kept = warehouse.read(tables.DATA_QUALITY_METRICS).select("partition_date")
+    assert_same_rows(kept, [(DAY - timedelta(days=age),) for age in range(100)])
+
+
+def test_the_monitor_opens_no_old_reports_and_sees_late_ones(spark, warehouse, tmp_path):
+    long_ago = NOON - timedelta(days=60)
+    old = report(generated_at=long_ago, partition_date=long_ago.date())
+    late = report(quality_score=10, partition_date=long_ago.date())
+    load_quality_log(warehouse, frame(spark, "quality_log", [old, late]))
+    # The damage is made up for the test.
+    next(tmp_path.glob("warehouse/*/*/report_week=2025-08-25/*/*.parquet")).write_text("damaged")
+    check = check_quality(warehouse.read(tables.DATA_QUALITY_METRICS), NOON)
+    assert check.outcome == "issues_found"
+
+
+def test_a_view_registered_while_empty_spreads_a_later_crowd(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    warehouse = Warehouse(session, tmp_path, now=NOON)
+    analysis.register_names(warehouse, ["price_comparison"])
+    rows = [product(title="Desk lamp", seller="big" if n else "small") for n in range(6001)]
+    validation.validate(warehouse, PRODUCTS, frame(session, "raw_products", rows))
+    compared = session.table("price_comparison").groupBy("seller1").count()
+    assert_same_rows(compared, [("big", 6000), ("small", 6000)])
+    final_plan = compared._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")
+    assert "_tiles" in final_plan[0]
+
+
 def test_validated_and_quarantined_rows_add_up_to_the_input(spark, warehouse, awkward_dir):
     raw, dataset = Feeds(spark, awkward_dir).read("raw_products"), PRODUCTS.with_rules(WATCH_RATIO)
     validation.validate(warehouse, dataset, raw)
@@ -229,6 +300,16 @@ def test_market_data_summary_is_that_of_the_stored_quotes(spark, warehouse, awkw
     assert summary.total_volume == sum(row.volume for row in quotes)
 
 
+def test_market_data_for_chosen_symbols_has_sector_figures(spark, warehouse, tmp_path):
+    fetches = [fetch({"sector": "Retail", "marketCap": 7}, symbol=name) for name in ("A", "B", "C")]
+    bars = [bar(age, 10, symbol=name) for name in ("A", "B", "C") for age in (1, 9)]
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", company_info=fetches, price_bars=bars))
+    collect_market_data(feeds, warehouse, symbols=["A", "B"], period="5d")
+    (retail,) = warehouse.read(tables.CURRENT_SECTORS).collect()
+    assert (retail.sector, retail.company_count, retail.total_market_cap) == ("Retail", 2, 14)
+    assert warehouse.read(tables.HISTORICAL_BARS).count() == 2
+
+
 @pytest.mark.parametrize("feeds", ["generated_dir", "empty_dir"])
 def test_table_stats(spark, request, feeds):
     folder, expected = request.getfixturevalue(feeds), [("competitors", None, None, None, True)]

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from itertools import combinations, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelftick.operators.components import connected_components
 from shelftick.operators.median import exact_median
@@ -16,6 +17,7 @@ from shelftick.operators.neighbours import distinct_neighbours
 from shelftick.operators.series import as_of_join, constant_runs, with_previous
 from shelftick.operators.tiling import crowded_keys, tiled_join
 from tests.compare import assert_same_rows
+from tests.test_similarity import true_pairs
 
 SERIES = "key string, time timestamp_ntz, value int"
 
@@ -49,6 +51,20 @@ def test_with_previous(spark):
     assert_same_rows(walked, expected)
 
 
+def test_rows_of_one_key_and_time_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(4000).selectExpr("'hot' AS key", "TIMESTAMP_NTZ '2025-01-01' time", "id")
+    rating = rows.where("id = 7").toDF("key", "since", "last")
+    parts = [F.col("time"), F.shiftright("id", 5)]
+    walked = with_previous(rows, ["key"], ["time", "id"], "id", "last", parts=parts)
+    joined = as_of_join(rows, rating, ["key"], "time", "since")
+    for found, last in (walked, [None, *range(3999)]), (joined, [7] * 4000):
+        placed = sorted(found.select("id", "last", F.spark_partition_id()).collect())
+        assert [row.last for row in placed] == last
+        assert max(Counter(row[2] for row in placed).values()) < 1200
+
+
 @pytest.mark.parametrize("size", [300, 6000])
 def test_constant_runs(spark, size):
     rows, expected = series(2, size), []
@@ -97,7 +113,7 @@ def test_tiles_change_nothing_about_a_join(spark):
     right = spark.createDataFrame(series(7, 200), "key string, since timestamp_ntz, grade int")
     crowded = crowded_keys(right, "key", rows_per_tile=10)
     assert {row.key for row in crowded.collect()} == {"hot", "warm"}
-    assert crowded_keys(right, "key", rows_per_tile=200) is None
+    assert crowded_keys(right, "key", rows_per_tile=200).isEmpty()
     assert_same_rows(tiled_join(left, right, "key", crowded), left.join(right, "key"))
 
 
@@ -118,19 +134,19 @@ def test_connected_components(spark, partitions):
 def test_distinct_neighbours(spark, hub_size):
     draw = random.Random(8)
     sizes = [150, 40, 25, *(draw.randrange(1, 5) for _ in range(120))]
-    groups = [set(draw.sample(range(500), size)) for size in sizes] + [set()]
-    links = {tuple(sorted(draw.sample(range(len(groups)), 2))) for _ in range(70)}
-    links |= {(0, 1), (0, 9)}
+    groups = [set(draw.sample(range(500), size)) for size in sizes]
+    words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(400)]
+    starts = [0, 1, 2, 3, *draw.sample(range(390), len(groups) - 4)]
+    wordings = [" ".join(words[start : start + 8]) for start in starts]
+    links = true_pairs(wordings)
+    assert {(0, 1), (1, 2), (2, 3)} < set(links) and (0, 2) not in links
 
     met = defaultdict(set)
     for one, other in [*links, *((b, a) for a, b in links), *((n, n) for n in range(len(groups)))]:
         for member in groups[one]:
             met[member] |= groups[other] - {member}
 
-    memberships = [(key, member) for key, group in enumerate(groups) for member in group]
-    counted = distinct_neighbours(
-        spark.createDataFrame(memberships, "key int, member int"),
-        spark.createDataFrame(list(links), "key1 int, key2 int"),
-        hub_size,
-    )
-    assert_same_rows(counted, [(member, len(others)) for member, others in met.items() if others])
+    rows = [(n.to_bytes(), wordings[n], 0, one) for n, group in enumerate(groups) for one in group]
+    memberships = spark.createDataFrame(rows, "key binary, wording string, shelf int, member int")
+    counted = distinct_neighbours(memberships, "shelf", hub_size)
+    assert_same_rows(counted, [(member, len(others)) for member, others in met.items()])

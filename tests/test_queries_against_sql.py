@@ -1,4 +1,4 @@
-"""Every named query that has a SQL twin gives its rows: on generated, awkward and empty feeds."""
+"""Every named query has its promised shape and the rows of its SQL twin, on four sets of feeds."""
 
 from __future__ import annotations
 
@@ -8,35 +8,36 @@ import pytest
 
 from shelftick.catalogue import named_queries
 from shelftick.sql_twins import has_sql_twin, sql_twin
-from tests.compare import assert_matches_sql
+from tests.compare import SHAPES, assert_has_shape, assert_matches_sql
 
 QUERIES = named_queries()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="module", params=["awkward_dir", "empty_dir", "generated_dir", "odd_dir"])
 def comparisons(request, spark):
     """The selected comparisons, run a few at a time: each alone leaves most cores idle."""
 
     def compare(name, folder):
-        assert_matches_sql(QUERIES[name](spark.newSession(), str(folder)), sql_twin(name), folder)
+        result = QUERIES[name](spark.newSession(), str(folder))
+        twin = has_sql_twin(name) and sql_twin(name)
+        rows = assert_matches_sql(result, twin, folder) if twin else result.collect()
+        if name in SHAPES:
+            assert_has_shape(name, result, rows)
 
     selected = [
-        (test.callspec.params["feeds"], test.callspec.params["name"])
+        test.callspec.params["name"]
         for test in request.session.items
         if "comparisons" in test.fixturenames
+        and test.callspec.params["comparisons"] == request.param
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (feeds, name): pool.submit(compare, name, request.getfixturevalue(feeds))
-        for feeds, name in selected
-    }
+    folder, pool = request.getfixturevalue(request.param), ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name, folder) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql_twin(name)])
-@pytest.mark.parametrize("feeds", ["awkward_dir", "empty_dir", "generated_dir"])
-def test_query_matches_its_sql(comparisons, feeds, name):
-    comparisons[feeds, name].result()
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

@@ -105,11 +105,11 @@ def test_a_failed_division_or_cast_is_an_issue(spark):
     assert [(row.view_count, row.location) for row in rules.valid(rows).collect()] == cases[2:]
 
 
-@pytest.mark.parametrize("holds", ["a / b < 1", "a DIV b = 1", "CAST (a AS int) > 1", "a::date > b"])
+@pytest.mark.parametrize("holds", ["a / b < 1", "a DIV b = 1", "CAST (a AS int) > 1", "a::int > 1"])
 def test_a_rule_that_could_stop_the_job_is_refused(holds):
     with pytest.raises(ValueError, match="could stop the job"):
         rules_for("product", Rule("a", "risky", Severity.INFO, holds, "'No'"))
-    rules_for("product", Rule("a", "safe", Severity.INFO, f"try_cast(a AS int) != '{holds}'", "'%'"))
+    rules_for("product", Rule("a", "safe", Severity.INFO, f"try_cast(a AS int) = '{holds}'", "'%'"))
 
 
 def test_a_batch_rule_fails_only_the_rows_at_fault(spark):
@@ -119,7 +119,8 @@ def test_a_batch_rule_fails_only_the_rows_at_fault(spark):
     rules = rules_for("product", batch_rule(spark, "location", "far", Severity.INFO, far_away))
     rows = frame(spark, "raw_products", [product(location=at) for at in ("1", "US", "9", "2", "3")])
     failed, far = rules.issues(rows.coalesce(1)).orderBy("row_id").collect()
-    assert (failed.value, failed.severity, far.value, far.message) == ("US", "error", "9", "Far away")
+    assert (failed.value, failed.severity) == ("US", "error")
+    assert (far.value, far.message) == ("9", "Far away")
     assert failed.message.startswith("Validation error: invalid literal")
 
 

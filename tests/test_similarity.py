@@ -11,6 +11,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +19,7 @@ from hypothesis import strategies as st
 from shelftick import Feeds
 from shelftick.listings.current import current_listings
 from shelftick.operators import arrays, buckets
-from shelftick.operators.similarity import THRESHOLD, band_layout, similar_pairs
+from shelftick.operators.similarity import THRESHOLD, Bands, similar_pairs
 from shelftick.operators.trigram_sets import TRIGRAM_COUNT, Sets
 from shelftick.pricing import queries
 from shelftick.pricing.rivals import price_comparisons
@@ -71,7 +72,9 @@ def numbered(pairs) -> list[tuple]:
     [
         {},
         {"sets_per_tile": 25},
+        {"sets_per_bucket": 150},
         {"threshold": Fraction(1, 2)},
+        {"threshold": Fraction(1, 2), "sets_per_bucket": 3, "sets_per_tile": 100},
         {"within": "shelf"},
         {"within": "shelf", "across": "new", "sets_per_tile": 10},
     ],
@@ -133,12 +136,22 @@ def test_closest_pairs_hold_the_best_partners_of_a_crowd(spark):
         assert found >= {pair for pair in pairs if pair[2] == best}
 
 
-@pytest.mark.parametrize("text_count", [0, 10**4, 10**9, 10**12])
-def test_bands_reach_the_recall_at_any_size(text_count):
-    bands, hashes = band_layout(text_count, THRESHOLD, 0.99)
+@pytest.mark.parametrize("hashes_per_band", [3, 4, 6, 9])
+def test_bands_reach_the_recall_at_any_width(hashes_per_band):
+    bands, hashes = Bands.reaching(0.99, THRESHOLD, hashes_per_band)
     assert 1 - (1 - 0.7**hashes) ** bands >= 0.99
 
 
+def test_other_texts_do_not_change_what_the_approximate_join_finds(spark, wordings):
+    few = wordings[:300]
+    alone, among_more = (
+        set(numbered(similar_pairs(texts_frame(spark, texts), recall=0.3)))
+        for texts in (few, [*wordings, *(f"abc {n}" for n in range(12_000))])
+    )
+    assert alone == {pair for pair in among_more if pair[1] < len(few)}
+    assert 0 < len(alone) < len(true_pairs(few))
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(
     wordings=st.lists(
@@ -152,10 +165,11 @@ def test_bands_reach_the_recall_at_any_size(text_count):
 def test_splitting_a_bucket_loses_no_pair(wordings, threshold, one_apart_in):
     sets = Sets.of_wordings(pa.array(wordings), np.arange(TRIGRAM_COUNT))
     assert list(sets.sizes) == [len(trigrams(wording)) for wording in wordings]
-    zeros, apart = np.zeros(len(wordings), int), np.arange(len(wordings)) % one_apart_in == 0
+    apart = np.arange(len(wordings)) % one_apart_in == 0
     with patch.object(buckets, "SPLIT_COST", 0), patch.object(arrays, "CHUNK", 16):
-        chunks = list(buckets.candidate_pairs(sets, zeros, zeros, apart, 0, threshold))
+        chunks = list(buckets.candidate_pairs(sets, sets.whole(), apart, threshold))
     candidates = {tuple(sorted(pair)) for ends in chunks for pair in zip(*ends, strict=True)}
+    assert len(candidates) == sum(len(one) for one, _ in chunks)
     assert not any(apart[one] and apart[other] for one, other in candidates)
     wanted = {pair for pair in true_pairs(wordings, threshold) if not apart[list(pair)].all()}
     assert candidates >= wanted
@@ -192,6 +206,17 @@ def test_crowded_titles_give_the_same_answers(spark, crowded_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, str(crowded_dir)), sql_twin(name), crowded_dir)
 
 
+@pytest.mark.parametrize("name", ["cheapest_rival", "seller_price_position"])
+def test_rivals_in_a_crowd_of_near_copies_are_found_without_storing_pairs(spark, tmp_path, name):
+    title = "Acme Turbo Blender X200 Steel {}".format
+    rows = [product(title=title(n * 37), seller=f"s{n % 300}", price=5 + n % 9) for n in range(700)]
+    folder, session = write_feeds(tmp_path / "feeds", raw_products=rows), spark.newSession()
+    with patch("shelftick.storage.scratch.shared_root", return_value=str(tmp_path / "scratch")):
+        assert_matches_sql(getattr(queries, name)(session, str(folder)), sql_twin(name), folder)
+    stored = [ds.dataset(step).count_rows() for step in tmp_path.glob("scratch/*/step-*")]
+    assert max(stored) < 20 * len(rows)
+
+
 @pytest.mark.parametrize("keep", [materialize, recompute])
 def test_crowded_titles_give_the_same_price_comparison(spark, crowded_dir, keep):
     listings = current_listings(Feeds(spark, crowded_dir).read("raw_products"))

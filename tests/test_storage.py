@@ -152,4 +152,20 @@ def test_a_stop_during_a_merge_leaves_the_last_complete_state(spark, warehouse,
     merge("B")
     merge("C")
     assert symbols(warehouse) == ["A", "B", "C"]
-    assert len(list((tmp_path / "warehouse" / "current_stocks").glob("version=*"))) == 2
+    for _ in range(3):
+        merge("C")
+    assert len(list((tmp_path / "warehouse" / "current_stocks").glob("*/*/*.parquet"))) == 1 + 1 + 2
+
+
+def test_a_small_merge_leaves_the_files_of_other_buckets_alone(spark, warehouse):
+    table = current_stocks(warehouse)
+    table.merge(frame(spark, "raw_stock_data", [quote(symbol=f"S{n}") for n in range(300)]))
+
+    def files():
+        return dict(table.read().selectExpr("symbol", "input_file_name()").collect())
+
+    before = files()
+    table.merge(frame(spark, "raw_stock_data", [quote(symbol="S7", current_price=77)]))
+    rewritten = {before[symbol] for symbol, path in files().items() if path != before[symbol]}
+    assert rewritten == {before["S7"]} and len(set(before.values())) > 20
+    assert table.read().where("current_price = 77").count() == 1

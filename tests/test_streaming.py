@@ -36,7 +36,7 @@ def failing_after_writing(method_name: str, table_name: str):
     [
         ("stream_ingest_validate", ("append", "ingested_replies")),
         ("stream_dedup_listings", ("append", "unique_sightings")),
-        ("stream_latest_stocks", ("append_to_partition", "current_stocks")),
+        ("stream_latest_stocks", ("append", "current_stocks")),
         ("stream_quality_alerts", ("replace", "quality_alerts")),
         ("stream_daily_summary", ("replace", "daily_summaries")),
         ("stream_category_summary", ("replace", "category_summary")),
