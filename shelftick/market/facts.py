@@ -21,6 +21,7 @@ from shelftick.functions.numbers import percent_change
 from shelftick.market.bars import daily_closes
 from shelftick.market.watchlists import with_company_name, with_tracked_name
 from shelftick.operators.ranking import latest_per_key
+from shelftick.operators.salting import salt
 from shelftick.operators.series import as_of_join
 from shelftick.schemas import QUOTE
 
@@ -97,8 +98,9 @@ def parse_fetches(
     and `skipped_of`.
     """
     keys = [*QUOTE_NUMBERS.values(), *QUOTE_TEXTS, "previousClose"]
+    fetches = fetches.select("*", salt("fetch_id"))
     priced = with_facts(fetches.dropDuplicates(["fetch_id"]), keys).join(
-        _closes_by_day(fetches, bars, tracked, days), ["symbol", "partition_date"], "left"
+        _closes_by_day(fetches, bars, tracked, days), ["symbol", "partition_date", "_salt"], "left"
     )
 
     def previous_as(kind: str) -> Column:
@@ -173,14 +175,14 @@ def _closes_by_day(
 ) -> DataFrame:
     """The last bar and the tracked name, looked up once for all of a symbol's fetches of a day."""
     asked = (
-        fetches.select("symbol", "partition_date")
-        .distinct()
+        fetches.groupBy("symbol", "partition_date")
+        .agg(F.collect_set("_salt").alias("salts"))
         .withColumn("eve", F.expr("CAST(partition_date AS timestamp_ntz) - INTERVAL 1 MICROSECOND"))
     )
     closes = daily_closes(bars.join(fetches.select("symbol"), "symbol", "left_semi"), days)
     # Both sides have one row per symbol and day.
     last_bars = as_of_join(asked, closes, ["symbol"], "eve", "bar_time", sliced=False)
-    return with_tracked_name(last_bars, tracked)
+    return with_tracked_name(last_bars, tracked).withColumn("_salt", F.explode("salts"))
 
 
 def _fit(value: Column, column: str) -> Column:

@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor 2020)."""
+"""Connected components by union-find within batches and randomised contraction between them."""
 
 from __future__ import annotations
 
@@ -11,42 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.operators.arrays import unite
-from shelftick.operators.tiling import suffixed
+from shelftick.operators.salting import salted_join, with_totals
 from shelftick.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `key` in the edges (`key1`, `key2`), a `component` that all connected keys share.
 
-    In every pass each node merges into the node with the lowest lot that it reaches within one
-    batch of edges. That is a neighbour at the least, so even a long chain takes a logarithmic
-    number of passes. No task sees more than a batch, and each pass is stored before the next.
+    In every pass the nodes draw lots, and each batch of edges names the lowest node of each of its
+    own components as a root. A node merges into its lowest root, and links its other roots to that
+    one. Only roots go on, so even a long chain takes a logarithmic number of passes. No task holds
+    more than a batch, and each pass is stored before the next.
     """
-    merges = []
+    merges, lowest_root = [], F.min("root").node.alias("component")
     while not merges or not edges.isEmpty():
-        merged_into = materialize(_lowest_in_reach(edges, seed=len(merges)))
-        merges.append(merged_into)
-        edges = materialize(
-            edges.join(suffixed(merged_into, "1"), "key1")
-            .join(suffixed(merged_into, "2"), "key2")
-            .where("component1 != component2")
-            .select(
-                F.least("component1", "component2").alias("key1"),
-                F.greatest("component1", "component2").alias("key2"),
-            )
-            .distinct()
-        )
+        roots = materialize(_roots_by_batch(edges, seed=len(merges)))
+        merges.append(roots.groupBy("key").agg(lowest_root))
+        links = with_totals(roots, "key", "root", lowest_root).select("root.node", "component")
+        edges = materialize(links.toDF("key1", "key2").where("key1 != key2").distinct())
 
     # Follow the merges from the last, and smallest, back to the original keys.
     labels = merges.pop()
     for merged_into in reversed(merges):
-        labels = merged_into.join(labels.toDF("component", "final"), "component", "left").select(
-            "key", F.coalesce("final", "component").alias("component")
-        )
+        later = labels.toDF("component", "last")
+        onward = salted_join(merged_into, later, "component", by="key", how="left")
+        labels = onward.select("key", F.coalesce("last", "component").alias("component"))
     return labels
 
 
-def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+def _roots_by_batch(edges: DataFrame, seed: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = pa.concat_arrays(batch.columns)
@@ -61,8 +54,4 @@ def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
         f"struct(xxhash64({seed}, key1) AS lot, key1 AS node) AS one",
         f"struct(xxhash64({seed}, key2) AS lot, key2 AS node) AS other",
     )
-    return (
-        drawn.mapInArrow(contract, drawn.schema)
-        .groupBy(F.col("one.node").alias("key"))
-        .agg(F.min("other")["node"].alias("component"))
-    )
+    return drawn.mapInArrow(contract, drawn.schema).selectExpr("one.node AS key", "other AS root")

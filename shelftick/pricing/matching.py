@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftick.functions.text import digest
 from shelftick.operators.buckets import Cell
 from shelftick.operators.components import connected_components
 from shelftick.operators.frames import union_all
 from shelftick.operators.ranking import first_per_key
+from shelftick.operators.salting import salted_join, with_totals
 from shelftick.operators.similarity import similar_pairs
 from shelftick.operators.tiling import both_ways
 from shelftick.pricing.titles import TitleGraph, with_title_key
@@ -23,27 +25,18 @@ def group_into_products(listings: DataFrame) -> DataFrame:
     """
     graph = TitleGraph.of(listings, Cell.spanning_pairs)
     components = materialize(connected_components(graph.pairs))
-    labelled = graph.listings.join(components, "key", "left").select(
-        "item_id", "price", F.coalesce("component", "key").alias("component")
-    )
-    products = materialize(
-        labelled.where("component IS NOT NULL")
-        .groupBy("component")
-        .agg(
-            F.min("item_id").alias("group_id"),
-            F.count("*").alias("group_size"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
-        .where("group_size > 1")
-    )
-    return labelled.join(products, "component", "left").selectExpr(
+    linked = salted_join(graph.listings, components, "key", by="item_id", how="left")
+    # A listing whose title has no words has no key, and is a product of its own.
+    product = F.coalesce("component", "key", digest("item_id"))
+    return with_totals(
+        materialize(linked.select("item_id", "price", product.alias("product"))),
+        "product",
         "item_id",
-        "coalesce(group_id, item_id) AS group_id",
-        "coalesce(group_size, 1) AS group_size",
-        "coalesce(min_price, price) AS min_price",
-        "coalesce(max_price, price) AS max_price",
-    )
+        F.min("item_id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ).drop("product", "price")
 
 
 def match_shop_offers(offers: DataFrame, listings: DataFrame) -> DataFrame:
@@ -68,17 +61,13 @@ def match_shop_offers(offers: DataFrame, listings: DataFrame) -> DataFrame:
     )
     closest_first = [F.desc("similarity"), "listing_price", "item_id"]
     matches = materialize(first_per_key(candidates, ["key1"], closest_first))
-    return (
-        keyed.where("side = 'shop'")
-        .selectExpr("key AS key1", "id", "source", "price")
-        .join(matches, "key1", "left")
-        .selectExpr(
-            "id",
-            "source",
-            "price",
-            "item_id",
-            "listing_price",
-            "similarity",
-            "price - listing_price AS price_gap",
-        )
+    asking = keyed.where("side = 'shop'").selectExpr("key AS key1", "id", "source", "price")
+    return salted_join(asking, matches, "key1", by="id", how="left").selectExpr(
+        "id",
+        "source",
+        "price",
+        "item_id",
+        "listing_price",
+        "similarity",
+        "price - listing_price AS price_gap",
     )

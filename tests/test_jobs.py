@@ -106,7 +106,8 @@ def test_collecting_one_category_spares_the_others_and_the_shop_offers(spark, wa
     collect_days(feeds("Hat"), warehouse)
     collect_days(feeds("Scarf"), warehouse, categories=["Fashion"])
     for table in tables.RAW_PRODUCTS, tables.VALIDATED_PRODUCTS:
-        assert_same_rows(warehouse.read(table).select("title"), [("Offer",), ("Radio",), ("Scarf",)])
+        titles = warehouse.read(table).select("title")
+        assert_same_rows(titles, [("Offer",), ("Radio",), ("Scarf",)])
     assert warehouse.read(tables.LISTING_REJECTS).count() == 1
     assert warehouse.read(tables.DAILY_SUMMARIES).first().products_collected == 3
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelftick.operators.components import connected_components
 from shelftick.operators.median import exact_median
 from shelftick.operators.neighbours import distinct_neighbours
+from shelftick.operators.salting import salted_join, with_totals
 from shelftick.operators.series import as_of_join, constant_runs, with_previous
 from shelftick.operators.tiling import crowded_keys, tiled_join
 from tests.compare import assert_same_rows
@@ -117,6 +118,15 @@ def test_tiles_change_nothing_about_a_join(spark):
     assert_same_rows(tiled_join(left, right, "key", crowded), left.join(right, "key"))
 
 
+def test_salts_change_nothing_about_a_join(spark):
+    rows = spark.createDataFrame([*series(9), (None, None, 1)], SERIES)
+    total = F.sum("value").alias("total")
+    totals = rows.groupBy("key").agg(total)
+    some = totals.where("total > 9")
+    assert_same_rows(with_totals(rows, "key", "time", total), rows.join(totals, "key"))
+    assert_same_rows(salted_join(rows, some, "key", "time", "left"), rows.join(some, "key", "left"))
+
+
 @pytest.mark.parametrize("partitions", [1, 7, 30])
 def test_connected_components(spark, partitions):
     chain = [(node, node + 1) for node in range(150)]
