@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
@@ -33,6 +34,18 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), body())
 
 
+def lowest_rows(rows: DataFrame, score: Column, count: int) -> DataFrame:
+    """The `count` rows with the lowest `score`, a number that few rows share.
+
+    A plain limit has every task send that many rows to the last one. Here a quantile thins them
+    first, to about three times `count` in all.
+    """
+    share = count / max(rows.count(), 2 * count)
+    rough = score.cast("double")
+    bound = rows.agg(F.percentile_approx(rough, 2 * share, math.ceil(2 / share))).first()[0]
+    return rows.where(F.lit(share >= 0.5) | (rough <= bound)).orderBy(score).limit(count)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, decoders
 
-from shelftick.llm.batches import Batches, Columns, body, id_and_text, map_batches
+from shelftick.llm.batches import Batches, Columns, body, id_and_text, lowest_rows, map_batches
 from shelftick.llm.shipping import ship_package
 from shelftick.llm.texts import Ragged, slices
 from shelftick.llm.tokenizer import (
@@ -76,12 +76,9 @@ def encode_documents(
     ids. A word that the table lacks is an error.
     """
     spark = docs.sparkSession
-    frequent = (
-        words.where(F.octet_length("word") <= LONGEST_BROADCAST_WORD)
-        .orderBy(F.desc("occurrences"), "word")
-        .limit(broadcast_words)
-        .toArrow()
-    )
+    short = words.where(F.octet_length("word") <= LONGEST_BROADCAST_WORD)
+    rarity = F.hash("word") / 2**32 - F.col("occurrences")
+    frequent = lowest_rows(short, rarity, broadcast_words).toArrow()
     numbering = {"word": frequent["word"], "number": np.arange(len(frequent), dtype=np.int32) + 1}
     frequent_ids = spark.sparkContext.broadcast(Ragged.from_arrow(frequent["ids"].combine_chunks()))
 

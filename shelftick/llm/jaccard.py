@@ -25,10 +25,12 @@ from shelftick.llm.sketches import BloomFilter, FrequencySketch
 from shelftick.llm.texts import Ragged, mix
 from shelftick.operators.arrays import unite
 from shelftick.operators.components import connected_components
+from shelftick.operators.salting import salted_join, with_totals
 from shelftick.storage.scratch import materialize, staged
 
 EDGES = "key1 long, key2 long"
 PIVOTS = 16
+SKETCH_BITS = (16, 23)
 
 # A signature counts as crowded when this many more sets may have it than the sketch's noise says.
 CROWD = 256
@@ -39,7 +41,7 @@ SET_OVERHEAD = 512
 
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), sketch_bits: int = 20
+    docs: DataFrame, similarity: Similarity = Similarity(), sketch_bits: int | None = None
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles` and the smallest id that links lead to, `component_id`.
 
@@ -47,9 +49,10 @@ def near_duplicate_classes(
     or one without words has no shingles and links to nothing. Rows that share an id are one
     document with several texts. A row without an id links to nothing and has no component.
 
-    The three broadcast summaries take 8 * 2**`sketch_bits` bytes each. They only spare work, and
-    should grow with the corpus.
+    Three summaries of 8 * 2**`sketch_bits` bytes are broadcast, by default sized by the number of
+    rows up to 64 MB. Their size decides how much work they spare, never the result.
     """
+    sketch_bits = sketch_bits or int(np.clip(docs.count().bit_length() + 2, *SKETCH_BITS))
     texts = id_and_text(docs)
     cells = _candidate_cells(texts.where("doc_id IS NOT NULL"), similarity, sketch_bits)
     candidates = BloomFilter.of(cells, lambda batches: map(_id_hashes, batches), sketch_bits)
@@ -59,25 +62,16 @@ def near_duplicate_classes(
     )
 
     # Of equal sets, which all lie in the same cells, only the one with the smallest id is compared.
-    filled = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = materialize(
-        filled.join(firsts.where("n > 1"), "digest")
-        .where("doc_id != first")
-        .select("digest", "doc_id", "first")
-    )
-    originals = (
-        filled.where("text IS NOT NULL")
-        .join(copies, ["digest", "doc_id"], "left_anti")
-        .dropDuplicates(["digest", "doc_id"])
-    )
+    compared, same = described.where("n_shingles > 0").dropna(), ["digest", "doc_id"]
+    firsts = with_totals(compared.select(same), "digest", "doc_id", F.min("doc_id").alias("first"))
+    copies = materialize(firsts.where("doc_id != first"))
+    originals = compared.join(copies, same, "left_anti").dropDuplicates(same)
     with staged(originals.drop("digest")) as sets:
         links = _verified_links(cells, sets, similarity)
 
     components = materialize(connected_components(links.union(copies.select("doc_id", "first"))))
-    smallest = components.groupBy("component").agg(F.min("key").alias("smallest"))
-    classes = components.join(smallest, "component").withColumnRenamed("key", "doc_id")
-    return described.join(classes, "doc_id", "left").select(
+    classes = with_totals(components, "component", "key", F.min("key").alias("smallest"))
+    return described.join(classes.withColumnRenamed("key", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
     )
 
@@ -119,23 +113,19 @@ def _candidate_cells(texts: DataFrame, similarity: Similarity, sketch_bits: int)
         (is_crowded | is_answered).alias("met"),
     )
     with staged(met.where("met").drop("met")) as shared:
-        crowded = shared.where("signature IS NOT NULL").drop("cell")
-        probed = (
-            crowded.groupBy("signature")
-            .agg(F.min("doc_id").alias("cell"), (F.max("probes") & (F.count("*") > 1)).alias("met"))
-            .where("met")
-        )
-        members = (
-            shared.where("signature IS NULL")
-            .unionByName(crowded.join(probed.drop("met"), "signature"))
-            .transform(_once_per_cell)
+        crowded = with_totals(
+            shared.drop("cell"),
+            "signature",
+            "doc_id",
+            F.min("doc_id").alias("cell"),
+            having=F.max("probes") & (F.count("*") > 1),
         )
-        cells = materialize(members)
+        cells = materialize(_once_per_cell(shared.where("signature IS NULL").unionByName(crowded)))
 
     # A cell is named after its first member. It joins that member's own first cell, which gathers
     # the many overlapping cells of a group of near copies.
     homes = cells.groupBy("doc_id").agg(F.min("cell")).toDF("cell", "home")
-    moved = cells.join(homes, "cell").withColumn("cell", F.col("home"))
+    moved = salted_join(cells, homes, "cell", by="doc_id").withColumn("cell", F.col("home"))
     return materialize(_once_per_cell(moved))
 
 
@@ -190,7 +180,7 @@ def _verified_links(cells: DataFrame, sets: DataFrame, similarity: Similarity) -
     # Members with one label are connected. Any other link has an end outside the cell's commonest
     # label, and an end that probes, so the fewer of these two kinds of members ask.
     labels = first.groupBy(F.col("key1").alias("doc_id")).agg(F.min("key2").alias("label"))
-    others = (
+    others = materialize(
         members.where("place IS NULL")
         .join(labels, "doc_id", "left")
         .withColumn("label", F.coalesce("label", "doc_id"))
@@ -205,20 +195,19 @@ def _verified_links(cells: DataFrame, sets: DataFrame, similarity: Similarity) -
         )
     )
     asks = F.expr("if(few_probe, probes, label != commonest)")
-    unsettled = materialize(others.join(tallies, "cell").withColumn("asks", asks))
+    unsettled = materialize(salted_join(others, tallies, "cell", "doc_id").withColumn("asks", asks))
     return first.union(_compare(unsettled, sets, similarity))
 
 
 def _compare(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the members that `asks` marks with all of their cell, in tiles of bounded size."""
-    grids = (
-        members.groupBy("cell")
-        .agg(
-            F.ceil(F.sum(F.when(F.col("asks"), F.col("weight"))) / TILE_SHINGLES).alias("rows"),
-            F.ceil(F.sum("weight") / TILE_SHINGLES).alias("columns"),
-            F.count("*").alias("n"),
-        )
-        .where("rows > 0 AND n > 1")
+    gridded = with_totals(
+        members,
+        "cell",
+        "doc_id",
+        F.ceil(F.sum(F.when(F.col("asks"), F.col("weight"))) / TILE_SHINGLES).alias("rows"),
+        F.ceil(F.sum("weight") / TILE_SHINGLES).alias("columns"),
+        having=F.max("asks") & (F.count("*") > 1),
     )
     row, column = (F.pmod(F.xxhash64("doc_id", F.lit(side)), side) for side in ("rows", "columns"))
 
@@ -232,8 +221,7 @@ def _compare(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     across = F.transform(up_to("columns"), lambda j: tile(row, j))
     tiles = F.when(F.col("asks"), F.array_union(down, across)).otherwise(down)
     placed = (
-        members.join(grids, "cell")
-        .join(sets, "doc_id")
+        gridded.join(sets, "doc_id")
         .select("*", F.inline(tiles))
         .select(
             "cell",

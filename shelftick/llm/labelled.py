@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftick.llm.batches import id_and_text
+from shelftick.llm.batches import id_and_text, lowest_rows
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -22,14 +22,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     Labels other than 0 and 1 are ignored, and of conflicting ones 1 wins. Only the drawn ids
     travel, so the texts are not shuffled.
     """
-    drawn = (
+    known = (
         labels.select(F.col("doc_id").cast("long"), F.col(column).cast("int").alias("label"))
         .where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    drawn = lowest_rows(known, F.xxhash64("doc_id"), max_rows)
     return id_and_text(docs).join(F.broadcast(drawn), "doc_id")
 
 

@@ -28,6 +28,7 @@ from shelftick.llm.batches import (
 from shelftick.llm.pii_patterns import CERTAIN, PLAUSIBLE, TEACHING, Span, pattern_spans
 from shelftick.llm.tagger import OUTSIDE, SYMBOLS, Tagger, best_tags, fit_tagger
 from shelftick.llm.texts import Texts, mix, running_total, spread, starts_run
+from shelftick.storage.scratch import staged
 
 KINDS = tuple(pattern.kind for pattern in TEACHING)
 SPANS = "spans array<struct<kind: string, start: long, end: long>>"
@@ -40,6 +41,7 @@ PADDING = ord("\n")
 
 # An example is cut wider than it is read, so that it can be shown at varying offsets.
 EXAMPLE_WIDTH, READ_WIDTH = 112, 72
+EXAMPLE = "kind int, lot long, symbols binary, tags binary"
 
 # Examples without a span are centred on a digit outside all spans, or on any character.
 NEAR_MISS, BACKGROUND = -1, 0
@@ -126,14 +128,16 @@ def train_pii_model(labelled: DataFrame, training: Training = Training()) -> Pii
     rows = labelled.select(body(), "spans").withColumn("lot", F.xxhash64("text"))
     cut = partial(_examples, kinds=training.kinds)
     place = F.row_number().over(Window.partitionBy("kind").orderBy("lot", "symbols", "tags"))
-    drawn = (
-        map_batches(rows, cut, "kind int, lot long, symbols binary, tags binary")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= training.examples_per_kind)
-        .toArrow()
-        .sort_by([("kind", "ascending"), ("place", "ascending")])
-    )
+    with staged(map_batches(rows, cut, EXAMPLE).distinct()) as examples:
+        # Thinning each kind by its size first leaves a bounded number of rows to rank.
+        drawn = (
+            examples.join(F.broadcast(examples.groupBy("kind").count()), "kind")
+            .where(F.pmod("lot", "count") < 2 * training.examples_per_kind)
+            .withColumn("place", place)
+            .where(F.col("place") <= training.examples_per_kind)
+            .toArrow()
+            .sort_by([("kind", "ascending"), ("place", "ascending")])
+        )
     rng = np.random.default_rng(0)
     tagger = Tagger.untrained(len(training.kinds) + 1, training.hidden, training.embedding, rng)
     if drawn["kind"].to_numpy().max(initial=BACKGROUND) > BACKGROUND:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftick.llm.batches import Batches, Columns, body, map_batches
+from shelftick.operators.salting import each_salt, salt
 from shelftick.storage.folders import Location
 from shelftick.storage.scratch import materialize, staged
 
@@ -92,15 +93,15 @@ def write_archives(
     rows = pages.select(capture.alias("capture"), body("html").cast("binary").alias("payload"))
     dictionary = _train_dictionary(rows, date, options)
 
-    keyed = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    keyed = rows.select("*", F.unhex(F.sha2("payload", 256)).alias("content"), salt("capture"))
     repeated = (
         keyed.where(F.octet_length("payload") >= options.min_revisit_bytes)
         .groupBy("content")
-        .agg(F.max("capture").alias("original"), F.count("*").alias("copies"))
+        .agg(F.max("capture").alias("original"), F.count("*").alias("copies"), each_salt())
         .where("copies > 1")
     )
     with staged(repeated) as originals:
-        records = keyed.join(originals, "content", "left").select("capture", "original", "payload")
+        records = keyed.join(originals, ["content", "_salt"], "left").drop("content", "_salt")
         write = partial(_write, folder=str(target), date=date, dictionary=dictionary, how=options)
         map_batches(records, write, MANIFEST).write.parquet(str(target / "manifest"))
     return archive_files(spark, folder)
