@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelftick.llm.batches import Batches, Columns, id_and_text, map_batches, text_slices
-from shelftick.llm.segments import Segmented
+from shelftick.llm.segments import Entries, Segmented
 from shelftick.llm.shingles import Similarity, linked, shingle_sets
 from shelftick.llm.sketches import BloomFilter, FrequencySketch
 from shelftick.llm.texts import Ragged, mix
@@ -28,6 +28,7 @@ from shelftick.operators.components import connected_components
 from shelftick.operators.salting import salted_join, with_totals
 from shelftick.storage.scratch import materialize, staged
 
+ENTRY = "signature long, doc_id long, probes boolean, crowd array<long>"
 EDGES = "key1 long, key2 long"
 PIVOTS = 16
 SKETCH_BITS = (16, 23)
@@ -101,26 +102,21 @@ def _candidate_cells(texts: DataFrame, similarity: Similarity, sketch_bits: int)
     """(`cell`, `doc_id`, `probes`): two linked documents share a cell in which one probes."""
     entries = _signatures(texts, similarity, sketch_bits)
 
-    # One shuffle settles the ordinary signatures. Crowded ones pass it spread out by document.
-    holders = Window.partitionBy("signature", "salt")
-    is_crowded = F.col("salt").isNotNull()
+    # One shuffle settles the ordinary signatures. Crowds pass it in the pieces that they came in.
+    is_crowd = F.col("crowd").isNotNull()
+    holders = Window.partitionBy("signature", F.when(is_crowd, F.col("doc_id")))
     is_answered = F.max("probes").over(holders) & (F.count("*").over(holders) > 1)
     met = entries.select(
-        F.when(is_crowded, F.col("signature")).alias("signature"),
+        F.when(is_crowd, F.col("signature")).alias("signature"),
         F.min("doc_id").over(holders).alias("cell"),
         "doc_id",
         "probes",
-        (is_crowded | is_answered).alias("met"),
+        "crowd",
+        (is_crowd | is_answered).alias("met"),
     )
     with staged(met.where("met").drop("met")) as shared:
-        crowded = with_totals(
-            shared.drop("cell"),
-            "signature",
-            "doc_id",
-            F.min("doc_id").alias("cell"),
-            having=F.max("probes") & (F.count("*") > 1),
-        )
-        cells = materialize(_once_per_cell(shared.where("signature IS NULL").unionByName(crowded)))
+        ordinary = shared.where(~is_crowd).select("cell", "probes", "doc_id")
+        cells = materialize(_once_per_cell(ordinary.union(_crowd_cells(shared.drop("cell")))))
 
     # A cell is named after its first member. It joins that member's own first cell, which gathers
     # the many overlapping cells of a group of near copies.
@@ -129,12 +125,28 @@ def _candidate_cells(texts: DataFrame, similarity: Similarity, sketch_bits: int)
     return materialize(_once_per_cell(moved))
 
 
+def _crowd_cells(pieces: DataFrame) -> DataFrame:
+    """A crowd shares many signatures, so its pieces are merged by cell before they become rows."""
+    first = F.min(F.array_min("crowd")).alias("cell")
+    is_answered = F.max("probes") & (F.sum(F.size("crowd")) > 1)
+    return (
+        with_totals(pieces, "signature", "doc_id", first, having=is_answered)
+        .groupBy("cell", "probes", "doc_id")
+        .agg(F.array_distinct(F.flatten(F.collect_set("crowd"))).alias("members"))
+        .select("cell", "probes", F.explode("members"))
+    )
+
+
 def _once_per_cell(members: DataFrame) -> DataFrame:
     return members.groupBy("cell", "doc_id").agg(F.max("probes").alias("probes"))
 
 
 def _signatures(texts: DataFrame, similarity: Similarity, sketch_bits: int) -> DataFrame:
-    """The index entries and probes of all documents; those of crowded signatures have a `salt`."""
+    """The index entries and probes of all documents.
+
+    A signature that many may have takes one row per slice of documents, named by the slice's first
+    `doc_id` and listing its holders as `crowd`.
+    """
 
     def shingles(batches: Batches) -> Iterator[np.ndarray]:
         return (shingle_sets(own, similarity.width).values for _, own in text_slices(batches))
@@ -152,18 +164,34 @@ def _signatures(texts: DataFrame, similarity: Similarity, sketch_bits: int) -> D
     wanted = _shared(texts, BloomFilter.of(texts, wanted_by, sketch_bits))
 
     def entries(batches: Batches) -> Iterator[Columns]:
-        crowd = 1.5 * frequencies.value.mean + CROWD
+        many = 1.5 * frequencies.value.mean + CROWD
         for doc_ids, sets in segmented(batches):
             for probes, parts in (True, sets.probes()), (False, sets.index(wanted.value)):
-                signatures, owners, costs = map(np.concatenate, zip(*parts))
-                yield {
-                    "signature": signatures.view(np.int64),
-                    "doc_id": doc_ids[owners],
-                    "probes": np.full(len(owners), probes),
-                    "salt": pa.array(doc_ids[owners], mask=costs < crowd),
-                }
-
-    return map_batches(texts, entries, "signature long, doc_id long, probes boolean, salt long")
+                found = Entries(*map(np.concatenate, zip(*parts)))
+                yield _singly(found.where(found.costs < many), doc_ids, probes)
+                yield _by_crowd(found.where(found.costs >= many), doc_ids, probes)
+
+    return map_batches(texts, entries, ENTRY)
+
+
+def _singly(entries: Entries, doc_ids: np.ndarray, probes: bool) -> Columns:
+    return {
+        "signature": entries.signatures.view(np.int64),
+        "doc_id": doc_ids[entries.sets],
+        "probes": pa.repeat(probes, len(entries.sets)),
+        "crowd": pa.nulls(len(entries.sets)),
+    }
+
+
+def _by_crowd(entries: Entries, doc_ids: np.ndarray, probes: bool) -> Columns:
+    signatures, sizes = np.unique(entries.signatures, return_counts=True)
+    holders = doc_ids[entries.sets[np.argsort(entries.signatures, kind="stable")]]
+    return {
+        "signature": signatures.view(np.int64),
+        "doc_id": pa.repeat(doc_ids[0], len(sizes)),
+        "probes": pa.repeat(probes, len(sizes)),
+        "crowd": Ragged.of_sizes(holders, sizes).to_arrow(),
+    }
 
 
 def _verified_links(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
