@@ -1,8 +1,9 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts and counts their words, and each distinct word is encoded once. The most
-frequent words, which are the ones that would skew a join, are joined back by a broadcast of bounded
-size. All other words are joined by a shuffle that carries their positions.
+The tasks split the texts into words, and each distinct word of the corpus is encoded once. The
+table has two parts. Its frequent words, the ones that would skew a join, are broadcast. Every other
+word is shuffled to the task that encodes it, and its ids are joined back by document and position.
+Meanwhile a document travels as a draft: the compressed numbers of its words in the first part.
 """
 
 from __future__ import annotations
@@ -16,219 +17,189 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, decoders
 
-from shelftick.llm.batches import Batches, Columns, body, id_and_text, lowest_rows, map_batches
-from shelftick.llm.shipping import ship_package
-from shelftick.llm.texts import Ragged, slices
-from shelftick.llm.tokenizer import (
-    PUNCTUATION,
-    encode_words,
-    id_bytes,
-    keeps_spaces,
-    load_tokenizer,
+from shelftick.llm.batches import (
+    Batches,
+    Columns,
+    body,
+    id_and_text,
+    lowest_rows,
+    map_batches,
+    text_slices,
 )
+from shelftick.llm.texts import Ragged, slices, spread
+from shelftick.llm.tokenizer import WordTable, id_bytes, load_tokenizer, split_words
+from shelftick.storage.scratch import staged
 
-# Letters that stay single letters when they are composed and put in lower case.
-PLAIN_WORD = rf"[a-zA-ZÀ-ÖØ-öø-ÿ]++(?=[\s{PUNCTUATION}])"
-WORD = rf"{PLAIN_WORD}|\S++"
-WORD_WITH_SPACES = (
-    rf" ?{PLAIN_WORD}|\p{{IsWhite_Space}}*+\P{{IsWhite_Space}}++|\p{{IsWhite_Space}}++"
-)
-
-LONGEST_BROADCAST_WORD = 24
-ELEMENTS_AT_ONCE = 1 << 18
+LONGEST_BROADCAST_WORD = 40
+SPLIT_AT_ONCE = 1 << 23
 
-# The number that stands for any word that was not broadcast.
+# The number that stands in a draft for any word that was not broadcast.
 RARE = 0
 
-DRAFT = "doc_id long, text_hash long, numbers binary, rare array<string>"
+# Rows that share an id are told apart by their texts.
 ROW_KEY = ["owner", "text_hash"]
+KEYED = "owner long, text_hash int"
 
-
-def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each distinct `word` of the texts with its `occurrences` and its `ids`."""
-    ship_package(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-
-    @F.arrow_udf("array<int>")
-    def encoded(words: pa.Array) -> pa.Array:
-        return encode_words(load_tokenizer(definition.value), words).to_arrow()
-
-    return (
-        docs.select(F.explode(_words(_read_tokenizer(tokenizer_path))).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("ids", encoded("word"))
-    )
+# A byte-level vocabulary writes printable bytes as themselves, and these from U+0100 on.
+UNPRINTABLE_BYTES = [*range(33), *range(127, 161), 173]
 
 
 def encode_documents(
-    docs: DataFrame, words: DataFrame, tokenizer_path: str, broadcast_words: int = 400_000
+    docs: DataFrame, tokenizer_path: str, broadcast_words: int = 500_000
 ) -> DataFrame:
-    """`doc_id`, `ids` and the same as little-endian `id_bytes`, from a stored `word_table`.
+    """Per row: `doc_id`, `ids`, and the same as little-endian 32-bit `id_bytes`.
 
     The ids are those that the tokenizer gives the whole text without special tokens around it.
-    Every row is encoded, also a repeated one or one without an id; a null or empty text has no
-    ids. A word that the table lacks is an error.
+    Every row is encoded, also a repeated one or one without an id; a null or empty text has no ids.
     """
-    spark = docs.sparkSession
-    short = words.where(F.octet_length("word") <= LONGEST_BROADCAST_WORD)
-    rarity = F.hash("word") / 2**32 - F.col("occurrences")
-    frequent = lowest_rows(short, rarity, broadcast_words).toArrow()
-    numbering = {"word": frequent["word"], "number": np.arange(len(frequent), dtype=np.int32) + 1}
-    frequent_ids = spark.sparkContext.broadcast(Ragged.from_arrow(frequent["ids"].combine_chunks()))
-
-    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    numbered = (
-        _elements(id_and_text(docs), row, _words(_read_tokenizer(tokenizer_path)), "word")
-        .join(F.broadcast(spark.createDataFrame(pa.table(numbering))), "word", "left")
-        .select("head", "number", F.when(F.col("number").isNull(), F.col("word")).alias("rare"))
-    )
-    # Both sides of the last join read this one exchange, so the texts are split only once more.
-    drafts = (
-        map_batches(numbered, _draft, DRAFT)
-        .withColumn("owner", F.coalesce("doc_id", F.lit(0)))
-        .repartition(*ROW_KEY)
+    share = docs.sparkSession.sparkContext.broadcast
+    definition = share(Path(tokenizer_path).read_text("utf-8"))
+    frequent = share(_frequent_words(docs, definition, broadcast_words))
+    texts = id_and_text(docs).withColumns(
+        {"owner": F.coalesce("doc_id", F.xxhash64("text")), "text_hash": F.hash("text")}
     )
+    # Both sides of the join take all columns of this exchange, so Spark computes it only once.
+    drafts = map_batches(
+        texts,
+        partial(_draft, definition=definition, frequent=frequent),
+        f"{KEYED}, doc_id long, numbers binary, rare array<string>",
+    ).repartition(*ROW_KEY)
+
+    rare = map_batches(drafts, _rare_words, f"{KEYED}, position int, word string")
+    # A word that is too long to broadcast may be frequent all the same.
+    salt = F.when(F.octet_length("word") > LONGEST_BROADCAST_WORD, F.col("owner"))
     rare_ids = (
-        map_batches(drafts, _rare_words, "owner long, text_hash long, rare array<string>")
-        .select(*ROW_KEY, F.posexplode("rare").alias("position", "word"))
-        .join(words, "word")
+        _with_ids(rare.repartition("word", salt), definition)
+        .repartition(*ROW_KEY)
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
     return map_batches(
-        drafts.join(rare_ids, ROW_KEY, "left").select("doc_id", "numbers", "rare_ids"),
-        partial(_splice, frequent_ids=frequent_ids),
+        drafts.join(rare_ids, ROW_KEY, "left"),
+        partial(_splice, frequent=frequent),
         "doc_id long, ids array<int>, id_bytes binary",
     )
 
 
-def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
-    """Each `id` of the vocabulary with the bytes of its `piece`."""
-    tokenizer = _read_tokenizer(tokenizer_path)
-    vocabulary = tokenizer.get_vocab()
-    if tokenizer.decoder is None:
-        pieces = [token.encode() for token in vocabulary]
-    elif isinstance(tokenizer.decoder, decoders.ByteLevel):
-        pieces = list(map(_byte_level_piece, vocabulary))
-    else:
-        raise ValueError("Only tokenizers without a decoder, or a byte-level one, can be decoded")
-    ids = pa.array(vocabulary.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"id": ids, "piece": pieces}))
-
-
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """`encoded` with `text` in place of `ids`, as the tokenizer decodes them, special tokens too.
 
-    Null and unknown ids are skipped, and a null or empty list gives an empty text. The pieces are
-    as few as the vocabulary and are broadcast, so nothing is shuffled.
+    Null and unknown ids are skipped, and a null or empty list gives an empty text. The piece table
+    is as small as the vocabulary, so it is broadcast and joined to whole batches of ids.
     """
-    pieces = piece_table(encoded.sparkSession, tokenizer_path)
-    separator = b" " if _read_tokenizer(tokenizer_path).decoder is None else b""
-    rows = encoded.withColumn("text", F.lit(""))
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    pieced = (
-        _elements(rows, F.struct("*").dropFields("ids"), ids, "id")
-        .join(F.broadcast(pieces), "id", "left")
-        .select("head", "piece")
-    )
-
-    def concatenate(batches: Batches) -> Iterator[Columns]:
-        for heads, bounds, elements in _whole_rows(batches):
-            known = np.flatnonzero(elements["piece"].is_valid())
-            lists = Ragged(elements["piece"].drop_null(), np.searchsorted(known, bounds))
-            yield {"head": heads, "bytes": pc.binary_join(lists.to_arrow(), separator)}
-
-    schema = StructType([pieced.schema["head"]]).add("bytes", "binary")
-    text = F.make_valid_utf8(F.col("bytes").cast("string"))
-    joined = map_batches(pieced, concatenate, schema)
-    return joined.select(F.col("head").withField("text", text).alias("row")).select("row.*")
-
+    tokenizer = load_tokenizer(Path(tokenizer_path).read_text("utf-8"))
+    table = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
+    separator = b" " if tokenizer.decoder is None else b""
+
+    def decode(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
+            for part in slices(sizes):
+                matched = pc.index_in(batch["ids"][part].flatten(), table.value["id"])
+                known = Ragged.of_sizes(np.asarray(matched.is_valid()), sizes[part])
+                pieces = table.value["piece"].take(matched.drop_null())
+                lists = Ragged.of_sizes(pieces, known.reduce(dtype=np.int64)).to_arrow()
+                yield {"row": batch["row"][part], "utf8": pc.binary_join(lists, separator)}
+
+    others = F.struct("*").withField("text", F.lit("")).dropFields("ids")
+    rows = encoded.select(others.alias("row"), F.col("ids").cast("array<int>"))
+    decoded = map_batches(rows, decode, StructType([rows.schema["row"]]).add("utf8", "binary"))
+    text = F.make_valid_utf8(F.col("utf8").cast("string"))
+    return decoded.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
+    """Each `id` of the vocabulary with the bytes of its `piece`."""
+    if not isinstance(tokenizer.decoder, decoders.ByteLevel | None):
+        raise ValueError("Only tokenizers without a decoder, or a byte-level one, can be decoded")
+    to_latin_1 = dict(enumerate(UNPRINTABLE_BYTES, 256))
 
-def _read_tokenizer(path: str) -> Tokenizer:
-    return load_tokenizer(Path(path).read_text("utf-8"))
+    def piece(token: str) -> bytes:
+        spelt = token.translate(to_latin_1)
+        is_bytes = tokenizer.decoder is not None and max(spelt) <= "\xff"
+        return spelt.encode("latin-1") if is_bytes else token.encode()
 
+    tokens, ids = zip(*tokenizer.get_vocab().items())
+    return pa.record_batch({"id": pa.array(ids, pa.int32()), "piece": list(map(piece, tokens))})
 
-def _words(tokenizer: Tokenizer) -> Column:
-    if keeps_spaces(tokenizer):
-        return F.regexp_extract_all(body(), F.lit(WORD_WITH_SPACES), 0)
-    whole = tokenizer.encode("one  two,\nthree", add_special_tokens=False).ids
-    if whole != encode_words(tokenizer, pa.array(["one", "two", ",", "three"])).values.tolist():
-        raise ValueError("This tokenizer does not encode words independently of each other")
-    return F.regexp_extract_all(body(), F.lit(WORD), 0)
 
+def _frequent_words(docs: DataFrame, definition: Broadcast, count: int) -> WordTable:
+    """The most frequent of the words that occur twice within a few megabytes, encoded."""
 
-def _elements(rows: DataFrame, head: Column, items: Column, name: str) -> DataFrame:
-    """A row per item, in order, the first with `head`; a row without items gives a null item.
+    def repeated(batches: Batches) -> Iterator[Columns]:
+        for _, texts in text_slices(batches, 2 * SPLIT_AT_ONCE):
+            words = split_words(load_tokenizer(definition.value), texts).values
+            word, times = words.value_counts().flatten()
+            yield pa.record_batch({"word": word, "times": times}).filter(pc.greater(times, 1))
 
-    A broadcast join keeps that order within each task, which lets `_whole_rows` undo this.
-    """
-    return rows.select(F.inline(F.arrays_zip(F.array(head), items)).alias("head", name))
+    counted = (
+        map_batches(docs.select(body()), repeated, "word string, times long")
+        .where(F.octet_length("word") <= LONGEST_BROADCAST_WORD)
+        .groupBy("word")
+        .agg((F.hash("word") / 2**32 - F.sum("times")).alias("rarity"))
+    )
+    with staged(counted) as words:
+        chosen = lowest_rows(words, F.col("rarity"), count).repartition("word")
+        table = _with_ids(chosen, definition).toArrow().sort_by("rarity")
+    word, ids = (table[name].combine_chunks() for name in ("word", "ids"))
+    return WordTable(word, Ragged.from_arrow(ids))
 
 
-def _whole_rows(batches: Batches) -> Iterator[tuple[pa.StructArray, np.ndarray, pa.RecordBatch]]:
-    """The output of `_elements` as (heads, where each row's items start and end, items)."""
-    held, count = [], 0
-    for batch in batches:
-        if count >= ELEMENTS_AT_ONCE and (cut := batch["head"].is_valid().index(True).as_py()) >= 0:
-            yield _by_head([*held, batch[:cut]])
-            held, count, batch = [], 0, batch[cut:]
-        held.append(batch)
-        count += len(batch)
-    if held:
-        yield _by_head(held)
+def _with_ids(by_word: DataFrame, definition: Broadcast) -> DataFrame:
+    """Add the `ids` of each row's `word`; a task encodes each of its distinct words once."""
 
+    def encode(batches: Batches) -> Iterator[Columns]:
+        table = WordTable.empty()
+        for batch in batches:
+            table, rows = table.extended(load_tokenizer(definition.value), batch["word"])
+            yield batch.append_column("ids", table.ids.take(rows).to_arrow())
+            table = WordTable(batch["word"][-1:], table.ids.take(rows[-1:]))
 
-def _by_head(held: list[pa.RecordBatch]) -> tuple[pa.StructArray, np.ndarray, pa.RecordBatch]:
-    elements = pa.concat_batches([batch.drop_columns(["head"]) for batch in held])
-    heads = pa.chunked_array([batch["head"] for batch in held])
-    starts = np.flatnonzero(heads.is_valid())
-    return heads.drop_null().combine_chunks(), np.append(starts, len(elements)), elements
+    schema = f"{by_word.schema.toDDL()}, ids array<int>"
+    return map_batches(by_word.sortWithinPartitions("word"), encode, schema)
 
 
-def _draft(batches: Batches) -> Iterator[Columns]:
+def _draft(batches: Batches, definition: Broadcast, frequent: Broadcast) -> Iterator[Columns]:
     """Each document as its words' numbers, compressed byte plane by byte plane, and rare words."""
     compressor = zstandard.ZstdCompressor(level=1)
-    for heads, bounds, words in _whole_rows(batches):
-        is_rare = np.asarray(words["rare"].is_valid())
-        numbers = words["number"].fill_null(RARE).to_numpy().astype("<u4")
-        each = Ragged(numbers, bounds).where(is_rare | (numbers != RARE)).lists()
-        rare = Ragged(words["rare"].drop_null(), np.searchsorted(np.flatnonzero(is_rare), bounds))
-        planes = (own.view(np.uint8).reshape(-1, 4).T.tobytes() for own in each)
-        yield {
-            "doc_id": heads.field("doc_id"),
-            "text_hash": heads.field("text_hash"),
-            "numbers": list(map(compressor.compress, planes)),
-            "rare": rare.to_arrow(),
+    for rows, texts in text_slices(batches, SPLIT_AT_ONCE):
+        words, bounds = split_words(load_tokenizer(definition.value), texts)
+        numbers = pc.index_in(words, frequent.value.words).fill_null(RARE - 1).to_numpy() + 1
+        at = np.flatnonzero(numbers == RARE)
+        planes = (own.view(np.uint8).reshape(-1, 4).T for own in Ragged(numbers, bounds).lists())
+        yield {name: rows[name] for name in ("doc_id", *ROW_KEY)} | {
+            "numbers": [compressor.compress(own.tobytes()) for own in planes],
+            "rare": Ragged(words.take(at), np.searchsorted(at, bounds)).to_arrow(),
         }
 
 
 def _rare_words(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        yield batch.filter(pc.greater(batch["rare"].value_lengths(), 0))
+        sizes, row = batch["rare"].value_lengths().to_numpy(), batch["rare"].value_parent_indices()
+        yield {name: batch[name].take(row) for name in ROW_KEY} | {
+            "position": spread(np.zeros_like(sizes), sizes),
+            "word": batch["rare"].flatten(),
+        }
 
 
-def _splice(batches: Batches, frequent_ids: Broadcast) -> Iterator[Columns]:
+def _splice(batches: Batches, frequent: Broadcast) -> Iterator[Columns]:
     """Put the ids of frequent and rare words together in the order of the text."""
-    decompressor, frequent = zstandard.ZstdDecompressor(), frequent_ids.value
+    decompressor = zstandard.ZstdDecompressor()
     for batch in batches:
         packed = batch["numbers"].to_pylist()
-        for part in slices(list(map(zstandard.frame_content_size, packed)), 4 * ELEMENTS_AT_ONCE):
+        for part in slices(list(map(zstandard.frame_content_size, packed))):
             planes = [
                 np.frombuffer(decompressor.decompress(own), np.uint8).reshape(4, -1)
                 for own in packed[part]
             ]
-            numbers = np.hstack(planes).T.copy().view("<u4").ravel().astype(np.int64)
-            rare = Ragged.from_arrow(batch["rare_ids"][part].flatten())
-            is_rare = numbers == RARE
-            if is_rare.sum() != len(rare.sizes):
-                raise ValueError("The word table lacks words of these documents")
-            known = frequent.take(numbers[~is_rare] - 1)
+            numbers = np.hstack(planes).T.copy().view(np.int32).ravel()
+            is_rare, rare = numbers == RARE, Ragged.from_arrow(batch["rare_ids"][part].flatten())
+            known = frequent.value.ids.take(numbers[~is_rare] - 1)
             sizes = _interleave(is_rare, rare.sizes, known.sizes)
             values = _interleave(np.repeat(is_rare, sizes), rare.values, known.values)
             per_document = Ragged.of_sizes(sizes, [own.shape[1] for own in planes]).reduce()
@@ -240,15 +211,3 @@ def _interleave(marks: np.ndarray, marked: np.ndarray, others: np.ndarray) -> np
     together = np.empty(len(marks), others.dtype)
     together[marks], together[~marks] = marked, others
     return together
-
-
-# A byte-level vocabulary writes printable bytes as themselves, and the others from U+0100 on.
-_UNPRINTABLE = [*range(33), *range(127, 161), 173]
-_TO_LATIN_1 = {256 + place: byte for place, byte in enumerate(_UNPRINTABLE)}
-
-
-def _byte_level_piece(token: str) -> bytes:
-    try:
-        return token.translate(_TO_LATIN_1).encode("latin-1")
-    except UnicodeEncodeError:
-        return token.encode()

@@ -23,14 +23,13 @@ from shelftick.llm.batches import body
 from shelftick.llm.labelled import in_fold
 from shelftick.llm.pii_patterns import CERTAIN
 from shelftick.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
-from shelftick.storage.scratch import materialize, scratch_path
+from shelftick.storage.scratch import scratch_path
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give the number of ids and digests of both forms."""
     docs, tokenizer = corpus.documents(spark, sf_dir), tokenizer_file(WORD_TOKENIZER)
-    words = materialize(bpe.word_table(docs, tokenizer))
-    encoded = bpe.encode_documents(docs, words, tokenizer).select(
+    encoded = bpe.encode_documents(docs, tokenizer).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

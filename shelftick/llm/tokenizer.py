@@ -7,14 +7,15 @@ any place where the pre-tokenizer is sure to cut, and the parts, called words he
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from shelftick.llm.texts import (
     Ragged,
@@ -33,6 +34,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 # as they occur inside contractions and special tokens.
 PUNCTUATION = '!"#$%&()*,.:;?'
 
+TRIAL_TEXT = "One  two, it's (three).\n\nFour:\t5;\r\n six \n"
+
 # The library's objects take about a hundred times the room of the text they stand for.
 ENCODED_AT_ONCE = 1 << 14
 
@@ -44,22 +47,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer with this JSON definition, without truncation and padding."""
+    """The tokenizer with this JSON definition, without truncation and padding.
+
+    One that does not encode the words of a trial text independently of each other is refused.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    apart = encode_words(tokenizer, split_words(tokenizer, Texts(pa.array([TRIAL_TEXT]))).values)
+    if apart.values.tolist() != tokenizer.encode(TRIAL_TEXT, add_special_tokens=False).ids:
+        raise ValueError("This tokenizer merges across white space or punctuation")
     return tokenizer
 
 
-def keeps_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether this is a plain byte-level BPE, whose words begin with the space before them."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-    )
+def split_words(tokenizer: Tokenizer, texts: Texts) -> Ragged:
+    """Each text's words as an Arrow column, with their white space if the tokenizer keeps it."""
+    utf8 = utf8_of(texts.strings)
+    cuts = _sure_cuts(utf8)
+    words = strings_of(Ragged(utf8.values, cuts))
+    if not tokenizer.encode(string.whitespace, add_special_tokens=False).ids:
+        words = pc.ascii_trim_whitespace(words)
+    return Ragged(words, np.searchsorted(cuts, utf8.bounds))
 
 
 def encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
@@ -79,39 +87,41 @@ def id_bytes(ids: Ragged) -> pa.BinaryArray:
     return strings_of(Ragged(packed, 4 * ids.bounds), pa.binary())
 
 
+class WordTable(NamedTuple):
+    """Distinct words and, in the same order, their ids."""
+
+    words: pa.StringArray
+    ids: Ragged
+
+    @classmethod
+    def empty(cls) -> WordTable:
+        """The table without words."""
+        return cls(pa.array([], pa.string()), Ragged.of_sizes(np.zeros(0, np.int32), []))
+
+    def extended(self, tokenizer: Tokenizer, words: pa.Array) -> tuple[WordTable, np.ndarray]:
+        """The table after encoding those of `words` that it lacks, and the row of each word."""
+        known = len(self.words)
+        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
+        ids = Ragged.concatenate([self.ids, encode_words(tokenizer, coded.dictionary[known:])])
+        return WordTable(coded.dictionary, ids), coded.indices.to_numpy()[known:]
+
+
 class TextEncoder:
-    """Encodes whole texts. For a byte-level BPE it remembers up to `memory_bytes` of words."""
+    """Encodes whole texts inside one task, remembering up to `memory_bytes` of their words."""
 
     def __init__(self, definition: str, memory_bytes: int = 1 << 23) -> None:
         self._tokenizer = load_tokenizer(definition)
         self._memory_bytes = memory_bytes
-        self._forget()
+        self._memory = WordTable.empty()
 
     def encode(self, texts: Texts) -> Ragged:
         """The ids of each text, without special tokens around them."""
-        if not keeps_spaces(self._tokenizer):
-            listed = texts.strings.to_pylist()
-            each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in listed]
-            return Ragged.of_sizes(np.fromiter(chain(*each), np.int32), list(map(len, each)))
-        utf8 = utf8_of(texts.strings)
-        cuts = _sure_cuts(utf8)
-        rows = self._remember(strings_of(Ragged(utf8.values, cuts)))
-        ids = self._ids.take(rows)
-        return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, utf8.bounds)])
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The row of each word in the memory, after encoding the new ones."""
-        if self._words.nbytes > self._memory_bytes:
-            self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = encode_words(self._tokenizer, coded.dictionary[known:])
-        self._words, self._ids = coded.dictionary, Ragged.concatenate([self._ids, new])
-        return coded.indices.to_numpy()[known:]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = encode_words(self._tokenizer, self._words)
+        if self._memory.words.nbytes > self._memory_bytes:
+            self._memory = WordTable.empty()
+        words, bounds = split_words(self._tokenizer, texts)
+        self._memory, rows = self._memory.extended(self._tokenizer, words)
+        ids = self._memory.ids.take(rows)
+        return Ragged(ids.values, ids.bounds[bounds])
 
 
 @lru_cache(maxsize=1)
@@ -124,8 +134,11 @@ def _sure_cuts(utf8: Ragged) -> np.ndarray:
     """The ends of texts, white space after a visible character, and punctuation after a letter."""
     before, after = utf8.values[:-1], utf8.values[1:]
     visible = before - np.uint8(33) < 94
+    # No character from U+00C0 to U+07FF is white space.
     visible[1:] |= before[:-1] - np.uint8(0xC3) < 0xE0 - 0xC3
     letter = (before | np.uint8(32)) - np.uint8(97) < 26
+    # The letters of Latin-1, which are all of U+00C0 to U+00FF but the two signs for arithmetic.
+    letter[1:] |= (before[:-1] == 0xC3) & (before[1:] | np.uint8(32) != 0xB7)
     cut = np.zeros(len(utf8.values) + 1, bool)
     cut[1:-1] = (visible & is_space(after)) | (letter & is_any_of(after, PUNCTUATION.encode()))
     cut[utf8.bounds] = True

@@ -9,11 +9,10 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from shelftick.llm.bpe import decode_documents, encode_documents, word_table
-from shelftick.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, TextEncoder
+from shelftick.llm.bpe import decode_documents, encode_documents
+from shelftick.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, TextEncoder, load_tokenizer
 from shelftick.storage.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, frame, prose, texts_of, vocabulary, with_clashes
@@ -36,15 +35,13 @@ def rows() -> list[tuple]:
 def test_ids_and_decoded_texts_are_the_librarys(spark, tokenizer_path, rows, name):
     path = tokenizer_path(name)
     docs = with_clashes(frame(spark, rows), "word ids head number position owner text_hash")
-    words = materialize(word_table(docs, path))
-    assert words.count() == words.select("word").distinct().count() > 1000
-    encoded = materialize(encode_documents(docs, words, path, broadcast_words=200))
+    encoded = materialize(encode_documents(docs, path, broadcast_words=200))
 
     tokenizer = Tokenizer.from_file(path)
     expected = [(n, tokenizer.encode(text or "", add_special_tokens=False).ids) for n, text in rows]
     packed = [(n, struct.pack(f"<{len(ids)}I", *ids)) for n, ids in expected]
     assert_same_rows(encoded.select("doc_id", "id_bytes"), packed)
-    decoded = decode_documents(with_clashes(encoded, "id piece head text"), path)
+    decoded = decode_documents(with_clashes(encoded, "row piece utf8 text"), path)
     assert_same_rows(
         decoded.select("doc_id", "text", "piece"),
         [(n, tokenizer.decode(ids, skip_special_tokens=False), "theirs") for n, ids in expected],
@@ -58,12 +55,24 @@ def test_null_and_unknown_ids_are_skipped(spark, tokenizer_path):
     assert_same_rows(decoded, [(1, ""), (2, ""), (3, "a</w> <|endoftext|>")])
 
 
-def test_an_empty_table_and_a_word_table_of_other_documents(spark, tokenizer_path):
-    path, empty = tokenizer_path(WORD_TOKENIZER), frame(spark, [])
-    words = materialize(word_table(empty, path))
-    assert decode_documents(encode_documents(empty, words, path), path).collect() == []
-    with pytest.raises(PythonException, match="lacks words"):
-        encode_documents(frame(spark, [(1, "unseen")]), words, path).collect()
+def test_an_empty_table_gives_nothing(spark, tokenizer_path):
+    path = tokenizer_path(WORD_TOKENIZER)
+    assert decode_documents(encode_documents(frame(spark, []), path), path).collect() == []
+
+
+def test_the_drafts_are_made_and_shuffled_once(spark, tokenizer_path, generated_dir, capsys):
+    docs = spark.read.parquet(str(generated_dir / "documents.parquet"))
+    encoded = encode_documents(docs, tokenizer_path(WORD_TOKENIZER)).select("doc_id")
+    assert len(encoded.collect()) == docs.count()
+    encoded.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
+def test_a_tokenizer_that_merges_across_words_is_refused(tokenizer_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
+    tokenizer.pre_tokenizer.add_prefix_space = True
+    with pytest.raises(ValueError, match="merges across"):
+        load_tokenizer(tokenizer.to_str())
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
