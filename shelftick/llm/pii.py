@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.llm.batches import (
@@ -121,22 +121,19 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
 def train_pii_model(labelled: DataFrame, training: Training = Training()) -> PiiModel:
     """Train on rows with a `text` and all its `spans` (`kind`, `start`, `end`, in code points).
 
-    Spark cuts examples around the spans and elsewhere, and draws `examples_per_kind` of each kind
-    by hash. Spans of other kinds or outside their text are ignored. Without any span nothing is
-    learnt, and the model finds nothing.
+    Spark cuts examples around the spans and elsewhere, and draws about `examples_per_kind` of each
+    kind by hash. Spans of other kinds or outside their text are ignored. Without any span nothing
+    is learnt, and the model finds nothing.
     """
     rows = labelled.select(body(), "spans").withColumn("lot", F.xxhash64("text"))
     cut = partial(_examples, kinds=training.kinds)
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("lot", "symbols", "tags"))
     with staged(map_batches(rows, cut, EXAMPLE).distinct()) as examples:
-        # Thinning each kind by its size first leaves a bounded number of rows to rank.
         drawn = (
             examples.join(F.broadcast(examples.groupBy("kind").count()), "kind")
-            .where(F.pmod("lot", "count") < 2 * training.examples_per_kind)
-            .withColumn("place", place)
-            .where(F.col("place") <= training.examples_per_kind)
+            .where(F.pmod("lot", "count") < training.examples_per_kind)
+            .orderBy("lot", "kind", "tags")
+            .limit(training.examples_per_kind * len([NEAR_MISS, BACKGROUND, *training.kinds]))
             .toArrow()
-            .sort_by([("kind", "ascending"), ("place", "ascending")])
         )
     rng = np.random.default_rng(0)
     tagger = Tagger.untrained(len(training.kinds) + 1, training.hidden, training.embedding, rng)

@@ -27,7 +27,7 @@ class Step(NamedTuple):
 
     inputs: np.ndarray
     gates: np.ndarray
-    cell_before: np.ndarray
+    retained: np.ndarray
     squashed: np.ndarray
     hidden: np.ndarray
 
@@ -62,16 +62,23 @@ class Tagger(NamedTuple):
         return self._scores(symbols, self._steps(symbols))
 
     def gradient(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
-        """The negative log-likelihood of the tags, and its gradient in the shape of the weights."""
-        steps = list(self._steps(symbols))
-        loss, by_score, by_transition = _crf(self._scores(symbols, steps), tags, self.transitions)
+        """The loss, and its gradient in the shape of the weights.
+
+        It is the negative log-likelihood of the tags with the transitions, plus that without them.
+        The second part makes "outside" lead in plain text, where a decoder then has nothing to do.
+        """
+        steps = [Step(*map(np.copy, step)) for step in self._steps(symbols)]
+        scores = self._scores(symbols, steps)
+        loss, by_score, by_transition = _crf(scores, tags, self.transitions)
+        plain_loss, by_plain_score, _ = _crf(scores, tags, np.zeros_like(self.transitions))
+        by_score += by_plain_score
         by_step = np.stack([by_score, by_score[::-1]], axis=1)
         by_gate, by_input = self._backwards(steps, self.output.mT @ by_step)
 
         read = np.stack([symbols, symbols[::-1]], axis=1).ravel()
         embedded = np.moveaxis(by_input[:, :, self.output.shape[2] : -1], 2, 0)
         by_symbol = np.array([np.bincount(read, row.ravel(), SYMBOLS) for row in embedded])
-        return loss, Tagger(
+        return loss + plain_loss, Tagger(
             by_symbol,
             by_symbol @ np.eye(len(_SHAPE_TESTS))[SHAPES],
             (by_gate @ np.array([step.inputs for step in steps]).mT).sum(axis=0),
@@ -81,24 +88,28 @@ class Tagger(NamedTuple):
         )
 
     def _steps(self, symbols: np.ndarray) -> Iterator[Step]:
+        """The same arrays again and again, since allocating them would cost more than filling."""
         table = self.by_symbol + self.by_shape[:, SHAPES]
         size, windows = self.output.shape[2], symbols.shape[1]
-        cell = hidden = np.zeros((2, size, windows), table.dtype)
+        features = (self.recurrent.shape[2], 4 * size, size, size, size, size)
+        inputs, gates, retained, squashed, hidden, cell = (
+            np.zeros((2, count, windows), table.dtype) for count in features
+        )
+        admit, retain, emit, proposal = _four(gates)
+        sigmoids, inputs[:, -1] = gates[:, : 3 * size], 1
         for ahead, behind in zip(symbols, symbols[::-1]):
-            inputs = np.empty((2, self.recurrent.shape[2], windows), table.dtype)
-            inputs[:, :size], inputs[:, -1] = hidden, 1
+            inputs[:, :size] = hidden
             table.take(ahead, axis=1, out=inputs[0, size:-1], mode="wrap")
             table.take(behind, axis=1, out=inputs[1, size:-1], mode="wrap")
-            gates = self.recurrent @ inputs
-            # The three sigmoid gates are (tanh + 1) / 2, so that one call squashes all four.
-            np.tanh(gates, out=gates)
-            gates[:, : 3 * size] += 1
-            gates[:, : 3 * size] *= 0.5
-            admit, retain, emit, proposal = _four(gates)
-            before, cell = cell, retain * cell + admit * proposal
-            squashed = np.tanh(cell)
-            hidden = emit * squashed
-            yield Step(inputs, gates, before, squashed, hidden)
+            # A sigmoid is (tanh + 1) / 2, so one call squashes all four gates.
+            np.tanh(np.matmul(self.recurrent, inputs, out=gates), out=gates)
+            sigmoids += 1
+            sigmoids *= 0.5
+            np.multiply(retain, cell, out=retained)
+            np.multiply(admit, proposal, out=cell)
+            cell += retained
+            np.multiply(emit, np.tanh(cell, out=squashed), out=hidden)
+            yield Step(inputs, gates, retained, squashed, hidden)
 
     def _scores(self, symbols: np.ndarray, steps: Iterator[Step] | list[Step]) -> np.ndarray:
         scores = np.tile(self.output_bias, (len(symbols), 1, symbols.shape[1]))
@@ -117,7 +128,7 @@ class Tagger(NamedTuple):
             by_cell = by_cell + by_hidden * emit * (1 - step.squashed**2)
             parts = [
                 2 * by_cell * proposal * admit * (1 - admit),
-                2 * by_cell * step.cell_before * retain * (1 - retain),
+                2 * by_cell * step.retained * (1 - retain),
                 2 * by_hidden * step.hidden * (1 - emit),
                 by_cell * admit * (1 - proposal**2),
             ]
