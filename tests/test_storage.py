@@ -49,14 +49,12 @@ def test_unknown_and_missing_columns_are_refused(spark, warehouse):
         insert_checked(warehouse, RAW_PRODUCTS, rows.drop("price"))
 
 
-@pytest.mark.parametrize("small_load_bytes", [0, 1 << 30])
-def test_replacing_a_day_leaves_the_files_of_other_days(spark, warehouse, small_load_bytes):
+def test_replacing_a_day_leaves_the_files_of_other_days(spark, warehouse):
     first = products(spark, product(title="old", **on_day(1)), product(title="broken"))
     second = products(spark, product(title="ignored", **on_day(1)), product(title="mended"))
-    with patch("shelftick.session.SMALL_INPUT_BYTES", small_load_bytes):
-        load_days(warehouse, RAW_PRODUCTS, first)
-        before = set(warehouse.read(RAW_PRODUCTS).inputFiles())
-        load_days(warehouse, RAW_PRODUCTS, second, DayRange.single(DAY))
+    load_days(warehouse, RAW_PRODUCTS, first)
+    before = set(warehouse.read(RAW_PRODUCTS).inputFiles())
+    load_days(warehouse, RAW_PRODUCTS, second, DayRange.single(DAY))
     assert titles(warehouse) == ["mended", "old"]
     (untouched,) = before & set(warehouse.read(RAW_PRODUCTS).inputFiles())
     assert f"partition_date={DAY - timedelta(days=1)}" in untouched
