@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shelftick.operators.arrays import unite
 from shelftick.operators.salting import salted_join, with_totals
-from shelftick.storage.scratch import materialize
+from shelftick.storage.scratch import keeps_only_its_result, materialize
 
 
+@keeps_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `key` in the edges (`key1`, `key2`), a `component` that all connected keys share.
 

@@ -14,9 +14,10 @@ from shelftick.operators.salting import salted_join, with_totals
 from shelftick.operators.similarity import similar_pairs
 from shelftick.operators.tiling import both_ways
 from shelftick.pricing.titles import TitleGraph, with_title_key
-from shelftick.storage.scratch import materialize
+from shelftick.storage.scratch import keeps_only_its_result, materialize
 
 
+@keeps_only_its_result
 def group_into_products(listings: DataFrame) -> DataFrame:
     """Every listing's product: all listings of its category that chains of similar titles reach.
 
@@ -24,7 +25,7 @@ def group_into_products(listings: DataFrame) -> DataFrame:
     crowd of near-copies is connected without comparing all of them.
     """
     graph = TitleGraph.of(listings, Cell.spanning_pairs)
-    components = materialize(connected_components(graph.pairs))
+    components = connected_components(graph.pairs)
     linked = salted_join(graph.listings, components, "key", by="item_id", how="left")
     # A listing whose title has no words has no key, and is a product of its own.
     product = F.coalesce("component", "key", digest("item_id"))
@@ -39,6 +40,7 @@ def group_into_products(listings: DataFrame) -> DataFrame:
     ).drop("product", "price")
 
 
+@keeps_only_its_result
 def match_shop_offers(offers: DataFrame, listings: DataFrame) -> DataFrame:
     """Every shop offer with the most similar listing of its category; the cheaper wins a tie."""
     both = union_all(
@@ -60,7 +62,7 @@ def match_shop_offers(offers: DataFrame, listings: DataFrame) -> DataFrame:
         cheapest.selectExpr("key AS key2", "item_id", "price AS listing_price"), "key2"
     )
     closest_first = [F.desc("similarity"), "listing_price", "item_id"]
-    matches = materialize(first_per_key(candidates, ["key1"], closest_first))
+    matches = first_per_key(candidates, ["key1"], closest_first)
     asking = keyed.where("side = 'shop'").selectExpr("key AS key1", "id", "source", "price")
     return salted_join(asking, matches, "key1", by="id", how="left").selectExpr(
         "id",

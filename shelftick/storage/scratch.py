@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from threading import Lock
 from uuid import uuid4
 
@@ -17,6 +19,7 @@ Keep = Callable[[DataFrame], DataFrame]
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = Lock()
+_steps_folder: ContextVar[Location | None] = ContextVar("steps_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,7 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and lets Spark pick later joins by the true size of the files.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "step"))
+    folder = _steps_folder.get()
+    path = str(folder / uuid4().hex) if folder else scratch_path(rows.sparkSession, "step")
+    return _written(rows, path)
+
+
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator on a DataFrame store its result, and remove the steps stored on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, /, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        with Location(spark, scratch_path(spark, "steps")).created_for_block() as folder:
+            inner = copy_context()
+            inner.run(_steps_folder.set, folder)
+            return materialize(inner.run(operator, rows, *arguments, **options))
+
+    return run
 
 
 def recompute(rows: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from shelftick.operators.trigram_sets import TRIGRAM_COUNT, Sets
 from shelftick.pricing import queries
 from shelftick.pricing.rivals import price_comparisons
 from shelftick.sql_twins import sql_twin
+from shelftick.storage import scratch
 from shelftick.storage.scratch import materialize, recompute
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.rows import NOON, product, write_feeds
@@ -210,10 +211,15 @@ def test_crowded_titles_give_the_same_answers(spark, crowded_dir, name):
 def test_rivals_in_a_crowd_of_near_copies_are_found_without_storing_pairs(spark, tmp_path, name):
     title = "Acme Turbo Blender X200 Steel {}".format
     rows = [product(title=title(n * 37), seller=f"s{n % 300}", price=5 + n % 9) for n in range(700)]
-    folder, session = write_feeds(tmp_path / "feeds", raw_products=rows), spark.newSession()
-    with patch("shelftick.storage.scratch.shared_root", return_value=str(tmp_path / "scratch")):
-        assert_matches_sql(getattr(queries, name)(session, str(folder)), sql_twin(name), folder)
-    stored = [ds.dataset(step).count_rows() for step in tmp_path.glob("scratch/*/step-*")]
+    folder, stored, write = write_feeds(tmp_path, raw_products=rows), [], scratch._written
+
+    def counted(step, path):
+        written = write(step, path)
+        stored.append(ds.dataset(path).count_rows())
+        return written
+
+    with patch.object(scratch, "_written", counted):
+        assert_matches_sql(getattr(queries, name)(spark, str(folder)), sql_twin(name), folder)
     assert max(stored) < 20 * len(rows)
 
 

@@ -10,8 +10,9 @@ from shelftick import DayRange, Warehouse
 from shelftick.config import REPORT_TIME
 from shelftick.plans.current_state import current_products, current_stocks, merge_products
 from shelftick.plans.ingestion import insert_checked, load_days
+from shelftick.session import run_together
 from shelftick.storage.folders import Location
-from shelftick.storage.scratch import materialize, shared_root, staged
+from shelftick.storage.scratch import keeps_only_its_result, materialize, shared_root, staged
 from shelftick.storage.tables import QUARANTINE, RAW_PRODUCTS
 from tests.compare import assert_same_rows
 from tests.rows import DAY, NOON, frame, on_day, product, quote
@@ -136,6 +137,18 @@ def test_merging_ignores_order_repeats_and_empty_batches(spark, warehouse, pendi
         assert_same_rows(state.read().select(*columns), expected)
 
 
+def test_an_operator_keeps_its_result_and_not_its_steps(spark):
+    steps = []
+
+    @keeps_only_its_result
+    def doubled(rows):
+        steps.extend(run_together(spark, lambda: materialize(rows), lambda: materialize(rows)))
+        return steps[0].union(steps[1])
+
+    assert doubled(spark.range(3)).count() == 6
+    assert not any(Location(spark, path).exists() for step in steps for path in step.inputFiles())
+
+
 def test_a_stop_during_a_merge_leaves_the_last_complete_state(spark, warehouse, tmp_path):
     def merge(symbol):
         current_stocks(warehouse).merge(frame(spark, "raw_stock_data", [quote(symbol=symbol)]))
