@@ -26,7 +26,7 @@ from shelftick.llm.texts import Ragged, mix
 from shelftick.operators.arrays import unite
 from shelftick.operators.components import connected_components
 from shelftick.operators.salting import salted_join, with_totals
-from shelftick.storage.scratch import materialize, staged
+from shelftick.storage.scratch import keeps_only_its_result, materialize, staged
 
 ENTRY = "signature long, doc_id long, probes boolean, crowd array<long>"
 EDGES = "key1 long, key2 long"
@@ -41,6 +41,7 @@ TILE_SHINGLES = 1 << 19
 SET_OVERHEAD = 512
 
 
+@keeps_only_its_result
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), sketch_bits: int | None = None
 ) -> DataFrame:
@@ -67,10 +68,9 @@ def near_duplicate_classes(
     firsts = with_totals(compared.select(same), "digest", "doc_id", F.min("doc_id").alias("first"))
     copies = materialize(firsts.where("doc_id != first"))
     originals = compared.join(copies, same, "left_anti").dropDuplicates(same)
-    with staged(originals.drop("digest")) as sets:
-        links = _verified_links(cells, sets, similarity)
+    links = _verified_links(cells, materialize(originals.drop("digest")), similarity)
 
-    components = materialize(connected_components(links.union(copies.select("doc_id", "first"))))
+    components = connected_components(links.union(copies.select("doc_id", "first")))
     classes = with_totals(components, "component", "key", F.min("key").alias("smallest"))
     return described.join(classes.withColumnRenamed("key", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
