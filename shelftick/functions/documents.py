@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from uuid import uuid4
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ STRICT_JSON = {
 }
 
 # A key that no input can know, and so cannot imitate.
-SEAL = f"seal_{uuid4().hex}"
+SEAL = f"seal{token_hex(8)}"
 
 
 def with_object(rows: DataFrame, text: str | Column, schema: str, name: str) -> DataFrame:
