@@ -113,19 +113,18 @@ class _Tape:
         return spans
 
 
-def label_by_patterns(docs: DataFrame) -> DataFrame:
-    """`docs` with `spans` to train on where nobody has labelled any: what the patterns match."""
-    return with_text_columns(docs, lambda texts: {"spans": pattern_spans(texts, TEACHING)}, SPANS)
-
-
-def train_pii_model(labelled: DataFrame, training: Training = Training()) -> PiiModel:
-    """Train on rows with a `text` and all its `spans` (`kind`, `start`, `end`, in code points).
+def train_pii_model(
+    docs: DataFrame, spans: str | None = None, training: Training = Training()
+) -> PiiModel:
+    """Train on texts and the column that lists all their `spans` (`kind`, `start`, `end`).
 
+    Where nobody has labelled any, leave `spans` out, and what the patterns match serves as labels.
     Spark cuts examples around the spans and elsewhere, and draws about `examples_per_kind` of each
     kind by hash. Spans of other kinds or outside their text are ignored. Without any span nothing
     is learnt, and the model finds nothing.
     """
-    rows = labelled.select(body(), "spans").withColumn("lot", F.xxhash64("text"))
+    labels = [F.col(spans).alias("spans")] if spans else []
+    rows = docs.select(body(), *labels).withColumn("lot", F.xxhash64("text"))
     cut = partial(_examples, kinds=training.kinds)
     with staged(map_batches(rows, cut, EXAMPLE).distinct()) as examples:
         drawn = (
@@ -198,13 +197,19 @@ def _masked(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
+def _labels(rows: pa.RecordBatch, texts: Texts) -> list[list[Span]]:
+    if "spans" not in rows.column_names:
+        return pattern_spans(texts, TEACHING)
+    given = rows["spans"].to_pylist()
+    return [[Span(*map(span.get, Span._fields)) for span in own or [] if span] for own in given]
+
+
 def _examples(batches: Batches, kinds: Sequence[str]) -> Iterator[Columns]:
     for rows, texts in text_slices(batches):
         tape = _Tape(texts, EXAMPLE_WIDTH)
         tags, middles = np.zeros_like(tape.symbols), []
-        for origin, length, spans in zip(tape.starts, tape.lengths, rows["spans"].to_pylist()):
-            for span in filter(None, spans or []):
-                kind, start, end = span["kind"], span["start"], span["end"]
+        for origin, length, spans in zip(tape.starts, tape.lengths, _labels(rows, texts)):
+            for kind, start, end in spans:
                 if kind in kinds and None not in (start, end) and 0 <= start < end <= length:
                     tags[origin + start : origin + end] = kinds.index(kind) + 1
                     middles.append(origin + (start + end) // 2)

@@ -100,7 +100,7 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's pattern matches, counted and digested, and all its spans of personal data."""
     docs = corpus.documents(spark, sf_dir)
-    found = pii.find_pii(docs, pii.train_pii_model(pii.label_by_patterns(docs)))
+    found = pii.find_pii(docs, pii.train_pii_model(docs))
 
     def matches(kind: str) -> Column:
         of_kind = F.filter("pattern_spans", lambda span: span.kind == kind)

@@ -106,7 +106,7 @@ def labelled() -> list[tuple]:
 def model(spark, labelled) -> pii.PiiModel:
     odd = [(None, None, None), (1, "x", [None, {"kind": "staff", "start": 0, "end": 9}, {}])]
     rows = with_clashes(frame(spark, [*labelled[:300], *odd], ("spans", pa.list_(SPAN))), "lot")
-    return pii.train_pii_model(rows, pii.Training(kinds=("email", "staff"), steps=200))
+    return pii.train_pii_model(rows, "spans", pii.Training(kinds=("email", "staff"), steps=200))
 
 
 def test_the_tagger_alone_finds_held_out_spans(labelled, model):
@@ -139,7 +139,7 @@ def test_pattern_spans_stay_and_the_tagger_adds_to_them(spark, model):
 
 
 def test_without_examples_only_the_patterns_find_anything(spark):
-    model = pii.train_pii_model(pii.label_by_patterns(frame(spark, [])))
+    model = pii.train_pii_model(frame(spark, []))
     assert pii.find_pii(frame(spark, []), model).collect() == []
     overlapping = frame(spark, [(1, "to +12345678@1.2.3.4, #654321/12")])
     assert_same_rows(pii.mask_pii(overlapping, model), [(1, "to [EMAIL], #654321/12")])
