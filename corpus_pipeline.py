@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets by marks. Other texts, null ones too, stay as they are."""
-    return _recounted(pii.mask_pii(docs, pii.train_pii_model(pii.label_by_patterns(docs))))
+    return _recounted(pii.mask_pii(docs, pii.train_pii_model(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
