@@ -54,8 +54,10 @@ def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    apart = encode_words(tokenizer, split_words(tokenizer, Texts(pa.array([TRIAL_TEXT]))).values)
-    if apart.values.tolist() != tokenizer.encode(TRIAL_TEXT, add_special_tokens=False).ids:
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    trial = " ".join([*added, TRIAL_TEXT])
+    apart = encode_words(tokenizer, split_words(tokenizer, Texts(pa.array([trial]))).values)
+    if apart.values.tolist() != tokenizer.encode(trial, add_special_tokens=False).ids:
         raise ValueError("This tokenizer merges across white space or punctuation")
     return tokenizer
 
