@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.llm.batches import body
+from shelftick.operators.salting import with_totals
 from shelftick.operators.tiling import crowded_keys, suffixed, tiled_join
 from shelftick.storage.scratch import materialize
 
@@ -134,7 +135,7 @@ def match_documents(docs: DataFrame, how: SpotSigs = SpotSigs()) -> tuple[DataFr
         rows = entries.select(F.xxhash64("partition", "signature").alias("list"), "key", "size")
         return suffixed(rows, side, "list")
 
-    crowded = crowded_keys(listed(probes, "2"), "list")
+    crowded = materialize(crowded_keys(listed(probes, "2"), "list"))
     pairs = (
         tiled_join(listed(index, "1"), listed(probes, "2"), "list", crowded)
         .where((F.col("key1") < F.col("key2")) & (F.col("size1") / F.col("size2") >= how.threshold))
@@ -149,7 +150,8 @@ def match_documents(docs: DataFrame, how: SpotSigs = SpotSigs()) -> tuple[DataFr
         )
         .where(F.col("likeness") >= how.threshold)
     )
-    return signed.join(classes, "signatures").select("doc_id", "class_id"), pairs
+    members = with_totals(signed, "signatures", "doc_id", F.min("doc_id").alias("class_id"))
+    return members.select("doc_id", "class_id"), pairs
 
 
 def _rarest_signatures(classes: DataFrame, how: SpotSigs) -> DataFrame:
@@ -157,7 +159,7 @@ def _rarest_signatures(classes: DataFrame, how: SpotSigs) -> DataFrame:
     size = F.size("ranked")
     prefix = size - F.ceil(size * how.threshold - 1e-9).cast("int") + 1
     return (
-        postings.join(postings.groupBy("signature").count(), "signature")
+        with_totals(postings, "signature", "key", F.count("*").alias("count"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ranked"))
         .select("key", size.alias("size"), F.slice("ranked", 1, prefix).alias("rarest"))
