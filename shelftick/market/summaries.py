@@ -80,7 +80,9 @@ def sector_members(latest: DataFrame) -> DataFrame:
     """Each named sector with the list of its symbols.
 
     The list is the result asked for, and holds one short entry per listed company, not per quote.
+    The capitalisations are summed exactly; a total beyond a bigint is null.
     """
+    total_cap = "coalesce(sum(CAST(market_cap AS decimal(19,0))), 0)"
     return (
         latest.where("sector != ''")
         .groupBy("sector")
@@ -88,7 +90,7 @@ def sector_members(latest: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list("symbol")).alias("companies"),
             F.count("*").alias("company_count"),
             mean("day_change_percent").alias("avg_change"),
-            F.expr("coalesce(sum(market_cap), 0) AS total_market_cap"),
+            F.expr(f"try_cast({total_cap} AS bigint) AS total_market_cap"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""The market data run for the tracked companies: quotes, summary, earnings, ratings and bars."""
+"""The market data run for chosen companies: quotes, summary, sectors, earnings, ratings, bars."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.market import bars, facts, outlook
-from shelftick.market.summaries import market_figures, sector_figures
+from shelftick.market.summaries import market_figures, sector_members
 from shelftick.market.watchlists import only_tracked, tracked_companies
 from shelftick.operators.frames import report_frame
 from shelftick.operators.ranking import latest_per_key
@@ -60,7 +60,7 @@ def collect_market_data(
         warehouse.replace(tables.CURRENT_QUOTES, latest)
         stored = warehouse.read(tables.CURRENT_QUOTES)
         warehouse.replace(tables.CURRENT_MARKET_SUMMARY, market_figures(stored, tracked))
-        warehouse.replace(tables.CURRENT_SECTORS, sector_figures(stored))
+        warehouse.replace(tables.CURRENT_SECTORS, sector_members(stored))
 
     calendar = outlook.next_earnings(earnings, tracked)
     recommendations = outlook.newest_ratings(ratings, tracked)

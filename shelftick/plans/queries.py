@@ -235,6 +235,20 @@ def market_data_bundle(
     return market_data.market_data_overview(warehouse, feeds.read("tracked_symbols"))
 
 
+def market_bundle_sectors(
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] = (),
+    period: str = "1mo",
+    interval: str = DAILY,
+    now: datetime = REPORT_TIME,
+) -> DataFrame:
+    """Collect all market data for `symbols` or the tracked ones; returns the stored sectors."""
+    feeds, warehouse = _workspace(spark, data_dir, now)
+    market_data.collect_market_data(feeds, warehouse, symbols, period, interval)
+    return warehouse.read(tables.CURRENT_SECTORS).drop(*CREATED)
+
+
 def insert_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the shop offers into the product table, whose defaults fill the other columns."""
     feeds, warehouse = _workspace(spark, data_dir)

@@ -308,13 +308,10 @@ CURRENT_SECTORS = Table(
     "current_sectors",
     {
         "sector": "string",
+        "companies": "array<string>",
         "company_count": "bigint",
-        "avg_change_percent": "double",
-        "positive_movers": "bigint",
-        "negative_movers": "bigint",
-        "avg_price": "double",
+        "avg_change": "double",
         "total_market_cap": "bigint",
-        "last_updated": "timestamp_ntz",
         **CREATED,
     },
     partition_by=(),

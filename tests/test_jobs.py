@@ -309,6 +309,9 @@ def test_market_data_for_chosen_symbols_has_sector_figures(spark, warehouse, tmp
     (retail,) = warehouse.read(tables.CURRENT_SECTORS).collect()
     assert (retail.sector, retail.company_count, retail.total_market_cap) == ("Retail", 2, 14)
     assert warehouse.read(tables.HISTORICAL_BARS).count() == 2
+    collect_market_data(feeds, warehouse, symbols=["C"])
+    sectors = warehouse.read(tables.CURRENT_SECTORS).drop("created_at")
+    assert_same_rows(sectors, [("Retail", ["C"], 1, 0.0, 7)])
 
 
 @pytest.mark.parametrize("feeds", ["generated_dir", "empty_dir"])
