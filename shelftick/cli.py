@@ -146,7 +146,7 @@ def _collect(run: Run) -> None:
     digests = run.days.select(run.warehouse.read(tables.DAILY_DIGESTS))
     last = digests.select(F.max("partition_date")).first()[0]
     if last:
-        texts = run.warehouse.read_days(tables.QUALITY_REPORT_TEXTS, [last]).select("report")
+        texts = run.warehouse.read_days(tables.COLLECTION_AUDIT, [last]).select("report")
         digest = DayRange.single(last).select(digests).select(F.to_json(F.struct("*")))
         print(*(text for (text,) in texts.union(digest).collect()), sep="\n\n")
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from shelftick.config import ALL_DAYS, DayRange, Settings
-from shelftick.operators.frames import union_all
 from shelftick.plans.dashboard import day_digests, day_figures
 from shelftick.plans.datasets import PRODUCTS, STOCKS, Dataset
 from shelftick.plans.ingestion import ingest_fetches, ingest_replies
@@ -34,13 +36,18 @@ def collect_days(
     Listings are taken from the replies for `categories`, by default for all; stored listings of
     other categories or from other sources stay, and count in the day's figures.
 
-    Beside the raw and validated rows it stores the rows that were dropped and why, each day's
-    quality report as figures and as text, and each day's summary, flat and as a nested digest.
+    Beside the raw and validated rows it stores the rows that were dropped and why, each batch's
+    quality metrics and audit, and each day's summary, flat and as a nested digest. Times are
+    judged by the end of their day, so a day gives the same counts however late it is run.
     """
+    products, stocks = products.at_day_end(), stocks.at_day_end()
     responses = days.select(feeds.read("search_responses"))
     fetches = days.select(feeds.read("company_info"))
     bars, tracked = feeds.read("price_bars"), feeds.read("tracked_symbols")
-    run_days = days_of(union_all([responses, fetches]))
+    search_days, fetch_days = run_together(
+        warehouse.spark, partial(days_of, responses), partial(days_of, fetches)
+    )
+    run_days = search_days | fetch_days
     run_together(
         warehouse.spark,
         partial(ingest_replies, warehouse, responses, run_days, categories),
@@ -48,10 +55,21 @@ def collect_days(
     )
 
     raw = {dataset: warehouse.read_days(dataset.raw, run_days) for dataset in (products, stocks)}
-    summarised = (*raw.values(), products.rules, stocks.rules, run_days)
+    reply_days = {products: search_days, stocks: fetch_days}
+    run_together(
+        warehouse.spark,
+        partial(validate_and_explain, warehouse, raw, quality_threshold, run_days, reply_days),
+        partial(summarise_days, warehouse, raw, run_days),
+    )
+
+
+def summarise_days(
+    warehouse: Warehouse, raw: Mapping[Dataset, DataFrame], days: Collection[date]
+) -> None:
+    """Store the summary and digest of each of `days` from its `raw` products, then its quotes."""
+    summarised = (*raw.values(), *(dataset.rules for dataset in raw), days)
     run_together(
         warehouse.spark,
-        partial(validate_and_explain, warehouse, raw, quality_threshold, run_days),
         lambda: store_daily_summaries(warehouse, day_figures(*summarised)),
         lambda: warehouse.replace(DAILY_DIGESTS, day_digests(*summarised)),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.functions.numbers import mean
-from shelftick.quality.checks import PRODUCT_RULES, STOCK_RULES
+from shelftick.quality.checks import PRODUCT_RULES, STOCK_RULES, judged_at_day_end
 from shelftick.quality.rules import Rule, RuleSet
 from shelftick.storage import tables
 from shelftick.storage.tables import Table
@@ -16,18 +16,28 @@ from shelftick.storage.tables import Table
 
 @dataclass(frozen=True)
 class Dataset:
-    """One kind of record. `price` and `change` name the columns that its load figures average."""
+    """One kind of record.
+
+    `skipped` holds the input that gave no raw row. `price` and `change` name the columns that its
+    load figures average, and `arrival` those that order its rows in a report, ahead of their id.
+    """
 
     rules: RuleSet
     raw: Table
     validated: Table
+    skipped: Table
     price: str
     change: str | None = None
+    arrival: tuple[str, ...] = ()
 
     def with_rules(self, *rules: Rule) -> Dataset:
         """The same kind of record, validated by further rules."""
         return replace(self, rules=self.rules.with_rules(*rules))
 
+    def at_day_end(self) -> Dataset:
+        """The same kind of record, with times judged by the midnight that ends their load day."""
+        return replace(self, rules=judged_at_day_end(self.rules))
+
     def load_figures(self, rows: DataFrame) -> DataFrame:
         """Row count, mean price and mean change of each load day in the raw `rows`."""
         change = mean(self.change) if self.change else F.lit(None).cast("double")
@@ -38,11 +48,19 @@ class Dataset:
         )
 
 
-PRODUCTS = Dataset(PRODUCT_RULES, tables.RAW_PRODUCTS, tables.VALIDATED_PRODUCTS, "price")
+PRODUCTS = Dataset(
+    PRODUCT_RULES,
+    tables.RAW_PRODUCTS,
+    tables.VALIDATED_PRODUCTS,
+    tables.LISTING_REJECTS,
+    "price",
+    arrival=tuple(tables.PLACE_IN_REPLY),
+)
 STOCKS = Dataset(
     STOCK_RULES,
     tables.RAW_STOCK_DATA,
     tables.VALIDATED_STOCK_DATA,
+    tables.SKIPPED_FETCHES,
     "current_price",
     "day_change_percent",
 )

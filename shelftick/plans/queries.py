@@ -95,6 +95,13 @@ def daily_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily collection; returns what each batch skipped and quarantined, and its report."""
+    feeds, warehouse = _workspace(spark, data_dir)
+    collect_days(feeds, warehouse)
+    return warehouse.read(tables.COLLECTION_AUDIT).drop(*CREATED)
+
+
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the search service's replies into the raw product table; returns its rows."""
     feeds, warehouse = _workspace(spark, data_dir)

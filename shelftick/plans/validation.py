@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Collection, Mapping
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,16 @@ from shelftick.config import Settings
 from shelftick.functions.times import moment
 from shelftick.operators.frames import report_frame, union_all
 from shelftick.plans.datasets import Dataset
-from shelftick.quality.reports import batch_reports, report_texts, with_batch_score
+from shelftick.quality.reports import (
+    BATCH,
+    batch_reports,
+    loss_reasons,
+    report_texts,
+    with_batch_score,
+)
 from shelftick.quality.rules import RuleSet
 from shelftick.session import run_together
-from shelftick.storage.tables import DATA_QUALITY_METRICS, QUALITY_REPORT_TEXTS, QUARANTINE
+from shelftick.storage.tables import COLLECTION_AUDIT, DATA_QUALITY_METRICS, QUARANTINE
 from shelftick.storage.warehouse import Days, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,13 +35,14 @@ def validate(
     raw: DataFrame,
     threshold: float = Settings.quality_threshold,
     run_days: Days | None = None,
+    also_days: Collection[date] = (),
 ) -> DataFrame:
     """Store the valid rows with their day's score, and file and return each day's quality report.
 
     A day that scores below `threshold` is logged as a warning and goes through all the same.
-    This replaces `run_days`, by default the days of `raw`.
+    This replaces `run_days`, by default the days of `raw`. `also_days` are reported even if empty.
     """
-    reports = reviewed(batch_reports(raw, dataset.rules, threshold))
+    reports = reviewed(batch_reports(raw, dataset.rules, threshold, also_days))
     valid = stamped(dataset.rules.valid(raw), reports, warehouse.now())
     days = reports if run_days is None else run_days
     run_together(
@@ -51,20 +58,26 @@ def validate_and_explain(
     raw: Mapping[Dataset, DataFrame],
     threshold: float = Settings.quality_threshold,
     run_days: Days | None = None,
+    reply_days: Mapping[Dataset, Collection[date]] | None = None,
 ) -> None:
-    """`validate` and `quarantine` each kind of record, and store each report as readable text."""
+    """`validate` and `quarantine` each kind of stored raw record, and store each batch's audit.
 
-    def explained(dataset: Dataset) -> DataFrame:
-        rows, rules = raw[dataset], dataset.rules
+    On its `reply_days` a kind has a batch even if no record came of the replies.
+    """
+
+    def audited(dataset: Dataset) -> DataFrame:
+        rows, also_days = raw[dataset], (reply_days or {}).get(dataset, ())
         reports, _ = run_together(
             warehouse.spark,
-            partial(validate, warehouse, dataset, rows, threshold, run_days),
-            partial(quarantine, warehouse, rules, rows, run_days),
+            partial(validate, warehouse, dataset, rows, threshold, run_days, also_days),
+            partial(quarantine, warehouse, dataset.rules, rows, run_days),
         )
-        return report_texts(reports, rules.issues(rows, "partition_date"), warehouse.now())
+        return _audits(warehouse, dataset, rows, reports)
 
-    texts = union_all(run_together(warehouse.spark, *(partial(explained, kind) for kind in raw)))
-    warehouse.replace_days(QUALITY_REPORT_TEXTS, texts, texts if run_days is None else run_days)
+    audits = union_all(run_together(warehouse.spark, *(partial(audited, kind) for kind in raw)))
+    others = ~F.col("source").isin([dataset.rules.source for dataset in raw])
+    days = audits if run_days is None else run_days
+    warehouse.replace_within_days(COLLECTION_AUDIT, audits, days, lambda rows: rows.where(others))
 
 
 def report_quality(
@@ -115,3 +128,26 @@ def file_reports(warehouse: Warehouse, rules: RuleSet, reports: DataFrame, days:
         {"report_id": report_id, "generated_at": moment(warehouse.now())}
     )
     warehouse.replace_days(DATA_QUALITY_METRICS, metrics, days, filed_by=rules.source)
+
+
+def _audits(
+    warehouse: Warehouse, dataset: Dataset, raw: DataFrame, reports: DataFrame
+) -> DataFrame:
+    """Each of the filed `reports` with what its day lost and why, and as readable text."""
+    rules, arrival = dataset.rules, dataset.arrival
+    issues = rules.issues(raw, "partition_date", *arrival)
+    texts = report_texts(reports, issues, warehouse.now(), arrival=arrival)
+    losses = loss_reasons(warehouse.read_days(dataset.skipped, reports), rules.rejected(raw))
+    return (
+        reports.join(texts, list(BATCH))
+        .join(losses, "partition_date", "left")
+        .selectExpr(
+            *BATCH,
+            "coalesce(skipped, 0) AS skipped",
+            "total_records",
+            "valid_records",
+            "invalid_records AS quarantined",
+            "coalesce(reasons, array()) AS reasons",
+            "report",
+        )
+    )

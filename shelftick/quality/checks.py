@@ -27,6 +27,10 @@ LARGEST_DAILY_CHANGE_PERCENT = 50
 OLDEST_AGE = "INTERVAL 24 HOURS"
 CLOCK_SKEW = "INTERVAL 5 MINUTES"
 
+# The clocks by which a row's time can be judged: its load, or the midnight that ends its load day.
+LOAD_TIME = "created_at"
+DAY_END = "CAST(date_add(partition_date, 1) AS timestamp_ntz)"
+
 # The shapes of identifiers and markup. Identifiers may end in one line feed.
 ITEM_ID_PATTERN = r"\A[a-zA-Z0-9_-]+\n?\z"
 SYMBOL_PATTERN = r"\A[A-Z]{1,5}\n?\z"
@@ -153,18 +157,28 @@ def stock_symbol(field: str) -> Rule:
     return value_rule(field, "stock_symbol", Severity.WARNING, f"{field} RLIKE r'{SYMBOL_PATTERN}'")
 
 
-def recent(field: str) -> Rule:
+def recent(field: str, clock: str = LOAD_TIME) -> Rule:
     """A row should not be stale when it is loaded. Judging by the load keeps reruns the same."""
-    holds = f"{field} >= created_at - {OLDEST_AGE}"
+    holds = f"{field} >= {clock} - {OLDEST_AGE}"
     return Rule(field, "recent_timestamp", Severity.WARNING, holds, worded("recent_timestamp"))
 
 
-def not_in_future(field: str) -> Rule:
+def not_in_future(field: str, clock: str = LOAD_TIME) -> Rule:
     """A row should not be dated after its load, beyond what drifting clocks explain."""
-    holds = f"{field} <= created_at + {CLOCK_SKEW}"
+    holds = f"{field} <= {clock} + {CLOCK_SKEW}"
     return Rule(field, "future_timestamp", Severity.WARNING, holds, worded("future_timestamp"))
 
 
+def judged_at_day_end(rules: RuleSet) -> RuleSet:
+    """`rules` with their built-in checks of time set to `DAY_END`, whenever the day is loaded."""
+    by_day_end = {
+        check(rule.field): check(rule.field, DAY_END)
+        for rule in rules.rules
+        for check in (recent, not_in_future)
+    }
+    return replace(rules, rules=tuple(by_day_end.get(rule, rule) for rule in rules.rules))
+
+
 PRODUCT_RULES = RuleSet(
     source="product_data",
     row_id="record_id",

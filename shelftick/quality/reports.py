@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.config import Settings
 from shelftick.functions.numbers import exact_percentage, percentage
+from shelftick.operators.frames import day_frame, union_all
 from shelftick.operators.ranking import top_per_group
 from shelftick.quality.rules import RuleSet, Severity
 
@@ -55,11 +57,20 @@ def scored(counts: DataFrame, threshold: float = Settings.quality_threshold) ->
 
 
 def batch_reports(
-    rows: DataFrame, rules: RuleSet, threshold: float = Settings.quality_threshold
+    rows: DataFrame,
+    rules: RuleSet,
+    threshold: float = Settings.quality_threshold,
+    also_days: Collection[date] = (),
 ) -> DataFrame:
-    """One report per load day of `rows`, in a single pass that shuffles only counters."""
-    counts = judged(rows, rules, "partition_date").groupBy(*BATCH).agg(*record_counts())
-    return scored(counts, threshold)
+    """One report per load day of `rows`, in a single pass that shuffles only counters.
+
+    `also_days` get a report even without rows, and then score 0.
+    """
+    verdicts = judged(rows, rules, "partition_date")
+    if also_days:
+        unjudged = day_frame(rows.sparkSession, also_days).withColumn("source", F.lit(rules.source))
+        verdicts = union_all([verdicts, unjudged])
+    return scored(verdicts.groupBy(*BATCH).agg(*record_counts()).fillna(0), threshold)
 
 
 def with_batch_score(rows: DataFrame, reports: DataFrame) -> DataFrame:
@@ -81,9 +92,15 @@ def failure_rates(rows: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
-def first_issues(issues: DataFrame, shown: int = ISSUES_SHOWN) -> DataFrame:
-    """The first issues of each severity in each batch, by row and rule, with their `position`."""
-    return top_per_group(issues, [*BATCH, "severity"], ["row_id", "finding"], shown, "position")
+def first_issues(
+    issues: DataFrame, shown: int = ISSUES_SHOWN, arrival: Sequence[str] = ()
+) -> DataFrame:
+    """The first issues of each severity in each batch, with their `position`.
+
+    They go by the columns `arrival`, then by row and rule.
+    """
+    order = [*arrival, "row_id", "finding"]
+    return top_per_group(issues, [*BATCH, "severity"], order, shown, "position")
 
 
 def issue_heads(issues: DataFrame, shown: int = ISSUES_SHOWN) -> DataFrame:
@@ -98,12 +115,16 @@ def issue_heads(issues: DataFrame, shown: int = ISSUES_SHOWN) -> DataFrame:
 
 
 def report_texts(
-    reports: DataFrame, issues: DataFrame, generated_at: datetime, shown: int = ISSUES_SHOWN
+    reports: DataFrame,
+    issues: DataFrame,
+    generated_at: datetime,
+    shown: int = ISSUES_SHOWN,
+    arrival: Sequence[str] = (),
 ) -> DataFrame:
     """Each of `reports` as readable text, with the batch's first issues of each severity."""
     # At most `shown` lines of each severity are gathered per batch.
     listed = (
-        first_issues(issues, shown)
+        first_issues(issues, shown, arrival)
         .withColumn("line", F.format_string("  - %s: %s", "field", "message"))
         .groupBy(*BATCH)
         .agg(F.sort_array(F.collect_list(F.struct("position", "severity", "line"))).alias("lines"))
@@ -126,6 +147,28 @@ def report_texts(
     )
 
 
+def loss_reasons(skipped: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per load day: how many inputs were `skipped`, and all `reasons` for which rows were lost.
+
+    A skipped input has one `reason` and a rejected row a list of `reasons`. The parsers and rules
+    bound how many different ones there are.
+    """
+    losses = [
+        skipped.selectExpr("partition_date", "reason", "true AS was_skipped"),
+        rejected.selectExpr("partition_date", "explode(array_distinct(reasons)) AS reason"),
+    ]
+    return (
+        union_all(losses)
+        .groupBy("partition_date", "reason")
+        .agg(F.count("*").alias("row_count"), F.count("was_skipped").alias("skipped"))
+        .groupBy("partition_date")
+        .agg(
+            F.sum("skipped").alias("skipped"),
+            F.sort_array(F.collect_list(F.struct("reason", "row_count"))).alias("reasons"),
+        )
+    )
+
+
 def _severity_section(severity: Severity, shown: int) -> Column:
     count = F.col(f"{severity}_issues")
     section = F.concat_ws(

@@ -2,7 +2,8 @@
 
 Each statement lies in the `sql` folder of its query's package and reads the feeds as views under
 their names. It is written to be obviously right rather than fast. A line `-- uses: a, b` makes the
-statements of those names available to it as tables.
+statements of those names available to it as tables. With `a as feed`, the statement stands in for
+that feed in all that follow.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ def has_sql_twin(name: str) -> bool:
     return any(PACKAGE.glob(f"*/sql/{name}.sql"))
 
 
-def _gather(name: str, statements: dict[str, str]) -> None:
+def _gather(use: str, statements: dict[str, str]) -> None:
+    statement, _, feed = use.partition(" as ")
+    name = feed or statement
     if name in statements:
         return
-    (path,) = PACKAGE.glob(f"*/sql/{name}.sql")
+    (path,) = PACKAGE.glob(f"*/sql/{statement}.sql")
     text = path.read_text(encoding="utf-8")
     for line in re.findall(r"^-- uses: (.+)$", text, flags=re.MULTILINE):
         for used in line.split(", "):

@@ -250,9 +250,20 @@ QUARANTINE = Table(
     partition_by=("source", "partition_date"),
 )
 
-QUALITY_REPORT_TEXTS = Table(
-    "quality_report_texts",
-    {"source": "string", "partition_date": "date", "report": "string", **CREATED},
+# What became of each source's records of a day, and why, with the quality report as text.
+COLLECTION_AUDIT = Table(
+    "collection_audit",
+    {
+        "source": "string",
+        "partition_date": "date",
+        "skipped": "bigint",
+        "total_records": "bigint",
+        "valid_records": "bigint",
+        "quarantined": "bigint",
+        "reasons": "array<struct<reason string, row_count bigint>>",
+        "report": "string",
+        **CREATED,
+    },
     key=("source", "partition_date"),
 )
 
@@ -417,7 +428,7 @@ FURTHER_TABLES = (
     LISTING_REJECTS,
     SKIPPED_FETCHES,
     QUARANTINE,
-    QUALITY_REPORT_TEXTS,
+    COLLECTION_AUDIT,
     DAILY_DIGESTS,
     LOAD_LOG,
     CURRENT_QUOTES,

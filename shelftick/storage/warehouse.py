@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from threading import Lock
 from urllib.parse import unquote
@@ -172,6 +172,22 @@ class Warehouse:
         self.replace(table, rows)
         self.drop_partitions(table, earlier)
 
+    def replace_within_days(
+        self,
+        table: Table,
+        rows: DataFrame,
+        days: Days,
+        spare: Callable[[DataFrame], DataFrame],
+        **fixed: str,
+    ) -> None:
+        """`replace_days` in a table that others write too: `spare` picks the stored rows to keep."""
+        stored = self.read_days(table, days)
+        if stored.inputFiles():
+            for name, text in fixed.items():
+                stored = stored.where(F.col(name) == text)
+            rows = table.conform(rows, self.now()).unionByName(spare(stored))
+        self.replace_days(table, rows, days, **fixed)
+
     def drop_partitions(self, table: Table, partitions: Iterable[Partition]) -> None:
         """Remove whole partitions from the table without reading or rewriting the others."""
         partitions = list(partitions)

@@ -87,12 +87,29 @@ def test_collecting_a_day_again_leaves_nothing_of_its_last_run(warehouse, servic
     collect_days(service_feeds, warehouse)
     corrected = write_feeds(tmp_path / "corrected", search_responses=[response()])
     collect_days(Feeds(warehouse.spark, corrected), warehouse, DayRange.single(DAY))
-    assert sizes(warehouse) == [1, 1, 0, 0, 1, 1, 2, 1, 2]
+    assert sizes(warehouse) == [1, 1, 0, 0, 1, 1, 3, 1, 2]
+    for table in tables.DATA_QUALITY_METRICS, tables.COLLECTION_AUDIT:
+        batches = warehouse.read_days(table, [DAY]).select("source", "total_records")
+        assert_same_rows(batches, [("product_data", 0)])
+
+
+def test_the_audit_explains_each_batch_however_late_it_is_first_run(spark, service_feeds, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "tables", now=NOON + timedelta(days=90))
+    collect_days(service_feeds, warehouse, DayRange.single(DAY))
+    audit = warehouse.read(tables.COLLECTION_AUDIT)
+    assert_same_rows(
+        audit.drop("partition_date", "report", "created_at"),
+        [
+            ("product_data", 1, 2, 1, 1, [("bad_price", 1), ("title:required", 1)]),
+            ("stock_data", 1, 1, 1, 0, [("malformed_info", 1)]),
+        ],
+    )
+    assert not any("24 hours old" in row.report for row in audit.collect())
 
 
 def test_only_the_chosen_categories_are_collected(warehouse, service_feeds):
     collect_days(service_feeds, warehouse, categories=["Fashion"])
-    assert sizes(warehouse) == [0, 2, 0, 1, 0, 2, 2, 2, 2]
+    assert sizes(warehouse) == [0, 2, 0, 1, 0, 2, 4, 2, 2]
 
 
 def test_collecting_one_category_spares_the_others_and_the_shop_offers(spark, warehouse, tmp_path):
@@ -125,7 +142,7 @@ def test_a_rerun_under_a_later_clock_finds_the_same_issues(spark, service_feeds,
         return analysis.run_sql(warehouse, f"SELECT {columns} FROM {table} ORDER BY 1").collect()
 
     assert stored("reasons", "quarantine") == [(["title:required"],)]
-    assert "Required field 'title' is missing" in stored("report", "quality_report_texts")[0][0]
+    assert "Required field 'title' is missing" in stored("report", "collection_audit")[0][0]
     assert_same_rows(
         stored("products.top_categories, stocks.top_gainers, data_quality", "daily_digests"),
         [([("Electronics", 1)], [("AAA", 25)], (50.0, 100.0))],
