@@ -20,12 +20,14 @@ from shelftick.plans import (
     dashboard,
     health,
     ingestion,
+    landing,
     market_data,
     retention,
     summaries,
     validation,
 )
 from shelftick.plans.backfill import backfill
+from shelftick.plans.categories import collect_categories
 from shelftick.plans.collection import collect_days
 from shelftick.plans.datasets import DATASETS
 from shelftick.quality.monitor import ISSUES_FOUND, check_quality
@@ -54,6 +56,8 @@ OPTIONS = {
     "--last": {"type": date.fromisoformat, "help": "last load day (default: the latest)"},
     "--threshold": {"type": float, "help": "quality score below which to warn or alert"},
     "--categories": {"nargs": "+", "help": "categories to collect (default: all)"},
+    "--products-per-category": {"type": int, "help": "daily quota of listings (default: none)"},
+    "--batches": {"nargs": "+", "type": int, "help": "ids of the batches to load (default: all)"},
     "--symbols": {"nargs": "+", "default": (), "help": "symbols (default: all tracked ones)"},
     "--period": {"default": "1mo", "help": "how far back to keep bars: 5d, 3mo, 1y, ytd or max"},
     "--interval": {"default": "1d", "help": "the interval of the bars to keep, as fetched"},
@@ -61,6 +65,7 @@ OPTIONS = {
     "--days-to-keep": {"type": int, "help": "retention period (default: the environment's)"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show its start)"},
+    "chosen": {"nargs": "+", "metavar": "CATEGORY"},
     "stream": {"choices": list(STREAMS)},
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "statement": {"help": "SQL with a ? for each value"},
@@ -151,6 +156,14 @@ def _collect(run: Run) -> None:
         print(*(text for (text,) in texts.union(digest).collect()), sep="\n\n")
 
 
+@_command("collect-categories", "chosen", *LOAD, *DAYS, "--products-per-category", "--threshold")
+def _collect_categories(run: Run) -> bool:
+    """Collect the listings of some categories; the exit status is 1 if one of them failed."""
+    chosen, quota = run.options.chosen, run.options.products_per_category
+    threshold = run.setting("threshold", "quality_threshold")
+    return bool(collect_categories(run.feeds, run.warehouse, chosen, run.days, quota, threshold))
+
+
 @_command("load", *LOAD, *DAYS)
 def _load(run: Run) -> None:
     """Replace days of the raw tables with the rows of the raw feeds."""
@@ -197,6 +210,15 @@ def _shop_offers(run: Run) -> None:
     ingestion.insert_checked(run.warehouse, tables.RAW_PRODUCTS, offers)
 
 
+@_command("load-landed", *LOAD, "--batches", "--threshold")
+def _load_landed(run: Run) -> None:
+    """Load loosely typed records into the validated tables, and quarantine the others."""
+    landed = run.feeds.read("landed_records")
+    if run.options.batches:
+        landed = landed.where(F.col("batch_id").isin(run.options.batches))
+    landing.load_landed(run.warehouse, landed, run.setting("threshold", "quality_threshold"))
+
+
 @_command("samples", "--warehouse")
 def _samples(run: Run) -> None:
     """Add a few made-up products and quotes to the raw tables, for development."""
@@ -231,14 +253,10 @@ def _trim_history(run: Run) -> None:
 
 @_command("status", "--warehouse")
 def _status(run: Run) -> None:
-    """Show the size and freshness of all stored tables."""
-    warehouse = run.warehouse
-    existing = {n: analysis.read_named(warehouse, n) for n in analysis.stored_names(warehouse)}
-    print(health.store_status(existing))
-    described = health.statistics(run.spark, existing, existing.__getitem__)
-    described.drop("column_names", "column_types").show(len(existing), truncate=False)
-    readable = {r.table_name: existing[r.table_name] for r in described.collect() if not r.failed}
-    health.freshness(run.spark, readable, run.now).show(len(existing), truncate=False)
+    """Find all stored tables, whoever wrote them, and show their size and freshness."""
+    names = run.warehouse.table_names()
+    print(health.store_status(names))
+    analysis.table_status(run.warehouse).show(len(names), truncate=False)
 
 
 @_command("stream", "stream", *LOAD, "--every")

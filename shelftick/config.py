@@ -67,6 +67,9 @@ class DayRange:
         """The shortest range that holds all of `days`; without any, the open range."""
         return cls(min(days, default=None), max(days, default=None))
 
+    def __contains__(self, day: date) -> bool:
+        return (self.first or day) <= day <= (self.last or day)
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows whose `partition_date` is in the range; the filter reaches the scan."""
         if self.first:

@@ -28,6 +28,15 @@ def parse_amount(column: str, decimal_type: str) -> Column:
     )
 
 
+def parse_whole(column: str, *, cut: bool = False) -> Column:
+    """Decimal text as a bigint, rounded half up or `cut` toward zero; null if none or too large."""
+    if not cut:
+        return parse_amount(column, "decimal(19,0)").try_cast("bigint")
+    # A plain fraction goes first, as a long one could round up to the next whole number.
+    shortened = rf"regexp_replace({column}, r'\.\d* *\z', '.0')"
+    return parse_amount(shortened, "decimal(38,19)").try_cast("bigint")
+
+
 def mean(column: str) -> Column:
     """The mean of a decimal column as a double, independent of row order.
 

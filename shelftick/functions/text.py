@@ -14,6 +14,11 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_name(name: str) -> str:
+    """`name` as a quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sql_list(values: Iterable[str]) -> str:
     """`values` as comma-separated Spark SQL string literals."""
     return ", ".join(map(sql_text, values))

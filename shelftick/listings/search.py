@@ -72,3 +72,17 @@ def collection_quota(
     term_count = F.count("*").over(Window.partitionBy("category"))
     searches = terms.distinct().withColumn("wanted", F.floor(per_category / term_count))
     return newest_matches(sightings, searches, condition)
+
+
+def within_quota(found: DataFrame, searches: DataFrame, per_category: int) -> DataFrame:
+    """The first listings that each day's search for a term `found`, in the order of the replies.
+
+    A category's quota for a day is shared evenly among its `searches` (`partition_date`,
+    `category`, `search_term`), rounded down and never above what one search returns.
+    """
+    daily = ["partition_date", "category"]
+    wanted = F.floor(per_category / F.count_distinct("search_term"))
+    shares = searches.groupBy(daily).agg(wanted.alias("wanted"))
+    arrival = ["response_id", "position"]
+    first = top_per_group(found, [*daily, "search_term"], arrival, MOST_PER_SEARCH)
+    return first.join(shares, daily).where("rank <= wanted").select(found.columns)

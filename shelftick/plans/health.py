@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import datetime, timedelta
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftick.functions.text import sql_text
-from shelftick.functions.times import micros_since, moment
+from shelftick.functions.times import EPOCH, micros_since, moment, parse_iso_time
 from shelftick.operators.frames import report_frame, union_all
 from shelftick.plans.datasets import Dataset
 from shelftick.session import SPARK_FAILURES, describe_failure, run_together
@@ -37,7 +37,7 @@ def statistics(
     return report_frame(spark, described, STATISTICS)
 
 
-def store_status(existing: Mapping[str, DataFrame]) -> str:
+def store_status(existing: Collection[str]) -> str:
     """`healthy` once any table exists, stale or not, and `initializing` before."""
     return "healthy" if existing else "initializing"
 
@@ -50,18 +50,17 @@ def freshness(spark: SparkSession, existing: Mapping[str, DataFrame], now: datet
         for name, rows in existing.items()
         if "created_at" in rows.columns
     ]
+    loaded = union_all([none, *last_loads]).where("last_update IS NOT NULL")
+    return loaded.select("*", *age_columns(now), F.lit(store_status(existing)).alias("status"))
+
+
+def age_columns(now: datetime) -> list[Column]:
+    """`hours_ago` and `is_fresh` of the column `last_update`; both are null where it is."""
     hours = -micros_since(now, "last_update").cast("decimal(19,0)") / MICROS_PER_HOUR
-    return (
-        union_all([none, *last_loads])
-        .where("last_update IS NOT NULL")
-        .withColumns(
-            {
-                "hours_ago": hours.cast("decimal(12,2)"),
-                "is_fresh": F.col("last_update") > moment(now - FRESH_FOR),
-                "status": F.lit(store_status(existing)),
-            }
-        )
-    )
+    return [
+        hours.cast("decimal(12,2)").alias("hours_ago"),
+        (F.col("last_update") > moment(now - FRESH_FOR)).alias("is_fresh"),
+    ]
 
 
 def control_totals(rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -90,11 +89,21 @@ def missing_values(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _load_time(rows: DataFrame) -> Column:
+    """`created_at` in UTC, in whichever form the table has it; null if it has no such time."""
+    kind = dict(rows.dtypes).get("created_at")
+    if kind == "timestamp":
+        return moment(EPOCH) + F.expr("INTERVAL '0.000001' SECOND * unix_micros(created_at)")
+    if kind == "string":
+        return parse_iso_time("created_at")
+    loaded = F.col("created_at") if kind in ("timestamp_ntz", "date") else F.lit(None)
+    return loaded.cast("timestamp_ntz")
+
+
 def _describe(name: str, open_table: Callable[[str], DataFrame]) -> dict[str, Any]:
     try:
         rows = open_table(name)
-        loaded = F.max("created_at") if "created_at" in rows.columns else F.lit(None)
-        row_count, latest_update = rows.agg(F.count("*"), loaded.cast("timestamp_ntz")).first()
+        row_count, latest_update = rows.agg(F.count("*"), F.max(_load_time(rows))).first()
     except SPARK_FAILURES as failure:
         logger.warning("Could not read %s: %s", name, describe_failure(failure))
         return {"table_name": name, "failed": True, "error": describe_failure(failure)}

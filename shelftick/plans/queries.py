@@ -25,6 +25,7 @@ from shelftick.plans import (
     dashboard,
     health,
     ingestion,
+    landing,
     market_data,
     retention,
     summaries,
@@ -166,6 +167,15 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("source", "row_id", "partition_date", "entity", "reasons")
 
 
+def load_landed_records(
+    spark: SparkSession, data_dir: str, threshold: float = Settings.quality_threshold
+) -> DataFrame:
+    """Load the loosely typed records or quarantine them; returns what was stored for each."""
+    feeds, warehouse = _workspace(spark, data_dir)
+    landing.load_landed(warehouse, feeds.read("landed_records"), threshold)
+    return landing.stored_outcomes(warehouse)
+
+
 def quality_report(
     spark: SparkSession, data_dir: str, threshold: float = Settings.quality_threshold
 ) -> DataFrame:

@@ -47,7 +47,7 @@ def validate(
     days = reports if run_days is None else run_days
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace_days(dataset.validated, valid, days),
+        lambda: store_valid(warehouse, dataset, valid, days),
         lambda: file_reports(warehouse, dataset.rules, reports, days),
     )
     return reports
@@ -80,6 +80,13 @@ def validate_and_explain(
     warehouse.replace_within_days(COLLECTION_AUDIT, audits, days, lambda rows: rows.where(others))
 
 
+def store_valid(warehouse: Warehouse, dataset: Dataset, valid: DataFrame, days: Days) -> None:
+    """Replace the validated rows of `days`, apart from landed records, which have no raw row."""
+    warehouse.replace_within_days(
+        dataset.validated, valid, days, lambda stored: stored.where("landing_id IS NOT NULL")
+    )
+
+
 def report_quality(
     warehouse: Warehouse,
     rules: RuleSet,

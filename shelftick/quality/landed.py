@@ -28,6 +28,10 @@ logger = logging.getLogger(__name__)
 UNKNOWN_SOURCE = "unknown"
 DATETIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?\z"
 
+# A JSON number with an exponent or very many digits, which Spark would read through a double.
+# It is put in quotes for the keys that take text just as well.
+LONG_NUMBER = r"(?=[-\d.]{38}|[-\d.]+[eE])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+
 
 @dataclass(frozen=True)
 class FieldType:
@@ -94,10 +98,16 @@ def typed_records(landed: DataFrame, data_type: str) -> DataFrame:
     """The records of one data type with, for each key, its typed value and its `KEY_text`."""
     fields = FIELD_TYPES[data_type]
     records = landed.where(F.col("data_type") == data_type)
-    parsed = with_object(records, "payload", loose_schema(fields), "record")
+    quotable = "|".join(name for name, kind in fields.items() if kind.rule in (NUMBER.rule, None))
+    payload = F.regexp_replace("payload", rf'("(?:{quotable})"\s*:\s*){LONG_NUMBER}', '$1"$2"')
+    parsed = with_object(records, payload, loose_schema(fields), "record")
     values = ["record IS NOT NULL AS readable"]
     for name, kind in fields.items():
         text = f"try_cast(record.{name} AS string)"
+        if not kind.rule:
+            # A variant would sort an object's keys and drop a number's trailing zeros.
+            as_json = f"from_json(payload, '{name} string').{name}"
+            text = f"IF({text} IS NULL OR {is_text_sql(f'record.{name}')}, {text}, {as_json})"
         values += [f"{text} AS {name}_text", f"{kind.read(f'record.{name}', text)} AS {name}"]
     return with_once(parsed, "typed", F.expr(f"struct({', '.join(values)})")).select(
         *landed.columns, F.col("landed_at").alias("created_at"), "typed.*"
@@ -142,7 +152,7 @@ def batch_scores(landed: DataFrame) -> DataFrame:
         rules = landed_rules(data_type)
         verdict = (F.lit(rules.source).alias("source"), rules.is_valid().alias("valid"))
         verdicts.append(typed_records(landed, data_type).select("batch_id", *verdict))
-    unknown = _of_unknown_type(landed).select("batch_id", F.lit(UNKNOWN_SOURCE).alias("source"))
+    unknown = of_unknown_type(landed).select("batch_id", F.lit(UNKNOWN_SOURCE).alias("source"))
     return (
         union_all([*verdicts, unknown])
         .groupBy("batch_id", "source")
@@ -158,7 +168,7 @@ def batch_scores(landed: DataFrame) -> DataFrame:
 def report_unknown_types(landed: DataFrame) -> int:
     """Log an error if batches hold records that no rules exist for; returns how many batches."""
     batches, records, first, last = (
-        _of_unknown_type(landed)
+        of_unknown_type(landed)
         .agg(F.count_distinct("batch_id"), F.count("*"), F.min("batch_id"), F.max("batch_id"))
         .first()
     )
@@ -170,5 +180,6 @@ def report_unknown_types(landed: DataFrame) -> int:
     return batches
 
 
-def _of_unknown_type(landed: DataFrame) -> DataFrame:
+def of_unknown_type(landed: DataFrame) -> DataFrame:
+    """The records whose data type is null or has no rules."""
     return landed.where(F.col("data_type").isNull() | ~F.col("data_type").isin(*FIELD_TYPES))

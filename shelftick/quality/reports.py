@@ -43,7 +43,9 @@ def stored_score() -> Column:
     return exact_percentage("valid_records", "total_records").cast("decimal(5,2)")
 
 
-def scored(counts: DataFrame, threshold: float = Settings.quality_threshold) -> DataFrame:
+def scored(
+    counts: DataFrame, threshold: float = Settings.quality_threshold, *carried: str
+) -> DataFrame:
     """Complete each batch's `record_counts` to a report, flagged if it is below `threshold`."""
     return counts.select(
         *BATCH,
@@ -53,6 +55,7 @@ def scored(counts: DataFrame, threshold: float = Settings.quality_threshold) ->
         stored_score().alias("quality_score"),
         *(f"{severity}_issues" for severity in WORST_FIRST),
         (unrounded_score() < threshold).alias("below_threshold"),
+        *carried,
     )
 
 

@@ -128,18 +128,22 @@ class RuleSet:
         """The rows without errors and critical issues."""
         return rows.where(self.is_valid())
 
-    def rejected(self, rows: DataFrame) -> DataFrame:
-        """The other rows, with `source`, `row_id`, `entity` and the sorted `reasons`."""
+    def reasons(self) -> Column:
+        """A row's errors and critical issues as a sorted list of `FIELD:RULE`."""
         reasons = ", ".join(
             f"IF({f.absent}, NULL, {sql_text(f'{f.field}:{f.rule}')})"
             for f in self.findings
             if f.severity.invalidates
         )
-        return rows.where(~self.is_valid()).selectExpr(
-            f"{sql_text(self.source)} AS source",
-            f"{self.row_id} AS row_id",
-            f"{self.entity} AS entity",
-            f"sort_array(array_compact(array({reasons}))) AS reasons",
+        return F.expr(f"sort_array(array_compact(array({reasons})))")
+
+    def rejected(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not valid, with `source`, `row_id`, `entity` and `reasons`."""
+        return rows.where(~self.is_valid()).select(
+            F.lit(self.source).alias("source"),
+            F.col(self.row_id).alias("row_id"),
+            F.col(self.entity).alias("entity"),
+            self.reasons().alias("reasons"),
             "*",
         )
 

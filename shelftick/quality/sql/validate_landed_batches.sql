@@ -1,22 +1,11 @@
--- uses: landed_values, record_type_issues
-WITH invalid AS (
-    SELECT landing_id FROM record_type_issues
-    UNION
-    SELECT landing_id
-    FROM landed_values
-    WHERE field IN ('item_id', 'title', 'price', 'currency', 'category', 'collected_at', 'symbol',
-                    'current_price')
-          AND NOT regexp_matches(coalesce(value, ''), '[^\t-\r\x{85}\p{Z}]')
-       OR field IN ('price', 'current_price', 'market_cap') AND TRY_CAST(value AS DOUBLE) <= 0
-       OR field = 'volume' AND trunc(TRY_CAST(value AS DOUBLE)) < 0
-),
-judged AS (
+-- uses: invalid_landings
+WITH judged AS (
     SELECT batch_id,
            CASE WHEN data_type IN ('product', 'stock') THEN data_type || '_data'
                 ELSE 'unknown' END AS source,
            CASE WHEN data_type IN ('product', 'stock')
                 THEN (invalid.landing_id IS NULL)::INTEGER END AS is_valid
-    FROM landed_records LEFT JOIN invalid USING (landing_id)
+    FROM landed_records LEFT JOIN invalid_landings AS invalid USING (landing_id)
 )
 SELECT batch_id, source, count(*) AS total_records, sum(is_valid)::BIGINT AS valid_records,
        total_records - valid_records AS invalid_records,

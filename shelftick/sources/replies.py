@@ -31,6 +31,8 @@ ITEM_SCHEMA = """
 NUMERIC_AMOUNT = r'("value"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 
 WHOLE_REPLY = -1
+IS_LISTING = f"(reason IS NULL AND position != {WHOLE_REPLY})"
+IS_FAILED_CALL = f"(reason IS NOT NULL AND position = {WHOLE_REPLY})"
 POSITION_BITS = 20
 # The number of calls that the search service allows in a day.
 DAILY_CALL_LIMIT = 5000
@@ -88,7 +90,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
 def listings_of(parsed: DataFrame) -> DataFrame:
     """The product rows among `parse_replies`; `record_id` follows the order of the replies."""
     return (
-        parsed.where(f"reason IS NULL AND position != {WHOLE_REPLY}")
+        parsed.where(IS_LISTING)
         .drop("reason", "raw_text", "search_term")
         .fillna({"item_id": ""})
         .withColumn("record_id", F.expr(f"shiftleft(response_id, {POSITION_BITS}) | position"))
@@ -115,8 +117,8 @@ def call_usage(parsed: DataFrame, daily_limit: int = DAILY_CALL_LIMIT) -> DataFr
         parsed.groupBy("partition_date")
         .agg(
             F.expr("count_if(position <= 0) AS calls"),
-            F.expr(f"count_if(position = {WHOLE_REPLY} AND reason IS NOT NULL) AS failed_calls"),
-            F.expr(f"count_if(position != {WHOLE_REPLY} AND reason IS NULL) AS listings"),
+            F.expr(f"count_if({IS_FAILED_CALL}) AS failed_calls"),
+            F.expr(f"count_if({IS_LISTING}) AS listings"),
         )
         .withColumn("calls_left", F.greatest(daily_limit - F.col("calls"), F.lit(0)))
     )

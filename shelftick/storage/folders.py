@@ -35,6 +35,16 @@ class Location:
         """Whether this is a file, or a folder with anything in it."""
         return self.exists() and self._files.listStatusIterator(self._path).hasNext()
 
+    def entries(self) -> dict[str, bool]:
+        """The names in this folder that Spark does not hide, and whether each is a folder."""
+        listed = self._files.listStatus(self._path)
+        found = {entry.getPath().getName(): entry.isDirectory() for entry in listed}
+        return {name: found[name] for name in found if name[0] not in "._" or "=" in name}
+
+    def has_data(self) -> bool:
+        """Whether this is a file, or a folder with a file below it that Spark does not hide."""
+        return self.is_file() or any((self / name).has_data() for name in self.entries())
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match `pattern`."""
         matches = self._files.globStatus((self / pattern)._path) or []

@@ -46,6 +46,8 @@ class Table:
 
 
 VALIDATION_STAMP = {"validation_score": "decimal(5,2)", "validation_timestamp": "timestamp_ntz"}
+# Where a validated row came from if it was landed loosely typed; null in all other rows.
+PLACE_IN_BATCH = {"landing_id": "bigint", "batch_id": "bigint"}
 PLACE_IN_REPLY = {"response_id": "bigint", "position": "int"}
 DEFAULT_CURRENCY = {"currency": "'USD'"}
 OTHER_FEEDS = "feeds"
@@ -70,17 +72,20 @@ RAW_STOCK_DATA = Table(
 )
 
 VALIDATED_PRODUCTS = replace(
-    RAW_PRODUCTS, name="validated_products", columns={**RAW_PRODUCTS.columns, **VALIDATION_STAMP}
+    RAW_PRODUCTS,
+    name="validated_products",
+    columns={**RAW_PRODUCTS.columns, **VALIDATION_STAMP, **PLACE_IN_BATCH},
 )
 
 VALIDATED_STOCK_DATA = replace(
     RAW_STOCK_DATA,
     name="validated_stock_data",
-    columns={**RAW_STOCK_DATA.columns, **VALIDATION_STAMP},
+    columns={**RAW_STOCK_DATA.columns, **VALIDATION_STAMP, **PLACE_IN_BATCH},
 )
 
 # `filed_by` gives each writer its own partitions, so that one never replaces another's reports.
 # `report_week` lets the monitor find new reports, whichever days they are about.
+# `batch_id` is set only in the reports on landed batches, of which a day can have many.
 DATA_QUALITY_METRICS = Table(
     "data_quality_metrics",
     {
@@ -94,6 +99,7 @@ DATA_QUALITY_METRICS = Table(
         **dict.fromkeys(ISSUE_COUNTS, "bigint"),
         "generated_at": "timestamp_ntz",
         **CREATED,
+        "batch_id": "bigint",
         "filed_by": "string",
         "report_week": "date",
     },
@@ -250,6 +256,22 @@ QUARANTINE = Table(
     partition_by=("source", "partition_date"),
 )
 
+# The landed records that could not be loaded, as they came.
+LANDED_QUARANTINE = Table(
+    "landed_quarantine",
+    {
+        **PLACE_IN_BATCH,
+        "data_type": "string",
+        "outcome": "string",
+        "reasons": "array<string>",
+        "payload": "string",
+        "landed_at": "timestamp_ntz",
+        "partition_date": "date",
+        **CREATED,
+    },
+    key=("landing_id",),
+)
+
 # What became of each source's records of a day, and why, with the quality report as text.
 COLLECTION_AUDIT = Table(
     "collection_audit",
@@ -428,6 +450,7 @@ FURTHER_TABLES = (
     LISTING_REJECTS,
     SKIPPED_FETCHES,
     QUARANTINE,
+    LANDED_QUARANTINE,
     COLLECTION_AUDIT,
     DAILY_DIGESTS,
     LOAD_LOG,

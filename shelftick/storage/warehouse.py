@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from threading import Lock
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftick.config import REPORT_TIME, utc_now
-from shelftick.functions.text import sql_text
+from shelftick.functions.text import sql_name, sql_text
 from shelftick.operators.frames import report_frame
 from shelftick.schemas import ddl
 from shelftick.storage.folders import Location
@@ -20,6 +21,10 @@ from shelftick.storage.scratch import scratch_path
 from shelftick.storage.tables import Table
 
 MARKER_FILE = "_shelftick_warehouse"
+# The folder name that Spark gives a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PARQUET = ".parquet"
+GLOB_MARKS = re.compile(r"[][{}*?\\]")
 
 # One partition of a table: the text of each partition column's value.
 Partition = Mapping[str, str]
@@ -85,6 +90,27 @@ class Warehouse:
         """Whether this or an earlier session created the table."""
         return (self.location / table.name).exists()
 
+    def table_names(self) -> list[str]:
+        """The names of all tables, whoever wrote them: the folders and the `NAME.parquet` files.
+
+        Bookkeeping has names that begin with `_` or `.`, and views are not stored.
+        """
+        entries = self.location.entries()
+        stored = (name for name in entries if entries[name] or name.endswith(PARQUET))
+        return sorted({name.removesuffix(PARQUET) for name in stored})
+
+    def read_undeclared(self, name: str) -> DataFrame:
+        """One of `table_names` with the schema of its files; without any it is empty."""
+        place = self.location / name
+        if not place.exists():
+            place = self.location / f"{name}{PARQUET}"
+        if place.has_data():
+            return self.spark.read.parquet(GLOB_MARKS.sub(r"\\\g<0>", str(place)))
+        in_catalog = f"`{self.database}`.{sql_name(name)}"
+        if self.spark.catalog.tableExists(in_catalog):
+            return self.spark.table(in_catalog)
+        return self.spark.range(0).drop("id")
+
     def create(self, table: Table) -> str:
         """Create the table if absent and return its full name.
 
@@ -120,6 +146,11 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()
         return [dict(map(unquote, level.split("=")) for level in p.split("/")) for (p,) in listed]
 
+    def days(self, table: Table) -> set[date]:
+        """The days for which a table that is partitioned by day has a folder."""
+        values = {folder.rpartition("=")[2] for folder in self._folders(table)}
+        return set(map(date.fromisoformat, values - {NULL_PARTITION}))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table."""
         self._insert(table, rows, overwrite=False)
@@ -203,8 +234,8 @@ class Warehouse:
 
     def register_view(self, name: str, rows: DataFrame) -> None:
         """Make `rows` available to this session's SQL as `name`, following later writes."""
-        rows.createOrReplaceTempView(name)
-        self._views.add(name)
+        rows.createOrReplaceTempView(sql_name(name))
+        self._views.add(sql_name(name))
 
     def _folders(self, table: Table) -> list[str]:
         """The folders of the table's partitions, whether or not the catalog knows of them."""
