@@ -211,7 +211,7 @@ class Warehouse:
         spare: Callable[[DataFrame], DataFrame],
         **fixed: str,
     ) -> None:
-        """`replace_days` in a table that others write too: `spare` picks the stored rows to keep."""
+        """`replace_days` in a table that others write too: `spare` picks the rows that stay."""
         stored = self.read_days(table, days)
         if stored.inputFiles():
             for name, text in fixed.items():
