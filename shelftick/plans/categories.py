@@ -34,7 +34,7 @@ NO_ANSWER = "every reply is an error or unreadable"
 
 
 class Outcome(NamedTuple):
-    """How collecting a category went on one day, or without a `day` on all; no `error` is well."""
+    """How collecting a category went on one `day`, or on all if that is None."""
 
     category: str
     day: date | None

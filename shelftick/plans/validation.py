@@ -35,21 +35,14 @@ def validate(
     raw: DataFrame,
     threshold: float = Settings.quality_threshold,
     run_days: Days | None = None,
-    also_days: Collection[date] = (),
 ) -> DataFrame:
     """Store the valid rows with their day's score, and file and return each day's quality report.
 
     A day that scores below `threshold` is logged as a warning and goes through all the same.
-    This replaces `run_days`, by default the days of `raw`. `also_days` are reported even if empty.
+    This replaces `run_days`, by default the days of `raw`.
     """
-    reports = reviewed(batch_reports(raw, dataset.rules, threshold, also_days))
-    valid = stamped(dataset.rules.valid(raw), reports, warehouse.now())
-    days = reports if run_days is None else run_days
-    run_together(
-        warehouse.spark,
-        lambda: store_valid(warehouse, dataset, valid, days),
-        lambda: file_reports(warehouse, dataset.rules, reports, days),
-    )
+    reports = reviewed(batch_reports(raw, dataset.rules, threshold))
+    _store_scored(warehouse, dataset, raw, reports, run_days)
     return reports
 
 
@@ -65,19 +58,28 @@ def validate_and_explain(
     On its `reply_days` a kind has a batch even if no record came of the replies.
     """
 
-    def audited(dataset: Dataset) -> DataFrame:
-        rows, also_days = raw[dataset], (reply_days or {}).get(dataset, ())
-        reports, _ = run_together(
-            warehouse.spark,
-            partial(validate, warehouse, dataset, rows, threshold, run_days, also_days),
-            partial(quarantine, warehouse, dataset.rules, rows, run_days),
+    def score(kind: Dataset) -> DataFrame:
+        also_days = (reply_days or {}).get(kind, ())
+        return reviewed(batch_reports(raw[kind], kind.rules, threshold, also_days))
+
+    scores = run_together(warehouse.spark, *(partial(score, kind) for kind in raw))
+    batches = list(zip(raw, raw.values(), scores))
+
+    def store_audits() -> None:
+        others = ~F.col("source").isin([kind.rules.source for kind in raw])
+        warehouse.replace_within_days(
+            COLLECTION_AUDIT,
+            union_all(_audits(warehouse, *batch) for batch in batches),
+            days=union_all(scores) if run_days is None else run_days,
+            spare=lambda stored: stored.where(others),
         )
-        return _audits(warehouse, dataset, rows, reports)
 
-    audits = union_all(run_together(warehouse.spark, *(partial(audited, kind) for kind in raw)))
-    others = ~F.col("source").isin([dataset.rules.source for dataset in raw])
-    days = audits if run_days is None else run_days
-    warehouse.replace_within_days(COLLECTION_AUDIT, audits, days, lambda rows: rows.where(others))
+    run_together(
+        warehouse.spark,
+        store_audits,
+        *(partial(_store_scored, warehouse, *batch, run_days) for batch in batches),
+        *(partial(quarantine, warehouse, kind.rules, raw[kind], run_days) for kind in raw),
+    )
 
 
 def store_valid(warehouse: Warehouse, dataset: Dataset, valid: DataFrame, days: Days) -> None:
@@ -137,10 +139,22 @@ def file_reports(warehouse: Warehouse, rules: RuleSet, reports: DataFrame, days:
     warehouse.replace_days(DATA_QUALITY_METRICS, metrics, days, filed_by=rules.source)
 
 
+def _store_scored(
+    warehouse: Warehouse, dataset: Dataset, raw: DataFrame, reports: DataFrame, days: Days | None
+) -> None:
+    valid = stamped(dataset.rules.valid(raw), reports, warehouse.now())
+    days = reports if days is None else days
+    run_together(
+        warehouse.spark,
+        partial(store_valid, warehouse, dataset, valid, days),
+        partial(file_reports, warehouse, dataset.rules, reports, days),
+    )
+
+
 def _audits(
     warehouse: Warehouse, dataset: Dataset, raw: DataFrame, reports: DataFrame
 ) -> DataFrame:
-    """Each of the filed `reports` with what its day lost and why, and as readable text."""
+    """Each of `reports` with what its day lost and why, and as readable text."""
     rules, arrival = dataset.rules, dataset.arrival
     issues = rules.issues(raw, "partition_date", *arrival)
     texts = report_texts(reports, issues, warehouse.now(), arrival=arrival)
