@@ -1,68 +1,145 @@
-"""Exact nearest neighbours among sparse vectors with a block-max index (Ding and Suel 2011)."""
+"""Exact nearest neighbours among sparse vectors with a block-max index (Ding and Suel 2011).
+
+Most entries belong to faint terms, which many vectors hold with little weight. Their block maxima
+bound what they can add to a product, and the postings of the other terms give the rest of it. Only
+the vectors that could then still be among the nearest are multiplied out, over all their terms.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from shelftick.llm.texts import Ragged, running_total, spread
+from shelftick.llm.texts import Ragged, spread
 
 BLOCK = 128
 
+# A common term is faint below this mean weight. That decides the work of a search, not its result.
+FAINT = 0.05
+
 # Products are rounded to this many places, so that the order of their terms cannot break a tie.
 PLACES = 9
+ROUNDING = 10.0**-PLACES
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings by term and by block of vectors, and each term's greatest weight in each block."""
+    """The vectors, each faint term's greatest weight in each block, and the others' postings.
+
+    `rows` has each term's row in `block_max`, or -1. A faint term has more entries than there are
+    blocks, so the maxima take less room than the vectors, however large the vocabulary.
+    """
 
-    bounds: np.ndarray
-    places: np.ndarray
+    terms: Ragged
     weights: np.ndarray
+    postings: Ragged
+    posted_weights: np.ndarray
+    rows: np.ndarray
     block_max: np.ndarray
+    faint_lengths: np.ndarray
 
     @classmethod
     def of(cls, terms: Ragged, weights: np.ndarray, vocabulary: int) -> BlockMaxIndex:
         """Index vectors given by their term numbers and, in the same order, positive weights."""
         blocks = -(-len(terms.sizes) // BLOCK)
-        cell = terms.values.astype(np.int64) * blocks + terms.owners // BLOCK
-        order = np.argsort(cell, kind="stable")
-        bounds = running_total(np.bincount(cell, minlength=vocabulary * blocks))
-        greatest = Ragged(weights[order], bounds).reduce(np.maximum).reshape(vocabulary, blocks)
-        return cls(bounds, (terms.owners % BLOCK).astype(np.uint8)[order], weights[order], greatest)
+        sizes, totals = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, weights.dtype)
+        for _, term, weight in _by_block(terms, weights):
+            np.add.at(sizes, term, 1)
+            np.add.at(totals, term, weight)
+        faint = (sizes > max(blocks, BLOCK)) & (totals < FAINT * sizes)
+        rows = np.where(faint, np.cumsum(faint) - 1, -1).astype(np.int32)
+        sizes[faint] = 0
+
+        postings = Ragged.of_sizes(np.zeros(sizes.sum(), np.int32), sizes)
+        posted, free = np.zeros(sizes.sum(), weights.dtype), postings.bounds[:-1].copy()
+        greatest = np.zeros((faint.sum(), blocks), weights.dtype)
+        squares = np.zeros(len(terms.sizes))
+        for owner, term, weight in _by_block(terms, weights):
+            at = np.flatnonzero(faint[term])
+            np.maximum.at(greatest, (rows[term[at]], owner[at] // BLOCK), weight[at])
+            np.add.at(squares, owner[at], np.square(weight[at], dtype=float))
+
+            at = np.flatnonzero(~faint[term])
+            at = at[np.argsort(term[at], kind="stable")]
+            held, counts = np.unique(term[at], return_counts=True)
+            places = spread(free[held], counts)
+            postings.values[places], posted[places] = owner[at], weight[at]
+            free[held] += counts
+        return cls(terms, weights, postings, posted, rows, greatest, np.sqrt(squares))
+
+    def __reduce__(self) -> tuple:
+        """Only the vectors travel, as a broadcast is kept on every machine's disk."""
+        return type(self).of, (self.terms, self.weights, len(self.rows))
+
+    def vector(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The terms and weights of one of the indexed vectors."""
+        own = slice(*self.terms.bounds[number : number + 2])
+        return self.terms.values[own], self.weights[own]
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and products of the `k` vectors with the greatest positive dot product.
 
-        Blocks are read in the order of their upper bounds, twice as many each time, until none is
-        left that could change the result. Ties go to the lower number.
+        `terms` must ascend. Vectors are read in the order of their upper bounds, twice as many each
+        time, until none is left that could change the result. Ties go to the lower number.
         """
-        ceilings = (weights @ self.block_max[terms]).round(PLACES)
-        waiting = np.argsort(-ceilings, kind="stable")[: np.count_nonzero(ceilings)]
-        best, products, at_once = np.zeros(0, np.int64), np.zeros(0), 2
+        terms, weights = terms.astype(self.terms.values.dtype), weights.astype(float)
+        waiting, ceilings = self._candidates(terms, weights, k)
+        best, products, at_once = np.zeros(0, np.int64), np.zeros(0), k + 3
         while len(waiting):
-            found, scores = self._score(terms, weights, waiting[:at_once])
-            best, products = np.append(best, found), np.append(products, scores)
-            top = np.lexsort((best, -products))[:k]
+            order = np.argpartition(-ceilings, min(at_once, len(waiting)) - 1)
+            now, later = waiting[order[:at_once]], order[at_once:]
+            best = np.append(best, now)
+            products = np.append(products, self._products(terms, weights, now))
+            top = np.lexsort((best, -products))[: min(k, np.count_nonzero(products))]
             best, products = best[top], products[top]
-            waiting, at_once = waiting[at_once:], 2 * at_once
             if len(best) == k:
-                could_tie = (ceilings[waiting] == products[-1]) & (waiting * BLOCK < best[-1])
-                waiting = waiting[(ceilings[waiting] > products[-1]) | could_tie]
+                later = later[ceilings[later] >= products[-1] - ROUNDING]
+            waiting, ceilings = waiting[later], ceilings[later]
+            at_once = min(2 * at_once, 8 * BLOCK)
         return best, products
 
-    def _score(
-        self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray
+    def _candidates(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        cells = (blocks[:, None] + terms * self.block_max.shape[1]).ravel()
-        sizes = self.bounds[cells + 1] - self.bounds[cells]
-        postings = spread(self.bounds[cells], sizes)
-        block, term = np.divmod(np.repeat(np.arange(len(cells)), sizes), len(terms))
-        parts = self.weights[postings] * weights[term]
-        sums = np.bincount(block * BLOCK + self.places[postings], parts).round(PLACES)
-        found = np.flatnonzero(sums)
-        return blocks[found // BLOCK] * BLOCK + found % BLOCK, sums[found]
+        """The vectors that could be among the `k` nearest, with upper bounds of their products."""
+        starts = self.postings.bounds[terms]
+        sizes = self.postings.bounds[terms + 1] - starts
+        at = spread(starts, sizes)
+        parts = self.posted_weights[at] * np.repeat(weights, sizes)
+        known = np.bincount(self.postings.values[at], parts, len(self.faint_lengths))
+        leaders = np.maximum.reduceat(known, np.arange(0, len(known), BLOCK))
+        floor = np.partition(leaders, -k)[-k] if len(leaders) >= k else 0
+
+        # The faint terms add no more than the product of their lengths, nor than their maxima give.
+        faint = self.rows[terms] >= 0
+        ceilings = np.linalg.norm(weights[faint]) * self.faint_lengths
+        ceilings += known
+        found = np.flatnonzero(ceilings > max(floor - 2 * ROUNDING, 0))
+        ceilings = ceilings[found]
+        if len(found) > BLOCK:
+            by_block = weights[faint] @ self.block_max[self.rows[terms[faint]]].astype(float)
+            ceilings = np.minimum(ceilings, known[found] + by_block[found // BLOCK])
+        return found[ceilings > 0], ceilings[ceilings > 0]
+
+    def _products(self, terms: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        starts = self.terms.bounds[vectors]
+        sizes = self.terms.bounds[vectors + 1] - starts
+        at = spread(starts, sizes)
+        held = self.terms.values[at]
+        places = np.searchsorted(terms[:-1], held)
+        parts = self.weights[at] * weights[places] * (terms[places] == held)
+        return Ragged.of_sizes(parts, sizes).reduce().round(PLACES)
+
+
+def _by_block(
+    terms: Ragged, weights: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The vector number, term and weight of all entries, a block at a time to spare memory."""
+    for first in range(0, len(terms.bounds) - 1, BLOCK):
+        bounds = terms.bounds[first : first + BLOCK + 1]
+        own = slice(bounds[0], bounds[-1])
+        yield first + Ragged(terms.values, bounds).owners, terms.values[own], weights[own]

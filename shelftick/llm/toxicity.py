@@ -1,8 +1,8 @@
 """Toxicity scores from the votes of the nearest labelled examples by TF-IDF cosine.
 
-A few words make a long text toxic, and over all words the nearest examples would merely share its
-topic. The vectors therefore span the terms that the labels show to go with toxicity. The search in
-that space is exact, and the examples that it finds are returned as evidence.
+A few words make a long text toxic, and by plain TF-IDF the nearest examples would merely share its
+topic. The vectors span every term of the examples, but each is weighted by how much the labels show
+it to go with toxicity. The search is exact, and the examples that it finds are given as evidence.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftick.llm.batches import (
@@ -37,10 +38,21 @@ VERDICT = (
     "neighbours array<struct<doc_id: long, similarity: double, toxic: int>>"
 )
 
-# A vote weighs 1 / (cosine distance + SOFTENING), and a vote of weight 1 for "clean" is added, so
-# that a text without neighbours has an answer too.
+# A vote weighs cosine / (cosine distance + SOFTENING), so examples that share next to nothing with a
+# text cannot outvote a close one. A vote of weight 1 for "clean" is added, so that a text without
+# close neighbours has an answer too.
 SOFTENING = 0.1
 
+# A term's lift is taken as if it were in PRIOR_EXAMPLES more examples, toxic at the base rate. The
+# power keeps the many small lifts that come by chance from outweighing a large one.
+PRIOR_EXAMPLES, LIFT_POWER = 4, 4
+
+# What a term weighs without any lift. It fades as more examples hold the term, but never to 0.
+DOUBT = 0.03
+
+# Terms are named in the evidence from this lift on. It has no bearing on scores or neighbours.
+NAMED_LIFT = 0.5
+
 # The first bytes of U+0080 to U+00BF and of U+2000 to U+2FFF, which are marks and symbols rather
 # than letters, with the length of those characters in UTF-8.
 SYMBOL_LEADS = {0xC2: 2, 0xE2: 3}
@@ -50,29 +62,47 @@ NOTHING_LEARNT = Calibration(slope=0.0, intercept=-4.0)
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of a model, and what a term needs in order to be used.
+    """How many examples vote on a text, and the most labelled ids that are drawn.
 
-    At most `max_examples` labelled documents are drawn, with `max_postings` vector entries in all.
-    A term must occur in `min_support` of the toxic ones and raise the chance of toxicity `min_lift`
-    of the way from its base rate to 1, with a log-likelihood ratio of `min_evidence` against mere
-    chance. The best `max_terms` are taken.
+    A model holds every term of every example, in 8 to 16 bytes each.
     """
 
     neighbours: int = 9
     max_examples: int = 100_000
-    max_postings: int = 2_000_000
-    max_terms: int = 2_048
-    min_support: float = 0.001
-    min_lift: float = 0.4
-    min_evidence: float = 10.0
+
+
+class Tally(NamedTuple):
+    """How many toxic examples and how many in all hold each term, and the toxic share by chance."""
+
+    toxic: np.ndarray
+    examples: np.ndarray
+    base: float
+
+    def take(self, terms: np.ndarray) -> Tally:
+        """The counts of the terms with the given numbers."""
+        return Tally(self.toxic[terms], self.examples[terms], self.base)
+
+    def without(self, label: int) -> Tally:
+        """The counts less one example that holds all the terms."""
+        return Tally(self.toxic - label, self.examples - 1, self.base)
+
+    def lifts(self) -> np.ndarray:
+        """How much of the way from the base rate to 1 each term raises the chance of toxicity."""
+        excess = np.maximum(self.toxic - self.base * self.examples, 0)
+        return excess / ((self.examples + PRIOR_EXAMPLES) * (1 - self.base))
+
+    def evidence(self) -> np.ndarray:
+        """The positive factor by which the labels weight each term."""
+        return self.lifts() ** LIFT_POWER + DOUBT / np.sqrt(self.examples + 1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Term hashes with their inverse document frequencies, and the indexed examples."""
+    """Sorted term hashes with their counts and weights (IDF times evidence), and the examples."""
 
     vocabulary: np.ndarray
-    idf: np.ndarray
+    tally: Tally
+    term_weights: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
@@ -81,16 +111,24 @@ class ToxicityModel:
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """The share of the distance-weighted votes that say toxic."""
-        weights = 1 / (1 - cosines + SOFTENING)
+        weights = cosines / (1 - cosines + SOFTENING)
         return weights @ self.labels[examples] / (weights.sum() + 1)
 
 
 class Matches(NamedTuple):
-    """Each text's distinct vocabulary numbers, with their counts and first spellings."""
+    """Each text's vocabulary numbers, ascending, with their counts and first places in `utf8`."""
 
     terms: Ragged
     counts: np.ndarray
-    spellings: list[bytes]
+    utf8: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def spellings(self, keep: np.ndarray) -> pa.ListArray:
+        """The marked terms of each text, spelt out."""
+        places = zip(self.starts[keep].tolist(), self.ends[keep].tolist())
+        spelt = pa.array([self.utf8[start:end].tobytes() for start, end in places], pa.string())
+        return Ragged(spelt, self.terms.where(keep).bounds).to_arrow()
 
 
 def train_toxicity_model(
@@ -99,52 +137,38 @@ def train_toxicity_model(
     """Index the documents named in `labels` (`doc_id`, `toxic`: 0 or 1) and calibrate the votes.
 
     Copies and near copies count as one example. Document frequencies are counted over all `docs`.
-    Calibration leaves each example out of its own vote. Without examples of both kinds nothing is
-    learnt, and every text gets the same low score.
+    Calibration leaves each example out of its own vote, and its label out of its own vector.
+    Without examples of both kinds nothing is learnt, and every text gets the same low score.
     """
+    spark = docs.sparkSession
     independent = _independent(labelled_sample(docs, labels, "toxic", training.max_examples))
     sample = labelled_sample(docs, independent, "label", training.max_examples)
-    vocabulary = _telling_terms(sample, independent, training)
-    idf = _inverse_frequencies(docs, vocabulary)
-
-    vectors = map_batches(
-        sample.withColumn("lot", F.xxhash64("text")),
-        partial(_vectors, vocabulary=vocabulary, idf=idf),
-        "lot long, doc_id long, label int, terms array<int>, weights array<double>",
-    )
-    examples = (
-        vectors.orderBy("lot", "doc_id")
-        .limit(training.max_examples)
-        .withColumn("postings", F.sum(F.size("terms")).over(Window.orderBy("lot", "doc_id")))
-        .where(F.col("postings") <= training.max_postings)
-        # Examples with the same heaviest term come to share blocks, which tightens the bounds.
-        .withColumn("heaviest", F.array_max(F.arrays_zip("weights", "terms")))
-        .sortWithinPartitions(F.col("heaviest.terms").asc_nulls_last(), "heaviest.weights", "lot")
-        .select("doc_id", "label", "terms", "weights")
-        .toArrow()
-    )
-    terms, weights = (Ragged.from_arrow(examples[n].combine_chunks()) for n in ("terms", "weights"))
-    index = BlockMaxIndex.of(terms, weights.values, len(vocabulary))
-    ids, truth = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
-    model = ToxicityModel(vocabulary, idf, index, ids, truth, training.neighbours)
+    vocabulary, tally = _tally_terms(sample)
+    known = spark.sparkContext.broadcast(vocabulary)
+    term_weights = _inverse_frequencies(docs, known) * tally.evidence()
+
+    weighting = spark.sparkContext.broadcast(term_weights)
+    terms, weights, ids, truth = _examples(sample, known, weighting)
+    index = BlockMaxIndex.of(terms, weights, len(vocabulary))
+    model = ToxicityModel(vocabulary, tally, term_weights, index, ids, truth, training.neighbours)
     if len(np.unique(truth)) < 2:
         return model
 
-    votes = np.zeros(len(truth))
-    for own, vector in enumerate(zip(terms.lists(), weights.lists())):
-        if len(vector[0]):
-            found, cosines = index.nearest(*vector, training.neighbours + 1)
-            others = np.flatnonzero(found != own)[: training.neighbours]
-            votes[own] = model.vote(found[others], cosines[others])
-    return replace(model, calibration=Calibration.fit(votes, truth))
+    shared = spark.sparkContext.broadcast(model)
+    vote = partial(_votes_of_others, shared=shared)
+    votes = map_batches(spark.range(len(truth)), vote, "id long, vote double").toArrow()
+    shared.destroy()
+    calibration = Calibration.fit(votes.sort_by("id")["vote"].to_numpy(), truth)
+    return replace(model, calibration=calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`docs` with the chance `score` that a text is toxic, `predicted` (1 from 0.5), and evidence.
 
-    The evidence is the text's vocabulary `terms` and its nearest examples, `neighbours`; equally
-    near ones are taken in the order of the index. A text without such terms, as a null or empty one
-    is, has no neighbours and the lowest score. Only the text is looked at, and nothing is shuffled.
+    The evidence is the text's nearest examples over all terms, `neighbours`, and those of its
+    `terms` that clearly go with toxicity; equally near examples come in the order of the index.
+    A text that shares no term with any example, as a null or empty one, has no neighbours and the
+    lowest score. Only the text is looked at, and nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(docs, lambda texts: _judge(texts, shared.value), VERDICT)
@@ -152,21 +176,39 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _judge(texts: Texts, model: ToxicityModel) -> Columns:
     matches = _matches(texts, model.vocabulary)
-    votes, evidence = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-    for own, vector in enumerate(zip(matches.terms.lists(), _tf_idf(matches, model.idf).lists())):
-        if len(vector[0]):
-            found, cosines = model.index.nearest(*vector, model.neighbours)
-            votes[own] = model.vote(found, cosines)
-            evidence[own] = list(zip(model.doc_ids[found], cosines, model.labels[found]))
+    weights = _tf_idf(matches, model.term_weights)
+    votes, evidence = np.zeros(len(texts)), []
+    for own, vector in enumerate(zip(matches.terms.lists(), weights.lists())):
+        found, products = model.index.nearest(*vector, model.neighbours)
+        # The examples are held in single precision, which can put a copy just above 1.
+        cosines = np.minimum(products, 1)
+        votes[own] = model.vote(found, cosines)
+        evidence.append(list(zip(model.doc_ids[found], cosines, model.labels[found])))
     scores = model.calibration(votes)
     return {
         "score": scores,
         "predicted": (scores >= 0.5).astype(np.int32),
-        "terms": Ragged(pa.array(matches.spellings, pa.string()), matches.terms.bounds).to_arrow(),
+        "terms": matches.spellings(model.tally.take(matches.terms.values).lifts() >= NAMED_LIFT),
         "neighbours": evidence,
     }
 
 
+def _votes_of_others(batches: Batches, shared: Broadcast[ToxicityModel]) -> Iterator[Columns]:
+    model = shared.value
+    for batch in batches:
+        votes = []
+        for own in batch["id"].to_pylist():
+            terms, weights = model.index.vector(own)
+            tally = model.tally.take(terms)
+            blind = tally.without(model.labels[own])
+            weights = weights * (blind.examples > 0) * blind.evidence() / tally.evidence()
+            weights /= np.linalg.norm(weights) or 1
+            found, cosines = model.index.nearest(terms, weights, model.neighbours + 1)
+            others = np.flatnonzero(found != own)[: model.neighbours]
+            votes.append(model.vote(found[others], cosines[others]))
+        yield {"id": batch["id"], "vote": votes}
+
+
 def _terms(texts: Texts) -> tuple[Texts, Spans]:
     """The texts in lower case, and their runs of letters and digits."""
     lower = Texts(pc.utf8_lower(texts.strings))
@@ -179,55 +221,78 @@ def _terms(texts: Texts) -> tuple[Texts, Spans]:
 
 def _matches(texts: Texts, vocabulary: np.ndarray) -> Matches:
     lower, spans = _terms(texts)
-    numbers = pc.index_in(lower.hashes(spans).values, pa.array(vocabulary))
-    at = np.flatnonzero(numbers.is_valid())
-    owner, number = np.searchsorted(spans.bounds, at, "right") - 1, numbers.drop_null().to_numpy()
+    hashes, which = np.unique(lower.hashes(spans).values, return_inverse=True)
+    numbers = np.searchsorted(vocabulary, hashes)
+    known = numbers < len(vocabulary)
+    known[known] = vocabulary[numbers[known]] == hashes[known]
+    at = np.flatnonzero(known[which])
+    owner, number = np.searchsorted(spans.bounds, at, "right") - 1, numbers[which[at]]
     _, first, counts = np.unique(owner << 32 | number, return_index=True, return_counts=True)
-    places = zip(spans.starts[at[first]].tolist(), spans.ends[at[first]].tolist())
-    return Matches(
-        Ragged.of_sizes(number[first], np.bincount(owner[first], minlength=len(texts))),
-        counts,
-        [lower.utf8.values[start:end].tobytes() for start, end in places],
-    )
+    terms = Ragged.of_sizes(number[first], np.bincount(owner[first], minlength=len(texts)))
+    return Matches(terms, counts, lower.utf8.values, spans.starts[at[first]], spans.ends[at[first]])
 
 
-def _tf_idf(matches: Matches, idf: np.ndarray) -> Ragged:
-    """(1 + log count) * idf, scaled to length 1."""
-    weights, bounds = (1 + np.log(matches.counts)) * idf[matches.terms.values], matches.terms.bounds
-    lengths = np.sqrt(Ragged(weights**2, bounds).reduce())
-    return Ragged(weights / np.repeat(lengths, matches.terms.sizes), bounds)
+def _tf_idf(matches: Matches, term_weights: np.ndarray) -> Ragged:
+    """(1 + log count) * the term's weight, scaled to length 1."""
+    weights = (1 + np.log(matches.counts)) * term_weights[matches.terms.values]
+    lengths = np.sqrt(Ragged(weights**2, matches.terms.bounds).reduce())
+    return Ragged(weights / np.repeat(lengths, matches.terms.sizes), matches.terms.bounds)
 
 
-def _vectors(batches: Batches, vocabulary: np.ndarray, idf: np.ndarray) -> Iterator[Columns]:
-    for rows, texts in text_slices(batches):
-        matches = _matches(texts, vocabulary)
-        with_terms = rows.append_column("terms", matches.terms.to_arrow())
-        yield with_terms.append_column("weights", _tf_idf(matches, idf).to_arrow())
+def _examples(
+    sample: DataFrame, vocabulary: Broadcast, term_weights: Broadcast
+) -> tuple[Ragged, np.ndarray, np.ndarray, np.ndarray]:
+    """The terms, weights, ids and labels of the examples, in the order of the index."""
+
+    def vectors(batches: Batches) -> Iterator[Columns]:
+        for rows, texts in text_slices(batches):
+            matches = _matches(texts, vocabulary.value)
+            rows = rows.append_column("terms", matches.terms.to_arrow())
+            yield rows.append_column("weights", _tf_idf(matches, term_weights.value).to_arrow())
+
+    schema = "lot long, doc_id long, label int, terms array<int>, weights array<float>"
+    # Sorted here rather than by Spark, so that the vectors reach the JVM in many small results.
+    examples = (
+        map_batches(sample.withColumn("lot", F.xxhash64("text")), vectors, schema)
+        .withColumn("heaviest", F.array_max(F.arrays_zip("weights", "terms")))
+        .toArrow()
+        .flatten()
+    )
+    # Examples with the same heaviest term come to share blocks, which tightens the bounds.
+    keys = "heaviest.terms", "heaviest.weights", "lot", "doc_id"
+    order, columns = pc.sort_indices(examples, [(key, "ascending") for key in keys]), []
+    for name in "terms", "weights", "doc_id", "label":
+        columns.append(examples[name].combine_chunks().take(order))
+        examples = examples.drop_columns(name)
+        pa.default_memory_pool().release_unused()
+    terms, weights = map(Ragged.from_arrow, columns[:2])
+    return terms, weights.values, columns[2].to_numpy(), columns[3].to_numpy()
 
 
 def _independent(sample: DataFrame) -> DataFrame:
-    """`doc_id`, `label` and `n_terms` of one of the examples that share either of two MinHashes.
+    """`doc_id` and `label` of one of the examples that share either of two MinHashes.
 
     Otherwise every word of a toxic text that was copied often would seem to be a sign of toxicity.
     """
 
     def min_hashes(batches: Batches) -> Iterator[Columns]:
         for rows, texts in text_slices(batches):
-            terms = Texts.hashes(*_terms(texts))
-            triples = ngrams(terms, 3)
+            triples = ngrams(Texts.hashes(*_terms(texts)), 3)
             for name, values in ("one", triples.values), ("other", mix(triples.values)):
                 least = Ragged(values.view(np.int64), triples.bounds).reduce(np.minimum)
                 rows = rows.append_column(name, np.where(triples.sizes > 0, least, rows["lot"]))
-            yield rows.append_column("n_terms", terms.as_sets().sizes)
+            yield rows
 
-    schema = "lot long, doc_id long, label int, n_terms long, one long, other long"
+    schema = "lot long, doc_id long, label int, one long, other long"
     rows = map_batches(sample.withColumn("lot", F.xxhash64("text")), min_hashes, schema)
     for name in "one", "other":
         rows = rows.groupBy("label", name).agg(F.min(F.struct("*")).alias("row")).select("row.*")
-    return materialize(rows.select("doc_id", "label", "n_terms"))
+    return materialize(rows.select("doc_id", "label"))
+
 
+def _tally_terms(sample: DataFrame) -> tuple[np.ndarray, Tally]:
+    """The sorted hashes of all terms of the examples, and their counts."""
 
-def _telling_terms(sample: DataFrame, labels: DataFrame, training: Training) -> np.ndarray:
     def count(batches: Batches) -> Iterator[Columns]:
         for rows, texts in text_slices(batches, budget=1 << 22):
             terms = Texts.hashes(*_terms(texts)).as_sets()
@@ -235,32 +300,24 @@ def _telling_terms(sample: DataFrame, labels: DataFrame, training: Training) ->
             by_term = pa.table(held).group_by("term", use_threads=False)
             yield from by_term.aggregate([("label", "sum"), ("label", "count")]).to_batches()
 
-    # Long documents hold more terms, so they weigh more in what chance would give a term.
-    n_toxic, base = labels.selectExpr(
-        "sum(label)", "try_divide(sum(label * n_terms), sum(n_terms))"
-    ).first()
-    if base in (None, 0, 1):
-        return np.zeros(0, np.uint64)
-    toxic, clean, n = F.col("toxic"), F.col("n") - F.col("toxic"), F.col("n")
-    evidence = toxic * F.log(toxic / n / base) + clean * F.zeroifnull(F.log(clean / n / (1 - base)))
-    best = (
+    counted = (
         map_batches(sample, count, "term long, label_sum long, label_count long")
         .groupBy("term")
         .agg(F.sum("label_sum").alias("toxic"), F.sum("label_count").alias("n"))
-        .where(toxic >= training.min_support * n_toxic)
-        .where(toxic / n >= base + training.min_lift * (1 - base))
-        .where(evidence >= training.min_evidence)
-        .orderBy(evidence.desc(), "term")
-        .limit(training.max_terms)
+        .toArrow()
     )
-    return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
+    hashes = counted["term"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    toxic, n = (counted[name].to_numpy()[order].astype(np.int32) for name in ("toxic", "n"))
+    # Long documents hold more terms, so they weigh more in what chance would give a term.
+    return hashes[order], Tally(toxic, n, (toxic.sum() + 1) / (n.sum() + 2))
 
 
-def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+def _inverse_frequencies(docs: DataFrame, vocabulary: Broadcast) -> np.ndarray:
     def count(documents: np.ndarray, batches: Batches) -> None:
         for _, texts in text_slices(batches):
-            np.add.at(documents, _matches(texts, vocabulary).terms.values, 1)
+            np.add.at(documents, _matches(texts, vocabulary.value).terms.values, 1)
             documents[-1] += len(texts)
 
-    documents = merged_array(docs.select(body()), count, len(vocabulary) + 1, np.int64)
+    documents = merged_array(docs.select(body()), count, len(vocabulary.value) + 1, np.int64)
     return 1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))

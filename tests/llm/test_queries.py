@@ -78,6 +78,17 @@ def test_toxicity_scores_on_held_out_documents(spark, folder):
     assert sum(right) > 0.93 * len(right)
 
 
+def test_held_out_toxic_documents_are_found_in_each_language(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    truth, languages = column(folder, "labels", "toxic"), column(folder, "documents", "lang")
+    scored = queries.toxicity_scores(spark, folder).where("held_out").collect()
+    toxic = [row for row in scored if truth.get(row.doc_id)]
+    assert all(row.neighbours for row in toxic)
+    for language in set(languages.values()):
+        found = [row.predicted for row in toxic if languages[row.doc_id] == language]
+        assert sum(found) > 0.75 * len(found), language
+
+
 def test_quality_verdicts(spark, folder, texts):
     verdicts = materialize(queries.quality_verdicts(spark, folder))
     expected = [(doc_id, *measures(text)) for doc_id, text in texts.items()]

@@ -11,7 +11,7 @@ import pytest
 from shelftick.llm.block_max import PLACES, BlockMaxIndex
 from shelftick.llm.texts import Ragged
 from shelftick.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.made_up import ODD_TEXTS, frame, vocabulary, with_clashes
+from tests.llm.made_up import ODD_TEXTS, frame, prose, vocabulary, with_clashes
 
 # These insults are made up for the test.
 INSULTS = ["grubnik", "snarfle", "wörbler", "plonkard"]
@@ -33,6 +33,24 @@ def test_the_index_finds_exactly_the_nearest_vectors_also_among_ties(levels):
         assert np.allclose(cosines, products[expected])
 
 
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_the_index_is_exact_where_common_terms_weigh_little(dtype):
+    rng = np.random.default_rng(0)
+    shares = np.minimum(0.9, 6 / np.arange(1, 1501))
+    dense = (rng.random((2000, 1500)) < shares) * rng.integers(1, 4, (2000, 1500)) / shares**0.5
+    dense[::50, 30:] = 0
+    dense = (dense / np.linalg.norm(dense, axis=1, keepdims=True)).astype(dtype).astype(float)
+    rows, terms = np.nonzero(dense)
+    vectors = Ragged.of_sizes(terms, (dense > 0).sum(axis=1))
+    index = BlockMaxIndex.of(vectors, dense[rows, terms].astype(dtype), 10**6)
+    assert 0 < index.block_max.size <= len(terms)
+    for query in [*dense[:100], *(dense[:100] * (shares > 0.5))]:
+        products = (dense @ query).round(PLACES)
+        found, cosines = index.nearest(np.flatnonzero(query), query[query > 0], 9)
+        assert found.tolist() == np.argsort(-products, kind="stable")[:9].tolist()
+        assert np.allclose(cosines, products[found])
+
+
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     """Every seventh text is toxic, and one of those has many near copies."""
@@ -57,13 +75,39 @@ def test_held_out_texts_are_told_apart_with_evidence(spark, rows, model):
     scored = score_toxicity(frame(spark, rows[600:900], ("toxic", pa.int32())), model).collect()
     assert [row.predicted for row in scored] == [row.toxic for row in scored]
     assert np.mean([(row.score - row.toxic) ** 2 for row in scored]) < 0.01
-    assert len(model.vocabulary) == len(INSULTS)
+    examples = [text for number, text, _ in rows if number in model.doc_ids]
+    assert len(model.vocabulary) == len(set(" ".join(examples).split()))
     for row in scored:
         assert set(row.terms) == set(INSULTS) & set(row.text.split())
-        assert [near.toxic for near in row.neighbours] == [1] * 9 * row.toxic
+        assert len(row.neighbours) == 9
+        close = [near.toxic for near in row.neighbours if near.similarity > 0.5]
+        assert close == [1] * 9 if row.toxic else not any(close)
         assert all(near.doc_id < 600 and 0 < near.similarity <= 1 for near in row.neighbours)
 
 
+def test_words_of_few_toxic_examples_count(spark, rows):
+    # A small language and its insult, made up for the test.
+    draw = random.Random(1)
+    words = vocabulary(draw, 150, "αβγδεζηθικλμ")
+    few = [(1000 + n, prose(draw, words, 30) + " ψωξ" * (n < 3), int(n < 3)) for n in range(40)]
+    lone = prose(draw, vocabulary(draw, 20, "бвгджзклмн"), 20)
+    docs = frame(spark, [*rows[:600], *few, (2000, lone, 1)], ("toxic", pa.int32()))
+    fresh = prose(draw, words, 30)
+    texts = frame(spark, enumerate([lone, f"{fresh} ψωξ", fresh]))
+    copy, rude, polite = score_toxicity(texts, train_toxicity_model(docs, docs)).collect()
+    assert [copy.predicted, rude.predicted, polite.predicted] == [1, 1, 0]
+    assert list(map(tuple, copy.neighbours)) == [(2000, pytest.approx(1), 1)]
+    assert {near.doc_id for near in rude.neighbours[:3]} == {1000, 1001, 1002}
+
+
+def test_long_examples_are_all_indexed_whole(spark):
+    draw = random.Random(2)
+    words = [f"w{number}" for number in range(20_000)]
+    long = [(n, " ".join(draw.sample(words, 10_000)), n % 2) for n in range(210)]
+    docs = frame(spark, long, ("toxic", pa.int32()))
+    assert train_toxicity_model(docs, docs).index.terms.sizes.tolist() == [10_000] * 210
+
+
 def test_odd_texts_score_low_and_an_insult_counts_wherever_it_stands(spark, model):
     late = "fine " * 300_000 + "«WÖRBLER»!"
     docs = frame(spark, [*enumerate(ODD_TEXTS), (None, late), (None, late)])
