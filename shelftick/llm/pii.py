@@ -25,7 +25,7 @@ from shelftick.llm.batches import (
     text_slices,
     with_text_columns,
 )
-from shelftick.llm.pii_patterns import CERTAIN, PLAUSIBLE, TEACHING, Span, pattern_spans
+from shelftick.llm.pii_patterns import CERTAIN, PLAUSIBLE, SECRET, TEACHING, Span, pattern_spans
 from shelftick.llm.tagger import OUTSIDE, SYMBOLS, Tagger, best_tags, fit_tagger
 from shelftick.llm.texts import Texts, mix, running_total, spread, starts_run
 from shelftick.storage.scratch import staged
@@ -142,11 +142,12 @@ def train_pii_model(
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """`docs` with `pattern_spans`, and with `spans`: those and what the tagger adds to them.
+    """`docs` with `pattern_spans`, and with `spans`: those, secrets and what the tagger adds.
 
-    Spans are ordered by kind (email, ip, card, phone, then the model's others) and start. A span of
-    the tagger is added if it is plausible for its kind and touches no pattern span. A null or empty
-    text has none. Nothing is shuffled.
+    Spans are ordered by kind (email, ip, card, phone, secret, then the model's others) and start.
+    Every match of the secret pattern is among them. A span of the tagger is added if it is
+    plausible for its kind and touches no match. A null or empty text has none. Nothing is
+    shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(docs, lambda texts: _find(texts, shared.value), FINDINGS)
@@ -169,9 +170,10 @@ def mask_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def _find(texts: Texts, model: PiiModel) -> dict[str, list[list[Span]]]:
-    kinds = [*(pattern.kind for pattern in CERTAIN), *model.kinds]
+    kinds = [*KINDS, *model.kinds]
     certain, spans = pattern_spans(texts, CERTAIN), []
-    for text, own, tagged in zip(texts.strings, certain, model.spans(texts)):
+    matched = [own + secrets for own, secrets in zip(certain, pattern_spans(texts, [SECRET]))]
+    for text, own, tagged in zip(texts.strings, matched, model.spans(texts)):
         added = _additions(text.as_py(), own, tagged) if tagged else []
         spans.append(sorted(own + added, key=lambda span: (kinds.index(span.kind), span.start)))
     return {"pattern_spans": certain, "spans": spans}

@@ -80,13 +80,13 @@ SECRET = Pattern(
 CARD_LOOK = CARD._replace(check=lambda text: 16 <= digit_count(text) <= 19)
 TEACHING = (EMAIL, IP, CARD_LOOK, PHONE, SECRET)
 
-# What a span that only the tagger found must be like.
+# What a span that only the tagger found must be like. It mistakes some long numbers for secrets.
 PLAUSIBLE: dict[str, Callable[[str], bool]] = {
     "email": lambda text: bool(re.fullmatch(r"[^\s@]+ ?@ ?[^\s@]+", text)),
     "ip": is_address,
     "card": lambda text: 13 <= digit_count(text) <= 19 and passes_luhn(text),
     "phone": lambda text: 8 <= digit_count(text) <= 15,
-    "secret": lambda text: bool(re.fullmatch(r"(?=.*[0-9])(?=.*[A-Za-z])[\w/+-]{16,}", text)),
+    "secret": lambda text: bool(re.fullmatch(r"(?=.*[A-Za-z])[\w/+-]{8,}", text)),
 }
 
 

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelftick.llm import pii
-from shelftick.llm.pii_patterns import CERTAIN, pattern_spans
+from shelftick.llm.pii_patterns import CERTAIN, PLAUSIBLE, pattern_spans
 from shelftick.llm.tagger import Tagger, best_tags
 from tests.compare import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, frame, prose, texts_of, vocabulary, with_clashes
@@ -143,3 +143,37 @@ def test_without_examples_only_the_patterns_find_anything(spark):
     assert pii.find_pii(frame(spark, []), model).collect() == []
     overlapping = frame(spark, [(1, "to +12345678@1.2.3.4, #654321/12")])
     assert_same_rows(pii.mask_pii(overlapping, model), [(1, "to [EMAIL], #654321/12")])
+
+
+def test_every_secret_of_the_pattern_is_found_and_masked(spark):
+    # These credentials are made up for the test.
+    secrets = ["hunter2abc", "onlyLettersInThisLongKey", "12345678", "ab-4111111111111111-cd"]
+    rows = [(n, f'é password = "{secret}" end') for n, secret in enumerate(secrets)]
+    docs, untrained = frame(spark, rows), pii.train_pii_model(frame(spark, []))
+    inside = [[], [], [], [("card", 17, 33)]]
+    assert_same_rows(
+        pii.find_pii(docs, untrained).select("pattern_spans", "spans"),
+        [(own, [*own, ("secret", 14, 14 + len(secret))]) for own, secret in zip(inside, secrets)],
+    )
+    masked = [(n, 'é password = "[SECRET]" end') for n, _ in rows]
+    assert_same_rows(pii.mask_pii(docs, untrained), masked)
+
+
+def test_the_tagger_adds_short_secrets_and_repeats_none(spark):
+    # These credentials are made up for the test.
+    draw = random.Random(0)
+    words, rows = vocabulary(draw, 300), []
+    for number in range(300):
+        secret = "".join(draw.choices("ABCDEFGH0123456789", k=draw.randint(8, 14)))
+        text = f'{prose(draw, words, 20)} token = "{secret}" {prose(draw, words, 9)}'
+        rows.append((number, text))
+    model = pii.train_pii_model(frame(spark, rows), training=pii.Training(kinds=("secret",)))
+    docs = frame(spark, enumerate(['my token = "A1B2C3D4E5" is', 'my tokens = "A1B2C3D4E5" is']))
+    found = pii.find_pii(docs, model).select("doc_id", "spans")
+    assert_same_rows(found, [(0, [("secret", 12, 22)]), (1, [("secret", 13, 23)])])
+
+
+def test_a_bare_number_is_no_plausible_secret():
+    # These values are made up for the test.
+    values = ["hunter2abc", "onlyletters", "short1", "1234567890123456"]
+    assert list(map(PLAUSIBLE["secret"], values)) == [True, True, False, False]
