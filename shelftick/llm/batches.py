@@ -62,7 +62,13 @@ def map_batches(
     ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(struct)
-    return rows.mapInArrow(lambda batches: (_batch(out, layout) for out in work(batches)), struct)
+
+    def run(batches: Batches) -> Batches:
+        yield from (_batch(out, layout) for out in work(batches))
+        # The worker outlives the task, and would keep its peak memory while others work.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, struct)
 
 
 def with_text_columns(

@@ -36,7 +36,10 @@ from shelftick.llm.tokenizer import WordTable, id_bytes, load_tokenizer, split_w
 from shelftick.storage.scratch import staged
 
 LONGEST_BROADCAST_WORD = 40
-SPLIT_AT_ONCE = 1 << 23
+
+# Split into words, a text takes over ten times its room, so only its counts are held for longer.
+SPLIT_AT_ONCE = 1 << 20
+COUNTED_AT_ONCE = 1 << 24
 
 # The number that stands in a draft for any word that was not broadcast.
 RARE = 0
@@ -132,10 +135,14 @@ def _frequent_words(docs: DataFrame, definition: Broadcast, count: int) -> WordT
     """The most frequent of the words that occur twice within a few megabytes, encoded."""
 
     def repeated(batches: Batches) -> Iterator[Columns]:
-        for _, texts in text_slices(batches, 2 * SPLIT_AT_ONCE):
-            words = split_words(load_tokenizer(definition.value), texts).values
-            word, times = words.value_counts().flatten()
-            yield pa.record_batch({"word": word, "times": times}).filter(pc.greater(times, 1))
+        tokenizer = load_tokenizer(definition.value)
+        for rows, _ in text_slices(batches, COUNTED_AT_ONCE):
+            parts = (texts for _, texts in text_slices([rows], SPLIT_AT_ONCE))
+            counts = [split_words(tokenizer, texts).values.value_counts() for texts in parts]
+            words, in_part = pa.concat_arrays(counts).flatten()
+            coded = words.dictionary_encode()
+            times = np.bincount(coded.indices, in_part).astype(np.int64)
+            yield pa.record_batch({"word": coded.dictionary, "times": times}).filter(times > 1)
 
     counted = (
         map_batches(docs.select(body()), repeated, "word string, times long")
@@ -169,7 +176,7 @@ def _draft(batches: Batches, definition: Broadcast, frequent: Broadcast) -> Iter
     compressor = zstandard.ZstdCompressor(level=1)
     for rows, texts in text_slices(batches, SPLIT_AT_ONCE):
         words, bounds = split_words(load_tokenizer(definition.value), texts)
-        numbers = pc.index_in(words, frequent.value.words).fill_null(RARE - 1).to_numpy() + 1
+        numbers = _numbers(words, frequent.value.words)
         at = np.flatnonzero(numbers == RARE)
         planes = (own.view(np.uint8).reshape(-1, 4).T for own in Ragged(numbers, bounds).lists())
         yield {name: rows[name] for name in ("doc_id", *ROW_KEY)} | {
@@ -178,6 +185,15 @@ def _draft(batches: Batches, definition: Broadcast, frequent: Broadcast) -> Iter
         }
 
 
+def _numbers(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """Each word's place in `frequent`, from 1, or `RARE`. Only `words` fill a hash table."""
+    coded = words.dictionary_encode()
+    met = pc.index_in(frequent, coded.dictionary)
+    numbers = np.full(len(coded.dictionary), RARE, np.int32)
+    numbers[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid()) + 1
+    return numbers[coded.indices.to_numpy()]
+
+
 def _rare_words(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         sizes, row = batch["rare"].value_lengths().to_numpy(), batch["rare"].value_parent_indices()

@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import random
 import struct
+import tracemalloc
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelftick.llm.bpe import decode_documents, encode_documents
-from shelftick.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, TextEncoder, load_tokenizer
+from shelftick.llm.bpe import _draft, decode_documents, encode_documents
+from shelftick.llm.tokenizer import (
+    BYTE_TOKENIZER,
+    WORD_TOKENIZER,
+    TextEncoder,
+    WordTable,
+    load_tokenizer,
+)
 from shelftick.storage.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, frame, prose, texts_of, vocabulary, with_clashes
@@ -68,6 +77,22 @@ def test_the_drafts_are_made_and_shuffled_once(spark, tokenizer_path, generated_
     assert "ReusedExchange" in capsys.readouterr().out
 
 
+def test_drafting_a_large_batch_takes_less_memory_than_its_texts(tokenizer_path):
+    definition = Path(tokenizer_path(WORD_TOKENIZER)).read_text("utf-8")
+    table, _ = WordTable.empty().extended(load_tokenizer(definition), pa.array(["one", "two"]))
+    keys = dict.fromkeys(["doc_id", "owner", "text_hash"], range(2000))
+    batch = pa.record_batch(keys | {"text": ["one two " * 1000 + "three"] * 2000})
+    tracemalloc.start()
+    try:
+        drafts = _draft([batch], SimpleNamespace(value=definition), SimpleNamespace(value=table))
+        rare = [words for draft in drafts for words in draft["rare"].to_pylist()]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert rare == [["three"]] * 2000
+    assert peak < batch.nbytes
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
     tokenizer.pre_tokenizer.add_prefix_space = True
