@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from shelftick.llm.texts import Ragged, spread
+from shelftick.llm.texts import Ragged, spread, starts_run
 
 BLOCK = 128
+SIEVE = 1 << 14
 
 # A common term is faint below this mean weight. That decides the work of a search, not its result.
 FAINT = 0.05
@@ -23,6 +24,10 @@ FAINT = 0.05
 PLACES = 9
 ROUNDING = 10.0**-PLACES
 
+# Postings only give bounds, which are widened by the error of single precision.
+POSTING = np.dtype([("vector", np.int32), ("weight", np.float32)])
+EPSILON = float(np.finfo(np.float32).eps)
+
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
@@ -35,7 +40,6 @@ class BlockMaxIndex:
     terms: Ragged
     weights: np.ndarray
     postings: Ragged
-    posted_weights: np.ndarray
     rows: np.ndarray
     block_max: np.ndarray
     faint_lengths: np.ndarray
@@ -43,7 +47,8 @@ class BlockMaxIndex:
     @classmethod
     def of(cls, terms: Ragged, weights: np.ndarray, vocabulary: int) -> BlockMaxIndex:
         """Index vectors given by their term numbers and, in the same order, positive weights."""
-        blocks = -(-len(terms.sizes) // BLOCK)
+        terms = Ragged(np.ascontiguousarray(terms.values), terms.bounds)
+        weights, blocks = np.ascontiguousarray(weights), -(-len(terms.sizes) // BLOCK)
         sizes, totals = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, weights.dtype)
         for _, term, weight in _by_block(terms, weights):
             np.add.at(sizes, term, 1)
@@ -52,26 +57,25 @@ class BlockMaxIndex:
         rows = np.where(faint, np.cumsum(faint) - 1, -1).astype(np.int32)
         sizes[faint] = 0
 
-        postings = Ragged.of_sizes(np.zeros(sizes.sum(), np.int32), sizes)
-        posted, free = np.zeros(sizes.sum(), weights.dtype), postings.bounds[:-1].copy()
+        postings = Ragged.of_sizes(np.zeros(sizes.sum(), POSTING), sizes)
+        free = postings.bounds[:-1].copy()
         greatest = np.zeros((faint.sum(), blocks), weights.dtype)
-        squares = np.zeros(len(terms.sizes))
+        squares = np.zeros(blocks * BLOCK)
         for owner, term, weight in _by_block(terms, weights):
             at = np.flatnonzero(faint[term])
-            np.maximum.at(greatest, (rows[term[at]], owner[at] // BLOCK), weight[at])
+            cells = rows[term[at]].astype(np.intp) * blocks + owner[at] // BLOCK
+            np.maximum.at(greatest.reshape(-1), cells, weight[at])
             np.add.at(squares, owner[at], np.square(weight[at], dtype=float))
 
             at = np.flatnonzero(~faint[term])
-            at = at[np.argsort(term[at], kind="stable")]
-            held, counts = np.unique(term[at], return_counts=True)
-            places = spread(free[held], counts)
-            postings.values[places], posted[places] = owner[at], weight[at]
-            free[held] += counts
-        return cls(terms, weights, postings, posted, rows, greatest, np.sqrt(squares))
-
-    def __reduce__(self) -> tuple:
-        """Only the vectors travel, as a broadcast is kept on every machine's disk."""
-        return type(self).of, (self.terms, self.weights, len(self.rows))
+            by_term = np.sort(term[at].astype(np.int64) << 32 | at)
+            at, first = by_term & 0xFFFFFFFF, np.flatnonzero(starts_run(by_term >> 32))
+            held, counts = by_term[first] >> 32, np.diff(first, append=len(at))
+            posted, places = np.empty(len(at), POSTING), free[held]
+            posted["vector"], posted["weight"] = owner[at], weight[at]
+            postings.values.view(np.int64)[spread(places, counts)] = posted.view(np.int64)
+            free[held] = places + counts
+        return cls(terms, weights, postings, rows, greatest, np.sqrt(squares).astype(np.float32))
 
     def vector(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """The terms and weights of one of the indexed vectors."""
@@ -83,56 +87,82 @@ class BlockMaxIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and products of the `k` vectors with the greatest positive dot product.
 
-        `terms` must ascend. Vectors are read in the order of their upper bounds, twice as many each
-        time, until none is left that could change the result. Ties go to the lower number.
+        `terms` must ascend. The vectors that the postings favour are read first. The others follow
+        in the order of their upper bounds, twice as many each time, until none is left that could
+        change the result. Ties go to the lower number.
         """
-        terms, weights = terms.astype(self.terms.values.dtype), weights.astype(float)
-        waiting, ceilings = self._candidates(terms, weights, k)
-        best, products, at_once = np.zeros(0, np.int64), np.zeros(0), k + 3
+        terms, weights = terms.astype(np.intp, copy=False), weights.astype(float, copy=False)
+        rows = self.rows.take(terms)
+        is_faint = rows >= 0
+        rows, faint = rows[is_faint], weights[is_faint]
+        known = self._known(terms[~is_faint], weights[~is_faint])
+        widened = 1 + EPSILON * (len(terms) + 8)
+        leaders = known.reshape(-1, BLOCK).max(axis=0, initial=0)
+        floor = float(np.partition(leaders, -k)[-k]) / widened if k <= BLOCK else 0
+
+        # The faint terms add no more than the product of their lengths, nor than their maxima give.
+        ceilings = np.float32(np.sqrt(faint @ faint)) * self.faint_lengths
+        ceilings += known
+        waiting = np.flatnonzero(ceilings > max(floor - 2 * ROUNDING, 0) / widened)
+        known, ceilings = (bound[waiting].astype(float) * widened for bound in (known, ceilings))
+
+        best, products = np.zeros(0, np.int64), np.zeros(0)
+        promise, at_once, by_block = known, k + 3, None
         while len(waiting):
-            order = np.argpartition(-ceilings, min(at_once, len(waiting)) - 1)
+            order = np.argpartition(-promise, min(at_once, len(waiting)) - 1)
             now, later = waiting[order[:at_once]], order[at_once:]
-            best = np.append(best, now)
-            products = np.append(products, self._products(terms, weights, now))
+            best = np.concatenate([best, now])
+            products = np.concatenate([products, self._products(terms, weights, now)])
             top = np.lexsort((best, -products))[: min(k, np.count_nonzero(products))]
             best, products = best[top], products[top]
-            if len(best) == k:
-                later = later[ceilings[later] >= products[-1] - ROUNDING]
-            waiting, ceilings = waiting[later], ceilings[later]
-            at_once = min(2 * at_once, 8 * BLOCK)
+            floor = max(products[-1] - 2 * ROUNDING, 0) if len(best) == k else 0
+            later = later[ceilings[later] > floor]
+            if by_block is None and len(later) > at_once:
+                by_block = self._maxima(rows, faint, waiting[later] // BLOCK)
+                ceilings[later] = np.minimum(ceilings[later], known[later] + by_block)
+                later = later[ceilings[later] > floor]
+            waiting, known, ceilings = waiting[later], known[later], ceilings[later]
+            promise, at_once = ceilings, min(2 * at_once, 8 * BLOCK)
         return best, products
 
-    def _candidates(
-        self, terms: np.ndarray, weights: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors that could be among the `k` nearest, with upper bounds of their products."""
-        starts = self.postings.bounds[terms]
-        sizes = self.postings.bounds[terms + 1] - starts
-        at = spread(starts, sizes)
-        parts = self.posted_weights[at] * np.repeat(weights, sizes)
-        known = np.bincount(self.postings.values[at], parts, len(self.faint_lengths))
-        leaders = np.maximum.reduceat(known, np.arange(0, len(known), BLOCK))
-        floor = np.partition(leaders, -k)[-k] if len(leaders) >= k else 0
-
-        # The faint terms add no more than the product of their lengths, nor than their maxima give.
-        faint = self.rows[terms] >= 0
-        ceilings = np.linalg.norm(weights[faint]) * self.faint_lengths
-        ceilings += known
-        found = np.flatnonzero(ceilings > max(floor - 2 * ROUNDING, 0))
-        ceilings = ceilings[found]
-        if len(found) > BLOCK:
-            by_block = weights[faint] @ self.block_max[self.rows[terms[faint]]].astype(float)
-            ceilings = np.minimum(ceilings, known[found] + by_block[found // BLOCK])
-        return found[ceilings > 0], ceilings[ceilings > 0]
+    def _known(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each vector's product over the terms that are not faint."""
+        starts, ends = self.postings.bounds.take(terms), self.postings.bounds.take(terms + 1)
+        posted = _joined(self.postings.values.view(np.int64), starts, ends).view(POSTING)
+        parts = np.repeat(weights.astype(np.float32), ends - starts)
+        parts *= posted["weight"]
+        known = np.zeros_like(self.faint_lengths)
+        np.add.at(known, posted["vector"].astype(np.intp), parts)
+        return known
+
+    def _maxima(self, rows: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The most that faint terms of these `weights` add to a product in each of `blocks`."""
+        width = self.block_max.shape[1]
+        asked = np.flatnonzero(np.bincount(blocks))
+        if 4 * len(asked) > width:
+            return (weights @ self.block_max.take(rows, axis=0))[blocks]
+        most = weights @ self.block_max.take(rows.astype(np.intp)[:, None] * width + asked)
+        return most[np.searchsorted(asked, blocks)]
 
     def _products(self, terms: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        starts = self.terms.bounds[vectors]
-        sizes = self.terms.bounds[vectors + 1] - starts
-        at = spread(starts, sizes)
-        held = self.terms.values[at]
+        starts, ends = self.terms.bounds[vectors], self.terms.bounds[vectors + 1]
+        held, theirs = _joined(self.terms.values, starts, ends), _joined(self.weights, starts, ends)
+        # The low bits of a term's number rule out most entries faster than a search does.
+        sieve = np.zeros(SIEVE, bool)
+        sieve[terms & SIEVE - 1] = True
+        at = np.flatnonzero(sieve.take(held & SIEVE - 1))
+        held = held.take(at)
         places = np.searchsorted(terms[:-1], held)
-        parts = self.weights[at] * weights[places] * (terms[places] == held)
-        return Ragged.of_sizes(parts, sizes).reduce().round(PLACES)
+        parts = theirs.take(at) * weights.take(places) * (terms.take(places) == held)
+        owners = np.repeat(np.arange(len(vectors)), ends - starts).take(at)
+        return np.bincount(owners, parts, len(vectors)).round(PLACES)
+
+
+def _joined(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Stretches of `values` end to end, copied whole rather than value by value."""
+    memory = values.data
+    stretches = [memory[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    return np.frombuffer(b"".join(stretches), values.dtype)
 
 
 def _by_block(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +110,19 @@ def test_long_examples_are_all_indexed_whole(spark):
     assert train_toxicity_model(docs, docs).index.terms.sizes.tolist() == [10_000] * 210
 
 
+def test_the_driver_holds_and_sends_the_examples_only_packed(spark):
+    draw = random.Random(3)
+    words = [f"w{number}" for number in range(3000)]
+    long = [(n, " ".join(draw.sample(words, 1000)), n % 2) for n in range(300)]
+    docs = frame(spark, long, ("toxic", pa.int32()))
+    with patch.object(BlockMaxIndex, "of", side_effect=AssertionError("indexed on the driver")):
+        model = train_toxicity_model(docs, docs)
+        scored = score_toxicity(docs, model).collect()
+    assert [row.neighbours[0].doc_id for row in scored] == [row.doc_id for row in scored]
+    assert len(model.index.weights) == 300_000
+    assert len(pickle.dumps(model)) < 2 * 300_000
+
+
 def test_odd_texts_score_low_and_an_insult_counts_wherever_it_stands(spark, model):
     late = "fine " * 300_000 + "«WÖRBLER»!"
     docs = frame(spark, [*enumerate(ODD_TEXTS), (None, late), (None, late)])
