@@ -18,7 +18,7 @@ from hypothesis import strategies as st
 
 from shelftick import Feeds
 from shelftick.listings.current import current_listings
-from shelftick.operators import arrays, buckets
+from shelftick.operators import arrays, buckets, parcels, similarity
 from shelftick.operators.similarity import THRESHOLD, Bands, similar_pairs
 from shelftick.operators.trigram_sets import TRIGRAM_COUNT, Sets
 from shelftick.pricing import queries
@@ -92,6 +92,36 @@ def test_exact_join_finds_just_the_true_pairs(spark, wordings, options):
     assert_same_rows(numbered(similar_pairs(texts_frame(spark, wordings), **options)), expected)
 
 
+@pytest.mark.parametrize("keep", [materialize, recompute])
+def test_cutting_blocks_into_many_parcels_loses_and_doubles_no_pair(spark, wordings, keep):
+    texts = texts_frame(spark, wordings)
+    with patch.object(parcels, "HEAVIEST_PARCEL", 100):
+        pairs = similar_pairs(texts, within="shelf", sets_per_bucket=40, keep=keep)
+    expected = [(a, b, share) for (a, b), share in true_pairs(wordings).items() if a % 3 == b % 3]
+    assert_same_rows(numbered(pairs), expected)
+
+
+def rows_sent_to_searches(spark, folder, name: str) -> list[int]:
+    """How many rows each search of a query shuffles for 400 different titles of one category."""
+    draw, sent, tiled = random.Random(2), [], similarity._tiled
+    titles = [f"Acme Turbo Blender {draw.getrandbits(64):x}" for _ in range(200)]
+    rows = [product(title=f"{titles[n // 2]} v{n % 2}", seller=f"s{n % 7}") for n in range(400)]
+    folder = write_feeds(folder, raw_products=rows)
+
+    def counted(*arguments):
+        shuffled = tiled(*arguments)
+        sent.append(shuffled.count())
+        return shuffled
+
+    with patch.object(similarity, "_tiled", counted):
+        assert_matches_sql(getattr(queries, name)(spark, str(folder)), sql_twin(name), folder)
+    return sent
+
+
+def test_cheapest_rival_sends_each_title_and_each_shelf_once(spark, tmp_path):
+    assert rows_sent_to_searches(spark, tmp_path, "cheapest_rival") == [800]
+
+
 def test_a_pair_right_at_the_threshold_is_not_similar(spark):
     wordings = ["abcdef", "abcdef xy", "abcdef z"]
     assert Fraction(len(trigrams(wordings[0])), len(trigrams(wordings[1]))) == THRESHOLD
