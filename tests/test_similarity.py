@@ -122,6 +122,10 @@ def test_cheapest_rival_sends_each_title_and_each_shelf_once(spark, tmp_path):
     assert rows_sent_to_searches(spark, tmp_path, "cheapest_rival") == [800]
 
 
+def test_seller_price_position_sends_a_title_once_to_each_search(spark, tmp_path):
+    assert rows_sent_to_searches(spark, tmp_path, "seller_price_position") == [400, 400]
+
+
 def test_a_pair_right_at_the_threshold_is_not_similar(spark):
     wordings = ["abcdef", "abcdef xy", "abcdef z"]
     assert Fraction(len(trigrams(wordings[0])), len(trigrams(wordings[1]))) == THRESHOLD
