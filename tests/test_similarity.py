@@ -118,6 +118,10 @@ def rows_sent_to_searches(spark, folder, name: str) -> list[int]:
     return sent
 
 
+def test_price_comparison_sends_a_title_once_for_all_its_buckets(spark, tmp_path):
+    assert rows_sent_to_searches(spark, tmp_path, "price_comparison") == [400]
+
+
 def test_cheapest_rival_sends_each_title_and_each_shelf_once(spark, tmp_path):
     assert rows_sent_to_searches(spark, tmp_path, "cheapest_rival") == [800]
 
